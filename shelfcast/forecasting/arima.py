@@ -42,7 +42,9 @@ def _fit_one(history: np.ndarray) -> np.ndarray:
     coefficients[: len(AR_LAGS)] /= max(np.abs(coefficients[: len(AR_LAGS)]).sum(), 1.0)
     sigma = np.sqrt(np.average((deviations - design @ coefficients) ** 2, weights=weights**2))
     latest = np.concatenate([np.zeros(AR_LAGS.max()), deviations])[-AR_LAGS.max() :]
-    return np.concatenate([[mean, sigma, len(history)], coefficients, latest, shocks[-MA_LAGS.max() :]])
+    return np.concatenate(
+        [[mean, sigma, len(history)], coefficients, latest, shocks[-MA_LAGS.max() :]]
+    )
 
 
 def fit(histories: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -56,7 +58,9 @@ def predict(model: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     (mean, sigma, days), ar, ma, latest, shocks = np.split(model, np.cumsum(sizes))
 
     def continued(values: np.ndarray, past_shocks: np.ndarray) -> np.ndarray:
-        path, impulses = (np.concatenate([past, np.zeros(horizon)]) for past in (values, past_shocks))
+        path, impulses = (
+            np.concatenate([past, np.zeros(horizon)]) for past in (values, past_shocks)
+        )
         for step in range(-horizon, 0):
             path[step] = ar @ path[step - AR_LAGS] + ma @ impulses[step - MA_LAGS]
         return path[-horizon:]

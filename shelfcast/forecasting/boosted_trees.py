@@ -26,7 +26,9 @@ SIGMA_ORIGINS = 3
 FEATURES = ("weekday", "month_part", "week_ahead", "size", "last_week", "long_run", "same_weekday")
 # A fixed layout of the merged examples makes training repeatable on any cluster.
 TRAINING_TASKS = 4
-SETTINGS = {"maxIter": 8, "maxDepth": 4, "stepSize": 0.5, "minWeightFractionPerNode": 0.002, "seed": 42}
+SETTINGS = {
+    "maxIter": 8, "maxDepth": 4, "stepSize": 0.5, "minWeightFractionPerNode": 0.002, "seed": 42
+}
 
 
 def _total(values: Column) -> Column:
@@ -68,7 +70,9 @@ def _days_ahead(origins: DataFrame, horizon: int) -> DataFrame:
             "size": _binned(F.log1p(level), 1, 6),
             "last_week": _binned(ratio("last_week", level), 4, 8),
             "long_run": _binned(ratio("long_run", level), 4, 8),
-            "same_weekday": _binned(ratio(F.get("weekday_means", (step - 1) % 7), "long_run"), 6, 12),
+            "same_weekday": _binned(
+                ratio(F.get("weekday_means", (step - 1) % 7), "long_run"), 6, 12
+            ),
         }
     )
 
@@ -96,7 +100,9 @@ def _assembled(rows: DataFrame) -> DataFrame:
 def _with_mean(days: DataFrame, trees: GBTRegressionModel | None) -> DataFrame:
     if trees is None:
         return days.withColumn("mean", F.col("level"))
-    return trees.transform(_assembled(days)).withColumn("mean", F.col("level") * F.col("prediction"))
+    return trees.transform(_assembled(days)).withColumn(
+        "mean", F.col("level") * F.col("prediction")
+    )
 
 
 def train(series: DataFrame) -> GBTRegressionModel | None:
@@ -108,7 +114,9 @@ def train(series: DataFrame) -> GBTRegressionModel | None:
         .agg(F.sum("units").alias("units"), (F.sum("level_total") / LEVEL_DAYS).alias("weight"))
         .withColumn("label", F.col("units") / F.col("weight"))
     )
-    merged = checkpointed(merged.repartition(TRAINING_TASKS, *FEATURES).sortWithinPartitions(*FEATURES))
+    merged = checkpointed(
+        merged.repartition(TRAINING_TASKS, *FEATURES).sortWithinPartitions(*FEATURES)
+    )
     if merged.isEmpty():
         return None
     return GBTRegressor(weightCol="weight", **SETTINGS).fit(_assembled(merged))

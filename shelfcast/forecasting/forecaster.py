@@ -39,7 +39,9 @@ class Forecaster:
         """Fit each series with the family in its `method` column, given the trained trees."""
         uses_trees = F.col("method") == TREES
         own = per_series.fit(series.where(~uses_trees))
-        return cls(own.unionByName(boosted_trees.fit(series.where(uses_trees), trees)), METHODS, trees)
+        return cls(
+            own.unionByName(boosted_trees.fit(series.where(uses_trees), trees)), METHODS, trees
+        )
 
     def forecast(self, horizon: int = HORIZON, confidence: float = CONFIDENCE) -> DataFrame:
         """A row per series and day ahead, with the model's columns, a forecast and its bounds."""

@@ -28,12 +28,16 @@ def holdout_forecast(sales: DataFrame, horizon: int = HORIZON) -> Holdout:
     weighted = sales.where(F.col("sale_date") <= cutoff).withColumns(
         {
             "level_part": F.pow(DAILY_LEVEL_DECAY, age) * units,
-            "pattern_part": F.pow(WEEKLY_PATTERN_DECAY, F.floor(age / 7)) * F.greatest(units, F.lit(0)),
+            "pattern_part": F.pow(WEEKLY_PATTERN_DECAY, F.floor(age / 7)) * F.greatest(
+                units, F.lit(0)
+            ),
         }
     )
     total_weight = (1 - F.pow(DAILY_LEVEL_DECAY, F.max(age) + 1)) / (1 - DAILY_LEVEL_DECAY)
     weekday_units = [
-        or_zero(F.sum(F.when(age % 7 == days_back, F.col("pattern_part")))) for days_back in range(7)
+        or_zero(
+            F.sum(F.when(age % 7 == days_back, F.col("pattern_part")))
+        ) for days_back in range(7)
     ]
     models = checkpointed(
         weighted.groupBy(SERIES).agg(
@@ -58,7 +62,9 @@ def holdout_forecast(sales: DataFrame, horizon: int = HORIZON) -> Holdout:
             *interval_columns(level * factor, F.sqrt(variance * factor)),
         )
     )
-    held_out = sales.where(F.col("sale_date") > cutoff).withColumnRenamed("sale_date", "forecast_date")
+    held_out = sales.where(F.col("sale_date") > cutoff).withColumnRenamed(
+        "sale_date", "forecast_date"
+    )
     scored = forecasts.join(held_out, ["forecast_date", *SERIES], "left").withColumn(
         "actual_units", or_zero("units_sold").cast("bigint")
     )

@@ -1,6 +1,5 @@
 """Runs the families that give every series a model of its own, on Arrow batches of series."""
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame

@@ -50,7 +50,9 @@ def has_enough_history() -> Column:
     return F.col("history_days") >= MIN_HISTORY_DAYS
 
 
-def interval_columns(mean: Column, deviation: Column, confidence: float = CONFIDENCE) -> list[Column]:
+def interval_columns(
+    mean: Column, deviation: Column, confidence: float = CONFIDENCE
+) -> list[Column]:
     """`forecast` with the `lower_bound` and `upper_bound` of a normal interval around it."""
     margin = deviation * NormalDist().inv_cdf((1 + confidence) / 2)
     return [

@@ -48,7 +48,9 @@ def holdout_forecast(demand: DataFrame, method: str, horizon: int = HORIZON) ->
     """Train one family without the last `horizon` days of demand, and forecast those days."""
     series = training_series(demand, [horizon], horizon)
     forecasts = Forecaster.fit(series.where(has_enough_history()), method).forecast(horizon)
-    return Holdout(_with_actuals(forecasts).select("item_id", *HOLDOUT_COLUMNS), skipped_series(series))
+    return Holdout(
+        _with_actuals(forecasts).select("item_id", *HOLDOUT_COLUMNS), skipped_series(series)
+    )
 
 
 def fold_holdouts(folds: int = FOLDS, horizon: int = HORIZON) -> list[int]:

@@ -1,6 +1,6 @@
 """Date and time expressions. None of them depends on the session's time zone."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def local_time(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def utc_now() -> Column:
+    """The current time in UTC as a literal, so that a retried task stamps the same value."""
+    return local_time(datetime.now(UTC))
+
+
 def in_range(day: Column, start: date | None, end: date | None) -> Column:
     """True from `start` through `end`; a missing bound is open."""
     condition = F.lit(True)

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import in_range, month_start
-from shelfcast.functions.numbers import MONEY, exact_mean, or_zero, ratio
+from shelfcast.functions.filters import one_of
+from shelfcast.functions.numbers import MONEY, exact_mean, ratio
+from shelfcast.operators.demand import calendar_dates
 from shelfcast.operators.frames import first_rows, groups_and_total, join_dimension
 from shelfcast.operators.marts import sales_totals
 from shelfcast.operators.star import NO_FILTERS, Filters, Star, join_calendar, with_day_labels
@@ -193,9 +195,7 @@ def holiday_revenue(star: Star, filters: Filters = NO_FILTERS, count: int = 10)
     Holidays are named by their first event, so days with only a second one share a null name.
     """
     holidays = star.calendar.where("is_holiday")
-    # A semi-join sinks to the scan, which keeps all other days out of the shuffles.
-    dates = holidays.select(F.col("calendar_date").alias("sale_date"))
-    rows = star.sales(filters).join(F.broadcast(dates), "sale_date", "left_semi")
+    rows = star.sales(filters).where(one_of("sale_date", calendar_dates(holidays)))
     events = (
         join_calendar(rows.groupBy("sale_date").agg(*sales_totals()), holidays, "event_name_1")
         .groupBy(F.col("event_name_1").alias("event_name"))

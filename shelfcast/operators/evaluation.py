@@ -27,7 +27,9 @@ def forecast_evaluation(demand: DataFrame, history: int = BASELINE_DAYS) -> Data
         F.col("series_id").alias("item_id"),
         F.col("sale_date").alias("evaluation_date"),
         F.col("units_sold").alias("actual_units"),
-        F.avg("units_sold").over(before.rangeBetween(-history, -1)).alias("baseline_forecast_units"),
+        F.avg("units_sold").over(before.rangeBetween(-history, -1)).alias(
+            "baseline_forecast_units"
+        ),
     )
     scored = baselines.where(F.col("baseline_forecast_units").isNotNull())
     return scored.select("*", *error_columns(*_SCORED))
@@ -147,3 +149,18 @@ def backtest_bias_by_segment(
         .withColumn("error_share", ratio("error", all_error))
         .drop("error")
     )
+
+
+def backtest_bias_by_volume(backtest: DataFrame) -> DataFrame:
+    """Accuracy and bias by how much an item was selling at the origin, in powers of ten.
+
+    `min_daily_units` is the band's lower bound; 0 stands for less than one unit a day. Banding by
+    the baseline, not by what followed, keeps the outcome from choosing its own band.
+    """
+    baseline = F.col("baseline_forecast_units")
+    band = F.when(baseline >= 1, F.pow(10, F.floor(F.log10(baseline)))).otherwise(0)
+    return backtest.groupBy(band.cast("bigint").alias("min_daily_units")).agg(
+        F.count("*").alias("evaluated_observations"),
+        F.count_distinct("item_id").alias("items_evaluated"),
+        *accuracy_metrics(*_SCORED),
+    )

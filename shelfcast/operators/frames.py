@@ -77,7 +77,9 @@ def running_total(
     ranges before it hold, which is one small row per range. The checkpoint fixes the sampled
     range bounds, so that both passes, and any retried task, see the same ranges.
     """
-    ranged = checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = checkpointed(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("_range")

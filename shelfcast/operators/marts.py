@@ -51,7 +51,9 @@ def sales_by_category(fact: DataFrame, items: DataFrame, calendar: DataFrame) ->
 
     Here an item is active if it has a row, whether or not it sold.
     """
-    rows = join_dimension(fact, items.select("item_id", "cat_id", "dept_id"), "item_id", "sale_date")
+    rows = join_dimension(
+        fact, items.select("item_id", "cat_id", "dept_id"), "item_id", "sale_date"
+    )
     daily = rows.groupBy("sale_date", "cat_id", "dept_id").agg(
         *sales_totals(),
         F.count_distinct("item_id").alias("active_item_count"),

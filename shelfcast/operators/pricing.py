@@ -82,6 +82,32 @@ def price_signals(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     )
 
 
+def price_cut_response(
+    star: Star, filters: Filters = NO_FILTERS, min_cut_pct: int = 5
+) -> DataFrame:
+    """Per item, how demand moved in the weeks when its mean price fell by `min_cut_pct` or more.
+
+    Each such week is set against the item's previous priced week. `demand_lift` pools them, so
+    that one week without sales does not make it infinite.
+    """
+    by_week = Window.partitionBy("item_id").orderBy("week_start")
+    price, price_before = F.col("avg_price"), F.col("price_before")
+    return (
+        _priced_item_weeks(star, filters)
+        .withColumn("price_before", F.lag("avg_price").over(by_week))
+        .withColumn("units_before", F.lag("avg_units_sold").over(by_week))
+        .where((price > 0) & (price * 100 <= price_before * (100 - min_cut_pct)))
+        .groupBy("item_id")
+        .agg(
+            F.count("*").alias("cut_weeks"),
+            F.avg(ratio(price_before - price, price_before)).alias("avg_price_cut"),
+            (ratio(F.sum("avg_units_sold"), F.sum("units_before")) - 1).alias("demand_lift"),
+        )
+        .join(star.items, "item_id")
+        .select("item_id", "cat_id", "cut_weeks", "avg_price_cut", "demand_lift")
+    )
+
+
 def price_demand_correlation(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     """Pearson's correlation of each item's weekly price and demand; null if either is constant."""
     price, demand = F.col("avg_price").cast("double"), F.col("avg_units_sold")

@@ -1,10 +1,11 @@
-"""Items in order of revenue: the weekly best and worst, and the length of the tail."""
+"""Items and stores in order: the weekly best and worst, and the length of the tail."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import MONEY, exact_mean, or_zero, ratio
 from shelfcast.operators.frames import running_total
+from shelfcast.operators.marts import sales_totals
 from shelfcast.operators.star import NO_FILTERS, Filters, Star, join_calendar, with_week_start
 from shelfcast.session import checkpointed
 
@@ -67,3 +68,17 @@ def demand_concentration(star: Star, filters: Filters = NO_FILTERS) -> DataFrame
             "item_share": ratio("revenue_rank", items.agg(F.count("*")).scalar()),
         }
     )
+
+
+def store_ranking(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
+    """Every store ranked by units, with its own share of them and the share through its rank."""
+    totals = star.sales(filters).groupBy("store_id").agg(*sales_totals())
+    stores = checkpointed(star.stores.select("store_id", "state_id").join(totals, "store_id"))
+    order = [F.desc("total_units_sold"), "store_id"]
+    all_units = stores.agg(F.sum("total_units_sold")).scalar()
+    return running_total(stores, order, "total_units_sold", "units_rank", "so_far").select(
+        *stores.columns,
+        "units_rank",
+        ratio("total_units_sold", all_units).alias("units_share"),
+        ratio("so_far", all_units).alias("cumulative_share"),
+    )

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import in_range
@@ -80,7 +81,9 @@ def join_calendar(
     rows: DataFrame, calendar: DataFrame, *attributes: str, on: str = "sale_date"
 ) -> DataFrame:
     """Add calendar attributes of the date column `on`, leaving out dates the calendar lacks."""
-    return rows.join(F.broadcast(calendar.select(F.col("calendar_date").alias(on), *attributes)), on)
+    return rows.join(
+        F.broadcast(calendar.select(F.col("calendar_date").alias(on), *attributes)), on
+    )
 
 
 def attribute_versions(sales: DataFrame, member: str, attributes: Sequence[str]) -> DataFrame:
@@ -106,19 +109,21 @@ def dim_store(sales: DataFrame) -> DataFrame:
     return _dimension(sales, "store_key", "store_id", ["state_id"])
 
 
+def fact_keys() -> dict[str, Column]:
+    """The fact's own key and its three foreign keys."""
+    return {
+        "sale_key": surrogate_key("item_id", "store_id", "sale_date"),
+        "item_key": surrogate_key("item_id"),
+        "store_key": surrogate_key("store_id"),
+        "date_key": surrogate_key("sale_date"),
+    }
+
+
 def fact_daily_sales(priced: DataFrame, *carried: str) -> DataFrame:
     """Dated, priced sales with their surrogate keys, and any `carried` columns."""
-    return priced.where(F.col("sale_date").isNotNull()).select(
-        surrogate_key("item_id", "store_id", "sale_date").alias("sale_key"),
-        surrogate_key("item_id").alias("item_key"),
-        surrogate_key("store_id").alias("store_key"),
-        surrogate_key("sale_date").alias("date_key"),
-        "item_id",
-        "store_id",
-        "sale_date",
-        *FACT_MEASURES,
-        *carried,
-    )
+    keys = [key.alias(name) for name, key in fact_keys().items()]
+    dated = priced.where(F.col("sale_date").isNotNull())
+    return dated.select(*keys, "item_id", "store_id", "sale_date", *FACT_MEASURES, *carried)
 
 
 @dataclass(frozen=True)
@@ -147,31 +152,45 @@ def _among(rows: DataFrame, column: str, values: Sequence[str] | None) -> DataFr
     return rows if values is None else rows.where(F.col(column).isin(list(values)))
 
 
-@dataclass(frozen=True)
 class Star:
-    """The fact and its dimensions.
+    """The sales fact and its dimensions, which `tables` gives by name when they are needed.
 
-    The fact is given as a reader of date ranges, so that a stored one can skip partitions.
+    `fact_between` reads a date range of the fact, so that a stored one can skip partitions.
     """
 
-    fact_between: Callable[[date | None, date | None], DataFrame]
-    items: DataFrame
-    stores: DataFrame
-    calendar: DataFrame
+    def __init__(
+        self,
+        tables: Callable[[str], DataFrame],
+        fact_between: Callable[[date | None, date | None], DataFrame],
+    ):
+        self._tables = tables
+        self._fact_between = fact_between
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return self._tables("dim_item")
+
+    @cached_property
+    def stores(self) -> DataFrame:
+        return self._tables("dim_store")
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return self._tables("dim_calendar")
 
     def sales(self, filters: Filters, *attributes: str) -> DataFrame:
-        """Fact rows under `filters`, with the named item and store attributes.
+        """Fact rows under `filters`, with any of `cat_id`, `dept_id` and `state_id` added.
 
         A dimension is joined only if an attribute or a filter needs it.
         """
-        rows = self.fact_between(filters.start, filters.end)
-        for key, members, chosen in (
-            ("item_id", filters.on_categories(self.items), filters.categories),
-            ("store_id", filters.on_states(self.stores), filters.states),
-        ):
-            wanted = [name for name in attributes if name in members.columns]
-            if wanted or chosen is not None:
-                rows = join_dimension(rows, members.select(key, *wanted), key, "sale_date")
+        rows = self._fact_between(filters.start, filters.end)
+        of_item = [name for name in attributes if name != "state_id"]
+        if of_item or filters.categories is not None:
+            items = filters.on_categories(self.items).select("item_id", *of_item)
+            rows = join_dimension(rows, items, "item_id", "sale_date")
+        if "state_id" in attributes or filters.states is not None:
+            stores = filters.on_states(self.stores).select("store_id", "state_id")
+            rows = join_dimension(rows, stores, "store_id", "sale_date")
         return rows
 
 

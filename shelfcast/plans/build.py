@@ -1,21 +1,29 @@
 """Building a warehouse: publish each model after its parents, then test it."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import MONEY
 from shelfcast.operators.frames import labelled, local_frame, stack
 from shelfcast.plans.catalog import Warehouse
 from shelfcast.plans.incremental import merge_recent
-from shelfcast.plans.models import Model
-from shelfcast.quality.checks import FAIL, PASS, RESULT_SCHEMA, check_table, describe_failures
-from shelfcast.session import side_by_side
+from shelfcast.plans.models import FACT, Model
+from shelfcast.quality.checks import (
+    FAIL,
+    PASS,
+    RESULT_SCHEMA,
+    Check,
+    check_table,
+    describe_failures,
+)
+from shelfcast.session import side_by_side, together
+from shelfcast.sources.base import DateWindow
 
 log = logging.getLogger(__name__)
 
@@ -31,28 +39,30 @@ class Outcome:
 
     model: str
     status: str
-    results: tuple[Row, ...] = ()
+    results: Sequence[Row] = ()
 
     def summary(self) -> tuple:
-        """A row of `OUTCOME_SCHEMA`. Failing rows add up the checks that count violations."""
+        """A row of `OUTCOME_SCHEMA`: the rows tested, and the violations that checks counted."""
         if not self.results:
             return self.model, self.status, None, None
         failing = sum(int(result.actual) for result in self.results if result.expected_max == 0)
-        return self.model, self.status, self.results[0].row_count, failing
+        return self.model, self.status, max(result.row_count for result in self.results), failing
 
 
 def build(
     warehouse: Warehouse,
     names: Iterable[str] | None = None,
     strict: bool = False,
-    full_refresh: bool = True,
+    window: DateWindow | None = None,
 ) -> list[Outcome]:
     """Publish and test all models, or the named ones. Independent models run side by side.
 
     In a strict build, a model whose parent did not pass is skipped and keeps its earlier version,
-    while unaffected branches finish. Otherwise failures are only recorded. Without
-    `full_refresh`, the fact is merged with a lookback instead of being replaced. The outcomes
-    are stored in the audit tables `build_outcomes` and `check_results`.
+    while unaffected branches finish. Otherwise failures are only recorded. Outcomes are stored in
+    the audit tables `build_outcomes` and `check_results`.
+
+    With a `window`, which must cover the fact's lookback, no step shuffles the whole history:
+    stored staging tables are rebuilt and tested for that window alone, and the fact is merged.
     """
     chosen = set(warehouse.models if names is None else names)
     if unknown := chosen - set(warehouse.models):
@@ -62,12 +72,13 @@ def build(
 
     def publish(model: Model) -> bool:
         if strict:
-            parents = chosen.intersection((*model.inputs, *model.gated_by))
-            if any(tested[parent].result().status != PASS for parent in parents):
+            gates = chosen & _ancestors(warehouse, model.name).union(model.gated_by)
+            if any(tested[gate].result().status != PASS for gate in gates):
                 return False
         for parent in chosen & _ancestors(warehouse, model.name):
             published[parent].result()
-        _store(warehouse, model, full_refresh)
+        if model.kind == "table":
+            _store(warehouse, model, window)
         return True
 
     def is_available(name: str) -> bool:
@@ -78,17 +89,18 @@ def build(
             return Outcome(model.name, SKIPPED)
         # A check against a model that has never been published has nothing to compare with.
         checks = [check for check in model.checks if all(map(is_available, check.needs))]
-        results = check_table(model.name, checks, warehouse.read).collect() if checks else []
+        results = _check(warehouse, model.name, checks, window)
         failures = describe_failures(results)
         for failure in failures:
             log.warning("Check failed on %s", failure)
-        return Outcome(model.name, FAIL if failures else PASS, tuple(results))
+        return Outcome(model.name, FAIL if failures else PASS, results)
 
     with ThreadPoolExecutor(2 * len(warehouse.models)) as pool:
         for name, model in warehouse.models.items():
             if name in chosen:
-                published[name] = pool.submit(inheritable_thread_target(warehouse.spark)(publish), model)
-                tested[name] = pool.submit(inheritable_thread_target(warehouse.spark)(test), model)
+                for futures, step in ((published, publish), (tested, test)):
+                    in_thread = inheritable_thread_target(warehouse.spark)(step)
+                    futures[name] = pool.submit(in_thread, model)
         outcomes = [future.result() for future in tested.values()]
     _record(warehouse, outcomes)
     return outcomes
@@ -100,26 +112,41 @@ def _ancestors(warehouse: Warehouse, name: str) -> set[str]:
     return parents.union(*[_ancestors(warehouse, parent) for parent in parents])
 
 
-def _store(warehouse: Warehouse, model: Model, full_refresh: bool) -> None:
-    if model.kind == "view":
-        return
-
+def _store(warehouse: Warehouse, model: Model, window: DateWindow | None) -> None:
     def store_rows() -> None:
-        table, rows = warehouse.table(model.name), warehouse.compute(model.name)
-        if model.partition_by:
-            merge_recent(table, rows, full_refresh=full_refresh)
+        table = warehouse.table(model.name)
+        if not (window and model.sliced_by and table.exists()):
+            table.overwrite(warehouse.compute(model.name))
+        elif model.name == FACT:
+            merge_recent(table, warehouse.compute(FACT, window))
         else:
-            table.overwrite(rows)
+            slices = window.values(model.sliced_by)
+            table.replace_slices(warehouse.compute(model.name, window), slices)
 
     def store_set_aside() -> None:
         if model.set_aside:
             rows = model.set_aside(warehouse.read)
             warehouse.audit_table(f"{model.name}_set_aside").overwrite(rows)
 
-    side_by_side(warehouse.spark, lambda step: step(), [store_rows, store_set_aside])
+    together(warehouse.spark, store_rows, store_set_aside)
     log.info("Published %s", model.name)
 
 
+def _check(
+    warehouse: Warehouse, name: str, checks: Sequence[Check], window: DateWindow | None
+) -> list[Row]:
+    def in_window(table: str) -> DataFrame:
+        is_sliced = warehouse.is_sliced(table)
+        return warehouse.read_window(table, window) if is_sliced else warehouse.read(table)
+
+    groups = [
+        ([check for check in checks if window and not check.whole_table], in_window),
+        ([check for check in checks if not window or check.whole_table], warehouse.read),
+    ]
+    results = [check_table(name, group, tables) for group, tables in groups if group]
+    return stack(results).collect() if results else []
+
+
 def _record(warehouse: Warehouse, outcomes: list[Outcome]) -> None:
     reports = {
         "build_outcomes": ([outcome.summary() for outcome in outcomes], OUTCOME_SCHEMA),
@@ -127,7 +154,8 @@ def _record(warehouse: Warehouse, outcomes: list[Outcome]) -> None:
     }
 
     def store(name: str) -> None:
-        warehouse.audit_table(name).overwrite(local_frame(warehouse.spark, *reports[name]).coalesce(1))
+        rows = local_frame(warehouse.spark, *reports[name])
+        warehouse.audit_table(name).overwrite(rows.coalesce(1))
 
     side_by_side(warehouse.spark, store, reports)
 
@@ -138,7 +166,7 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     def summary(model: Model) -> DataFrame:
         rows = warehouse.read(model.name)
 
-        def total(candidates: tuple[str, ...], kind: str):
+        def total(candidates: tuple[str, ...], kind: str) -> Column:
             found = [F.sum(name) for name in candidates if name in rows.columns]
             return (found[0] if found else F.lit(None)).cast(kind)
 

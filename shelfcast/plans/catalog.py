@@ -36,10 +36,14 @@ class Catalog:
         """A raw table or a model."""
         return self.compute(name) if name in self.models else self.source.read(name)
 
-    def compute(self, name: str) -> DataFrame:
-        """A model as it follows from the current state of its inputs."""
+    def compute(self, name: str, window: DateWindow | None = None) -> DataFrame:
+        """A model as it follows from its inputs; a sliced model also for a window alone."""
         model = self.models[name]
-        return model.build(*map(self.read, model.inputs))
+        if window is None:
+            return model.build(*map(self.read, model.inputs))
+        if not model.sliced_by:
+            raise ValueError(f"{name} cannot be computed from a window of its inputs.")
+        return model.build(*[self.read_window(table, window) for table in model.inputs])
 
     def read_between(self, name: str, start: date | None, end: date | None) -> DataFrame:
         """The rows of a dated model within an inclusive range."""
@@ -52,15 +56,17 @@ class Catalog:
     def read_window(self, name: str, window: DateWindow) -> DataFrame:
         """The rows that belong to a window: by date, by day code or by fiscal week."""
         if name in SLICE_COLUMNS:
-            return self.source.read_slices(name, window.slices(name))
-        if name == "stage_prices":
-            return self.read(name).where(F.col("wm_yr_wk").isin(list(window.weeks)))
+            return self.source.read_slices(name, window.values(SLICE_COLUMNS[name]))
+        if self.is_sliced(name):
+            return self.compute(name, window)
         return self.read_between(name, window.start, window.end)
 
+    def is_sliced(self, name: str) -> bool:
+        return name in self.models and self.models[name].sliced_by is not None
+
     def star(self) -> Star:
         """The sales fact with its dimensions."""
-        dimensions = map(self.read, ("dim_item", "dim_store", "dim_calendar"))
-        return Star(partial(self.read_between, FACT), *dimensions)
+        return Star(self.read, partial(self.read_between, FACT))
 
 
 class Warehouse(Catalog):
@@ -68,7 +74,7 @@ class Warehouse(Catalog):
 
     A view, or a table that has not been published, is computed from its inputs when it is read.
     Once the warehouse has trained a forecast of its own, that takes the place of the source's.
-    `partition_days` is how many dates share a partition of the fact: one suits a large chain.
+    `partition_days` is how many dates share a partition: one suits a large chain.
     """
 
     def __init__(
@@ -86,8 +92,8 @@ class Warehouse(Catalog):
     def table(self, name: str) -> ParquetTable:
         """Where a model is stored."""
         model = self.models[name]
-        by_date = model.partition_by and Partitioning(model.partition_by, self.partition_days)
-        return ParquetTable(self.spark, f"{self.root}/{model.layer}/{name}", by_date)
+        by_time = model.sliced_by and Partitioning.by_days(model.sliced_by, self.partition_days)
+        return ParquetTable(self.spark, f"{self.root}/{model.layer}/{name}", by_time, model.derived)
 
     def audit_table(self, name: str) -> ParquetTable:
         """Where test results, run reports and rows set aside are stored."""
@@ -105,10 +111,15 @@ class Warehouse(Catalog):
         return self.table(name).read() if self.is_stored(name) else super().read(name)
 
     def read_between(self, name: str, start: date | None, end: date | None) -> DataFrame:
-        if self.is_stored(name) and self.models[name].partition_by:
+        if self.is_stored(name) and self.models[name].sliced_by in DATE_COLUMNS:
             return self.table(name).read_between(start, end)
         return super().read_between(name, start, end)
 
+    def read_window(self, name: str, window: DateWindow) -> DataFrame:
+        if self.is_sliced(name) and self.is_stored(name):
+            return self.table(name).read_slices(window.values(self.models[name].sliced_by))
+        return super().read_window(name, window)
+
     def register_views(self) -> None:
         """Make the published models available to `spark.sql` as `<layer>_<model>`."""
         for name, model in self.models.items():

@@ -13,7 +13,7 @@ from shelfcast.forecasting.validation import fold_holdouts, score_folds, skipped
 from shelfcast.plans.build import build
 from shelfcast.plans.catalog import Warehouse
 from shelfcast.quality.reconciliation import verify_forecast
-from shelfcast.session import side_by_side
+from shelfcast.session import together
 from shelfcast.sources.tables import ParquetTable
 
 MODES = ("best", "fast")
@@ -55,8 +55,7 @@ def train(demand: DataFrame, folder: str, mode: str = "best") -> Forecaster:
     if mode == "fast":
         forecaster = Forecaster.fit(usable, DEFAULT_METHOD)
     else:
-        steps = [evaluate, lambda: boosted_trees.train(usable)]
-        metrics, trees = side_by_side(spark, lambda step: step(), steps)
+        metrics, trees = together(spark, evaluate, lambda: boosted_trees.train(usable))
         best = metrics.where("is_best").select(F.col("item_id").alias("series_id"), "method")
         chosen = usable.join(best, "series_id", "left").fillna(DEFAULT_METHOD, "method")
         forecaster = Forecaster.fit_chosen(chosen, trees)
@@ -91,4 +90,6 @@ def refresh_forecast(warehouse: Warehouse, horizon: int = HORIZON, mode: str = "
     """
     train_and_publish(warehouse.read("forecast_input"), warehouse.forecast_folder, horizon, mode)
     build(warehouse, FORECAST_MODELS)
-    return warehouse.audit_table("forecast_gates").overwrite(verify_forecast(warehouse.read, horizon))
+    return warehouse.audit_table("forecast_gates").overwrite(
+        verify_forecast(warehouse.read, horizon)
+    )

@@ -1,11 +1,12 @@
 """Two ways to bring a stored sales fact up to date without rebuilding it."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import local_time
+from shelfcast.functions.dates import in_range, local_time
+from shelfcast.functions.filters import one_of
 from shelfcast.operators.staging import stage_calendar, stage_prices, stage_sales, with_prices
 from shelfcast.operators.star import FACT_KEY, fact_daily_sales
 from shelfcast.session import checkpointed, side_by_side
@@ -15,6 +16,13 @@ from shelfcast.sources.tables import ParquetTable
 LOOKBACK_DAYS = 7
 
 
+def lookback_start(target: ParquetTable, lookback_days: int = LOOKBACK_DAYS) -> date | None:
+    """The first of the stored fact's last `lookback_days` days; None if it is missing or empty."""
+    target.recover()
+    last = target.last_date() if target.exists() else None
+    return last and last - timedelta(lookback_days - 1)
+
+
 def merge_recent(
     target: ParquetTable,
     fact: DataFrame,
@@ -26,14 +34,11 @@ def merge_recent(
     Older corrections are ignored and nothing is deleted. A missing or empty target, or a full
     refresh, takes every row. The cutoff is a literal, so it reaches the scan below `fact`.
     """
-    if full_refresh or not target.exists():
+    if full_refresh:
         target.overwrite(fact)
-        return
-    target.recover()
-    last = target.last_date()
-    if last is not None:
-        fact = fact.where(F.col("sale_date") > F.lit(last - timedelta(lookback_days)))
-    target.upsert(fact, FACT_KEY)
+    else:
+        is_recent = in_range(F.col("sale_date"), lookback_start(target, lookback_days), None)
+        target.upsert(fact.where(is_recent), FACT_KEY)
 
 
 def merge_by_load_time(target: ParquetTable, source: Source) -> DataFrame:
@@ -81,10 +86,12 @@ def _changes_since(reached: dict[str, str], target: ParquetTable, source: Source
     calendar = stage_calendar(source.read("calendar"))
     # A calendar row that comes after its sales gives those older rows their date only now.
     newly_dated = distinct(source.read("calendar").where(is_new("calendar")), "d")
-    arrived = source.read("sales_train").where(is_new("sales_train") | F.col("d").isin(newly_dated))
+    arrived = source.read("sales_train").where(is_new("sales_train") | one_of("d", newly_dated))
     sold_days = distinct(arrived, "d")
     priced_weeks = distinct(source.read("sell_prices").where(is_new("sell_prices")), "wm_yr_wk")
-    touched = [day for day in calendar.collect() if day.d in sold_days or day.wm_yr_wk in priced_weeks]
+    touched = [
+        day for day in calendar.collect() if day.d in sold_days or day.wm_yr_wk in priced_weeks
+    ]
 
     sales = stage_sales(arrived, calendar)
     prices = source.read_slices("sell_prices", {day.wm_yr_wk for day in touched})

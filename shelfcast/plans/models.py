@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from shelfcast.operators import demand, evaluation, forecast_marts, marts, staging, star
 from shelfcast.quality.checks import Check, Tables
@@ -17,9 +17,10 @@ class Model:
     """A named table or view.
 
     `build` is called with the raw tables and models in `inputs`. In a strict build, the model
-    also waits for the verdict on those in `gated_by`. A model with `partition_by` is stored by
-    that date and can be merged instead of rebuilt. `set_aside` gives the input rows that it
-    cannot take, which are stored for inspection.
+    also waits for the verdict on those in `gated_by`. A model is `sliced_by` a time column if its
+    rows for a window follow from its inputs for that window alone; it is then partitioned by that
+    column and can be refreshed in part. `derived` is passed on to its `ParquetTable`. `set_aside`
+    gives the input rows that the model cannot take, which are stored for inspection.
     """
 
     name: str
@@ -29,7 +30,8 @@ class Model:
     checks: Sequence[Check] = ()
     kind: str = "table"
     gated_by: tuple[str, ...] = ()
-    partition_by: str | None = None
+    sliced_by: str | None = None
+    derived: Callable[[], dict[str, Column]] = dict
     set_aside: Callable[[Tables], DataFrame] | None = None
 
 
@@ -41,8 +43,8 @@ def _model(layer: str, build: Callable[..., DataFrame], *inputs: str, **options)
 # Every model comes after all that it is built from or checked against.
 MODELS = (
     _model("staging", staging.stage_calendar, "calendar"),
-    _model("staging", staging.stage_prices, "sell_prices"),
-    _model("staging", staging.stage_sales, "sales_train", "stage_calendar"),
+    _model("staging", staging.stage_prices, "sell_prices", sliced_by="wm_yr_wk"),
+    _model("staging", staging.stage_sales, "sales_train", "stage_calendar", sliced_by="d"),
     _model(
         "intermediate",
         staging.sales_with_prices,
@@ -50,6 +52,7 @@ MODELS = (
         "stage_prices",
         "stage_calendar",
         kind="view",
+        sliced_by="d",
     ),
     _model("intermediate", demand.forecast_input, "stage_sales", kind="view"),
     _model("warehouse", star.dim_calendar, "stage_calendar"),
@@ -60,7 +63,8 @@ MODELS = (
         "warehouse",
         star.fact_daily_sales,
         "sales_with_prices",
-        partition_by="sale_date",
+        sliced_by="sale_date",
+        derived=star.fact_keys,
         set_aside=lambda tables: staging.undated_sales(tables("stage_sales")),
     ),
     _model(

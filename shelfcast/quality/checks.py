@@ -30,7 +30,8 @@ class Check:
     """`measure` gives an aggregate over the checked rows; it may read the tables in `needs`.
 
     By default the measure counts violations, and any of them fails the check. A null measure
-    means there was nothing to measure, and passes.
+    means there was nothing to measure, and passes. A `whole_table` check says nothing about a
+    few dates by themselves, so an incremental build runs it on all rows too.
     """
 
     name: str
@@ -39,6 +40,7 @@ class Check:
     high: int | None = 0
     severity: str = FAIL
     needs: tuple[str, ...] = ()
+    whole_table: bool = False
 
 
 def rule(name: str, violation: str) -> Check:
@@ -87,7 +89,9 @@ def _rows_in(groups: DataFrame) -> Column:
 
 def unique(*key: str) -> Check:
     """No two rows share the key. Measures the rows that do."""
-    return Check(f"unique({', '.join(key)})", lambda rows, tables: _rows_in(duplicate_keys(rows, key)))
+    return Check(
+        f"unique({', '.join(key)})", lambda rows, tables: _rows_in(duplicate_keys(rows, key))
+    )
 
 
 def found_in(column: str, parent: str) -> Check:
@@ -105,7 +109,7 @@ def rate_band(name: str, condition: str, low: int, high: int, severity: str = FA
     def measure(rows: DataFrame, tables: Tables) -> Column:
         return percent(F.count_if(F.expr(condition)), F.count("*"))
 
-    return Check(name, measure, low, high, severity)
+    return Check(name, measure, low, high, severity, whole_table=True)
 
 
 def date_lag(column: str, calendar: str, max_days: int) -> Check:

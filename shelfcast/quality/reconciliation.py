@@ -25,7 +25,9 @@ def row_parity(steps: Mapping[str, tuple[DataFrame | int, DataFrame]]) -> DataFr
     """Per step, a table's rows against those of its upstream table or an expected count."""
 
     def compared(step: str, upstream: DataFrame | int, downstream: DataFrame) -> DataFrame:
-        before = F.lit(upstream) if isinstance(upstream, int) else upstream.agg(F.count("*")).scalar()
+        before = F.lit(upstream) if isinstance(upstream, int) else upstream.agg(
+            F.count("*")
+        ).scalar()
         counts = downstream.agg(
             before.cast("bigint").alias("upstream_rows"), F.count("*").alias("downstream_rows")
         )
@@ -70,7 +72,9 @@ def rows_per_day(sales: DataFrame, calendar: DataFrame) -> DataFrame:
         )
     )
     found = F.col("series_present")
-    return days.select("*", _verdict((found == F.col("series_expected")) & (found > 0), "OK", "SHORT"))
+    return days.select(
+        "*", _verdict((found == F.col("series_expected")) & (found > 0), "OK", "SHORT")
+    )
 
 
 def reconcile_daily(
@@ -184,7 +188,9 @@ def verify_forecast(tables: Tables, horizon: int = 28) -> DataFrame:
 
     observations = [
         observe(demand, input_clean=F.count_if(F.col("units_sold") < 0)),
-        observe(raw.groupBy("series").count(), horizon_complete=F.count_if(F.col("count") != horizon)),
+        observe(
+            raw.groupBy("series").count(), horizon_complete=F.count_if(F.col("count") != horizon)
+        ),
         observe(raw, ci_bracket=F.count_if((lower > value) | (value > upper)), **informative),
         observe(forecasts, fact_floor=F.count_if(F.col("forecast_units") < 0)),
         observe(

@@ -23,7 +23,9 @@ def is_unexpected(column: str, allowed: Sequence, allow_null: bool = True) -> Co
     return F.coalesce(~F.col(column).isin(list(allowed)), F.lit(not allow_null))
 
 
-def broken_rules(rows: DataFrame, rules: Mapping[str, Column], label: str = "rule_name") -> DataFrame:
+def broken_rules(
+    rows: DataFrame, rules: Mapping[str, Column], label: str = "rule_name"
+) -> DataFrame:
     """One row per row and rule that it breaks. Each rule is the condition for a violation."""
     names = F.array(*[F.when(violation, name) for name, violation in rules.items()])
     any_broken = F.coalesce(*[F.when(violation, True) for violation in rules.values()])
@@ -44,7 +46,9 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str], value: str | None = None
     return rows.groupBy(*key).agg(*measures).where(F.col("row_count") > 1)
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, field: str | None = None) -> DataFrame:
+def orphans(
+    child: DataFrame, column: str, parent: DataFrame, field: str | None = None
+) -> DataFrame:
     """Non-null child values that the parent lacks, with the number of rows holding each.
 
     Both sides are reduced to their distinct values first, so the join has no hot key.

@@ -15,7 +15,9 @@ LAST_QUARTER_STAPLES = Filters(
 )
 
 
-def star_slice(spark: SparkSession, folder: str, filters: Filters = LAST_QUARTER_STAPLES) -> DataFrame:
+def star_slice(
+    spark: SparkSession, folder: str, filters: Filters = LAST_QUARTER_STAPLES
+) -> DataFrame:
     """Fact rows with their item, store and day labels, under the dashboard's filters."""
     return star.star_slice(star_of(spark, folder), filters)
 
@@ -95,6 +97,11 @@ def price_signals(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.price_signals(star_of(spark, folder))
 
 
+def price_cut_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each item's demand rose in the weeks when its price was cut."""
+    return pricing.price_cut_response(star_of(spark, folder))
+
+
 def price_demand_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How each item's weekly demand moves with its price."""
     return pricing.price_demand_correlation(star_of(spark, folder))
@@ -115,6 +122,11 @@ def demand_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.demand_concentration(star_of(spark, folder))
 
 
+def store_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stores drive the volume: all of them ranked by units, with their shares."""
+    return rankings.store_ranking(star_of(spark, folder))
+
+
 def store_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Stores in four segments of similar demand volume and volatility."""
     return segments.store_segments(*tables_of(spark, folder, "stage_sales", "dim_store"))

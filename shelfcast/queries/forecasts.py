@@ -9,6 +9,7 @@ from shelfcast.forecasting import item_store, price_and_events, validation
 from shelfcast.forecasting.series import HORIZON
 from shelfcast.operators import demand, evaluation, forecast_marts
 from shelfcast.operators.frames import stack
+from shelfcast.plans.build import build
 from shelfcast.plans.forecast import as_published, refresh_forecast, train, train_and_publish
 from shelfcast.queries.context import catalog_of, new_warehouse, tables_of
 from shelfcast.session import scratch_folder
@@ -85,6 +86,7 @@ def forecast_train_publish(
 def forecast_refresh(spark: SparkSession, folder: str, mode: str = "fast") -> DataFrame:
     """Train, price and verify a forecast, and sum each item's actual and forecast days."""
     warehouse = new_warehouse(spark, folder)
+    build(warehouse, ["stage_sales"])
     refresh_forecast(warehouse, mode=mode)
     return forecast_marts.item_outlook(warehouse.read("forecast_vs_actual"))
 
@@ -100,6 +102,17 @@ def backtest_bias_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.backtest_bias_by_segment(*inputs)
 
 
+def backtest_bias_by_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """How the backtest fares for slow, ordinary and fast sellers."""
+    return evaluation.backtest_bias_by_volume(catalog_of(spark, folder).read("forecast_backtest"))
+
+
+def backtest_with_future_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The backtest over the whole calendar dimension, whose future days count as zero demand."""
+    inputs = tables_of(spark, folder, "forecast_input", "dim_calendar")
+    return evaluation.forecast_backtest(*inputs, include_future=True)
+
+
 def recent_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's mean price over the last 29 days, which values its forecast."""
     return forecast_marts.recent_prices(catalog_of(spark, folder).read("sales_with_prices"))

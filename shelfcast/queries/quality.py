@@ -11,10 +11,12 @@ from shelfcast.operators.forecast_marts import is_placed
 from shelfcast.operators.frames import labelled, stack
 from shelfcast.quality import reconciliation, timeliness, violations
 from shelfcast.quality.checks import run_checks
+from shelfcast.quality.profiling import profile_anomalies
 from shelfcast.quality.suite import HEALTH_CHECKS, fact_rules
 from shelfcast.queries.context import catalog_of, star_of, tables_of
 from shelfcast.schemas import CATEGORIES, EVENT_TYPES, SNAP_FLAGS, STATES
 from shelfcast.sources.base import SLICE_COLUMNS, DateWindow
+from shelfcast.sources.csv_files import LAYOUTS
 
 # Child table and column, then parent table and column.
 LANDED_RELATIONSHIPS = {
@@ -46,7 +48,9 @@ LAYER_STEPS = {
 def _identified(rows: DataFrame, period: Column | str) -> DataFrame:
     """Give sales, prices and forecasts the same three columns to be reported by."""
     if "series" in rows.columns:
-        rows = rows.withColumns({"item_id": F.col("series"), "store_id": F.lit(None).cast("string")})
+        rows = rows.withColumns(
+            {"item_id": F.col("series"), "store_id": F.lit(None).cast("string")}
+        )
     return rows.withColumn("period", F.col(period) if isinstance(period, str) else period)
 
 
@@ -70,7 +74,9 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that come more than once in landed sales, prices and forecasts."""
-    sales, prices, raw = tables_of(spark, folder, "sales_train", "sell_prices", "forecast_raw_output")
+    sales, prices, raw = tables_of(
+        spark, folder, "sales_train", "sell_prices", "forecast_raw_output"
+    )
     checked = {
         "sales_train": (_identified(sales, "d"), "sales"),
         "sell_prices": (_identified(prices, "wm_yr_wk"), "sell_price"),
@@ -104,6 +110,15 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def check_column_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """How many landed rows have an empty required column or overlong text, per limit."""
+    read = catalog_of(spark, folder).read
+    return stack(
+        labelled(profile_anomalies(read(layout.table), layout.limits()), table_name=layout.table)
+        for layout in LAYOUTS
+    )
+
+
 def check_fact_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows with negative units, a price of 0 or less, or a sale without a price."""
     fact = catalog_of(spark, folder).read("fact_daily_sales")
@@ -121,7 +136,9 @@ def source_freshness(
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How many days after the sale its first delivery and its corrections arrive."""
-    return timeliness.late_arrival_profile(*tables_of(spark, folder, "sales_train", "stage_calendar"))
+    return timeliness.late_arrival_profile(
+        *tables_of(spark, folder, "sales_train", "stage_calendar")
+    )
 
 
 def fact_health_checks(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:

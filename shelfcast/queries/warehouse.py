@@ -131,7 +131,9 @@ def gated_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the core models from sales with known day codes, stopping below any that fails."""
     source = FolderSource(spark, folder)
     known_days = F.broadcast(source.read("calendar").select("d"))
-    dated = source.replacing(sales_train=source.read("sales_train").join(known_days, "d", "left_semi"))
+    dated = source.replacing(
+        sales_train=source.read("sales_train").join(known_days, "d", "left_semi")
+    )
     warehouse = Warehouse(dated, scratch_folder(spark, "warehouse"), GATED_MODELS)
     build(warehouse, strict=True)
     return warehouse.audit_table("build_outcomes").read()

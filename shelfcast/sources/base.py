@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.dates import utc_now
+from shelfcast.functions.filters import one_of
 from shelfcast.schemas import LANDED
 
 # The column by which each raw table is cut into slices of time.
@@ -27,7 +29,7 @@ class Source(ABC):
 
     def read_slices(self, table: str, values: Collection) -> DataFrame:
         """The rows with exactly these values in the table's slice column."""
-        return self.read(table).where(F.col(SLICE_COLUMNS[table]).isin(list(values)))
+        return self.read(table).where(one_of(SLICE_COLUMNS[table], values))
 
     def replacing(self, **tables: DataFrame) -> "Source":
         """This source with some of its tables swapped for the given frames."""
@@ -61,12 +63,17 @@ class FolderSource(Source):
         return self.spark.read.schema(LANDED[table]).parquet(self._path(table))
 
     def read_slices(self, table: str, values: Collection) -> DataFrame:
-        """Slices come with the columns that the files really have, so that drift is noticed."""
+        """Slices come with the columns that the files really have, so that drift is noticed.
+
+        Tables without load times, such as those of a CSV load, are stamped as they are read.
+        """
         declared = {field.name: field for field in LANDED[table]}
         found = self.spark.read.parquet(self._path(table)).schema
         schema = StructType([declared.get(field.name, field) for field in found])
         rows = self.spark.read.schema(schema).parquet(self._path(table))
-        return rows.where(F.col(SLICE_COLUMNS[table]).isin(list(values)))
+        if "loaded_at" not in rows.columns:
+            rows = rows.withColumn("loaded_at", utc_now())
+        return rows.where(one_of(SLICE_COLUMNS[table], values))
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -96,8 +103,8 @@ class DateWindow:
 
         return cls(start, end, distinct("date"), distinct("d"), distinct("wm_yr_wk"))
 
-    def slices(self, table: str) -> tuple:
-        """A raw table's slice values. Prices cover every week touched, even partly."""
-        return {"date": self.dates, "d": self.day_codes, "wm_yr_wk": self.weeks}[
-            SLICE_COLUMNS[table]
-        ]
+    def values(self, column: str) -> tuple:
+        """The window in terms of a time column. Weeks are all those touched, even partly."""
+        if column == "sale_date":
+            return tuple(map(date.fromisoformat, self.dates))
+        return {"date": self.dates, "d": self.day_codes, "wm_yr_wk": self.weeks}[column]

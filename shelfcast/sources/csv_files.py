@@ -19,7 +19,7 @@ REPORT_SCHEMA = (
     "table_name string, lines_read bigint, lines_rejected bigint, rows_written bigint, "
     f"control_total {MONEY}"
 )
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
@@ -114,14 +114,18 @@ class CsvLoad:
             require_count(layout.table, written, (read - rejected[layout]) * (layout.days or 1))
             return layout.table, read, rejected[layout], written, total
 
-        report = local_frame(self.spark, side_by_side(self.spark, reload, deliveries), REPORT_SCHEMA)
+        report = local_frame(
+            self.spark, side_by_side(self.spark, reload, deliveries), REPORT_SCHEMA
+        )
         return ParquetTable(self.spark, f"{self.output}/load_report").overwrite(report)
 
     def quarantine(self, deliveries: Mapping[Layout, DataFrame]) -> dict[Layout, int]:
         """Store the rejected lines of each layout, and return how many there are."""
 
         def store(layout: Layout) -> int:
-            return self.rejects(layout).overwrite(rejected_lines(deliveries[layout], layout)).count()
+            return self.rejects(layout).overwrite(
+                rejected_lines(deliveries[layout], layout)
+            ).count()
 
         counts = dict(zip(deliveries, side_by_side(self.spark, store, deliveries), strict=True))
         if self.strict and any(counts.values()):

@@ -87,6 +87,17 @@ class Layout:
         wide = accepted.select(*columns, self._day_fields().try_cast("array<int>").alias("units"))
         return unpivot_days(wide, "units")
 
+    def limits(self) -> dict[str, Column]:
+        """The same demands on rows that are already typed, as conditions for a violation."""
+        rules = {}
+        for field in self.fields:
+            length = F.length(F.col(field.name).cast("string"))
+            if field.required:
+                rules[f"missing({field.name})"] = length.isNull() | (length == 0)
+            if field.max_length:
+                rules[f"too_long({field.name})"] = length > field.max_length
+        return rules
+
     def _day_fields(self) -> Column:
         return F.slice("fields", len(self.fields) + 1, self.days)
 

@@ -9,6 +9,7 @@ partitions are being replaced, the next writer finishes from the staged copy. On
 time is assumed.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
@@ -20,6 +21,7 @@ from pyspark.sql.types import DataType, DateType, LongType, StringType, StructFi
 
 from shelfcast.errors import CountMismatchError, TableStateError
 from shelfcast.functions.dates import in_range
+from shelfcast.functions.filters import one_of
 from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.frames import local_frame
 from shelfcast.schemas import require_schema
@@ -43,6 +45,11 @@ class Partitioning:
     column: str
     span: int = DEFAULT_PARTITION_DAYS
 
+    @classmethod
+    def by_days(cls, column: str, days: int) -> "Partitioning":
+        """Partitions that hold about `days` days, also of a table that is kept by fiscal week."""
+        return cls(column, math.ceil(days / 7) if column == "wm_yr_wk" else days)
+
     def period(self, kind: DataType) -> Column:
         """The first date or number of the row's span. Values without one share period 0."""
         number = F.col(self.column)
@@ -80,25 +87,30 @@ class _Layout:
     def periods_of(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.partitioning.period(self.kind).cast("string"))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather rows by partition. A rebalance splits large partitions over several tasks."""
-        return rows.withColumn(PERIOD, self.partitioning.period(self.kind)).hint("rebalance", PERIOD)
 
-    def write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        (
-            rows.sortWithinPartitions(PERIOD, self.column)
-            .write.option("partitionOverwriteMode", overwrite_mode)
-            .parquet(path, mode="overwrite", partitionBy=PERIOD)
-        )
+def _write_partitions(rows: DataFrame, path: str, overwrite_mode: str) -> None:
+    writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+    writer.parquet(path, mode="overwrite", partitionBy=PERIOD)
 
 
 class ParquetTable:
-    """A table in a folder. `partitioning` applies when it is next written whole."""
+    """A table in a folder. `partitioning` applies when it is next written whole.
+
+    `derived` gives the columns that follow from the others, such as hashed keys. They are computed
+    again after rows have been gathered by partition, which keeps them out of that shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partitioning: Partitioning | None = None,
+        derived: Callable[[], dict[str, Column]] = dict,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partitioning = partitioning
+        self._derived = derived
         self._marker = Location(spark, f"{self.path}/_table.json")
 
     def exists(self) -> bool:
@@ -120,7 +132,7 @@ class ParquetTable:
         """The rows with these values in the time column, read from their partitions alone."""
         layout = self._layout()
         rows = self._read_periods(layout, self._periods_of_values(layout, values))
-        return rows.where(F.col(layout.column).isin(list(values)))
+        return rows.where(one_of(layout.column, values))
 
     def read_between(self, start: date | None, end: date | None) -> DataFrame:
         """The rows in an inclusive date range, read from its partitions alone."""
@@ -147,7 +159,7 @@ class ParquetTable:
         if self.partitioning is None:
             rows.write.parquet(self.path, mode="overwrite")
         else:
-            layout.write(layout.arrange(rows), self.path, "static")
+            _write_partitions(self._arranged(layout, rows), self.path, "static")
         partitioning = self.partitioning and asdict(self.partitioning)
         self._marker.write_json({"schema": rows.schema.jsonValue(), "partitioning": partitioning})
         return self.read()
@@ -162,7 +174,7 @@ class ParquetTable:
             self.overwrite(rows)
             return
         periods = self._periods_of_values(layout, values)
-        replaced = F.col(layout.column).isin(list(values)).eqNullSafe(True)
+        replaced = one_of(layout.column, values).eqNullSafe(True)
         kept = self._read_periods(layout, periods).where(~replaced)
         self._rewrite(layout, kept.unionByName(rows), periods)
 
@@ -187,7 +199,8 @@ class ParquetTable:
             return
         layout = self._layout(state)
         staged = f"{self.path}/{pending['folder']}"
-        layout.write(self.spark.read.schema(layout.file_schema).parquet(staged), self.path, "dynamic")
+        rows = self.spark.read.schema(layout.file_schema).parquet(staged)
+        _write_partitions(rows.sortWithinPartitions(PERIOD, layout.column), self.path, "dynamic")
         emptied = set(pending["periods"]) - self._periods_in(staged)
         for period in emptied & self._periods_in(self.path):
             no_rows = local_frame(self.spark, [], layout.schema.toDDL())
@@ -199,12 +212,22 @@ class ParquetTable:
             return
         folder = f"_staged/{uuid.uuid4().hex}"
         staged = f"{self.path}/{folder}"
-        layout.write(layout.arrange(rows.select(*layout.schema.names)), staged, "static")
+        _write_partitions(self._arranged(layout, rows), staged, "static")
         pending = {"folder": folder, "periods": sorted(periods)}
         self._marker.write_json({**self._state(), "pending": pending})
         self.recover()
         Location(self.spark, staged).remove()
 
+    def _arranged(self, layout: _Layout, rows: DataFrame) -> DataFrame:
+        """Gather rows by partition. A rebalance splits large partitions over several tasks."""
+        period = layout.partitioning.period(layout.kind).alias(PERIOD)
+        return (
+            rows.select(*layout.schema.names, period)
+            .hint("rebalance", PERIOD)
+            .sortWithinPartitions(PERIOD, layout.column)
+            .withColumns(self._derived())
+        )
+
     def _open_for(self, rows: DataFrame) -> _Layout | None:
         """Get ready to add `rows`. None if there is no table to add them to yet."""
         if not self.exists():
@@ -231,8 +254,8 @@ class ParquetTable:
         return self.spark.read.schema(layout.file_schema).parquet(self.path)
 
     def _read_periods(self, layout: _Layout, periods: Collection[str]) -> DataFrame:
-        wanted = F.col(PERIOD).cast("string").isin(list(periods))
-        return self._scan(layout).where(wanted).drop(PERIOD)
+        parse = date.fromisoformat if layout.kind == DateType() else int
+        return self._scan(layout).where(one_of(PERIOD, map(parse, periods))).drop(PERIOD)
 
     def _periods_of_values(self, layout: _Layout, values: Collection) -> set[str]:
         schema = f"{layout.column} {layout.kind.simpleString()}"

@@ -1,7 +1,9 @@
 """Compares a Spark result with what DuckDB makes of a SQL statement over the same tables."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,3 +57,15 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     wanted = [(name, kind.lower()) for name, kind, *_ in described]
     assert columns == wanted, (columns, wanted)
     assert_same_rows(rows_of(result), rows)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan in full, as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_no_cross_join(frame: DataFrame) -> None:
+    plan = plan_of(frame)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
