@@ -47,7 +47,9 @@ def _fit_one(history: np.ndarray) -> np.ndarray:
     )
     design = np.hstack([terms, bends])
     weighted = design.T * WEIGHT_DECAY ** (-days)
-    coefficients = np.linalg.solve(weighted @ design + np.diag(penalties), weighted @ history)
+    gram = weighted @ design + np.diag(penalties)
+    coefficients = np.linalg.solve(gram, weighted @ (history - history.mean()))
+    coefficients[0] += history.mean()
     residuals = (history - design @ coefficients)[-RESIDUAL_DAYS:]
     return np.concatenate([[np.sqrt(np.mean(residuals**2))], coefficients[: terms.shape[1]]])
 

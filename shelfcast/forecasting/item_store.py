@@ -5,12 +5,12 @@ towards 1. Both are weighted sums in which a missing day adds nothing, so series
 filled or gathered, and no Python runs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.series import HORIZON, has_enough_history, interval_columns
 from shelfcast.forecasting.validation import HOLDOUT_COLUMNS, Holdout
-from shelfcast.functions.numbers import or_zero
+from shelfcast.functions.numbers import floor_at_zero, or_zero
 from shelfcast.operators.demand import last_sale_date
 from shelfcast.session import checkpointed
 
@@ -21,52 +21,52 @@ WEEKLY_PATTERN_DECAY = 0.97
 PATTERN_PRIOR_UNITS = 20.0
 
 
-def holdout_forecast(sales: DataFrame, horizon: int = HORIZON) -> Holdout:
-    """Forecast the last `horizon` days of the fact, or of staged sales, from the days before."""
-    cutoff = F.date_sub(F.lit(last_sale_date(sales)).cast("date"), horizon)
-    age, units = F.datediff(cutoff, "sale_date"), F.col("units_sold").cast("double")
-    weighted = sales.where(F.col("sale_date") <= cutoff).withColumns(
-        {
-            "level_part": F.pow(DAILY_LEVEL_DECAY, age) * units,
-            "pattern_part": F.pow(WEEKLY_PATTERN_DECAY, F.floor(age / 7)) * F.greatest(
-                units, F.lit(0)
-            ),
-        }
+def _fit(sales: DataFrame, cutoff: Column) -> DataFrame:
+    """Per series, the weighted sums of its sales through `cutoff`."""
+    days_back = F.datediff(cutoff, "sale_date")
+    age, units = F.col("age"), F.col("units_sold").cast("double")
+    weighted = (
+        sales.where(F.col("sale_date").isNotNull())
+        .withColumn("age", F.when(days_back >= 0, days_back))
+        .withColumn("level_part", F.pow(DAILY_LEVEL_DECAY, age) * units)
+        .withColumn(
+            "pattern_part", F.pow(WEEKLY_PATTERN_DECAY, F.floor(age / 7)) * floor_at_zero(units)
+        )
     )
     total_weight = (1 - F.pow(DAILY_LEVEL_DECAY, F.max(age) + 1)) / (1 - DAILY_LEVEL_DECAY)
     weekday_units = [
-        or_zero(
-            F.sum(F.when(age % 7 == days_back, F.col("pattern_part")))
-        ) for days_back in range(7)
+        F.sum(F.when(age % 7 == weekday, F.col("pattern_part"))) for weekday in range(7)
     ]
-    models = checkpointed(
-        weighted.groupBy(SERIES).agg(
-            F.count("*").alias("history_days"),
-            (F.sum("level_part") / total_weight).alias("level"),
-            (F.sum(F.col("level_part") * units) / total_weight).alias("mean_square"),
-            F.array(*weekday_units).alias("weekday_units"),
-            (F.sum("pattern_part") / 7).alias("usual_units"),
-        )
+    return weighted.groupBy(SERIES).agg(
+        F.count(age).alias("history_days"),
+        (F.sum("level_part") / total_weight).alias("level"),
+        (F.sum(F.col("level_part") * units) / total_weight).alias("mean_square"),
+        F.array(*weekday_units).alias("weekday_units"),
+        (F.sum("pattern_part") / 7).alias("usual_units"),
     )
 
+
+def _predict(models: DataFrame, cutoff: Column, horizon: int) -> DataFrame:
     step, level = F.col("step"), F.col("level")
-    own_weekday = F.get("weekday_units", F.pmod(-step, F.lit(7)))
+    own_weekday = or_zero(F.get("weekday_units", F.pmod(-step, F.lit(7))))
     factor = (own_weekday + PATTERN_PRIOR_UNITS) / (F.col("usual_units") + PATTERN_PRIOR_UNITS)
-    variance = F.greatest(F.col("mean_square") - level * level, F.lit(0.0))
-    forecasts = (
-        models.where(has_enough_history())
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .select(
-            *SERIES,
-            F.date_add(cutoff, step).alias("forecast_date"),
-            *interval_columns(level * factor, F.sqrt(variance * factor)),
-        )
+    variance = floor_at_zero(F.col("mean_square") - level * level)
+    return models.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
+        *SERIES,
+        F.date_add(cutoff, step).alias("sale_date"),
+        *interval_columns(level * factor, F.sqrt(variance * factor)),
     )
-    held_out = sales.where(F.col("sale_date") > cutoff).withColumnRenamed(
-        "sale_date", "forecast_date"
-    )
-    scored = forecasts.join(held_out, ["forecast_date", *SERIES], "left").withColumn(
-        "actual_units", or_zero("units_sold").cast("bigint")
+
+
+def holdout_forecast(sales: DataFrame, horizon: int = HORIZON) -> Holdout:
+    """Forecast the last `horizon` days of the fact, or of staged sales, from the days before."""
+    cutoff = F.date_sub(F.lit(last_sale_date(sales)).cast("date"), horizon)
+    models = checkpointed(_fit(sales, cutoff))
+    scored = (
+        _predict(models.where(has_enough_history()), cutoff, horizon)
+        .join(sales.where(F.col("sale_date") > cutoff), ["sale_date", *SERIES], "left")
+        .withColumnRenamed("sale_date", "forecast_date")
+        .withColumn("actual_units", or_zero("units_sold").cast("bigint"))
     )
     skipped = models.where(~has_enough_history()).select(*SERIES, "history_days")
     return Holdout(scored.select(*SERIES, *HOLDOUT_COLUMNS), skipped)

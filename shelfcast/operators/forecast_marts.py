@@ -93,21 +93,6 @@ def forecast_vs_actual(fact: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
-def item_outlook(mart: DataFrame) -> DataFrame:
-    """Per item of the stacked mart: what it has sold so far, and what it is forecast to sell."""
-    is_actual, is_forecast = (F.col("series_type") == kind for kind in SERIES_TYPES)
-    units, revenue = F.col("units"), F.col("revenue_usd")
-    return mart.groupBy("item_id").agg(
-        F.count_if(is_actual).alias("actual_days"),
-        F.sum(F.when(is_actual, units.cast("bigint"))).alias("actual_units"),
-        F.sum(F.when(is_actual, revenue.cast("decimal(21,4)"))).alias("actual_revenue_usd"),
-        F.count_if(is_forecast).alias("forecast_days"),
-        F.min(F.when(is_forecast, F.col("observation_date"))).alias("first_forecast_date"),
-        F.sum(F.when(is_forecast, units)).alias("forecast_units"),
-        F.sum(F.when(is_forecast, revenue)).alias("forecast_revenue_usd"),
-    )
-
-
 def _actual_sums() -> list[Column]:
     return [
         F.sum("units_sold").alias("actual_units"),
@@ -115,6 +100,28 @@ def _actual_sums() -> list[Column]:
     ]
 
 
+def item_outlook(mart: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per item of the stacked mart: what it has sold so far, and what it is forecast to sell.
+
+    The mart holds money in floating point, so the exact actual revenue is taken from the fact.
+    """
+    is_actual, is_forecast = (F.col("series_type") == kind for kind in SERIES_TYPES)
+    earned = fact.select("item_id", "revenue_amount_usd")
+    return (
+        mart.unionByName(earned, allowMissingColumns=True)
+        .groupBy("item_id")
+        .agg(
+            F.count_if(is_actual).alias("actual_days"),
+            F.sum(F.when(is_actual, F.col("units").cast("bigint"))).alias("actual_units"),
+            F.sum("revenue_amount_usd").alias("actual_revenue_usd"),
+            F.count_if(is_forecast).alias("forecast_days"),
+            F.min(F.when(is_forecast, F.col("observation_date"))).alias("first_forecast_date"),
+            F.sum(F.when(is_forecast, F.col("units"))).alias("forecast_units"),
+            F.sum(F.when(is_forecast, F.col("revenue_usd"))).alias("forecast_revenue_usd"),
+        )
+    )
+
+
 def _filtered_forecasts(star: Star, forecasts: DataFrame, filters: Filters) -> DataFrame:
     if filters.states is not None:
         raise ValueError("Forecasts are for all stores together and have no state to filter on.")

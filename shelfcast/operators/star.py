@@ -155,13 +155,13 @@ def _among(rows: DataFrame, column: str, values: Sequence[str] | None) -> DataFr
 class Star:
     """The sales fact and its dimensions, which `tables` gives by name when they are needed.
 
-    `fact_between` reads a date range of the fact, so that a stored one can skip partitions.
+    `fact_between` may read a date range of the fact, so that a stored one can skip partitions.
     """
 
     def __init__(
         self,
         tables: Callable[[str], DataFrame],
-        fact_between: Callable[[date | None, date | None], DataFrame],
+        fact_between: Callable[[date | None, date | None], DataFrame] | None = None,
     ):
         self._tables = tables
         self._fact_between = fact_between
@@ -183,13 +183,17 @@ class Star:
 
         A dimension is joined only if an attribute or a filter needs it.
         """
-        rows = self._fact_between(filters.start, filters.end)
+        if self._fact_between:
+            rows = self._fact_between(filters.start, filters.end)
+        else:
+            rows = filters.on_dates(self._tables("fact_daily_sales"), "sale_date")
         of_item = [name for name in attributes if name != "state_id"]
         if of_item or filters.categories is not None:
             items = filters.on_categories(self.items).select("item_id", *of_item)
             rows = join_dimension(rows, items, "item_id", "sale_date")
-        if "state_id" in attributes or filters.states is not None:
-            stores = filters.on_states(self.stores).select("store_id", "state_id")
+        of_store = [name for name in attributes if name == "state_id"]
+        if of_store or filters.states is not None:
+            stores = filters.on_states(self.stores).select("store_id", *of_store)
             rows = join_dimension(rows, stores, "store_id", "sale_date")
         return rows
 
