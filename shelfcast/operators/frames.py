@@ -23,6 +23,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame, which the optimizer knows to be empty."""
+    return local_frame(spark, [], schema.toNullable().toDDL())
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     first, *others = frames

@@ -1,20 +1,14 @@
 """Estimates from mergeable summaries whose size does not grow with the rows behind them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start
 from shelfcast.operators.frames import join_dimension
-from shelfcast.operators.star import FACT_KEY, NO_FILTERS, Filters, Star
+from shelfcast.operators.star import FACT_KEY
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, for a standard error of 0.8%.
 SKETCH_BITS = 14
-# A percentile's rank is off by at most one in this many values.
-RANK_ACCURACY = 5_000
-PERCENTILES = (25, 50, 75, 95, 99)
-MEASURES = {"units": "units_sold", "price": "sell_price", "revenue": "revenue_amount_usd"}
 
 
 def daily_activity_sketches(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -46,32 +40,3 @@ def active_counts(sketches: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("series")).alias("approx_series"),
         )
     )
-
-
-def value_quantiles(
-    star: Star, filters: Filters = NO_FILTERS, percentiles: Sequence[int] = PERCENTILES
-) -> DataFrame:
-    """Approximate percentiles of the fact's units, price and revenue per category."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    summaries = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(column).alias("value_count"),
-            F.percentile_approx(F.col(column).cast("double"), fractions, RANK_ACCURACY).alias("at"),
-        )
-        for measure, column in MEASURES.items()
-    ]
-    return (
-        star.sales(filters, "cat_id")
-        .groupBy("cat_id")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("cat_id", F.inline("summaries"))
-        .select("*", F.posexplode("at").alias("position", "approx_value"))
-        .select(
-            "cat_id",
-            "measure",
-            F.get(F.lit(list(percentiles)), "position").alias("percentile"),
-            "value_count",
-            "approx_value",
-        )
-    )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import dashboard, pricing, rankings, segments, sketches, star
+from shelfcast.operators import dashboard, pricing, quantiles, rankings, segments, sketches, star
 from shelfcast.operators.star import Filters
 from shelfcast.queries.context import star_of, tables_of
 from shelfcast.session import scratch_folder
@@ -141,4 +141,4 @@ def approx_active_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles of daily units, price and revenue per category."""
-    return sketches.value_quantiles(star_of(spark, folder))
+    return quantiles.value_quantiles(star_of(spark, folder))

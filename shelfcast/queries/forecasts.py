@@ -88,7 +88,8 @@ def forecast_refresh(spark: SparkSession, folder: str, mode: str = "fast") -> Da
     warehouse = new_warehouse(spark, folder)
     build(warehouse, ["stage_sales"])
     refresh_forecast(warehouse, mode=mode)
-    return forecast_marts.item_outlook(warehouse.read("forecast_vs_actual"))
+    mart, fact = warehouse.read("forecast_vs_actual"), warehouse.read("fact_daily_sales")
+    return forecast_marts.item_outlook(mart, fact)
 
 
 def dense_item_demand(spark: SparkSession, folder: str) -> DataFrame:

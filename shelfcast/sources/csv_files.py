@@ -19,17 +19,22 @@ REPORT_SCHEMA = (
     "table_name string, lines_read bigint, lines_rejected bigint, rows_written bigint, "
     f"control_total {MONEY}"
 )
-BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+def read_lines(
+    spark: SparkSession, folder: str, layout: Layout, line_end: str | None = None
+) -> DataFrame:
     """The `file_name`, `line_no` and `line` of the folder's UTF-8 files of one layout.
 
-    Raises unless every file starts with the layout's header, day columns included. A large file
-    is read by many tasks: a first pass counts the lines of each block, and a line's number is
-    its place in its block plus the lines of the blocks before it.
+    Raises unless every file starts with the layout's header, day columns included. Lines may end
+    in any of the usual ways unless `line_end` names one.
+
+    A large file is read by many tasks: a first pass counts the lines of each block, and a line's
+    number is its place in its block plus the lines of the blocks before it.
     """
-    text = spark.read.text(f"{folder}/{layout.file_pattern}", recursiveFileLookup=True)
+    text = spark.read.text(
+        f"{folder}/{layout.file_pattern}", lineSep=line_end, recursiveFileLookup=True
+    )
     lines = text.select(
         F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("place"),
@@ -38,8 +43,7 @@ def read_lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
         "_metadata.file_block_start",
     ).withColumn("block", F.concat_ws("@", "file_path", "file_block_start"))
 
-    header = layout.header.lower()
-    is_header = F.lower("line").isin(header, BYTE_ORDER_MARK + header)
+    is_header = F.lower("line") == layout.header.lower()
     blocks = checkpointed(
         lines.groupBy("block", "file_path", "file_block_start").agg(
             F.count("*").alias("lines"),
@@ -96,9 +100,13 @@ class CsvLoad:
     def rejects(self, layout: Layout) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.output}/rejected/{layout.table}")
 
-    def load_folder(self, folder: str, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    def load_folder(
+        self, folder: str, layouts: Sequence[Layout] = LAYOUTS, line_end: str | None = None
+    ) -> DataFrame:
         """Load the files in `folder`, and return one row of counts per table."""
-        lines = side_by_side(self.spark, lambda kind: read_lines(self.spark, folder, kind), layouts)
+        lines = side_by_side(
+            self.spark, lambda layout: read_lines(self.spark, folder, layout, line_end), layouts
+        )
         return self.load(dict(zip(layouts, lines, strict=True)))
 
     def load(self, deliveries: Mapping[Layout, DataFrame]) -> DataFrame:

@@ -11,9 +11,9 @@ time is assumed.
 
 import math
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from shelfcast.errors import CountMismatchError, TableStateError
 from shelfcast.functions.dates import in_range
 from shelfcast.functions.filters import one_of
 from shelfcast.functions.numbers import or_zero
-from shelfcast.operators.frames import local_frame
+from shelfcast.operators.frames import local_frame, no_rows
 from shelfcast.schemas import require_schema
 from shelfcast.session import cached
 from shelfcast.sources.files import Location
@@ -126,7 +126,7 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         layout = self._layout()
-        return self._scan(layout).select(*layout.schema.names)
+        return self._scan(layout, self.path).select(*layout.schema.names)
 
     def read_slices(self, values: Collection) -> DataFrame:
         """The rows with these values in the time column, read from their partitions alone."""
@@ -137,9 +137,14 @@ class ParquetTable:
     def read_between(self, start: date | None, end: date | None) -> DataFrame:
         """The rows in an inclusive date range, read from its partitions alone."""
         layout = self._layout()
-        earliest = start and start - timedelta(layout.partitioning.span - 1)
-        wanted = in_range(F.col(PERIOD), earliest, end) & in_range(F.col(layout.column), start, end)
-        return self._scan(layout).where(wanted).drop(PERIOD)
+
+        def overlaps(period: str) -> bool:
+            first = date.fromisoformat(period)
+            days_early = ((start or first) - first).days
+            return days_early < layout.partitioning.span and first <= (end or first)
+
+        rows = self._read_periods(layout, filter(overlaps, self._periods_in(self.path)))
+        return rows.where(in_range(F.col(layout.column), start, end))
 
     def last_date(self) -> date | None:
         """The latest date in a table partitioned by date, found without reading older rows."""
@@ -199,12 +204,12 @@ class ParquetTable:
             return
         layout = self._layout(state)
         staged = f"{self.path}/{pending['folder']}"
-        rows = self.spark.read.schema(layout.file_schema).parquet(staged)
-        _write_partitions(rows.sortWithinPartitions(PERIOD, layout.column), self.path, "dynamic")
+        rows = self._scan(layout, staged).sortWithinPartitions(PERIOD, layout.column)
+        _write_partitions(rows, self.path, "dynamic")
         emptied = set(pending["periods"]) - self._periods_in(staged)
         for period in emptied & self._periods_in(self.path):
-            no_rows = local_frame(self.spark, [], layout.schema.toDDL())
-            no_rows.write.parquet(f"{self.path}/{PERIOD}={period}", mode="overwrite")
+            folder = f"{self.path}/{PERIOD}={period}"
+            no_rows(self.spark, layout.schema).write.parquet(folder, mode="overwrite")
         self._marker.write_json(state)
 
     def _rewrite(self, layout: _Layout, rows: DataFrame, periods: Collection[str]) -> None:
@@ -250,12 +255,16 @@ class ParquetTable:
         partitioning = state["partitioning"] and Partitioning(**state["partitioning"])
         return _Layout(StructType.fromJson(state["schema"]), partitioning)
 
-    def _scan(self, layout: _Layout) -> DataFrame:
-        return self.spark.read.schema(layout.file_schema).parquet(self.path)
+    def _scan(self, layout: _Layout, folder: str) -> DataFrame:
+        return self.spark.read.schema(layout.file_schema).parquet(folder)
 
-    def _read_periods(self, layout: _Layout, periods: Collection[str]) -> DataFrame:
-        parse = date.fromisoformat if layout.kind == DateType() else int
-        return self._scan(layout).where(one_of(PERIOD, map(parse, periods))).drop(PERIOD)
+    def _read_periods(self, layout: _Layout, periods: Iterable[str]) -> DataFrame:
+        """Names the folders instead of filtering, so that the others are not even listed."""
+        present = sorted(self._periods_in(self.path).intersection(periods))
+        folders = [f"{self.path}/{PERIOD}={period}" for period in present]
+        if not folders:
+            return no_rows(self.spark, layout.schema)
+        return self.spark.read.schema(layout.schema).parquet(*folders)
 
     def _periods_of_values(self, layout: _Layout, values: Collection) -> set[str]:
         schema = f"{layout.column} {layout.kind.simpleString()}"

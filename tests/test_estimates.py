@@ -1,4 +1,4 @@
-"""Sketches and store segments against exact computations over the same rows."""
+"""Sketches, percentiles and store segments against exact computations over the same rows."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from shelfcast.operators import segments, sketches
+from shelfcast.operators import quantiles, segments, sketches
 from shelfcast.queries import analytics
 from shelfcast.queries.statements import sql_statements
 from tests.builders import catalog_of, day, sale
@@ -55,24 +55,24 @@ def test_sketches_stay_small_and_close_for_many_items(spark):
 
 
 @pytest.mark.parametrize("tables", FOLDERS)
-def test_quantiles_have_nearly_the_right_rank(spark, request, tables):
+def test_quantiles_have_the_right_rank(spark, request, tables):
     folder, values = request.getfixturevalue(tables), defaultdict(list)
     for category, *measures in star_rows(
-        folder, f"cat_id, {', '.join(sketches.MEASURES.values())}"
+        folder, f"cat_id, {', '.join(quantiles.MEASURES.values())}"
     ):
-        for measure, value in zip(sketches.MEASURES, measures, strict=True):
+        for measure, value in zip(quantiles.MEASURES, measures, strict=True):
             if value is not None:
                 values[category, measure].append(float(value))
 
     estimates = analytics.approx_value_quantiles(spark, folder).collect()
-    assert len(estimates) == len(values) * len(sketches.PERCENTILES)
+    assert len(estimates) == len(values) * len(quantiles.PERCENTILES)
     for row in estimates:
         ordered = sorted(values[row.cat_id, row.measure])
         below, through = bisect_left(ordered, row.approx_value), bisect_right(
             ordered, row.approx_value
         )
         assert row.value_count == len(ordered) and below < through
-        assert below / len(ordered) - 0.001 <= row.percentile / 100 <= through / len(ordered) + 0.001
+        assert 100 * below < row.percentile * len(ordered) <= 100 * through
 
 
 @pytest.mark.parametrize("tables", ["medium_folder", "awkward_folder"])

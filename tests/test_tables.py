@@ -8,7 +8,6 @@ from shelfcast.operators.frames import local_frame
 from shelfcast.sources import tables
 from shelfcast.sources.tables import ParquetTable, Partitioning
 from tests.builders import day
-from tests.comparison import plan_of
 
 KEY = ["day", "item"]
 
@@ -47,7 +46,7 @@ def test_replaced_slices_without_new_rows_become_empty(spark, table):
 def test_date_ranges_prune_partitions(table):
     rows = table.read_between(day(1), day(30))
     assert units_in(rows) == {1: 2, 30: 3}
-    assert "PartitionFilters" in plan_of(rows)
+    assert (len(rows.inputFiles()), len(table.read().inputFiles())) == (2, 3)
 
 
 def test_table_keeps_the_partitioning_it_was_written_with(spark, table):
