@@ -21,6 +21,8 @@ from shelfcast.session import checkpointed
 LEVEL_DAYS = 28
 ORIGIN_STEP = 28
 RECENT_WEEKS = 16
+# A day counts as at most about this many times the level, so launches and spikes do not steer.
+SPIKE_MULTIPLE = 3
 # Sigma is a series' error over this many of its latest training origins.
 SIGMA_ORIGINS = 3
 FEATURES = ("weekday", "month_part", "week_ahead", "size", "last_week", "long_run", "same_weekday")
@@ -107,15 +109,15 @@ def _with_mean(days: DataFrame, trees: GBTRegressionModel | None) -> DataFrame:
 
 def train(series: DataFrame) -> GBTRegressionModel | None:
     """Train on the histories of all `series`. None if they hold no demand to learn from."""
-    merged = (
+    plausible = F.least("units", F.ceil(SPIKE_MULTIPLE * (F.col("level") + 1)))
+    merged = checkpointed(
         _examples(series)
         .where(F.col("level_total") > 0)
         .groupBy(*FEATURES)
-        .agg(F.sum("units").alias("units"), (F.sum("level_total") / LEVEL_DAYS).alias("weight"))
+        .agg(F.sum(plausible).alias("units"), (F.sum("level_total") / LEVEL_DAYS).alias("weight"))
         .withColumn("label", F.col("units") / F.col("weight"))
-    )
-    merged = checkpointed(
-        merged.repartition(TRAINING_TASKS, *FEATURES).sortWithinPartitions(*FEATURES)
+        .repartition(TRAINING_TASKS, *FEATURES)
+        .sortWithinPartitions(*FEATURES)
     )
     if merged.isEmpty():
         return None

@@ -94,6 +94,11 @@ def unique(*key: str) -> Check:
     )
 
 
+def grain(*key: str) -> Check:
+    """The table has one row per key. Measures the keys that have more."""
+    return Check("grain", lambda rows, tables: duplicate_keys(rows, key).agg(F.count("*")).scalar())
+
+
 def found_in(column: str, parent: str) -> Check:
     """Every non-null value occurs in the parent's column of the same name."""
     return Check(

@@ -13,6 +13,7 @@ from shelfcast.quality.checks import (
     accepted_values,
     date_lag,
     found_in,
+    grain,
     not_negative,
     not_null,
     rate_band,
@@ -120,12 +121,14 @@ MODEL_CHECKS: dict[str, list[Check]] = {
     ],
     "sales_by_category": [
         *_sales_mart("category_name", "department_name"),
+        grain("date_key", "category_name", "department_name"),
         *not_null("sale_date", "active_item_count", *_TOTALS),
         *not_negative("active_item_count"),
         accepted_values("category_name", CATEGORIES),
     ],
     "sales_by_store": [
         *_sales_mart("store_id"),
+        grain("date_key", "store_id"),
         *not_null("sale_date", "state_id", "active_item_count", *_TOTALS),
         *not_negative("active_item_count"),
         accepted_values("state_id", STATES),
