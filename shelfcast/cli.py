@@ -6,7 +6,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from shelfcast.plans.incremental import merge_by_load_time
 from shelfcast.plans.lock import exclusive_run
 from shelfcast.plans.models import FACT
 from shelfcast.plans.profile import write_profile
-from shelfcast.plans.refresh import Refresh
+from shelfcast.plans.refresh import Refresh, RunReport
 from shelfcast.plans.serving import publish_dashboard
 from shelfcast.quality.checks import FAIL, raise_on_failures, run_checks
 from shelfcast.quality.suite import HEALTH_CHECKS
@@ -77,20 +77,28 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
         landing.extract(_source(spark, args), args.start, args.end, args.tables)
 
 
-def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Extract a date or a window, then build, test and gate the sales models."""
-    source = _source(spark, args)
-    refresh = Refresh(source, args.root, args.strict, partition_days=args.partition_days)
-    if args.day_by_day and args.end and args.end > args.start:
-        days = range((args.end - args.start).days + 1)
-        report = refresh.run_each(args.start + timedelta(day) for day in days)[-1]
-    else:
-        report = refresh.run(args.start, args.end, args.full_refresh)
+def _refresher(spark: SparkSession, args: Namespace) -> Refresh:
+    return Refresh(_source(spark, args), args.root, args.strict, partition_days=args.partition_days)
+
+
+def _conclude(refresh: Refresh, report: RunReport) -> None:
     _show(refresh.warehouse.audit_table("gates").read())
     if report.failures:
         raise ChecksFailedError(f"Failed: {', '.join(report.failures)}")
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """For each date in turn: extract it, then build, test and gate the sales models."""
+    refresh = _refresher(spark, args)
+    _conclude(refresh, refresh.run_each(args.dates)[-1])
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Extract a whole window at once, then rebuild, test and gate the sales models."""
+    refresh = _refresher(spark, args)
+    _conclude(refresh, refresh.backfill(args.start, args.end or args.start, args.full_refresh))
+
+
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Rebuild and test all models, or some of them."""
     warehouse = _warehouse(spark, args)
@@ -177,9 +185,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--days", type=int, default=DAY_COLUMNS, help="day columns in a sales file")
     extract = command("extract", _extract, source, root, dates)
     extract.add_argument("--tables", nargs="+", choices=SLICE_COLUMNS, default=list(SLICE_COLUMNS))
-    how = command("refresh", _refresh, source, root, dates, strict).add_mutually_exclusive_group()
-    how.add_argument("--full-refresh", action="store_true", help="rebuild the fact, for a backfill")
-    how.add_argument("--day-by-day", action="store_true", help="one run per date, in order")
+    refresh = command("refresh", _refresh, source, root, strict)
+    refresh.add_argument("dates", type=date.fromisoformat, nargs="+")
+    backfill = command("backfill", _backfill, source, root, dates, strict)
+    backfill.add_argument("--full-refresh", action=argparse.BooleanOptionalAction, default=True)
     command("build", _build, root, landed, strict).add_argument("--models", nargs="+")
     command("merge", _merge, root, landed)
     forecast = command("forecast", _forecast, root, landed, strict)

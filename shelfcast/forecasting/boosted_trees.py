@@ -64,7 +64,8 @@ def _days_ahead(origins: DataFrame, horizon: int) -> DataFrame:
     ).withColumn("level", F.col("level_total") / LEVEL_DAYS)
     step = F.col("step")
     day = F.date_add("origin", step)
-    return summaries.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumns(
+    days = summaries.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    return days.withColumns(
         {
             "weekday": F.weekday(day),
             "month_part": F.floor((F.dayofmonth(day) - 1) / 8),

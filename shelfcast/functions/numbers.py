@@ -22,7 +22,7 @@ def rounded_ratio(
 ) -> Column:
     """The quotient of exact numbers as decimal(digits, places), rounded half away from zero.
 
-    Decimal division rounds once by itself, and rounding that again can move the last place.
+    A decimal quotient is already rounded once, and rounding that again can move the last place.
     Cutting the quotient off one place further by integer division cannot.
     """
     scaled = _column(numerator).cast("decimal(32,4)") * 10 ** (places + 1)

@@ -266,9 +266,8 @@ def calendar_effects(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     """A state's mean daily sales by weekday, week of year, holiday and its own SNAP days."""
     context = ("day_name", "week_of_year", "is_holiday", *SNAP_FLAGS.values())
     daily = join_calendar(_daily_totals(star, filters, "state_id"), star.calendar, *context)
-    own_snap_day = F.coalesce(
-        *[F.when(F.col("state_id") == state, F.col(flag) == 1) for state, flag in SNAP_FLAGS.items()]
-    )
+    flags = [F.when(F.col("state_id") == state, F.col(flag)) for state, flag in SNAP_FLAGS.items()]
+    own_snap_day = F.coalesce(*flags) == 1
     effects = [
         F.col("day_name").alias("weekday"),
         F.col("week_of_year").cast("string").alias("week_of_year"),

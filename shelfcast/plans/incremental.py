@@ -2,13 +2,12 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import in_range, local_time
-from shelfcast.functions.filters import one_of
+from shelfcast.functions.dates import in_range
 from shelfcast.operators.staging import stage_calendar, stage_prices, stage_sales, with_prices
-from shelfcast.operators.star import FACT_KEY, fact_daily_sales
+from shelfcast.operators.star import FACT_KEY, FACT_MEASURES, fact_daily_sales
 from shelfcast.session import checkpointed, side_by_side
 from shelfcast.sources.base import SLICE_COLUMNS, Source
 from shelfcast.sources.tables import ParquetTable
@@ -42,68 +41,65 @@ def merge_recent(
 
 
 def merge_by_load_time(target: ParquetTable, source: Source) -> DataFrame:
-    """Apply every sales and price row loaded since the last merge, whatever its sale date.
+    """Apply every sales and price row that arrived since the last merge, whatever its sale date.
 
-    The target ends up equal to a full rebuild. Returns the rows written, with a `change_type`
-    of 'inserted' or 'updated'. The load times reached are noted only after the write, so a run
-    that stops is simply done again.
+    Unless rows have vanished from the source, the target ends up equal to a full rebuild. Returns
+    the rows written, with a `change_type` of 'inserted' or 'updated'. The times reached are noted
+    only after the write, so a run that stops is simply done again.
     """
     target.recover()
-    reached = _latest_load_times(source)
+    marks = side_by_side(source.spark, source.arrival_mark, SLICE_COLUMNS)
+    calendar = stage_calendar(source.read("calendar"))
     if target.exists():
-        changes = checkpointed(_changes_since(target.notes(), target, source))
+        changes = checkpointed(_changes(target, source, calendar))
         target.upsert(changes.drop("change_type"), FACT_KEY)
     else:
-        calendar = stage_calendar(source.read("calendar"))
         sales = stage_sales(source.read("sales_train"), calendar)
         priced = with_prices(sales, stage_prices(source.read("sell_prices")), calendar)
-        changes = target.overwrite(fact_daily_sales(priced)).withColumn(
-            "change_type", F.lit("inserted")
-        )
-    target.write_notes(reached)
+        stored = target.overwrite(fact_daily_sales(priced))
+        changes = stored.withColumn("change_type", F.lit("inserted"))
+    reached = zip(SLICE_COLUMNS, marks, strict=True)
+    target.write_notes({table: mark.isoformat() for table, mark in reached if mark})
     return changes
 
 
-def _latest_load_times(source: Source) -> dict[str, str]:
-    def latest(table: str) -> datetime | None:
-        return source.read(table).agg(F.max("loaded_at")).first()[0]
+def with_change_type(fact: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every row of a merged fact, marked as 'inserted', 'updated' or 'unchanged'."""
+    return (
+        fact.join(changes.select(*FACT_KEY, "change_type"), FACT_KEY, "left")
+        .fillna("unchanged", "change_type")
+        .select("sale_key", "item_id", "store_id", "sale_date", *FACT_MEASURES, "change_type")
+    )
 
-    times = zip(SLICE_COLUMNS, side_by_side(source.spark, latest, SLICE_COLUMNS), strict=True)
-    return {table: time.isoformat() for table, time in times if time}
 
+def _changes(target: ParquetTable, source: Source, calendar: DataFrame) -> DataFrame:
+    """The fact rows that differ from the stored ones, reading only the dates touched."""
+    reached = {table: datetime.fromisoformat(time) for table, time in target.notes().items()}
 
-def _changes_since(reached: dict[str, str], target: ParquetTable, source: Source) -> DataFrame:
-    def is_new(table: str) -> Column:
-        # Rows at the very time reached are taken again: more of them may have landed since.
-        if table not in reached:
-            return F.lit(True)
-        return F.col("loaded_at") >= local_time(datetime.fromisoformat(reached[table]))
+    def arrived(table: str) -> DataFrame:
+        mark = reached.get(table)
+        return source.arrived_since(table, mark) if mark else source.read(table)
 
-    def distinct(rows: DataFrame, column: str) -> set:
+    def known_values(rows: DataFrame, column: str) -> set:
         known = rows.join(F.broadcast(calendar), column, "left_semi")
         return {row[0] for row in known.select(column).distinct().collect()}
 
-    calendar = stage_calendar(source.read("calendar"))
     # A calendar row that comes after its sales gives those older rows their date only now.
-    newly_dated = distinct(source.read("calendar").where(is_new("calendar")), "d")
-    arrived = source.read("sales_train").where(is_new("sales_train") | one_of("d", newly_dated))
-    sold_days = distinct(arrived, "d")
-    priced_weeks = distinct(source.read("sell_prices").where(is_new("sell_prices")), "wm_yr_wk")
-    touched = [
-        day for day in calendar.collect() if day.d in sold_days or day.wm_yr_wk in priced_weeks
-    ]
-
-    sales = stage_sales(arrived, calendar)
-    prices = source.read_slices("sell_prices", {day.wm_yr_wk for day in touched})
-    stored = target.read_slices({day.calendar_date for day in touched}).select(
-        *FACT_KEY, F.col("units_sold").alias("old_units"), F.col("sell_price").alias("old_price")
-    )
-    merged = sales.select(*FACT_KEY, "units_sold").join(stored, FACT_KEY, "full")
-    current = merged.withColumn("units_sold", F.coalesce("units_sold", "old_units"))
-    is_same = (F.col("units_sold") == F.col("old_units")) & F.col("sell_price").eqNullSafe(
-        F.col("old_price")
+    newly_dated = source.read_slices("sales_train", known_values(arrived("calendar"), "d"))
+    sales = arrived("sales_train").unionByName(newly_dated)
+    codes, weeks = known_values(sales, "d"), known_values(arrived("sell_prices"), "wm_yr_wk")
+    touched = [day for day in calendar.collect() if day.d in codes or day.wm_yr_wk in weeks]
+
+    units, price = F.col("units_sold"), F.col("sell_price")
+    stored = target.read_slices({day.calendar_date for day in touched})
+    before = stored.select(*FACT_KEY, units.alias("old_units"), price.alias("old_price"))
+    current = (
+        stage_sales(sales, calendar)
+        .join(before, FACT_KEY, "full")
+        .withColumn("units_sold", F.coalesce(units, "old_units"))
     )
+    prices = stage_prices(source.read_slices("sell_prices", {day.wm_yr_wk for day in touched}))
+    is_same = (units == F.col("old_units")) & price.eqNullSafe(F.col("old_price"))
     change_type = F.when(F.col("old_units").isNull(), "inserted").when(~is_same, "updated")
-    priced = with_prices(current, stage_prices(prices), calendar)
-    changed = priced.withColumn("change_type", change_type).where(change_type.isNotNull())
-    return fact_daily_sales(changed, "change_type")
+    compared = with_prices(current, prices, calendar).withColumn("change_type", change_type)
+    return fact_daily_sales(compared.where(change_type.isNotNull()), "change_type")

@@ -4,13 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import MONEY
 from shelfcast.operators.frames import labelled, stack
+from shelfcast.quality.control_totals import slice_totals
 from shelfcast.session import scratch_folder
-from shelfcast.sources.base import SLICE_COLUMNS, FolderSource
-from shelfcast.sources.csv_files import CONTROL_COLUMNS, CsvLoad
+from shelfcast.sources.base import FolderSource
+from shelfcast.sources.csv_files import CsvLoad
 from shelfcast.sources.csv_layouts import CALENDAR, PRICES, SALES, Layout
 from shelfcast.sources.landing import Landing
 
@@ -48,11 +47,4 @@ def extract_window(
     landing = Landing(spark, scratch_folder(spark, "landing"))
     for start, end in windows:
         landing.extract(FolderSource(spark, folder), start, end)
-
-    def slices(table: str) -> DataFrame:
-        key = F.col(SLICE_COLUMNS[table]).cast("string").alias("slice_key")
-        total = F.sum(CONTROL_COLUMNS[table]).cast(MONEY).alias("value_total")
-        counts = landing.read(table).groupBy(key).agg(F.count("*").alias("row_count"), total)
-        return labelled(counts, table_name=table)
-
-    return stack(map(slices, SLICE_COLUMNS))
+    return slice_totals(landing)

@@ -1,4 +1,4 @@
--- uses: judged_csv_lines
+-- uses: validated_csv_lines
 SELECT source_table, file_name, line_no, len(fields)::INT AS field_count, reason
-FROM judged_csv_lines
+FROM validated_csv_lines
 WHERE reason IS NOT NULL

@@ -12,9 +12,9 @@ from shelfcast.session import scratch_folder
 from shelfcast.sources.base import FolderSource
 
 
-def _published(spark: SparkSession, folder: str, model: str) -> DataFrame:
+def _published(spark: SparkSession, folder: str, model: str, *checked_against: str) -> DataFrame:
     warehouse = new_warehouse(spark, folder)
-    build(warehouse, [model])
+    build(warehouse, [model, *checked_against])
     return warehouse.read(model)
 
 
@@ -65,7 +65,7 @@ def fact_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_forecast_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The raw forecast with keys, floored at zero and priced at recent prices."""
-    return _published(spark, folder, "fact_forecast_daily")
+    return _published(spark, folder, "fact_forecast_daily", "dim_item")
 
 
 def agg_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,6 +117,7 @@ def warehouse_full_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and test all nineteen models, and list what each of them holds."""
     warehouse = new_warehouse(spark, folder)
     build(warehouse)
+    warehouse.register_views()
     return inventory(warehouse)
 
 

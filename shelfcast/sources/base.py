@@ -3,13 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.dates import utc_now
+from shelfcast.functions.dates import local_time, utc_now
 from shelfcast.functions.filters import one_of
 from shelfcast.schemas import LANDED
 
@@ -31,6 +31,17 @@ class Source(ABC):
         """The rows with exactly these values in the table's slice column."""
         return self.read(table).where(one_of(SLICE_COLUMNS[table], values))
 
+    def arrival_mark(self, table: str) -> datetime | None:
+        """A time from which `arrived_since` finds every row that is not in the table yet.
+
+        More rows may still come with the latest load time so far, so that time is included.
+        """
+        return self.read(table).agg(F.max("loaded_at")).first()[0]
+
+    def arrived_since(self, table: str, mark: datetime) -> DataFrame:
+        """The rows that came at or after a mark."""
+        return self.read(table).where(F.col("loaded_at") >= local_time(mark))
+
     def replacing(self, **tables: DataFrame) -> "Source":
         """This source with some of its tables swapped for the given frames."""
         return FrameSource(self.spark, tables, self)

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from shelfcast.errors import RejectedLinesError, SchemaDriftError
 from shelfcast.functions.numbers import MONEY, or_zero
 from shelfcast.operators.frames import join_dimension, local_frame
+from shelfcast.schemas import CONTROL_COLUMNS
 from shelfcast.session import checkpointed, side_by_side
 from shelfcast.sources.csv_layouts import CALENDAR, PRICES, SALES, Layout
 from shelfcast.sources.tables import ParquetTable, require_count
 
 LAYOUTS = (CALENDAR, PRICES, SALES)
-# The column whose sum serves as each table's control total.
-CONTROL_COLUMNS = {"calendar": "wday", "sell_prices": "sell_price", "sales_train": "sales"}
 REPORT_SCHEMA = (
     "table_name string, lines_read bigint, lines_rejected bigint, rows_written bigint, "
     f"control_total {MONEY}"
@@ -72,7 +71,7 @@ def _without_headers(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The lines that break the layout, each with its place, its reason and its full text."""
-    rejected = layout.judge(_without_headers(lines)).where(F.col("reason").isNotNull())
+    rejected = layout.validate(_without_headers(lines)).where(F.col("reason").isNotNull())
     return rejected.select(
         "file_name", "line_no", F.size("fields").alias("field_count"), "reason", "line"
     )
@@ -80,7 +79,7 @@ def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def accepted_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     """The typed rows of the lines that fit the layout. Repeated lines stay repeated."""
-    return layout.typed_rows(layout.judge(_without_headers(lines)))
+    return layout.typed_rows(layout.validate(_without_headers(lines)))
 
 
 class CsvLoad:

@@ -1,7 +1,7 @@
 """What a line of each delivered CSV file must look like, as Spark expressions.
 
 Fields are separated by commas and never quoted or trimmed. Spark's own CSV parser is more
-lenient than a load may be: it rounds prices, skips blank lines and cannot say why a line is bad.
+lenient than a load may be: it cuts decimals, skips blank lines and cannot say why a line is bad.
 """
 
 from dataclasses import dataclass
@@ -53,7 +53,7 @@ class Layout:
         day_names = [f"d_{day}" for day in range(1, self.days + 1)]
         return ",".join([field.name for field in self.fields] + day_names)
 
-    def judge(self, lines: DataFrame) -> DataFrame:
+    def validate(self, lines: DataFrame) -> DataFrame:
         """Add each line's `fields` and the first `reason` to reject it, null if there is none."""
         fields = F.col("fields")
         texts = [(field, F.get(fields, place)) for place, field in enumerate(self.fields)]
@@ -75,9 +75,9 @@ class Layout:
         split = lines.withColumn("fields", F.explode(F.array(F.split("line", ","))))
         return split.withColumn("reason", F.coalesce(*reasons))
 
-    def typed_rows(self, judged: DataFrame) -> DataFrame:
+    def typed_rows(self, validated: DataFrame) -> DataFrame:
         """The accepted lines as table rows. A wide line gives one row per day."""
-        accepted = judged.where(F.col("reason").isNull())
+        accepted = validated.where(F.col("reason").isNull())
         columns = [
             F.nullif(F.get("fields", place), F.lit("")).try_cast(field.stored_as).alias(field.name)
             for place, field in enumerate(self.fields)

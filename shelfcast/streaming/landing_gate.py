@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import or_zero
-from shelfcast.operators.staging import with_sale_date
 from shelfcast.quality.checks import FAIL, PASS
+from shelfcast.session import checkpointed
 from shelfcast.sources.tables import ParquetTable
 from shelfcast.streaming.base import StreamJob
 
@@ -14,7 +14,7 @@ class LandingGateStream(StreamJob):
     """Landed price and sales rows for every calendar date, with a verdict.
 
     Repeats count here, so a replayed batch must not. The counts are therefore a streaming
-    aggregate, which Spark rolls back with its checkpoint. Its state is one row per date.
+    aggregate, which Spark rolls back with its checkpoint. Its state is one row per day code.
     """
 
     output_mode = "complete"
@@ -24,23 +24,21 @@ class LandingGateStream(StreamJob):
         return self.table("landing_gate")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return (
-            with_sale_date(arrivals, self.calendar())
-            .groupBy(F.col("sale_date").alias("calendar_date"))
-            .agg(
-                F.count("*").alias("sales_rows"),
-                F.min("loaded_at").alias("first_loaded_at"),
-                F.max("loaded_at").alias("last_loaded_at"),
-            )
+        return arrivals.groupBy("d").agg(
+            F.count("*").alias("sales_rows"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
         )
 
     def apply(self, batch: DataFrame) -> None:
+        # State is committed only where the batch is read, and a join might skip parts of it.
+        sales = checkpointed(batch)
         prices = self.source.read("sell_prices").groupBy("wm_yr_wk").count()
         price_rows, sales_rows = or_zero("count"), or_zero("sales_rows")
         gate = (
             self.calendar()
             .join(prices, "wm_yr_wk", "left")
-            .join(batch, "calendar_date", "full")
+            .join(sales, "d", "left")
             .select(
                 F.col("calendar_date").alias("run_date"),
                 price_rows.alias("price_rows"),

@@ -1,13 +1,14 @@
 """Compares a Spark result with what DuckDB makes of a SQL statement over the same tables."""
 
-import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+import re
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.session import side_by_side
 
 DUCKDB_TYPES = {"string": "varchar", "int": "integer", "timestamp_ntz": "timestamp"}
 
@@ -61,11 +62,25 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan in full, as `explain` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
-
-
-def assert_no_cross_join(frame: DataFrame) -> None:
-    plan = plan_of(frame)
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def assert_query_matches_sql(
+    spark: SparkSession,
+    query: Callable[[SparkSession, str], DataFrame],
+    statement: str,
+    folders: Sequence[str],
+) -> None:
+    """On each folder of tables, the query needs no cross join and equals the statement."""
+
+    def compare(folder: str) -> None:
+        try:
+            result = query(spark, folder)
+            assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan_of(result))
+            assert_matches_sql(result, statement, folder)
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
+
+    side_by_side(spark, compare, folders)

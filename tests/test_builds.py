@@ -71,7 +71,7 @@ def assert_is_current(refresh: Refresh, *models: str) -> None:
 
 def test_stopped_run_is_restarted_and_a_failed_gate_ends_the_sequence(spark, tmp_path):
     source, root = steady_source(spark), str(tmp_path)
-    Refresh(source, root, models=UNTESTED_MODELS).run(day(0), day(56))
+    Refresh(source, root, models=UNTESTED_MODELS).backfill(day(0), day(56))
 
     def failing_keys():
         return {"sale_key": F.raise_error("stopped").cast("string")}
@@ -90,7 +90,7 @@ def test_stopped_run_is_restarted_and_a_failed_gate_ends_the_sequence(spark, tmp
 
 
 def test_old_dates_reach_staging_at_once_but_the_fact_only_by_full_refresh(spark, tmp_path):
-    Refresh(steady_source(spark), str(tmp_path), models=UNTESTED_MODELS).run(day(0), day(50))
+    Refresh(steady_source(spark), str(tmp_path), models=UNTESTED_MODELS).backfill(day(0), day(50))
     source = steady_source(spark, sale(3, 99, loaded_at=loaded(50)))
     refresh = Refresh(source, str(tmp_path), models=UNTESTED_MODELS)
     refresh.landing.extract(source, day(3))
@@ -98,7 +98,7 @@ def test_old_dates_reach_staging_at_once_but_the_fact_only_by_full_refresh(spark
     assert_is_current(refresh, "stage_sales")
     assert refresh.warehouse.read(FACT).where("units_sold = 99").isEmpty()
 
-    refresh.run(day(3), full_refresh=True)
+    refresh.backfill(day(3), day(3))
     assert_is_current(refresh, FACT, "agg_sales_daily")
 
 

@@ -13,7 +13,7 @@ def test_commands_build_on_one_another(spark, tmp_path, monkeypatch):
         sales_train=[sale(number, 4) for number in range(70)],
         sell_prices=[price(week, "2") for week in range(11)],
     )
-    assert main(["refresh", source, root, str(day(0)), str(day(69))]) == 0
+    assert main(["backfill", source, root, str(day(0)), str(day(69))]) == 0
     assert main(["forecast", root, "--mode", "fast", "--horizon", "7", "--strict"]) == 0
     assert main(["dashboard", root]) == 0
 

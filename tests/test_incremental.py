@@ -2,12 +2,22 @@
 
 import pytest
 
-from shelfcast.plans.catalog import Catalog
+from shelfcast.plans.catalog import Catalog, Warehouse
 from shelfcast.plans.incremental import merge_by_load_time, merge_recent
 from shelfcast.plans.models import FACT
 from shelfcast.quality.reconciliation import fact_drift
+from shelfcast.sources.landing import Landing
 from shelfcast.sources.tables import ParquetTable, Partitioning
-from tests.builders import calendar_of, calendar_row, catalog_of, day, loaded, price, sale, source_of
+from tests.builders import (
+    calendar_of,
+    calendar_row,
+    catalog_of,
+    day,
+    loaded,
+    price,
+    sale,
+    source_of,
+)
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -56,3 +66,15 @@ def test_load_time_merge_applies_changes_of_any_age(spark, target):
     }
     assert_same_rows(rows_of(target.read()), rows_of(Catalog(source).read(FACT)))
     assert merge_by_load_time(target, source).isEmpty()
+
+
+def test_load_time_merge_notices_old_rows_that_land_late(spark, tmp_path):
+    source = source_of(spark, 30, [sale(2, 1), sale(20, 2)], [price(0, "1"), price(2, "2")])
+    landing = Landing(spark, str(tmp_path))
+    target = Warehouse(landing, str(tmp_path)).table(FACT)
+    for number in (20, 2):
+        landing.extract(source, day(number))
+        assert [
+            row.sale_date for row in merge_by_load_time(target, landing).collect()
+        ] == [day(number)]
+    assert_same_rows(rows_of(target.read()), rows_of(Catalog(source).read(FACT)))

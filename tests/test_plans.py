@@ -10,7 +10,7 @@ from tests.comparison import plan_of
 
 def test_fact_reads_only_the_columns_it_needs_and_runs_no_python(spark, small_folder):
     plan = plan_of(catalog_of(spark, small_folder).read("fact_daily_sales"))
-    assert "struct<item_id:string,store_id:string,d:string,sales:int,loaded_at:timestamp_ntz>" in plan
+    assert "<item_id:string,store_id:string,d:string,sales:int,loaded_at:timestamp_ntz>" in plan
     assert "Python" not in plan
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast.queries import analytics, forecasts, loading, profiles, quality, warehouse
 from shelfcast.queries.statements import sql_statements
-from tests.comparison import assert_matches_sql, assert_no_cross_join
+from tests.comparison import assert_query_matches_sql
 
 STATEMENTS = sql_statements()
 QUERIES = {
@@ -17,10 +17,7 @@ QUERIES = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_folder", "awkward_folder", "empty_folder"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
-    assert_no_cross_join(result)
-    assert_matches_sql(result, STATEMENTS[name], folder)
+def test_query_matches_its_statement(spark, name, small_folder, awkward_folder, empty_folder):
+    folders = [small_folder, awkward_folder, empty_folder]
+    assert_query_matches_sql(spark, QUERIES[name], STATEMENTS[name], folders)
