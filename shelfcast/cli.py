@@ -31,7 +31,7 @@ from shelfcast.sources.csv_files import CsvLoad
 from shelfcast.sources.csv_layouts import CALENDAR, DAY_COLUMNS, PRICES, SALES
 from shelfcast.sources.database import DatabaseSource
 from shelfcast.sources.landing import Landing
-from shelfcast.sources.tables import DEFAULT_PARTITION_DAYS
+from shelfcast.sources.partitioning import DEFAULT_PARTITION_DAYS
 from shelfcast.streaming.landing_gate import LandingGateStream
 from shelfcast.streaming.prices import PriceRestatementStream
 from shelfcast.streaming.sales import DailyTotalsStream, FactStream, ForecastMonitorStream

@@ -20,9 +20,9 @@ def in_range(day: Column, start: date | None, end: date | None) -> Column:
     """True from `start` through `end`; a missing bound is open."""
     condition = F.lit(True)
     if start is not None:
-        condition &= day >= F.lit(start)
+        condition &= day >= F.lit(start.isoformat()).cast("date")
     if end is not None:
-        condition &= day <= F.lit(end)
+        condition &= day <= F.lit(end.isoformat()).cast("date")
     return condition
 
 

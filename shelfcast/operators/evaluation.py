@@ -22,14 +22,13 @@ def forecast_evaluation(demand: DataFrame, history: int = BASELINE_DAYS) -> Data
 
     Only days with rows count, and a day without any earlier row is left out.
     """
-    before = Window.partitionBy("series_id").orderBy(F.unix_date("sale_date"))
+    by_day = Window.partitionBy("series_id").orderBy(F.unix_date("sale_date"))
+    trailing_mean = F.avg("units_sold").over(by_day.rangeBetween(-history, -1))
     baselines = demand.select(
         F.col("series_id").alias("item_id"),
         F.col("sale_date").alias("evaluation_date"),
         F.col("units_sold").alias("actual_units"),
-        F.avg("units_sold").over(before.rangeBetween(-history, -1)).alias(
-            "baseline_forecast_units"
-        ),
+        trailing_mean.alias("baseline_forecast_units"),
     )
     scored = baselines.where(F.col("baseline_forecast_units").isNotNull())
     return scored.select("*", *error_columns(*_SCORED))

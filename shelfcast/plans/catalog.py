@@ -11,7 +11,8 @@ from shelfcast.functions.dates import in_range
 from shelfcast.operators.star import Star
 from shelfcast.plans.models import FACT, MODELS, Model
 from shelfcast.sources.base import SLICE_COLUMNS, DateWindow, Source
-from shelfcast.sources.tables import DEFAULT_PARTITION_DAYS, ParquetTable, Partitioning
+from shelfcast.sources.partitioning import DEFAULT_PARTITION_DAYS, Partitioning
+from shelfcast.sources.tables import ParquetTable
 
 # The columns that can date a row; a table is dated by the first of them that it has.
 DATE_COLUMNS = (

@@ -25,9 +25,8 @@ def row_parity(steps: Mapping[str, tuple[DataFrame | int, DataFrame]]) -> DataFr
     """Per step, a table's rows against those of its upstream table or an expected count."""
 
     def compared(step: str, upstream: DataFrame | int, downstream: DataFrame) -> DataFrame:
-        before = F.lit(upstream) if isinstance(upstream, int) else upstream.agg(
-            F.count("*")
-        ).scalar()
+        is_table = isinstance(upstream, DataFrame)
+        before = upstream.agg(F.count("*")).scalar() if is_table else F.lit(upstream)
         counts = downstream.agg(
             before.cast("bigint").alias("upstream_rows"), F.count("*").alias("downstream_rows")
         )

@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that the Spark session can reach."""
 
+import copy
 import json
 
 from py4j.protocol import Py4JJavaError
@@ -13,6 +14,12 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Location":
+        """A path below this one."""
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -33,7 +40,7 @@ class Location:
             stream.close()
         return json.loads(content) if content else None
 
-    def write_json(self, content: dict) -> None:
+    def write_json(self, content: dict | None) -> None:
         stream = self._system.create(self._path, True)
         try:
             stream.write(json.dumps(content).encode())

@@ -1,91 +1,34 @@
 """Parquet tables that can be replaced whole, or a few time partitions at a time.
 
-The data is plain Parquet that any reader can open. Beside it lies `_table.json`, written last,
-which marks the table as complete and holds its schema, its partitioning and the loader's notes.
+The data is plain Parquet that any reader can open. Beside it lies `_table.json`, written once
+after a whole write, which marks the table as complete and holds its schema and partitioning.
 
 Spark's dynamic partition overwrite is not atomic across partitions. A partial rewrite is
-therefore staged in full first and recorded in `_table.json`; if the job dies while the
+therefore staged in full first and recorded in `_pending.json`; if the job dies while the
 partitions are being replaced, the next writer finishes from the staged copy. One writer at a
 time is assumed.
 """
 
-import math
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from shelfcast.errors import CountMismatchError, TableStateError
 from shelfcast.functions.dates import in_range
 from shelfcast.functions.filters import one_of
-from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.frames import local_frame, no_rows
 from shelfcast.schemas import require_schema
 from shelfcast.session import cached
 from shelfcast.sources.files import Location
+from shelfcast.sources.partitioning import PERIOD, Partitioning
 
-PERIOD = "period"
-DEFAULT_PARTITION_DAYS = 28
-
-_OWN_ENTRIES = ("part-", f"{PERIOD}=", "_", ".")
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """Keeps `span` consecutive values of a time column in one partition.
-
-    The column is a date, a number, or a code with a running number such as `d_12`. A row's
-    partition follows from that value alone, so the rows of a slice are always found again.
-    """
-
-    column: str
-    span: int = DEFAULT_PARTITION_DAYS
-
-    @classmethod
-    def by_days(cls, column: str, days: int) -> "Partitioning":
-        """Partitions that hold about `days` days, also of a table that is kept by fiscal week."""
-        return cls(column, math.ceil(days / 7) if column == "wm_yr_wk" else days)
-
-    def period(self, kind: DataType) -> Column:
-        """The first date or number of the row's span. Values without one share period 0."""
-        number = F.col(self.column)
-        if kind == DateType():
-            number = F.unix_date(number)
-        elif kind == StringType():
-            number = F.regexp_extract(number, "[0-9]+", 0).try_cast("bigint")
-        number = or_zero(number)
-        first = number - F.pmod(number, F.lit(self.span))
-        return F.date_from_unix_date(first) if kind == DateType() else first.cast("bigint")
-
-
-@dataclass(frozen=True)
-class _Layout:
-    schema: StructType
-    partitioning: Partitioning | None
-
-    @property
-    def column(self) -> str:
-        if self.partitioning is None:
-            raise TableStateError("Slices and merges need a partitioned table.")
-        return self.partitioning.column
-
-    @property
-    def kind(self) -> DataType:
-        return self.schema[self.column].dataType
-
-    @property
-    def file_schema(self) -> StructType:
-        if self.partitioning is None:
-            return self.schema
-        period = StructField(PERIOD, DateType() if self.kind == DateType() else LongType())
-        return StructType([*self.schema, period])
-
-    def periods_of(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.partitioning.period(self.kind).cast("string"))
+_PERIOD_PREFIX = f"{PERIOD}="
+_OWN_ENTRIES = ("part-", _PERIOD_PREFIX, "_", ".")
 
 
 def _write_partitions(rows: DataFrame, path: str, overwrite_mode: str) -> None:
@@ -93,11 +36,16 @@ def _write_partitions(rows: DataFrame, path: str, overwrite_mode: str) -> None:
     writer.parquet(path, mode="overwrite", partitionBy=PERIOD)
 
 
+def _periods_of(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
+    return rows.select(partitioning.period(rows.schema).cast("string"))
+
+
 class ParquetTable:
     """A table in a folder. `partitioning` applies when it is next written whole.
 
-    `derived` gives the columns that follow from the others, such as hashed keys. They are computed
-    again after rows have been gathered by partition, which keeps them out of that shuffle.
+    Slices, date ranges and upserts need a partitioned table. `derived` gives the columns that
+    follow from the others, such as hashed keys. They are computed again after rows have been
+    gathered by partition, which keeps them out of that shuffle.
     """
 
     def __init__(
@@ -111,62 +59,61 @@ class ParquetTable:
         self.path = path.rstrip("/")
         self.partitioning = partitioning
         self._derived = derived
-        self._marker = Location(spark, f"{self.path}/_table.json")
+        self._folder = Location(spark, self.path)
 
     def exists(self) -> bool:
         """Whether a whole write has finished. A half-written first load does not count."""
-        return self._marker.read_json() is not None
+        return self._folder.child("_table.json").read_json() is not None
 
     def notes(self) -> dict:
         """What a loader has recorded since the table was last written whole."""
-        return (self._marker.read_json() or {}).get("notes", {})
+        return self._folder.child("_notes.json").read_json() or {}
 
     def write_notes(self, notes: dict) -> None:
-        self._marker.write_json({**self._state(), "notes": notes})
+        self._folder.child("_notes.json").write_json(notes)
 
     def read(self) -> DataFrame:
-        layout = self._layout()
-        return self._scan(layout, self.path).select(*layout.schema.names)
+        schema, partitioning = self._readable_layout()
+        on_disk = partitioning.with_period(schema) if partitioning else schema
+        return self.spark.read.schema(on_disk).parquet(self.path).select(*schema.names)
 
     def read_slices(self, values: Collection) -> DataFrame:
         """The rows with these values in the time column, read from their partitions alone."""
-        layout = self._layout()
-        rows = self._read_periods(layout, self._periods_of_values(layout, values))
-        return rows.where(one_of(layout.column, values))
+        _, partitioning = self._readable_layout()
+        rows = self._read_periods(self._periods_of_values(values))
+        return rows.where(one_of(partitioning.column, values))
 
     def read_between(self, start: date | None, end: date | None) -> DataFrame:
         """The rows in an inclusive date range, read from its partitions alone."""
-        layout = self._layout()
-
-        def overlaps(period: str) -> bool:
-            first = date.fromisoformat(period)
-            days_early = ((start or first) - first).days
-            return days_early < layout.partitioning.span and first <= (end or first)
-
-        rows = self._read_periods(layout, filter(overlaps, self._periods_in(self.path)))
-        return rows.where(in_range(F.col(layout.column), start, end))
+        _, partitioning = self._readable_layout()
+        stored = self._periods_in(self._folder)
+        rows = self._read_periods(
+            name for name in stored if partitioning.overlaps(name, start, end)
+        )
+        return rows.where(in_range(F.col(partitioning.column), start, end))
 
     def last_date(self) -> date | None:
         """The latest date in a table partitioned by date, found without reading older rows."""
-        layout = self._layout()
-        for period in sorted(self._periods_in(self.path), reverse=True):
-            latest = self._read_periods(layout, [period]).agg(F.max(layout.column)).first()[0]
+        _, partitioning = self._readable_layout()
+        for period in sorted(self._periods_in(self._folder), reverse=True):
+            latest = self._read_periods([period]).agg(F.max(partitioning.column)).first()[0]
             if latest is not None:
                 return latest
         return None
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        self._refuse_foreign_folder()
-        layout = _Layout(rows.schema, self.partitioning)
         if self.exists():
-            self._marker.write_json(None)
+            self._folder.child("_table.json").write_json(None)
+        elif not all(name.startswith(_OWN_ENTRIES) for name in self._folder.entries()):
+            raise TableStateError(f"{self.path} holds files that are not a table's.")
         if self.partitioning is None:
             rows.write.parquet(self.path, mode="overwrite")
         else:
-            _write_partitions(self._arranged(layout, rows), self.path, "static")
+            _write_partitions(self._arranged(rows, self.partitioning), self.path, "static")
         partitioning = self.partitioning and asdict(self.partitioning)
-        self._marker.write_json({"schema": rows.schema.jsonValue(), "partitioning": partitioning})
+        description = {"schema": rows.schema.jsonValue(), "partitioning": partitioning}
+        self._folder.child("_table.json").write_json(description)
         return self.read()
 
     def replace_slices(self, rows: DataFrame, values: Collection) -> None:
@@ -174,114 +121,106 @@ class ParquetTable:
 
         `rows` must lie within `values`. A value without new rows is left empty.
         """
-        layout = self._open_for(rows)
-        if layout is None:
+        if not self.exists():
             self.overwrite(rows)
             return
-        periods = self._periods_of_values(layout, values)
-        replaced = one_of(layout.column, values).eqNullSafe(True)
-        kept = self._read_periods(layout, periods).where(~replaced)
-        self._rewrite(layout, kept.unionByName(rows), periods)
+        replaced = one_of(self._open_for(rows).column, values).eqNullSafe(True)
+        periods = self._periods_of_values(values)
+        self._rewrite(self._read_periods(periods).where(~replaced).unionByName(rows), periods)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert `rows`, replacing stored rows with the same key, which has the time column."""
-        layout = self._open_for(rows)
-        if layout is None:
+        if not self.exists():
             self.overwrite(rows)
             return
-        if layout.column not in key:
-            raise ValueError(f"The key of an upsert must include {layout.column}.")
+        partitioning = self._open_for(rows)
+        if partitioning.column not in key:
+            raise ValueError(f"The key of an upsert must include {partitioning.column}.")
         with cached(rows):
-            periods = {row[0] for row in layout.periods_of(rows).distinct().collect()}
-            kept = self._read_periods(layout, periods).join(rows, list(key), "left_anti")
-            self._rewrite(layout, kept.unionByName(rows), periods)
+            periods = {row[0] for row in _periods_of(rows, partitioning).distinct().collect()}
+            kept = self._read_periods(periods).join(rows, list(key), "left_anti")
+            self._rewrite(kept.unionByName(rows), periods)
 
     def recover(self) -> None:
         """Finish a partial rewrite that was staged but not completely applied."""
-        state = self._marker.read_json() or {}
-        pending = state.pop("pending", None)
-        if pending is None:
+        journal = self._folder.child("_pending.json")
+        pending = journal.read_json()
+        if pending is None or not self.exists():
             return
-        layout = self._layout(state)
-        staged = f"{self.path}/{pending['folder']}"
-        rows = self._scan(layout, staged).sortWithinPartitions(PERIOD, layout.column)
-        _write_partitions(rows, self.path, "dynamic")
-        emptied = set(pending["periods"]) - self._periods_in(staged)
-        for period in emptied & self._periods_in(self.path):
-            folder = f"{self.path}/{PERIOD}={period}"
-            no_rows(self.spark, layout.schema).write.parquet(folder, mode="overwrite")
-        self._marker.write_json(state)
-
-    def _rewrite(self, layout: _Layout, rows: DataFrame, periods: Collection[str]) -> None:
+        schema, partitioning = self._layout()
+        reader = self.spark.read.schema(partitioning.with_period(schema))
+        rows = reader.parquet(f"{self.path}/{pending['folder']}")
+        _write_partitions(
+            rows.sortWithinPartitions(PERIOD, partitioning.column), self.path, "dynamic"
+        )
+        emptied = set(pending["periods"]) - self._periods_in(self._folder.child(pending["folder"]))
+        for folder in self._period_folders(emptied):
+            no_rows(self.spark, schema).write.parquet(folder, mode="overwrite")
+        journal.write_json(None)
+
+    def _rewrite(self, rows: DataFrame, periods: set[str]) -> None:
+        """Make `rows` the whole content of these periods."""
         if not periods:
             return
-        folder = f"_staged/{uuid.uuid4().hex}"
-        staged = f"{self.path}/{folder}"
-        _write_partitions(self._arranged(layout, rows), staged, "static")
-        pending = {"folder": folder, "periods": sorted(periods)}
-        self._marker.write_json({**self._state(), "pending": pending})
+        schema, partitioning = self._layout()
+        name = f"_staged/{uuid.uuid4().hex}"
+        staged = self._folder.child(name)
+        arranged = self._arranged(rows.select(*schema.names), partitioning)
+        _write_partitions(arranged, f"{self.path}/{name}", "static")
+        if strays := self._periods_in(staged) - periods:
+            raise ValueError(f"Rows for {self.path} lie outside their slices, in {sorted(strays)}.")
+        self._folder.child("_pending.json").write_json({"folder": name, "periods": sorted(periods)})
         self.recover()
-        Location(self.spark, staged).remove()
+        staged.remove()
 
-    def _arranged(self, layout: _Layout, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, partitioning: Partitioning) -> DataFrame:
         """Gather rows by partition. A rebalance splits large partitions over several tasks."""
-        period = layout.partitioning.period(layout.kind).alias(PERIOD)
         return (
-            rows.select(*layout.schema.names, period)
+            rows.select("*", partitioning.period(rows.schema))
             .hint("rebalance", PERIOD)
-            .sortWithinPartitions(PERIOD, layout.column)
+            .sortWithinPartitions(PERIOD, partitioning.column)
             .withColumns(self._derived())
         )
 
-    def _open_for(self, rows: DataFrame) -> _Layout | None:
-        """Get ready to add `rows`. None if there is no table to add them to yet."""
-        if not self.exists():
-            return None
+    def _open_for(self, rows: DataFrame) -> Partitioning:
         self.recover()
-        layout = self._layout()
-        require_schema(rows.schema, layout.schema, self.path)
-        return layout
+        schema, partitioning = self._layout()
+        require_schema(rows.schema, schema, self.path)
+        return partitioning
 
-    def _state(self) -> dict:
-        state = self._marker.read_json()
-        if state is None:
+    def _layout(self) -> tuple[StructType, Partitioning | None]:
+        description = self._folder.child("_table.json").read_json()
+        if description is None:
             raise TableStateError(f"There is no complete table at {self.path}.")
-        return state
+        partitioning = description["partitioning"] and Partitioning(**description["partitioning"])
+        return StructType.fromJson(description["schema"]), partitioning
 
-    def _layout(self, state: dict | None = None) -> _Layout:
-        state = state or self._state()
-        if "pending" in state:
+    def _readable_layout(self) -> tuple[StructType, Partitioning | None]:
+        if self._folder.child("_pending.json").read_json():
             raise TableStateError(f"{self.path} is being rewritten; wait, or rerun its load.")
-        partitioning = state["partitioning"] and Partitioning(**state["partitioning"])
-        return _Layout(StructType.fromJson(state["schema"]), partitioning)
-
-    def _scan(self, layout: _Layout, folder: str) -> DataFrame:
-        return self.spark.read.schema(layout.file_schema).parquet(folder)
+        return self._layout()
 
-    def _read_periods(self, layout: _Layout, periods: Iterable[str]) -> DataFrame:
+    def _read_periods(self, periods: Iterable[str]) -> DataFrame:
         """Names the folders instead of filtering, so that the others are not even listed."""
-        present = sorted(self._periods_in(self.path).intersection(periods))
-        folders = [f"{self.path}/{PERIOD}={period}" for period in present]
+        (schema, _), folders = self._layout(), self._period_folders(periods)
         if not folders:
-            return no_rows(self.spark, layout.schema)
-        return self.spark.read.schema(layout.schema).parquet(*folders)
-
-    def _periods_of_values(self, layout: _Layout, values: Collection) -> set[str]:
-        schema = f"{layout.column} {layout.kind.simpleString()}"
-        rows = local_frame(self.spark, [(value,) for value in values], schema)
-        return {row[0] for row in layout.periods_of(rows).collect()}
-
-    def _periods_in(self, folder: str) -> set[str]:
-        prefix = f"{PERIOD}="
-        names = Location(self.spark, folder).entries()
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-
-    def _refuse_foreign_folder(self) -> None:
-        if self._marker.exists():
-            return
-        names = Location(self.spark, self.path).entries()
-        if not all(name.startswith(_OWN_ENTRIES) for name in names):
-            raise TableStateError(f"{self.path} holds files that are not a table's.")
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _period_folders(self, periods: Iterable[str]) -> list[str]:
+        present = sorted(self._periods_in(self._folder).intersection(periods))
+        return [f"{self.path}/{_PERIOD_PREFIX}{period}" for period in present]
+
+    def _periods_of_values(self, values: Collection) -> set[str]:
+        schema, partitioning = self._layout()
+        column = StructType([schema[partitioning.column]]).toDDL()
+        rows = local_frame(self.spark, [(value,) for value in values], column)
+        return {row[0] for row in _periods_of(rows, partitioning).collect()}
+
+    @staticmethod
+    def _periods_in(folder: Location) -> set[str]:
+        names = (name for name in folder.entries() if name.startswith(_PERIOD_PREFIX))
+        return {name.removeprefix(_PERIOD_PREFIX) for name in names}
 
 
 def require_count(table: str, written: int, expected: int) -> None:

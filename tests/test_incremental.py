@@ -7,7 +7,8 @@ from shelfcast.plans.incremental import merge_by_load_time, merge_recent
 from shelfcast.plans.models import FACT
 from shelfcast.quality.reconciliation import fact_drift
 from shelfcast.sources.landing import Landing
-from shelfcast.sources.tables import ParquetTable, Partitioning
+from shelfcast.sources.partitioning import Partitioning
+from shelfcast.sources.tables import ParquetTable
 from tests.builders import (
     calendar_of,
     calendar_row,

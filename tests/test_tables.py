@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.errors import SchemaDriftError, TableStateError
 from shelfcast.operators.frames import local_frame
 from shelfcast.sources import tables
-from shelfcast.sources.tables import ParquetTable, Partitioning
+from shelfcast.sources.partitioning import Partitioning
+from shelfcast.sources.tables import ParquetTable
 from tests.builders import day
 
 KEY = ["day", "item"]
@@ -43,6 +44,12 @@ def test_replaced_slices_without_new_rows_become_empty(spark, table):
     assert table.last_date() == day(30)
 
 
+def test_rows_outside_their_slices_cannot_wipe_another_partition(spark, table):
+    with pytest.raises(ValueError, match="outside their slices"):
+        table.replace_slices(rows_with(spark, {31: 9}), [day(0)])
+    assert units_in(table.read()) == {0: 1, 1: 2, 30: 3, 60: 4}
+
+
 def test_date_ranges_prune_partitions(table):
     rows = table.read_between(day(1), day(30))
     assert units_in(rows) == {1: 2, 30: 3}
