@@ -29,7 +29,11 @@ FEATURES = ("weekday", "month_part", "week_ahead", "size", "last_week", "long_ru
 # A fixed layout of the merged examples makes training repeatable on any cluster.
 TRAINING_TASKS = 4
 SETTINGS = {
-    "maxIter": 8, "maxDepth": 4, "stepSize": 0.5, "minWeightFractionPerNode": 0.002, "seed": 42
+    "maxIter": 8,
+    "maxDepth": 4,
+    "stepSize": 0.5,
+    "minWeightFractionPerNode": 0.002,
+    "seed": 42,
 }
 
 

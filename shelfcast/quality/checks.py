@@ -4,6 +4,7 @@ All checks on a table run as a single aggregate, so the row-level ones share one
 need a shuffle or another table are scalar subqueries, which Spark runs beside that scan.
 """
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import ChecksFailedError
 from shelfcast.functions.numbers import or_zero, percent
-from shelfcast.operators.frames import labelled, stack
+from shelfcast.operators.frames import stack
 from shelfcast.quality.violations import duplicate_keys, is_out_of_range, is_unexpected, orphans
 from shelfcast.session import checkpointed
 
@@ -139,23 +140,24 @@ def check_table(name: str, checks: Sequence[Check], tables: Tables) -> DataFrame
     """One result row per check on the named table, in the columns of `RESULT_SCHEMA`."""
     rows = tables(name)
     measures = [check.measure(rows, tables).cast("decimal(21,2)") for check in checks]
-    measured = rows.agg(F.count("*").alias("row_count"), F.array(*measures).alias("measures"))
-
-    def declared(attribute: str, kind: str) -> Column:
-        values = F.lit([getattr(check, attribute) for check in checks])
-        return F.get(values, "position").cast(kind)
-
-    actual, low, high = F.col("actual"), declared("low", "int"), declared("high", "int")
-    status = F.when((actual < low) | (actual > high), declared("severity", "string"))
-    results = measured.select("row_count", F.posexplode("measures").alias("position", "actual"))
-    return labelled(results, table_name=name).select(
-        "table_name",
+    measured = rows.agg(F.count("*").alias("row_count"), F.array(*measures).alias("actual"))
+    fields = ("name", "low", "high", "severity")
+    declared = F.from_json(
+        F.lit(json.dumps([{key: getattr(check, key) for key in fields} for check in checks])),
+        "array<struct<name: string, low: int, high: int, severity: string>>",
+    ).alias("declared")
+    results = measured.select("row_count", F.inline(F.arrays_zip("actual", declared)))
+
+    actual, low, high = F.col("actual"), F.col("declared.low"), F.col("declared.high")
+    status = F.when((actual < low) | (actual > high), F.col("declared.severity")).otherwise(PASS)
+    return results.select(
+        F.lit(name).alias("table_name"),
         "row_count",
-        declared("name", "string").alias("check_name"),
+        F.col("declared.name").alias("check_name"),
         low.alias("expected_min"),
         high.alias("expected_max"),
         actual,
-        status.otherwise(PASS).alias("status"),
+        status.alias("status"),
     )
 
 

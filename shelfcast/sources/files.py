@@ -11,7 +11,7 @@ class Location:
     """A path on HDFS, an object store or a local disk. Only for metadata, never for rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Location":
@@ -57,8 +57,10 @@ class Location:
             raise
         return True
 
-    def modified_at(self) -> float:
-        """The modification time, in seconds since 1970."""
+    def modified_at(self) -> float | None:
+        """The modification time in seconds since 1970; None if there is no such file."""
+        if not self.exists():
+            return None
         return self._system.getFileStatus(self._path).getModificationTime() / 1000
 
     def touch(self, seconds: float) -> None:

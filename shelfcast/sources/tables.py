@@ -74,8 +74,10 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         schema, partitioning = self._readable_layout()
-        on_disk = partitioning.with_period(schema) if partitioning else schema
-        return self.spark.read.schema(on_disk).parquet(self.path).select(*schema.names)
+        if partitioning is None:
+            return self.spark.read.schema(schema).parquet(self.path)
+        reader = self.spark.read.schema(partitioning.with_period(schema))
+        return reader.parquet(self.path).drop(PERIOD)
 
     def read_slices(self, values: Collection) -> DataFrame:
         """The rows with these values in the time column, read from their partitions alone."""

@@ -41,9 +41,8 @@ class PriceRestatementStream(StreamJob):
         week_starts = calendar.select("wm_yr_wk", "week_start").distinct()
         arrivals = batch.join(F.broadcast(week_starts), "wm_yr_wk")
         weeks = distinct_dates(arrivals, "week_start")
-        prices.replace_slices(
-            latest_versions(prices, arrivals, weeks, WEEK_KEY, "sell_price"), weeks
-        )
+        latest = latest_versions(prices, arrivals, weeks, WEEK_KEY, "sell_price")
+        prices.replace_slices(latest, weeks)
 
         # The first result also has to hold the weeks that no price has come for yet.
         restated = units.read_slices(weeks) if self.output.exists() else units.read()

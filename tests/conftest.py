@@ -13,6 +13,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Dderby.stream.error.field=java.lang.System.err",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time shows up any expression that depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -125,10 +125,9 @@ def test_second_run_is_refused_for_as_long_as_the_first_lives(spark, tmp_path):
         pass
 
 
-def test_lease_of_a_killed_run_expires(spark, tmp_path):
+def test_restart_waits_for_the_lease_of_a_killed_run_to_run_out(spark, tmp_path):
     (tmp_path / "_runs").mkdir()
     (tmp_path / "_runs" / "0.lease").touch()
-    time.sleep(1.1)
     with exclusive_run(spark, str(tmp_path), lease_seconds=1):
         assert (tmp_path / "_runs" / "1.lease").exists()
 
