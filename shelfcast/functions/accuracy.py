@@ -32,12 +32,14 @@ def accuracy_metrics(
     `mape` can only use days with demand above 0.
     """
     error = F.col(actual) - F.col(forecast)
+    # Signed errors largely cancel. Whole units add up exactly in any order, so they go apart.
+    net_error = F.sum(F.rint(error)) + F.sum(error - F.rint(error))
     metrics = {
-        "mean_error": F.avg(error),
+        "mean_error": ratio(net_error, F.count(error)),
         "mae": F.avg(F.abs(error)),
         "rmse": F.sqrt(F.avg(error * error)),
         "wape": ratio(F.sum(F.abs(error)), F.sum(actual)),
-        "bias": ratio(F.sum(error), F.sum(actual)),
+        "bias": ratio(net_error, F.sum(actual)),
         "mape": F.avg(F.when(F.col(actual) > 0, ratio(F.abs(error), actual))),
     }
     return [metrics[name].alias(name) for name in names]

@@ -1,8 +1,8 @@
 -- uses: forecast_backtest, dim_item, dim_calendar
-SELECT segment_type, segment, count(*) AS evaluated_observations, avg(signed_error) AS mean_error,
+SELECT segment_type, segment, count(*) AS evaluated_observations, favg(signed_error) AS mean_error,
        avg(absolute_error) AS mae, sqrt(avg(squared_error)) AS rmse,
        sum(absolute_error) / nullif(sum(actual_units), 0) AS wape,
-       sum(signed_error) / nullif(sum(actual_units), 0) AS bias,
+       fsum(signed_error) / nullif(sum(actual_units), 0) AS bias,
        sum(absolute_error) / (SELECT nullif(sum(absolute_error), 0) FROM forecast_backtest)
            AS error_share
 FROM (

@@ -5,6 +5,6 @@ SELECT if(baseline_forecast_units < 1, 0,
        count(*) AS evaluated_observations, count(DISTINCT item_id) AS items_evaluated,
        avg(absolute_error) AS mae, sqrt(avg(squared_error)) AS rmse,
        sum(absolute_error) / nullif(sum(actual_units), 0) AS wape,
-       sum(signed_error) / nullif(sum(actual_units), 0) AS bias
+       fsum(signed_error) / nullif(sum(actual_units), 0) AS bias
 FROM forecast_backtest
 GROUP BY min_daily_units

@@ -7,13 +7,21 @@ import pytest
 from shelfcast.session import build_session
 from tests.builders import awkward_tables, write_tables
 
+JVM_OPTIONS = (
+    # The tables are too small for the optimising compiler to pay off.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Keeps the embedded database's log out of the working directory.
+    "-Dderby.stream.error.field=java.lang.System.err",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Dderby.stream.error.field=java.lang.System.err",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time shows up any expression that depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
