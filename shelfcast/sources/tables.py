@@ -168,9 +168,13 @@ class ParquetTable:
         name = f"_staged/{uuid.uuid4().hex}"
         staged = self._folder.child(name)
         arranged = self._arranged(rows.select(*schema.names), partitioning)
-        _write_partitions(arranged, f"{self.path}/{name}", "static")
-        if strays := self._periods_in(staged) - periods:
-            raise ValueError(f"Rows for {self.path} lie outside their slices, in {sorted(strays)}.")
+        try:
+            _write_partitions(arranged, f"{self.path}/{name}", "static")
+            if strays := self._periods_in(staged) - periods:
+                raise ValueError(f"Rows lie outside their slices, in periods {sorted(strays)}.")
+        except Exception:
+            staged.remove()
+            raise
         self._folder.child("_pending.json").write_json({"folder": name, "periods": sorted(periods)})
         self.recover()
         staged.remove()

@@ -1,5 +1,7 @@
 """Replacing and merging parts of a stored table, also when a writer dies half-way."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,11 +72,14 @@ def test_changed_schema_is_refused_with_every_difference(spark, table):
         table.upsert(changed, ["day"])
 
 
-def test_failed_upsert_leaves_the_table_as_it_was(spark, table):
+def test_failed_write_leaves_the_table_as_it_was(spark, table):
     failing = rows_with(spark, {1: 20}).withColumn("units", F.raise_error("lost").cast("int"))
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing, KEY)
+    with pytest.raises(Exception, match="lost"):
+        table.replace_slices(failing, [day(1)])
     assert units_in(table.read()) == {0: 1, 1: 2, 30: 3, 60: 4}
+    assert not list(Path(table.path).glob("_staged/*"))
 
 
 def test_rewrite_that_dies_while_replacing_partitions_is_finished_later(spark, table, monkeypatch):
