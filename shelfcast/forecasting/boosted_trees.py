@@ -107,9 +107,8 @@ def _assembled(rows: DataFrame) -> DataFrame:
 def _with_mean(days: DataFrame, trees: GBTRegressionModel | None) -> DataFrame:
     if trees is None:
         return days.withColumn("mean", F.col("level"))
-    return trees.transform(_assembled(days)).withColumn(
-        "mean", F.col("level") * F.col("prediction")
-    )
+    predicted = trees.transform(_assembled(days))
+    return predicted.withColumn("mean", F.col("level") * F.col("prediction"))
 
 
 def train(series: DataFrame) -> GBTRegressionModel | None:

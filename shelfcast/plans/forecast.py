@@ -90,6 +90,5 @@ def refresh_forecast(warehouse: Warehouse, horizon: int = HORIZON, mode: str = "
     """
     train_and_publish(warehouse.read("forecast_input"), warehouse.forecast_folder, horizon, mode)
     build(warehouse, FORECAST_MODELS)
-    return warehouse.audit_table("forecast_gates").overwrite(
-        verify_forecast(warehouse.read, horizon)
-    )
+    gates = verify_forecast(warehouse.read, horizon)
+    return warehouse.audit_table("forecast_gates").overwrite(gates)

@@ -130,9 +130,8 @@ class CsvLoad:
         """Store the rejected lines of each layout, and return how many there are."""
 
         def store(layout: Layout) -> int:
-            return self.rejects(layout).overwrite(
-                rejected_lines(deliveries[layout], layout)
-            ).count()
+            rejected = rejected_lines(deliveries[layout], layout)
+            return self.rejects(layout).overwrite(rejected).count()
 
         counts = dict(zip(deliveries, side_by_side(self.spark, store, deliveries), strict=True))
         if self.strict and any(counts.values()):

@@ -102,6 +102,19 @@ def test_old_dates_reach_staging_at_once_but_the_fact_only_by_full_refresh(spark
     assert_is_current(refresh, FACT, "agg_sales_daily")
 
 
+def test_with_daily_partitions_a_run_rewrites_only_the_lookback(spark, tmp_path):
+    refresh = Refresh(steady_source(spark), str(tmp_path), partition_days=1, models=UNTESTED_MODELS)
+
+    def files(table: str) -> set[str]:
+        return set(refresh.warehouse.read(table).inputFiles())
+
+    refresh.backfill(day(0), day(20))
+    before = {table: files(table) for table in ("sales_train", "stage_sales", FACT)}
+    refresh.run(day(21))
+    assert [len(files(table) - old) for table, old in before.items()] == [1, 8, 8]
+    assert_is_current(refresh, "stage_prices", "stage_sales", FACT)
+
+
 @pytest.mark.parametrize("error, attempts", [(ConnectionError, 3), (SchemaDriftError, 1)])
 def test_stage_is_retried_twice_unless_its_data_is_at_fault(spark, tmp_path, error, attempts):
     refresh, calls = Refresh(steady_source(spark), str(tmp_path), retry_seconds=0), []

@@ -25,9 +25,8 @@ def star_rows(folder: str, columns: str) -> list[tuple]:
 @pytest.mark.parametrize("tables", FOLDERS)
 def test_active_counts_are_close(spark, request, tables):
     folder, sold = request.getfixturevalue(tables), defaultdict(list)
-    for state, month, units, *pair in star_rows(
-        folder, "state_id, month_start, units_sold, item_id, store_id"
-    ):
+    rows = star_rows(folder, "state_id, month_start, units_sold, item_id, store_id")
+    for state, month, units, *pair in rows:
         for choice in product([state, None], [month, None]) if units > 0 else []:
             sold[choice].append(tuple(pair))
 
@@ -57,9 +56,8 @@ def test_sketches_stay_small_and_close_for_many_items(spark):
 @pytest.mark.parametrize("tables", FOLDERS)
 def test_quantiles_have_the_right_rank(spark, request, tables):
     folder, values = request.getfixturevalue(tables), defaultdict(list)
-    for category, *measures in star_rows(
-        folder, f"cat_id, {', '.join(quantiles.MEASURES.values())}"
-    ):
+    columns = ", ".join(["cat_id", *quantiles.MEASURES.values()])
+    for category, *measures in star_rows(folder, columns):
         for measure, value in zip(quantiles.MEASURES, measures, strict=True):
             if value is not None:
                 values[category, measure].append(float(value))
@@ -68,9 +66,8 @@ def test_quantiles_have_the_right_rank(spark, request, tables):
     assert len(estimates) == len(values) * len(quantiles.PERCENTILES)
     for row in estimates:
         ordered = sorted(values[row.cat_id, row.measure])
-        below, through = bisect_left(ordered, row.approx_value), bisect_right(
-            ordered, row.approx_value
-        )
+        below = bisect_left(ordered, row.approx_value)
+        through = bisect_right(ordered, row.approx_value)
         assert row.value_count == len(ordered) and below < through
         assert 100 * below < row.percentile * len(ordered) <= 100 * through
 

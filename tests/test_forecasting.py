@@ -43,9 +43,8 @@ def test_smoothing_continues_weekly_series_of_any_length_in_one_batch():
     lengths = [56, 60, 100, 731]
     models = smoothing.fit([np.resize(WEEK, length) for length in lengths])
     for length, model in zip(lengths, models, strict=True):
-        assert smoothing.predict(model, 28)[0] == pytest.approx(
-            np.resize(WEEK, length + 28)[-28:], abs=0.01
-        )
+        wanted = np.resize(WEEK, length + 28)[-28:]
+        assert smoothing.predict(model, 28)[0] == pytest.approx(wanted, abs=0.01)
 
 
 @pytest.mark.parametrize("length", [56, 732])
@@ -89,9 +88,8 @@ def test_held_out_accuracy_and_coverage(spark, medium_folder, query, allowed_err
     assert result.forecast.between(result.lower_bound, result.upper_bound).all()
     baseline_error = actuals.sub(units.iloc[:, -56:-28].mean(axis=1), axis=0).abs().to_numpy().sum()
     assert (result.actual_units - result.forecast).abs().sum() <= allowed_error * baseline_error
-    assert 0.75 <= result.actual_units.between(
-        result.lower_bound, result.upper_bound
-    ).mean() <= 0.995
+    coverage = result.actual_units.between(result.lower_bound, result.upper_bound).mean()
+    assert 0.75 <= coverage <= 0.995
 
 
 def mixed_demand(spark, last_days_factor: int = 1):

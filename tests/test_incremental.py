@@ -75,7 +75,6 @@ def test_load_time_merge_notices_old_rows_that_land_late(spark, tmp_path):
     target = Warehouse(landing, str(tmp_path)).table(FACT)
     for number in (20, 2):
         landing.extract(source, day(number))
-        assert [
-            row.sale_date for row in merge_by_load_time(target, landing).collect()
-        ] == [day(number)]
+        changes = merge_by_load_time(target, landing)
+        assert rows_of(changes.select("sale_date")) == [(day(number),)]
     assert_same_rows(rows_of(target.read()), rows_of(Catalog(source).read(FACT)))

@@ -91,9 +91,9 @@ def test_stale_and_missing_mart_dates_are_found(spark):
     earlier = catalog_of(spark, 7, [sale(0, 1), sale(1, 1), sale(3, 1)])
     current = catalog_of(spark, 7, [sale(0, 1), sale(1, 2), sale(2, 1)])
     report = reconciliation.reconcile_totals(
-        earlier.read("agg_sales_daily"), current.read("fact_daily_sales"), current.read(
-            "dim_calendar"
-        )
+        earlier.read("agg_sales_daily"),
+        current.read("fact_daily_sales"),
+        current.read("dim_calendar"),
     )
     statuses = [row.status for row in report.orderBy("sale_date").collect()]
     assert statuses == ["PASS", "FAIL", "MISSING", "FAIL"]
