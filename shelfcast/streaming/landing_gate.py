@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.numbers import or_zero
 from shelfcast.quality.checks import FAIL, PASS
@@ -9,6 +10,9 @@ from shelfcast.session import checkpointed
 from shelfcast.sources.tables import ParquetTable
 from shelfcast.streaming.base import StreamJob
 
+# Every batch commits every state store, and a calendar's worth of counts needs only a few.
+STATE_PARTITIONS = 4
+
 
 class LandingGateStream(StreamJob):
     """Landed price and sales rows for every calendar date, with a verdict.
@@ -49,3 +53,13 @@ class LandingGateStream(StreamJob):
             )
         )
         self.output.overwrite(gate)
+
+    def _start(self, folder: str, files_per_batch: int, **trigger) -> StreamingQuery:
+        # A stream keeps a state store for each shuffle partition that its session has at the start.
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, STATE_PARTITIONS)
+        try:
+            return super()._start(folder, files_per_batch, **trigger)
+        finally:
+            self.spark.conf.set(setting, usual)

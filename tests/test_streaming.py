@@ -11,7 +11,7 @@ from shelfcast.operators.marts import sales_totals
 from shelfcast.operators.star import join_calendar, with_week_start
 from shelfcast.plans.catalog import Catalog
 from shelfcast.sources.base import FolderSource
-from shelfcast.streaming.landing_gate import LandingGateStream
+from shelfcast.streaming.landing_gate import STATE_PARTITIONS, LandingGateStream
 from shelfcast.streaming.prices import PriceRestatementStream
 from shelfcast.streaming.sales import DailyTotalsStream, FactStream, ForecastMonitorStream
 from tests.builders import awkward_tables, sale, source_of, write_parquet
@@ -71,7 +71,7 @@ def test_price_restatement_stream(streamed, catalog):
     assert_same_rows(rows_of(streamed(PriceRestatementStream)), rows_of(totals))
 
 
-def test_landing_gate_stream(streamed):
+def test_landing_gate_stream(spark, streamed, tmp_path):
     tables, wanted = awkward_tables(), []
     for day in tables["calendar"]:
         prices = sum(row["wm_yr_wk"] == day["wm_yr_wk"] for row in tables["sell_prices"])
@@ -82,6 +82,8 @@ def test_landing_gate_stream(streamed):
         )
     gate = streamed(LandingGateStream).withColumn("run_date", F.col("run_date").cast("string"))
     assert_same_rows(rows_of(gate), wanted)
+    assert len(list(tmp_path.glob("job/_checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_forecast_monitor_stream(streamed, catalog):
