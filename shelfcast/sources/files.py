@@ -20,6 +20,10 @@ class Location:
         child._path = self._path.suffix(f"/{name}")
         return child
 
+    def uri(self) -> str:
+        """The absolute address, with its file system, as other libraries need it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -41,9 +45,12 @@ class Location:
         return json.loads(content) if content else None
 
     def write_json(self, content: dict | None) -> None:
+        self.write_bytes(json.dumps(content).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._system.create(self._path, True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
