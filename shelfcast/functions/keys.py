@@ -1,8 +1,13 @@
 """Surrogate keys, and the choice between versions of a row."""
 
+from datetime import datetime
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import local_time
+
 # The separator and the stand-in for null that existing warehouse keys were hashed with.
 KEY_SEPARATOR = "-"
 NULL_TOKEN = "_dbt_utils_surrogate_key_null_"
@@ -24,6 +29,15 @@ def last_loaded_row(*columns: str) -> Column:
     return F.max(F.struct("loaded_at", *columns))
 
 
-def last_loaded(column: str) -> Column:
-    """Aggregate: the last-loaded value of `column`, the greatest on a tie."""
-    return last_loaded_row(column)[column]
+def last_loaded(column: str, before: datetime | None = None) -> Column:
+    """Aggregate: the last-loaded value of a 32-bit integer or a price, the greatest on a tie.
+
+    Load time and value are packed into one exact decimal. Unlike a struct it has a fixed width, so
+    Spark aggregates in a hash table and sorts nothing. Nulls come before all else, as in a struct.
+    Given `before`, only earlier loads count.
+    """
+    time = F.col("loaded_at")
+    seconds = (time - local_time(datetime(1970, 1, 1))).cast("decimal(18,6)")
+    below_microsecond = F.coalesce(column, F.lit(Decimal(-(2**32)))) * Decimal("1e-16")
+    order = F.coalesce(seconds, F.lit(Decimal(-(10**11)))) + below_microsecond
+    return F.max_by(column, F.when(time < local_time(before), order) if before else order)

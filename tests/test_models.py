@@ -1,5 +1,6 @@
 """Staging, star, marts and baselines on rows small enough to work out by hand."""
 
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -16,6 +17,21 @@ def test_latest_load_wins_and_ties_go_to_the_greatest(spark):
     assert_same_rows(rows_of(staged.select("sale_date", "units_sold")), [(day(0), 2), (day(1), 4)])
 
 
+def test_a_microsecond_outweighs_any_value_at_any_time(spark):
+    least, most, tick = -(2**31), 2**31 - 1, timedelta(microseconds=1)
+    # The second time does not exist in the session's time zone.
+    times = [datetime(1, 1, 1), datetime(2024, 3, 10, 2, 59, 59, 999_999), datetime(9999, 12, 31)]
+    sales, prices = [sale(3, least), sale(3, -1), sale(4, most), sale(4, most - 1)], []
+    for n, time in enumerate(times):
+        sales += [sale(n, most, loaded_at=time), sale(n, least, loaded_at=time + tick)]
+        prices += [price(n, "999999.9999", loaded_at=time), price(n, "-1", loaded_at=time + tick)]
+    catalog = catalog_of(spark, 5, sales, [*prices, price(3, "1.0001"), price(3, "1.0002")])
+    units = catalog.read("stage_sales").orderBy("d").select("units_sold")
+    assert [row[0] for row in units.collect()] == [least, least, least, -1, most]
+    amounts = catalog.read("stage_prices").orderBy("wm_yr_wk").select("sell_price")
+    assert [str(row[0]) for row in amounts.collect()] == ["-1.0000"] * 3 + ["1.0002"]
+
+
 def test_unpriced_weeks_have_null_revenue_and_unknown_days_stay_out_of_the_fact(spark):
     sales = [sale(0, 3), sale(1, 0), sale(7, 0), sale(0, 5, d="d_9999")]
     catalog = catalog_of(spark, 14, sales, [price(0, "2.50")])
