@@ -46,20 +46,20 @@ def join_dimension(
     rows: DataFrame,
     dimension: DataFrame,
     key: str,
-    spread_by: str,
+    *spread_by: str,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Inner-join many rows to a dimension without sending a hot key to a single task.
 
     The dimension is computed once and measured. If it is small it is broadcast, and the rows
-    stay where they are. Otherwise the join is salted with a hash of `spread_by`, a column that
-    varies within a key, and adaptive execution splits whatever is still too large.
+    stay where they are. Otherwise the join is salted with a hash of `spread_by`, columns that
+    vary within a key, and adaptive execution splits whatever is still too large.
     """
     dimension = checkpointed(dimension)
     row_bytes = F.octet_length(F.concat_ws(",", *dimension.columns)) + ROW_OVERHEAD_BYTES
     if dimension.agg(or_zero(F.sum(row_bytes))).first()[0] <= broadcast_bytes:
         return rows.join(F.broadcast(dimension), key)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [key, "_salt"]).drop("_salt")
 

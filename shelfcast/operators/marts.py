@@ -31,6 +31,11 @@ def _daily_activity(fact: DataFrame, *groups: str) -> DataFrame:
     return activity.select(surrogate_key("sale_date").alias("date_key"), *groups, *ACTIVITY)
 
 
+def _with_item(fact: DataFrame, items: DataFrame, *attributes: str) -> DataFrame:
+    items = items.select("item_id", *attributes)
+    return join_dimension(fact, items, "item_id", "sale_date", "store_id")
+
+
 def _revenue_per_unit() -> Column:
     return rounded_ratio("total_revenue_usd", "total_units_sold", 2).alias("avg_revenue_per_unit")
 
@@ -42,8 +47,7 @@ def agg_sales_daily(fact: DataFrame) -> DataFrame:
 
 def agg_sales_daily_item_cat(fact: DataFrame, items: DataFrame) -> DataFrame:
     """Units and revenue per date and category, with the items and stores that sold."""
-    rows = join_dimension(fact, items.select("item_id", "cat_id"), "item_id", "sale_date")
-    return _daily_activity(rows, "cat_id")
+    return _daily_activity(_with_item(fact, items, "cat_id"), "cat_id")
 
 
 def sales_by_category(fact: DataFrame, items: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -51,9 +55,7 @@ def sales_by_category(fact: DataFrame, items: DataFrame, calendar: DataFrame) ->
 
     Here an item is active if it has a row, whether or not it sold.
     """
-    rows = join_dimension(
-        fact, items.select("item_id", "cat_id", "dept_id"), "item_id", "sale_date"
-    )
+    rows = _with_item(fact, items, "cat_id", "dept_id")
     daily = rows.groupBy("sale_date", "cat_id", "dept_id").agg(
         *sales_totals(),
         F.count_distinct("item_id").alias("active_item_count"),

@@ -1,7 +1,7 @@
 """The star schema: three dimensions, the sales fact, and filtered reads across them."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -16,6 +16,7 @@ from shelfcast.schemas import EVENT_COLUMNS, SNAP_FLAGS
 FUTURE_DAYS = 60
 FACT_KEY = ["sale_date", "store_id", "item_id"]
 FACT_MEASURES = ("units_sold", "sell_price", "revenue_amount_usd")
+MEMBER_ATTRIBUTES = {"item_id": ("dept_id", "cat_id"), "store_id": ("state_id",)}
 
 
 def extend_calendar(calendar: DataFrame, days: int = FUTURE_DAYS) -> DataFrame:
@@ -91,7 +92,8 @@ def attribute_versions(sales: DataFrame, member: str, attributes: Sequence[str])
     return sales.groupBy(member, *attributes).agg(F.max("loaded_at").alias("loaded_at"))
 
 
-def _dimension(sales: DataFrame, key: str, member: str, attributes: Sequence[str]) -> DataFrame:
+def _dimension(sales: DataFrame, key: str, member: str) -> DataFrame:
+    attributes = MEMBER_ATTRIBUTES[member]
     versions = attribute_versions(sales, member, attributes)
     current = versions.groupBy(member).agg(last_loaded_row(*attributes).alias("current"))
     return current.select(
@@ -101,12 +103,12 @@ def _dimension(sales: DataFrame, key: str, member: str, attributes: Sequence[str
 
 def dim_item(sales: DataFrame) -> DataFrame:
     """One row per item in landed sales, with its last-loaded department and category."""
-    return _dimension(sales, "item_key", "item_id", ["dept_id", "cat_id"])
+    return _dimension(sales, "item_key", "item_id")
 
 
 def dim_store(sales: DataFrame) -> DataFrame:
     """One row per store in landed sales, with its last-loaded state."""
-    return _dimension(sales, "store_key", "store_id", ["state_id"])
+    return _dimension(sales, "store_key", "store_id")
 
 
 def fact_keys() -> dict[str, Column]:
@@ -138,6 +140,14 @@ class Filters:
     def on_dates(self, rows: DataFrame, column: str) -> DataFrame:
         return rows.where(in_range(F.col(column), self.start, self.end))
 
+    def reaching_back(self) -> "Filters":
+        """The same filters without a first date, for measures that compare with earlier periods."""
+        return replace(self, start=None)
+
+    def shows(self, column: str = "sale_date") -> Column:
+        """Aggregate: whether a period has a row within the dates."""
+        return F.max(in_range(F.col(column), self.start, self.end)).alias("is_shown")
+
     def on_states(self, rows: DataFrame) -> DataFrame:
         return _among(rows, "state_id", self.states)
 
@@ -190,11 +200,11 @@ class Star:
         of_item = [name for name in attributes if name != "state_id"]
         if of_item or filters.categories is not None:
             items = filters.on_categories(self.items).select("item_id", *of_item)
-            rows = join_dimension(rows, items, "item_id", "sale_date")
+            rows = join_dimension(rows, items, "item_id", "sale_date", "store_id")
         of_store = [name for name in attributes if name == "state_id"]
         if of_store or filters.states is not None:
             stores = filters.on_states(self.stores).select("store_id", *of_store)
-            rows = join_dimension(rows, stores, "store_id", "sale_date")
+            rows = join_dimension(rows, stores, "store_id", "sale_date", "item_id")
         return rows
 
 
