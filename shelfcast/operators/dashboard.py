@@ -87,13 +87,16 @@ def revenue_trend(
 ) -> DataFrame:
     """Units, revenue and its moving average on every calendar date, per category and overall.
 
-    Days without revenue are left out of the average instead of counting as 0.
+    Days without revenue are left out of the average instead of counting as 0. A category that has
+    no sales within the chosen dates still gets its rows.
     """
     reach = replace(filters, start=filters.start and filters.start - timedelta(days - 1))
     daily = checkpointed(_daily_totals_and_overall(star, reach, "cat_id"))
+    undated = replace(filters, start=None, end=None)
+    categories = daily if filters == undated else star.sales(undated, "cat_id")
     landed_dates = star.calendar.where(F.col("d").isNotNull()).agg(F.collect_list("calendar_date"))
     every_date = (
-        groups_and_total(daily, "cat_id")
+        groups_and_total(categories.select("cat_id").distinct(), "cat_id")
         .select("cat_id", landed_dates.scalar().alias("dates"))
         .select("cat_id", F.explode("dates").alias("sale_date"))
     )

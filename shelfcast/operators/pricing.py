@@ -2,8 +2,14 @@
 
 These are observed associations, not causal elasticities. Every window runs over one item's or
 one department's weeks, so its size is bounded by the calendar.
+
+Measures that compare a week or month with the one before reach back before the first chosen date.
+They show every period with a row within the dates; the first of them is shown whole.
 """
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +27,11 @@ def _priced_sales(star: Star, filters: Filters) -> DataFrame:
     return star.sales(filters).where(F.col("sell_price").isNotNull())
 
 
-def _priced_item_weeks(star: Star, filters: Filters) -> DataFrame:
+def _weekly(star: Star, sales: DataFrame, filters: Filters, *series: str) -> DataFrame:
     return (
-        join_calendar(_priced_sales(star, filters), with_week_start(star.calendar), "week_start")
-        .groupBy("item_id", "week_start")
-        .agg(_mean_price(), exact_mean("units_sold").alias("avg_units_sold"))
+        join_calendar(sales, with_week_start(star.calendar), "week_start")
+        .groupBy(*series, "week_start")
+        .agg(_mean_price(), exact_mean("units_sold").alias("avg_units_sold"), filters.shows())
     )
 
 
@@ -51,55 +57,57 @@ def price_revenue(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
 
 def price_momentum(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     """Each department's weekly sales and mean price, and the change from its previous week."""
-    rows = star.sales(filters, "cat_id", "dept_id")
+    rows = star.sales(filters.reaching_back(), "cat_id", "dept_id")
     by_week = Window.partitionBy("cat_id", "dept_id").orderBy("week_start")
     return (
         join_calendar(rows, with_week_start(star.calendar), "week_start")
         .groupBy("cat_id", "dept_id", "week_start")
-        .agg(*sales_totals(), _mean_price())
+        .agg(*sales_totals(), _mean_price(), filters.shows())
         .withColumn("price_change", F.col("avg_price") - F.lag("avg_price").over(by_week))
+        .where("is_shown")
+        .drop("is_shown")
     )
 
 
 def price_signals(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
-    """Per item and priced week: its price quartile, and relative changes in price and demand."""
+    """Per item and priced week: its quartile among the weeks shown, and its relative changes."""
     item = Window.partitionBy("item_id")
 
     def change(column: str) -> Column:
         before = F.lag(column).over(item.orderBy("week_start"))
         return ratio(F.col(column) - before, before)
 
-    weeks = _priced_item_weeks(star, filters).join(star.items, "item_id")
-    return weeks.select(
-        "item_id",
-        "week_start",
-        "cat_id",
-        "avg_price",
-        "avg_units_sold",
-        F.ntile(4).over(item.orderBy("avg_price", "week_start")).alias("price_bucket"),
-        change("avg_price").alias("price_change_pct"),
-        change("avg_units_sold").alias("demand_change_pct"),
+    changes = {"price_change_pct": change("avg_price"), "demand_change_pct": change("avg_units_sold")}
+    quartile = F.ntile(4).over(item.orderBy("avg_price", "week_start")).alias("price_bucket")
+    return (
+        _weekly(star, _priced_sales(star, filters.reaching_back()), filters, "item_id")
+        .join(star.items, "item_id")
+        .withColumns(changes)
+        .where("is_shown")
+        .select("item_id", "week_start", "cat_id", "avg_price", "avg_units_sold", quartile, *changes)
     )
 
 
 def price_cut_response(
     star: Star, filters: Filters = NO_FILTERS, min_cut_pct: int = 5
 ) -> DataFrame:
-    """Per item, how demand moved in the weeks when its mean price fell by `min_cut_pct` or more.
+    """Per item, how demand moved where a store cut its price by `min_cut_pct` or more.
 
-    Each such week is set against the item's previous priced week. `demand_lift` pools them, so
-    that one week without sales does not make it infinite.
+    Each store's week is set against that store's own previous priced week, so a dear store that
+    closes is no price cut. `cut_weeks` counts the weeks in which any store cut. `demand_lift` pools
+    all cuts, so that one week without sales does not make it infinite.
     """
-    by_week = Window.partitionBy("item_id").orderBy("week_start")
+    by_week = Window.partitionBy("item_id", "store_id").orderBy("week_start")
     price, price_before = F.col("avg_price"), F.col("price_before")
     return (
-        _priced_item_weeks(star, filters)
+        _weekly(star, _priced_sales(star, filters.reaching_back()), filters, "item_id", "store_id")
         .withColumn("price_before", F.lag("avg_price").over(by_week))
         .withColumn("units_before", F.lag("avg_units_sold").over(by_week))
+        .where("is_shown")
         .where((price > 0) & (price * 100 <= price_before * (100 - min_cut_pct)))
         .groupBy("item_id")
         .agg(
-            F.count("*").alias("cut_weeks"),
+            F.count_distinct("week_start").alias("cut_weeks"),
             F.avg(ratio(price_before - price, price_before)).alias("avg_price_cut"),
             (ratio(F.sum("avg_units_sold"), F.sum("units_before")) - 1).alias("demand_lift"),
         )
@@ -116,7 +124,7 @@ def price_demand_correlation(star: Star, filters: Filters = NO_FILTERS) -> DataF
     pearson = ratio(F.covar_pop(price, demand), F.stddev_pop(price) * F.stddev_pop(demand))
     bounded = F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0))
     return (
-        _priced_item_weeks(star, filters)
+        _weekly(star, _priced_sales(star, filters), filters, "item_id")
         .groupBy("item_id")
         .agg(
             F.count("*").alias("week_count"),
@@ -136,15 +144,17 @@ def price_volume_split(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     month's revenue per unit, and the price effect is the rest. Any other item's change is an
     assortment effect. The three add up to the change exactly.
     """
-    monthly = _priced_sales(star, filters).groupBy("item_id", month_start("sale_date"))
+    month_before = filters.start and (filters.start.replace(day=1) - timedelta(1)).replace(day=1)
+    sales = _priced_sales(star, replace(filters, start=month_before))
+    monthly = sales.groupBy("item_id", month_start("sale_date")).agg(*sales_totals(), filters.shows())
     # Each item-month counts twice: as itself, and as the month before the next one.
-    roles = monthly.agg(*sales_totals()).withColumn("age", F.explode(F.lit([0, 1])))
+    roles = monthly.withColumn("age", F.explode(F.lit([0, 1])))
 
     def months_ago(age: int, column: str) -> Column:
         return or_zero(F.max(F.when(F.col("age") == age, F.col(column))))
 
     paired = roles.groupBy("item_id", F.add_months("month_start", "age").alias("month_start")).agg(
-        (F.min("age") == 0).alias("has_rows"),
+        F.max((F.col("age") == 0) & F.col("is_shown")).alias("has_rows"),
         months_ago(0, "total_units_sold").alias("units"),
         months_ago(1, "total_units_sold").alias("prior_units"),
         months_ago(0, "total_revenue_usd").alias("revenue"),

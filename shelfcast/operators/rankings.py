@@ -14,22 +14,25 @@ def top_performers(star: Star, filters: Filters = NO_FILTERS, count: int = 10) -
     """Each category's best and worst items per fiscal week, with their change on the week before.
 
     Spark applies the rank limit within every task before it shuffles, so a large category does
-    not gather all its items in one place.
+    not gather all its items in one place. The first chosen week is ranked whole, and compared with
+    the week before it although that is not shown.
     """
     week_number = F.dense_rank().over(Window.orderBy("week_start"))
     weeks = with_week_start(star.calendar).withColumn("week_number", week_number)
     week_before = Window.partitionBy("item_id").orderBy("week_number").rangeBetween(-1, -1)
     revenue = F.col("revenue_usd")
     item_weeks = (
-        join_calendar(star.sales(filters), weeks, "week_start", "week_number")
+        join_calendar(star.sales(filters.reaching_back()), weeks, "week_start", "week_number")
         .groupBy("item_id", "week_start", "week_number")
         .agg(
             F.sum("units_sold").alias("units_sold"),
             F.sum("revenue_amount_usd").alias("revenue_usd"),
             exact_mean("sell_price").alias("avg_price"),
+            filters.shows(),
         )
         .where(revenue.isNotNull())
         .withColumn("revenue_change_usd", (revenue - F.max(revenue).over(week_before)).cast(MONEY))
+        .where("is_shown")
         .join(star.items, "item_id")
     )
     standing = F.when(F.col("side") == "top", -revenue).otherwise(revenue)

@@ -38,6 +38,19 @@ def test_prior_year_is_a_whole_month_from_before_the_first_date(spark):
     assert rows_of(change) == [(None, date(2025, 1, 1), 50, 40, 10, 0.25)]
 
 
+def test_a_category_with_only_older_sales_stays_in_the_trend(spark):
+    star = catalog_of(spark, 50, [sale(0, 1, "kite", cat_id="HOBBIES"), sale(49, 1)]).star()
+    trend = dashboard.revenue_trend(star, Filters(start=day(49))).select("cat_id", "total_units_sold")
+    assert dict(trend.collect()) == {None: 1, "FOODS": 1, "HOBBIES": None}
+
+
+def test_the_first_chosen_month_is_split_against_the_month_before(spark):
+    sales, prices = [sale(30, 29), sale(60, 31)], [price(4, "2"), price(8, "3")]
+    star = catalog_of(spark, 61, sales, prices).star()
+    split = pricing.price_volume_split(star, Filters(start=date(2024, 3, 1)))
+    assert rows_of(split) == [("FOODS", date(2024, 3, 1), 93, 58, 4, 31, 0)]
+
+
 @pytest.fixture(scope="module")
 def two_categories(spark):
     sales = [
@@ -94,7 +107,7 @@ def star_tables(spark, small_folder):
         dashboard.calendar_effects,
         dashboard.item_detail,
         pricing.price_revenue,
-        pricing.price_signals,
+        pricing.price_demand_correlation,
         rankings.store_ranking,
     ],
 )
@@ -109,3 +122,14 @@ def test_other_measures_see_only_the_filtered_rows(star_tables, measure):
     wanted = rows_of(measure(Star((star_tables | {"fact_daily_sales": chosen}).get)))
     assert wanted
     assert_same_rows(rows_of(measure(Star(star_tables.get), filters=filters)), wanted)
+
+
+@pytest.mark.parametrize(
+    "measure", [pricing.price_momentum, pricing.price_signals, rankings.top_performers]
+)
+def test_weekly_changes_reach_back_before_the_first_date(star_tables, measure):
+    star, members = Star(star_tables.get), {"states": ["CA", "WI"], "categories": ["FOODS"]}
+    wanted = measure(star, Filters(**members)).where(F.col("week_start").between(day(7), day(14)))
+    found = measure(star, Filters(day(7), day(20), **members))
+    assert not wanted.isEmpty()
+    assert_same_rows(*(rows_of(rows.drop("price_bucket")) for rows in (found, wanted)))
