@@ -21,10 +21,8 @@ from shelfcast.session import checkpointed
 LEVEL_DAYS = 28
 ORIGIN_STEP = 28
 RECENT_WEEKS = 16
-# A day counts as at most about this many times the level, so launches and spikes do not steer.
-SPIKE_MULTIPLE = 3
-# Sigma is a series' error over this many of its latest training origins.
-SIGMA_ORIGINS = 3
+# Sigma is a series' error over all its training origins; each counts this much of the next.
+SIGMA_DECAY = 0.6
 FEATURES = ("weekday", "month_part", "week_ahead", "size", "last_week", "long_run", "same_weekday")
 # A fixed layout of the merged examples makes training repeatable on any cluster.
 TRAINING_TASKS = 4
@@ -84,15 +82,14 @@ def _days_ahead(origins: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def _examples(series: DataFrame, latest_origins: int | None = None) -> DataFrame:
+def _examples(series: DataFrame) -> DataFrame:
     """Past days with their `units`, each seen from the origin before it."""
     count = F.floor((F.size("history") - LEVEL_DAYS) / ORIGIN_STEP).cast("int")
-    if latest_origins:
-        count = F.least(count, F.lit(latest_origins))
     days_back = F.col("origin_no") * ORIGIN_STEP
     length = F.size("history") - days_back
     origins = series.withColumn("origin_no", F.explode(F.sequence(F.lit(1), count))).select(
         "series_id",
+        "origin_no",
         F.date_sub("trained_through", days_back).alias("origin"),
         _recent_weeks(length).alias("recent"),
         F.slice("history", length + 1, ORIGIN_STEP).alias("ahead"),
@@ -113,12 +110,11 @@ def _with_mean(days: DataFrame, trees: GBTRegressionModel | None) -> DataFrame:
 
 def train(series: DataFrame) -> GBTRegressionModel | None:
     """Train on the histories of all `series`. None if they hold no demand to learn from."""
-    plausible = F.least("units", F.ceil(SPIKE_MULTIPLE * (F.col("level") + 1)))
     merged = checkpointed(
         _examples(series)
         .where(F.col("level_total") > 0)
         .groupBy(*FEATURES)
-        .agg(F.sum(plausible).alias("units"), (F.sum("level_total") / LEVEL_DAYS).alias("weight"))
+        .agg(F.sum("units").alias("units"), (F.sum("level_total") / LEVEL_DAYS).alias("weight"))
         .withColumn("label", F.col("units") / F.col("weight"))
         .repartition(TRAINING_TASKS, *FEATURES)
         .sortWithinPartitions(*FEATURES)
@@ -130,10 +126,11 @@ def train(series: DataFrame) -> GBTRegressionModel | None:
 
 def fit(series: DataFrame, trees: GBTRegressionModel | None) -> DataFrame:
     """Replace each series' `history` by the `model` vector that `trees` need to forecast it."""
+    weight, error = F.pow(SIGMA_DECAY, "origin_no"), F.col("units") - F.col("mean")
     errors = (
-        _with_mean(_examples(series, SIGMA_ORIGINS), trees)
+        _with_mean(_examples(series), trees)
         .groupBy("series_id")
-        .agg(F.sqrt(F.avg((F.col("units") - F.col("mean")) ** 2)).alias("sigma"))
+        .agg(F.sqrt(F.sum(weight * error**2) / F.sum(weight)).alias("sigma"))
     )
     recent = series.withColumn("recent", _recent_weeks(F.size("history"))).drop("history")
     model = F.array_prepend("recent", F.col("sigma"))

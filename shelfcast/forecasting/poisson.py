@@ -1,7 +1,8 @@
 """Poisson regression of one item's daily demand on what is planned for each day.
 
 Fitted by iteratively reweighted least squares (McCullagh and Nelder 1989) with a ridge penalty.
-The level may shift every four weeks, and the latest level carries into the forecast.
+The level may shift every four weeks, and the latest level carries into the forecast. Every day
+counts as it was observed, spikes and returns included, and forecasts have no ceiling.
 """
 
 import numpy as np
@@ -9,8 +10,9 @@ import pandas as pd
 
 LEVEL_DAYS = 28
 ITERATIONS = 12
-# A day counts as at most this many standard deviations above its mean, so spikes do not steer.
-SPIKE_LIMIT = 6
+HALVINGS = 30
+# Keeps exp() finite. It is far beyond any demand that a 64-bit count can hold.
+LOG_RANGE = 100
 PENALTY = 10.0
 DISPERSION_DAYS = 112
 
@@ -29,23 +31,34 @@ def fit_and_predict(
     """Learn from the `units` of steps up to 0; give the later steps' means and deviations."""
     is_past = days["step"].to_numpy() <= 0
     design = _design(days, labels, numbers)
-    past, demand = design[is_past], days.loc[is_past, "units"].clip(lower=0).to_numpy()
-    if not demand.any():
-        return np.zeros((~is_past).sum()), np.zeros((~is_past).sum())
+    past, demand = design[is_past], days.loc[is_past, "units"].to_numpy()
+    if demand.sum() <= 0:
+        # Without net sales there is no positive level to explain.
+        return np.full((~is_past).sum(), demand.mean()), np.full((~is_past).sum(), demand.std())
 
     def expected(log_mean: np.ndarray) -> np.ndarray:
-        return np.exp(np.clip(log_mean, -20, np.log(3 * demand.max())))
+        return np.exp(np.clip(log_mean, -LOG_RANGE, LOG_RANGE))
 
-    penalty = np.diag([0.0] + [PENALTY] * (design.shape[1] - 1))
-    mean = (demand + demand.mean()) / 2
+    def loss(coefficients: np.ndarray) -> float:
+        log_mean = past @ coefficients
+        return expected(log_mean).sum() - demand @ log_mean + penalty @ coefficients**2 / 2
+
+    penalty = np.array([0.0] + [PENALTY] * (design.shape[1] - 1))
+    coefficients = np.eye(len(penalty))[0] * np.log(demand.mean())
     for _ in range(ITERATIONS):
-        capped = np.minimum(demand, mean + SPIKE_LIMIT * np.sqrt(1 + mean + 0.1 * mean**2))
-        working = mean * np.log(mean) + capped - mean
-        coefficients = np.linalg.solve((past.T * mean) @ past + penalty, past.T @ working)
         mean = expected(past @ coefficients)
+        gradient = past.T @ (mean - demand) + penalty * coefficients
+        step = np.linalg.solve((past.T * mean) @ past + np.diag(penalty), gradient)
+        # A spike can make a full step overshoot, so it is halved until it helps.
+        trials, before = (coefficients - step / 2**n for n in range(HALVINGS)), loss(coefficients)
+        better = next((trial for trial in trials if loss(trial) < before), None)
+        if better is None:
+            break
+        coefficients = better
+    mean = expected(past @ coefficients)
 
     recent = slice(-DISPERSION_DAYS, None)
-    dispersion = ((capped - mean)[recent] ** 2).sum() / mean[recent].sum()
+    dispersion = ((demand - mean)[recent] ** 2).sum() / mean[recent].sum()
     future = expected(design[~is_past] @ coefficients)
     level_drift = 1 + np.arange(1, len(future) + 1) / (2 * LEVEL_DAYS)
     return future, np.sqrt(dispersion * future * level_drift)

@@ -21,8 +21,6 @@ cloudpickle.register_pickle_by_value(poisson)
 
 LABELS = ["weekday", "event_name_1", "event_name_2"]
 NUMBERS = ["price_level", "listing", *SNAP_FLAGS.values()]
-# A price further than this from the store's usual one, in logs, is taken for a typing error.
-PLAUSIBLE_PRICE_MOVE = 1.0
 # The ridge penalty is the same for all inputs; these scales let price and listing count for more.
 PRICE_SCALE = 5.0
 LISTING_SCALE = 3.0
@@ -31,17 +29,17 @@ LISTING_SCALE = 3.0
 def weekly_price_plan(prices: DataFrame) -> DataFrame:
     """Per item and week: the stores with a price, and how far it lies from their usual one.
 
-    Each store is compared with its own median, so a dear store joining is not a price rise.
+    Each store is compared with its own median, so a dear store joining is not a price rise. The
+    median over stores follows a clearance of any depth, but not one store's typing error.
     """
     log_price = F.log(F.col("sell_price"))
     usual = F.median(log_price).over(Window.partitionBy("item_id", "store_id"))
-    move = F.col("move")
     return (
         prices.withColumn("move", log_price - usual)
         .groupBy("wm_yr_wk", "item_id")
         .agg(
             F.count("*").alias("priced_stores"),
-            F.avg(F.when(F.abs(move) <= PLAUSIBLE_PRICE_MOVE, move)).alias("price_move"),
+            F.median("move").alias("price_move"),
         )
     )
 
