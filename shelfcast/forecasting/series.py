@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import or_zero
-from shelfcast.operators.demand import last_sale_date, pack_series
+from shelfcast.operators.demand import pack_series
 from shelfcast.session import checkpointed
 
 HORIZON = 28
@@ -30,21 +30,38 @@ def training_series(
     and `history_days` counts its days that had a row. `actuals` holds the `horizon` days after
     it, as far as they are known. Demand is computed once, however often the result is used.
     """
-    last = last_sale_date(demand)
     by_series = demand.repartition(fitting_tasks(demand.sparkSession), "series_id")
-    packed = checkpointed(pack_series(by_series, last))
+    own_end = F.max("sale_date").over(Window.partitionBy("series_id"))
+    ended = checkpointed(pack_series(by_series.withColumn("end", own_end), F.col("end"), by=["end"]))
+    last = ended.agg(F.max("end")).first()[0]
+    since_end = F.array_repeat(F.lit(None).cast("bigint"), F.datediff(F.lit(last), "end"))
+    packed = ended.withColumn("units", F.concat("units", since_end))
     length = F.greatest(F.size("units") - F.col("holdout"), F.lit(0))
     past = F.slice("units", 1, length)
     return packed.withColumn("holdout", F.explode(F.lit(list(holdouts)))).select(
         "series_id",
         "holdout",
         F.date_sub(F.lit(last).cast("date"), "holdout").alias("trained_through"),
-        F.size(F.array_compact(past)).cast("bigint").alias("history_days"),
-        F.transform(past, or_zero).cast("array<double>").alias("history"),
+        *_history(past),
         F.transform(F.slice("units", length + 1, horizon), or_zero).alias("actuals"),
     )
 
 
+def series_through(demand: DataFrame, end: str, *labels: str) -> DataFrame:
+    """Training series for each value of the date column `end`, which no `sale_date` may pass."""
+    by_series = demand.repartition(fitting_tasks(demand.sparkSession), "series_id", end)
+    packed = checkpointed(pack_series(by_series, F.col(end), by=[end, *labels]))
+    through = F.col(end).alias("trained_through")
+    return packed.select("series_id", end, *labels, through, *_history(F.col("units")))
+
+
+def _history(units: Column) -> list[Column]:
+    return [
+        F.size(F.array_compact(units)).cast("bigint").alias("history_days"),
+        F.transform(units, or_zero).cast("array<double>").alias("history"),
+    ]
+
+
 def has_enough_history() -> Column:
     """True for the series that get a model. The others are skipped and listed."""
     return F.col("history_days") >= MIN_HISTORY_DAYS

@@ -5,12 +5,14 @@ any work on a single series is bounded by the length of the calendar.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.keys import last_loaded
 from shelfcast.functions.numbers import or_zero
+from shelfcast.operators.staging import with_sale_date
 from shelfcast.operators.star import join_calendar
 
 
@@ -26,6 +28,25 @@ def forecast_input(sales: DataFrame, series: Sequence[str] = ("item_id",)) -> Da
     )
 
 
+def demand_as_loaded(sales: DataFrame, calendar: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
+    """Item demand from landed sales: `units_sold` as of now, and as `known` before each cutoff.
+
+    `known` has one element for each cutoff, null where no row had landed yet.
+    """
+    names = [f"known_{number}" for number in range(len(cutoffs))]
+    earlier = [last_loaded("sales", at).alias(name) for at, name in zip(cutoffs, names, strict=True)]
+    return (
+        with_sale_date(sales, calendar)
+        .groupBy("sale_date", "store_id", F.col("item_id").alias("series_id"))
+        .agg(last_loaded("sales").alias("units_sold"), *earlier)
+        .groupBy("series_id", "sale_date")
+        .agg(
+            F.sum("units_sold").alias("units_sold"),
+            F.array(*map(F.sum, names)).cast("array<bigint>").alias("known"),
+        )
+    )
+
+
 def last_sale_date(rows: DataFrame) -> date | None:
     """The latest `sale_date`; None if there are no rows."""
     return rows.agg(F.max("sale_date")).first()[0]
@@ -35,14 +56,16 @@ def _missing_days(count: Column) -> Column:
     return F.array_repeat(F.lit(None).cast("bigint"), count)
 
 
-def pack_series(demand: DataFrame, end: date | None, start: date | None = None) -> DataFrame:
+def pack_series(
+    demand: DataFrame, end: Column | date | None, start: date | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """One row per series with `units`, an array with one element per day, null on missing days.
 
     The array runs from `start`, or else from the series' own first date, through `end`. The
-    range must cover all of `demand`.
+    range must cover all of `demand`. Columns in `by` tell several versions of a series apart.
     """
     days = F.col("days")
-    packed = demand.groupBy("series_id").agg(
+    packed = demand.groupBy("series_id", *by).agg(
         F.sort_array(F.collect_list(F.struct("sale_date", "units_sold"))).alias("days")
     )
     after_end = F.date_add(F.lit(end).cast("date"), 1)
