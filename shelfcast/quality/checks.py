@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from shelfcast.errors import ChecksFailedError
 from shelfcast.functions.numbers import or_zero, percent
 from shelfcast.operators.frames import stack
-from shelfcast.quality.violations import duplicate_keys, is_out_of_range, is_unexpected, orphans
+from shelfcast.quality.violations import (
+    duplicate_keys,
+    duplicate_keys_by_hash,
+    is_out_of_range,
+    is_unexpected,
+    orphans,
+)
 from shelfcast.session import checkpointed
 
 Tables = Callable[[str], DataFrame]
 
-PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
+PASS, WARN, FAIL, SKIPPED = "PASS", "WARN", "FAIL", "SKIPPED"
 RESULT_SCHEMA = (
     "table_name string, row_count bigint, check_name string, expected_min int, "
     "expected_max int, actual decimal(21,2), status string"
@@ -32,7 +38,8 @@ class Check:
 
     By default the measure counts violations, and any of them fails the check. A null measure
     means there was nothing to measure, and passes. A `whole_table` check says nothing about a
-    few dates by themselves, so an incremental build runs it on all rows too.
+    few dates by themselves, so an incremental build runs it on all rows too. A measure that runs
+    its `own_job` is started side by side with the table's other checks.
     """
 
     name: str
@@ -42,6 +49,7 @@ class Check:
     severity: str = FAIL
     needs: tuple[str, ...] = ()
     whole_table: bool = False
+    own_job: bool = False
 
 
 def rule(name: str, violation: str) -> Check:
@@ -88,10 +96,11 @@ def _rows_in(groups: DataFrame) -> Column:
     return groups.agg(or_zero(F.sum("row_count"))).scalar()
 
 
-def unique(*key: str) -> Check:
-    """No two rows share the key. Measures the rows that do."""
+def unique(*key: str, large: bool = False) -> Check:
+    """No two rows share the key. Measures the rows that do; in a `large` table, by hash first."""
+    find = duplicate_keys_by_hash if large else duplicate_keys
     return Check(
-        f"unique({', '.join(key)})", lambda rows, tables: _rows_in(duplicate_keys(rows, key))
+        f"unique({', '.join(key)})", lambda rows, tables: _rows_in(find(rows, key)), own_job=large
     )
 
 

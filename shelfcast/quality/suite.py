@@ -72,7 +72,7 @@ MODEL_CHECKS: dict[str, list[Check]] = {
     ],
     "stage_sales": not_null("id", "item_id", "store_id", "d", "sale_date", "units_sold"),
     "sales_with_prices": [
-        unique("item_id", "store_id", "sale_date"),
+        unique("item_id", "store_id", "sale_date", large=True),
         *not_null("id", "item_id", "store_id", "d", "sale_date", "wm_yr_wk", "units_sold"),
     ],
     "forecast_input": not_null("series_id", "sale_date", "units_sold"),
@@ -95,8 +95,8 @@ MODEL_CHECKS: dict[str, list[Check]] = {
         *not_null("store_key", "store_id", "state_id"),
     ],
     "fact_daily_sales": [
-        unique("sale_key"),
-        unique("item_id", "store_id", "sale_date"),
+        unique("sale_key", large=True),
+        unique("item_id", "store_id", "sale_date", large=True),
         found_in("item_key", "dim_item"),
         found_in("store_key", "dim_store"),
         found_in("date_key", "dim_calendar"),

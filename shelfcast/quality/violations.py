@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.session import checkpointed
+
 
 def is_out_of_range(
     column: str, low: float | None = None, high: float | None = None, inclusive: bool = True
@@ -46,6 +48,19 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str], value: str | None = None
     return rows.groupBy(*key).agg(*measures).where(F.col("row_count") > 1)
 
 
+def duplicate_keys_by_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """As `duplicate_keys`, for a large table that is expected to have none.
+
+    Only a 64-bit hash of each key is shuffled. The keys themselves are compared just for the
+    hashes that come twice, so the result is exact.
+    """
+    hashed = rows.select(*key, F.xxhash64(*key).alias("_hash"))
+    suspects = checkpointed(duplicate_keys(hashed, ["_hash"]).select("_hash"))
+    if not suspects.count():
+        return duplicate_keys(rows.limit(0), key)
+    return duplicate_keys(hashed.join(suspects, "_hash", "left_semi"), key)
+
+
 def orphans(
     child: DataFrame, column: str, parent: DataFrame, field: str | None = None
 ) -> DataFrame:
