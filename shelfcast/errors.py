@@ -17,12 +17,16 @@ class ChecksFailedError(DataError):
     """One or more checks failed. The message names all of them."""
 
 
+class StaleSourceError(DataError):
+    """One or more sources have not been loaded for too long. The message names all of them."""
+
+
 class CountMismatchError(Exception):
     """A table holds a different number of rows than were sent to it."""
 
 
 class TableStateError(Exception):
-    """A stored table is missing or in mid-rewrite, or its folder holds something else."""
+    """A stored table is missing or damaged, or its folder holds something else."""
 
 
 class RunInProgressError(Exception):

@@ -1,5 +1,6 @@
 """A fitted forecaster: one model row per series, which can be saved and called later."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GBTRegressionModel
@@ -58,12 +59,13 @@ class Forecaster:
         return stack(paths).select("*", day, *bounds).drop("mean", "deviation")
 
     def save(self, folder: str) -> None:
-        """Store the forecaster, replacing an earlier one in the same folder."""
+        """Store the forecaster. An earlier one in the folder serves until this one is whole."""
+        trees = self.trees and f"trees/{uuid.uuid4().hex}"
+        if trees:
+            self.trees.write().save(f"{folder}/{trees}")
         table = ParquetTable(self.models.sparkSession, f"{folder}/series")
-        table.overwrite(self.models.drop("holdout", "actuals"))
-        if self.trees is not None:
-            self.trees.write().overwrite().save(f"{folder}/trees")
-        table.write_notes({"methods": self.methods, "has_trees": self.trees is not None})
+        notes = {"methods": self.methods, "trees": trees}
+        table.overwrite(self.models.drop("holdout", "actuals"), notes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forecaster":
@@ -72,5 +74,5 @@ class Forecaster:
         notes = table.notes()
         if not notes:
             raise FileNotFoundError(f"There is no completely saved forecaster at {folder}.")
-        trees = GBTRegressionModel.load(f"{folder}/trees") if notes["has_trees"] else None
+        trees = notes["trees"] and GBTRegressionModel.load(f"{folder}/{notes['trees']}")
         return cls(table.read(), tuple(notes["methods"]), trees)

@@ -4,30 +4,36 @@ import logging
 from collections.abc import Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfcast.functions.filters import one_of
 from shelfcast.functions.numbers import MONEY
 from shelfcast.operators.frames import labelled, local_frame, stack
 from shelfcast.plans.catalog import Warehouse
 from shelfcast.plans.incremental import merge_recent
-from shelfcast.plans.models import FACT, Model
+from shelfcast.plans.models import FACT, SALES_MARTS, Model
+from shelfcast.plans.upkeep import MEMBERS, update_calendar, update_dimension, update_mart
 from shelfcast.quality.checks import (
     FAIL,
     PASS,
     RESULT_SCHEMA,
+    SKIPPED,
     Check,
     check_table,
     describe_failures,
 )
+from shelfcast.quality.timeliness import ERROR_HOURS, WARN_HOURS, require_fresh, source_freshness
 from shelfcast.session import side_by_side, together
-from shelfcast.sources.base import DateWindow
+from shelfcast.sources.base import SLICE_COLUMNS, DateWindow
 
 log = logging.getLogger(__name__)
 
-SKIPPED = "SKIPPED"
+ALL_ROWS = "all rows"
+SCOPED_RESULT_SCHEMA = f"{RESULT_SCHEMA}, scope string"
 OUTCOME_SCHEMA = "model string, status string, row_count bigint, failing_rows bigint"
 UNIT_COLUMNS = ("units_sold", "total_units_sold", "actual_units")
 REVENUE_COLUMNS = ("revenue_amount_usd", "total_revenue_usd")
@@ -35,7 +41,7 @@ REVENUE_COLUMNS = ("revenue_amount_usd", "total_revenue_usd")
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of one model, with the result row of each check that ran on it."""
+    """What became of one model, with the result row of each of its checks."""
 
     model: str
     status: str
@@ -43,10 +49,11 @@ class Outcome:
 
     def summary(self) -> tuple:
         """A row of `OUTCOME_SCHEMA`: the rows tested, and the violations that checks counted."""
-        if not self.results:
+        ran = [result for result in self.results if result.status != SKIPPED]
+        if not ran:
             return self.model, self.status, None, None
-        failing = sum(int(result.actual) for result in self.results if result.expected_max == 0)
-        return self.model, self.status, max(result.row_count for result in self.results), failing
+        failing = sum(int(result.actual) for result in ran if result.expected_max == 0)
+        return self.model, self.status, max(result.row_count for result in ran), failing
 
 
 def build(
@@ -58,11 +65,15 @@ def build(
     """Publish and test all models, or the named ones. Independent models run side by side.
 
     In a strict build, a model whose parent did not pass is skipped and keeps its earlier version,
-    while unaffected branches finish. Otherwise failures are only recorded. Outcomes are stored in
-    the audit tables `build_outcomes` and `check_results`.
+    while unaffected branches finish. Otherwise failures are only recorded. The audit tables
+    `build_outcomes` and `check_results` get the rows of these models and keep those of the others.
 
-    With a `window`, which must cover the fact's lookback, no step shuffles the whole history:
-    stored staging tables are rebuilt and tested for that window alone, and the fact is merged.
+    Every declared check gets a result row, whose `scope` tells which rows it saw. A table that it
+    compares with is computed if it is not stored; only if that table was skipped is the check too.
+
+    With a `window`, which must cover the fact's lookback and all that was landed since the last
+    build, stored staging tables are rebuilt and tested for that window alone, the fact is merged,
+    and dimensions and marts are updated from what changed.
     """
     chosen = set(warehouse.models if names is None else names)
     if unknown := chosen - set(warehouse.models):
@@ -81,15 +92,17 @@ def build(
             _store(warehouse, model, window)
         return True
 
-    def is_available(name: str) -> bool:
-        return (name in chosen and published[name].result()) or warehouse.is_stored(name)
+    def was_published(name: str) -> bool:
+        for parent in chosen & _ancestors(warehouse, name):
+            published[parent].result()
+        return name not in chosen or published[name].result()
 
     def test(model: Model) -> Outcome:
         if not published[model.name].result():
-            return Outcome(model.name, SKIPPED)
-        # A check against a model that has never been published has nothing to compare with.
-        checks = [check for check in model.checks if all(map(is_available, check.needs))]
+            return Outcome(model.name, SKIPPED, [_skipped(model, check) for check in model.checks])
+        checks = [check for check in model.checks if all(map(was_published, check.needs))]
         results = _check(warehouse, model.name, checks, window)
+        results += [_skipped(model, check) for check in model.checks if check not in checks]
         failures = describe_failures(results)
         for failure in failures:
             log.warning("Check failed on %s", failure)
@@ -106,6 +119,24 @@ def build(
     return outcomes
 
 
+def build_if_fresh(
+    warehouse: Warehouse,
+    run_at: datetime,
+    names: Iterable[str] | None = None,
+    strict: bool = False,
+    warn_hours: float = WARN_HOURS,
+    error_hours: float = ERROR_HOURS,
+) -> list[Outcome]:
+    """Build only if no source is stale at `run_at`; otherwise raise and leave all models as they are.
+
+    Either way, each source's age and status are stored in the audit table `freshness`.
+    """
+    landed = {table: warehouse.read(table) for table in SLICE_COLUMNS}
+    ages = source_freshness(landed, run_at, warn_hours, error_hours)
+    require_fresh(warehouse.audit_table("freshness").overwrite(ages))
+    return build(warehouse, names, strict)
+
+
 def _ancestors(warehouse: Warehouse, name: str) -> set[str]:
     """All models that `name` is built from, also through views and unpublished tables."""
     parents = set(warehouse.models[name].inputs) & set(warehouse.models)
@@ -115,7 +146,14 @@ def _ancestors(warehouse: Warehouse, name: str) -> set[str]:
 def _store(warehouse: Warehouse, model: Model, window: DateWindow | None) -> None:
     def store_rows() -> None:
         table = warehouse.table(model.name)
-        if not (window and model.sliced_by and table.exists()):
+        if model.name in SALES_MARTS:
+            update_mart(warehouse, model.name, full_refresh=window is None)
+        elif window and model.name == "dim_calendar":
+            update_calendar(warehouse)
+        elif window and model.name in MEMBERS and table.exists():
+            new_sales = warehouse.read_window("sales_train", window)
+            update_dimension(warehouse, model.name, new_sales, window.day_codes)
+        elif not (window and model.sliced_by and table.exists()):
             table.overwrite(warehouse.compute(model.name))
         elif model.name == FACT:
             merge_recent(table, warehouse.compute(FACT, window))
@@ -139,23 +177,44 @@ def _check(
         is_sliced = warehouse.is_sliced(table)
         return warehouse.read_window(table, window) if is_sliced else warehouse.read(table)
 
-    groups = [
-        ([check for check in checks if window and not check.whole_table], in_window),
-        ([check for check in checks if not window or check.whole_table], warehouse.read),
-    ]
-    results = [check_table(name, group, tables) for group, tables in groups if group]
-    return stack(results).collect() if results else []
+    groups: dict[tuple[bool, str], list[Check]] = {}
+    for check in checks:
+        is_windowed = bool(window) and warehouse.is_sliced(name) and not check.whole_table
+        groups.setdefault((is_windowed, check.name if check.own_job else ""), []).append(check)
+
+    def run(group: tuple[bool, str]) -> list[Row]:
+        tables, scope = (in_window, str(window)) if group[0] else (warehouse.read, ALL_ROWS)
+        return check_table(name, groups[group], tables).withColumn("scope", F.lit(scope)).collect()
+
+    return [row for rows in side_by_side(warehouse.spark, run, groups) for row in rows]
+
+
+def _skipped(model: Model, check: Check) -> Row:
+    return Row(
+        table_name=model.name,
+        row_count=None,
+        check_name=check.name,
+        expected_min=check.low,
+        expected_max=check.high,
+        actual=None,
+        status=SKIPPED,
+        scope="no rows",
+    )
 
 
 def _record(warehouse: Warehouse, outcomes: list[Outcome]) -> None:
+    results = [row for outcome in outcomes for row in outcome.results]
     reports = {
         "build_outcomes": ([outcome.summary() for outcome in outcomes], OUTCOME_SCHEMA),
-        "check_results": ([row for outcome in outcomes for row in outcome.results], RESULT_SCHEMA),
+        "check_results": (results, SCOPED_RESULT_SCHEMA),
     }
 
     def store(name: str) -> None:
-        rows = local_frame(warehouse.spark, *reports[name])
-        warehouse.audit_table(name).overwrite(rows.coalesce(1))
+        table, rows = warehouse.audit_table(name), local_frame(warehouse.spark, *reports[name])
+        if table.exists():
+            is_rebuilt = one_of(rows.columns[0], [outcome.model for outcome in outcomes])
+            rows = table.read().where(~is_rebuilt).unionByName(rows)
+        table.overwrite(rows.coalesce(1))
 
     side_by_side(warehouse.spark, store, reports)
 

@@ -1,16 +1,18 @@
 """Raw tables and models by name: computed on demand, or read from where they were published."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import in_range
+from shelfcast.operators.demand import last_sale_date
+from shelfcast.operators.staging import with_sale_date
 from shelfcast.operators.star import Star
 from shelfcast.plans.models import FACT, MODELS, Model
-from shelfcast.sources.base import SLICE_COLUMNS, DateWindow, Source
+from shelfcast.sources.base import CODE_COLUMNS, SLICE_COLUMNS, DateWindow, Source
 from shelfcast.sources.partitioning import DEFAULT_PARTITION_DAYS, Partitioning
 from shelfcast.sources.tables import ParquetTable
 
@@ -41,7 +43,7 @@ class Catalog:
         """A model as it follows from its inputs; a sliced model also for a window alone."""
         model = self.models[name]
         if window is None:
-            return model.build(*map(self.read, model.inputs))
+            return model.build(*[self._input_of(model, table) for table in model.inputs])
         if not model.sliced_by:
             raise ValueError(f"{name} cannot be computed from a window of its inputs.")
         return model.build(*[self.read_window(table, window) for table in model.inputs])
@@ -62,6 +64,18 @@ class Catalog:
             return self.compute(name, window)
         return self.read_between(name, window.start, window.end)
 
+    def read_recent(self, name: str, days: int) -> DataFrame:
+        """A sliced model's rows on the last sale date and the `days` days before it."""
+        last = self.last_sale_date()
+        if last is None:
+            return self.read(name)
+        return self.read_window(name, DateWindow.resolve(self.source, last - timedelta(days), last))
+
+    def last_sale_date(self) -> date | None:
+        """The latest date with a sales row, found from the day codes alone."""
+        codes = self.read("sales_train").select("d")
+        return last_sale_date(with_sale_date(codes, self.read("stage_calendar")))
+
     def is_sliced(self, name: str) -> bool:
         return name in self.models and self.models[name].sliced_by is not None
 
@@ -69,11 +83,17 @@ class Catalog:
         """The sales fact with its dimensions."""
         return Star(self.read, partial(self.read_between, FACT))
 
+    def _input_of(self, model: Model, name: str) -> DataFrame:
+        if model.recent_days is not None and self.is_sliced(name):
+            return self.read_recent(name, model.recent_days)
+        return self.read(name)
+
 
 class Warehouse(Catalog):
     """Models published as `<root>/<layer>/<model>`.
 
-    A view, or a table that has not been published, is computed from its inputs when it is read.
+    A view, or a table that has never been published, is computed from its inputs when it is read.
+    Reading a published table that is damaged raises; nothing is served in its place.
     Once the warehouse has trained a forecast of its own, that takes the place of the source's.
     `partition_days` is how many dates share a partition: one suits a large chain.
     """
@@ -93,8 +113,10 @@ class Warehouse(Catalog):
     def table(self, name: str) -> ParquetTable:
         """Where a model is stored."""
         model = self.models[name]
-        by_time = model.sliced_by and Partitioning.by_days(model.sliced_by, self.partition_days)
-        return ParquetTable(self.spark, f"{self.root}/{model.layer}/{name}", by_time, model.derived)
+        column, path = model.sliced_by, f"{self.root}/{model.layer}/{name}"
+        by_time = column and Partitioning(column, self.partition_days)
+        code_dates = partial(self.source.code_dates, column) if column in CODE_COLUMNS else None
+        return ParquetTable(self.spark, path, by_time, model.derived, code_dates)
 
     def audit_table(self, name: str) -> ParquetTable:
         """Where test results, run reports and rows set aside are stored."""
@@ -121,8 +143,19 @@ class Warehouse(Catalog):
             return self.table(name).read_slices(window.values(self.models[name].sliced_by))
         return super().read_window(name, window)
 
+    def last_sale_date(self) -> date | None:
+        if self.is_stored("stage_sales"):
+            return self.table("stage_sales").last_date("sale_date")
+        return super().last_sale_date()
+
     def register_views(self) -> None:
-        """Make the published models available to `spark.sql` as `<layer>_<model>`."""
+        """Make the published models available to `spark.sql` as `<layer>_<model>`.
+
+        A view shows the version that was current when it was registered. A filter on the fact's
+        `sale_date` opens only the partitions that it needs.
+        """
         for name, model in self.models.items():
-            if model.kind == "view" or self.is_stored(name):
+            if self.is_stored(name) and model.sliced_by in DATE_COLUMNS:
+                self.table(name).read_prunable().createOrReplaceTempView(f"{model.layer}_{name}")
+            elif model.kind == "view" or self.is_stored(name):
                 self.read(name).createOrReplaceTempView(f"{model.layer}_{name}")

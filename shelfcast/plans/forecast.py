@@ -66,20 +66,21 @@ def train(demand: DataFrame, folder: str, mode: str = "best") -> Forecaster:
 def train_and_publish(
     demand: DataFrame, folder: str, horizon: int = HORIZON, mode: str = "best"
 ) -> DataFrame:
-    """Train, replace the table `<folder>/forecast`, and check that it covers every model's days."""
+    """Train, and replace the table `<folder>/forecast` if the new one covers every model's days."""
     forecaster = train(demand, folder, mode)
-    rows = as_published(forecaster.forecast(horizon), "method")
-    published = ParquetTable(demand.sparkSession, f"{folder}/forecast").overwrite(rows)
-
     count, last = forecaster.models.agg(F.count("*"), F.max("trained_through")).first()
     expected = (count * horizon, count, *[last and last + timedelta(days) for days in (1, horizon)])
-    day = F.col("ts").cast("date")
-    found = published.agg(F.count("*"), F.count_distinct("series"), F.min(day), F.max(day)).first()
-    if tuple(found) != expected:
-        raise ChecksFailedError(
-            f"The forecast's rows, series, first and last date are {tuple(found)}, not {expected}."
-        )
-    return published
+
+    def verify(written: DataFrame) -> None:
+        day = F.col("ts").cast("date")
+        summary = written.agg(F.count("*"), F.count_distinct("series"), F.min(day), F.max(day))
+        if (found := tuple(summary.first())) != expected:
+            raise ChecksFailedError(
+                f"The forecast's rows, series, first and last date are {found}, not {expected}."
+            )
+
+    rows = as_published(forecaster.forecast(horizon), "method")
+    return ParquetTable(demand.sparkSession, f"{folder}/forecast").overwrite(rows, verify=verify)
 
 
 def refresh_forecast(warehouse: Warehouse, horizon: int = HORIZON, mode: str = "best") -> DataFrame:

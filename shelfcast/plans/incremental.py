@@ -1,6 +1,8 @@
 """Two ways to bring a stored sales fact up to date without rebuilding it."""
 
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,6 @@ LOOKBACK_DAYS = 7
 
 def lookback_start(target: ParquetTable, lookback_days: int = LOOKBACK_DAYS) -> date | None:
     """The first of the stored fact's last `lookback_days` days; None if it is missing or empty."""
-    target.recover()
     last = target.last_date() if target.exists() else None
     return last and last - timedelta(lookback_days - 1)
 
@@ -40,26 +41,35 @@ def merge_recent(
         target.upsert(fact.where(is_recent), FACT_KEY)
 
 
+def reached_marks(source: Source, tables: Iterable[str]) -> dict[str, str]:
+    """For each table that has rows, the time from which the next run finds what is new."""
+    marks = zip(tables, side_by_side(source.spark, source.arrival_mark, tables), strict=True)
+    return {table: mark.isoformat() for table, mark in marks if mark}
+
+
+def arrivals(source: Source, table: str, reached: Mapping[str, str]) -> DataFrame:
+    """The rows that came since an earlier run's `reached_marks`; all rows if it has none."""
+    mark = reached.get(table)
+    return source.arrived_since(table, datetime.fromisoformat(mark)) if mark else source.read(table)
+
+
 def merge_by_load_time(target: ParquetTable, source: Source) -> DataFrame:
     """Apply every sales and price row that arrived since the last merge, whatever its sale date.
 
     Unless rows have vanished from the source, the target ends up equal to a full rebuild. Returns
-    the rows written, with a `change_type` of 'inserted' or 'updated'. The times reached are noted
-    only after the write, so a run that stops is simply done again.
+    the rows written, with a `change_type` of 'inserted' or 'updated'. The times reached are published
+    with the rows, so a run that stops is simply done again.
     """
-    target.recover()
-    marks = side_by_side(source.spark, source.arrival_mark, SLICE_COLUMNS)
+    reached = reached_marks(source, SLICE_COLUMNS)
     calendar = stage_calendar(source.read("calendar"))
     if target.exists():
         changes = checkpointed(_changes(target, source, calendar))
-        target.upsert(changes.drop("change_type"), FACT_KEY)
+        target.upsert(changes.drop("change_type"), FACT_KEY, reached)
     else:
         sales = stage_sales(source.read("sales_train"), calendar)
         priced = with_prices(sales, stage_prices(source.read("sell_prices")), calendar)
-        stored = target.overwrite(fact_daily_sales(priced))
+        stored = target.overwrite(fact_daily_sales(priced), reached)
         changes = stored.withColumn("change_type", F.lit("inserted"))
-    reached = zip(SLICE_COLUMNS, marks, strict=True)
-    target.write_notes({table: mark.isoformat() for table, mark in reached if mark})
     return changes
 
 
@@ -74,11 +84,7 @@ def with_change_type(fact: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _changes(target: ParquetTable, source: Source, calendar: DataFrame) -> DataFrame:
     """The fact rows that differ from the stored ones, reading only the dates touched."""
-    reached = {table: datetime.fromisoformat(time) for table, time in target.notes().items()}
-
-    def arrived(table: str) -> DataFrame:
-        mark = reached.get(table)
-        return source.arrived_since(table, mark) if mark else source.read(table)
+    arrived = partial(arrivals, source, reached=target.notes())
 
     def known_values(rows: DataFrame, column: str) -> set:
         known = rows.join(F.broadcast(calendar), column, "left_semi")

@@ -10,6 +10,8 @@ from shelfcast.quality.checks import Check, Tables
 from shelfcast.quality.suite import GATE_CHECKS, MODEL_CHECKS
 
 FACT = "fact_daily_sales"
+# Their rows for a date follow from that date's fact rows and the dimensions.
+SALES_MARTS = ("agg_sales_daily", "agg_sales_daily_item_cat", "sales_by_category", "sales_by_store")
 
 
 @dataclass(frozen=True)
@@ -20,7 +22,8 @@ class Model:
     also waits for the verdict on those in `gated_by`. A model is `sliced_by` a time column if its
     rows for a window follow from its inputs for that window alone; it is then partitioned by that
     column and can be refreshed in part. `derived` is passed on to its `ParquetTable`. `set_aside`
-    gives the input rows that the model cannot take, which are stored for inspection.
+    gives the input rows that the model cannot take, which are stored for inspection. A model with
+    `recent_days` needs of its sliced inputs only the last sale date and so many days before it.
     """
 
     name: str
@@ -33,6 +36,7 @@ class Model:
     sliced_by: str | None = None
     derived: Callable[[], dict[str, Column]] = dict
     set_aside: Callable[[Tables], DataFrame] | None = None
+    recent_days: int | None = None
 
 
 def _model(layer: str, build: Callable[..., DataFrame], *inputs: str, **options) -> Model:
@@ -73,6 +77,7 @@ MODELS = (
         "forecast_raw_output",
         "sales_with_prices",
         set_aside=lambda tables: forecast_marts.unplaced_forecasts(tables("forecast_raw_output")),
+        recent_days=forecast_marts.RECENT_PRICE_DAYS,
     ),
     _model("marts", marts.agg_sales_daily, FACT),
     _model("marts", marts.agg_sales_daily_item_cat, FACT, "dim_item"),

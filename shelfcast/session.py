@@ -69,6 +69,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into a Parquet folder in the shared folder, and read them from there.
+
+    Unlike a checkpoint, it is compressed, and its readers skip the columns that they do not need.
+    """
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.option("parquet.block.size", 32 << 20).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the SQL settings of `spark`, except for these. `spark` is left unchanged."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the length of a block. Lost blocks are recomputed from their lineage."""

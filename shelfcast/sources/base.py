@@ -12,9 +12,11 @@ from pyspark.sql.types import StructType
 from shelfcast.functions.dates import local_time, utc_now
 from shelfcast.functions.filters import one_of
 from shelfcast.schemas import LANDED
+from shelfcast.sources.tables import ParquetTable
 
 # The column by which each raw table is cut into slices of time.
 SLICE_COLUMNS = {"calendar": "date", "sell_prices": "wm_yr_wk", "sales_train": "d"}
+CODE_COLUMNS = ("d", "wm_yr_wk")
 
 
 class Source(ABC):
@@ -42,6 +44,11 @@ class Source(ABC):
         """The rows that came at or after a mark."""
         return self.read(table).where(F.col("loaded_at") >= local_time(mark))
 
+    def code_dates(self, column: str) -> dict[str | int, date]:
+        """The date of each day code, or the first date of each week code, in the calendar."""
+        days = sorted(self.read("calendar").select("date", column).collect(), reverse=True)
+        return {code: date.fromisoformat(day) for day, code in days}
+
     def replacing(self, **tables: DataFrame) -> "Source":
         """This source with some of its tables swapped for the given frames."""
         return FrameSource(self.spark, tables, self)
@@ -64,13 +71,16 @@ class FrameSource(Source):
 
 
 class FolderSource(Source):
-    """A folder with a Parquet file or folder `<table>.parquet` for each table."""
+    """A folder with a Parquet file, folder or `ParquetTable` `<table>.parquet` for each table."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = folder.rstrip("/")
 
     def read(self, table: str) -> DataFrame:
+        stored = ParquetTable(self.spark, self._path(table))
+        if stored.exists():
+            return _stamped(stored.read())
         return self.spark.read.schema(LANDED[table]).parquet(self._path(table))
 
     def read_slices(self, table: str, values: Collection) -> DataFrame:
@@ -78,18 +88,22 @@ class FolderSource(Source):
 
         Tables without load times, such as those of a CSV load, are stamped as they are read.
         """
+        if ParquetTable(self.spark, self._path(table)).exists():
+            return super().read_slices(table, values)
         declared = {field.name: field for field in LANDED[table]}
         found = self.spark.read.parquet(self._path(table)).schema
         schema = StructType([declared.get(field.name, field) for field in found])
         rows = self.spark.read.schema(schema).parquet(self._path(table))
-        if "loaded_at" not in rows.columns:
-            rows = rows.withColumn("loaded_at", utc_now())
-        return rows.where(one_of(SLICE_COLUMNS[table], values))
+        return _stamped(rows).where(one_of(SLICE_COLUMNS[table], values))
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
 
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows if "loaded_at" in rows.columns else rows.withColumn("loaded_at", utc_now())
+
+
 @dataclass(frozen=True)
 class DateWindow:
     """An inclusive date range with the calendar's dates, day codes and fiscal weeks in it."""
@@ -114,6 +128,9 @@ class DateWindow:
 
         return cls(start, end, distinct("date"), distinct("d"), distinct("wm_yr_wk"))
 
+    def __str__(self) -> str:
+        return f"{self.dates[0]} to {self.dates[-1]}" if self.dates else "no dates"
+
     def values(self, column: str) -> tuple:
         """The window in terms of a time column. Weeks are all those touched, even partly."""
         if column == "sale_date":

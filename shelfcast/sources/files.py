@@ -2,6 +2,7 @@
 
 import copy
 import json
+import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -33,6 +34,17 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern."""
+        return [status.getPath().getName() for status in self._glob(pattern)]
+
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern, without fetching them."""
+        return len(self._glob(pattern))
+
+    def _glob(self, pattern: str):
+        return self._system.globStatus(self._path.suffix(f"/{pattern}"))
+
     def read_json(self) -> dict | None:
         """The file's content; None if it is absent, or empty because its writer died."""
         if not self.exists():
@@ -47,6 +59,17 @@ class Location:
     def write_json(self, content: dict | None) -> None:
         self.write_bytes(json.dumps(content).encode())
 
+    def publish_json(self, content: dict) -> bool:
+        """Make a new file appear whole or not at all. False if there already is one."""
+        draft = copy.copy(self)
+        draft._path = self._path.suffix(f".{uuid.uuid4().hex}")
+        draft.write_json(content)
+        return draft.publish_as(self)
+
+    def publish_as(self, target: "Location") -> bool:
+        """Give a finished file its final name. False, and nothing replaced, if that is taken."""
+        return not target.exists() and self._system.rename(self._path, target._path)
+
     def write_bytes(self, content: bytes) -> None:
         stream = self._system.create(self._path, True)
         try:

@@ -1,56 +1,71 @@
 """How a stored table is cut into folders by time."""
 
-import math
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from shelfcast.functions.numbers import or_zero
+from shelfcast.operators.frames import local_frame
 
 PERIOD = "period"
 DEFAULT_PARTITION_DAYS = 28
-# Numbers in codes wrap around after this many partitions, so bad codes cannot flood a table.
-MAX_CODE_PARTITIONS = 4096
+EPOCH = date(1970, 1, 1)
+# The period of the rows that have no date, or a code that the calendar does not know.
+UNDATED = "1900-01-01"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Keeps `span` consecutive values of a time column in one partition, called a period.
+    """Keeps `span` consecutive dates in one partition, a period, named after its first date.
 
-    The column is a date, a number, or a code with a running number such as `d_12`. A row's
-    period follows from that value alone, so the rows of a slice are always found again.
+    `column` holds dates, or else opaque day or week codes that `code_dates` gives a date each.
     """
 
     column: str
     span: int = DEFAULT_PARTITION_DAYS
+    code_dates: Mapping[str | int, date] | None = None
 
-    @classmethod
-    def by_days(cls, column: str, days: int) -> "Partitioning":
-        """Periods of about `days` days, also for a table that is kept by fiscal week."""
-        return cls(column, math.ceil(days / 7) if column == "wm_yr_wk" else days)
-
-    def period(self, schema: StructType) -> Column:
-        """The first date or number of a row's span. Values without one share period 0."""
-        kind, value = schema[self.column].dataType, F.col(self.column)
-        if kind == DateType():
-            return F.date_from_unix_date(self._first_of_span(F.unix_date(value))).alias(PERIOD)
-        if kind == StringType():
-            value = F.regexp_extract(value, "[0-9]+", 0)
-        number = F.pmod(value.try_cast("bigint"), F.lit(self.span * MAX_CODE_PARTITIONS))
-        return self._first_of_span(number).alias(PERIOD)
-
-    def with_period(self, schema: StructType) -> StructType:
-        """The schema as it is on disk, where folder names supply the period."""
-        is_dated = schema[self.column].dataType == DateType()
-        return StructType([*schema, StructField(PERIOD, DateType() if is_dated else LongType())])
+    def period_of(self, value: date | str | int | None) -> str:
+        """The period of the rows with this value."""
+        day = value if self.code_dates is None else self.code_dates.get(value)
+        if day is None:
+            return UNDATED
+        day = date.fromisoformat(str(day))
+        return str(day - timedelta((day - EPOCH).days % self.span))
+
+    def with_period(self, rows: DataFrame) -> DataFrame:
+        """Add each row's period. Codes are looked up in a table no larger than the calendar."""
+        if self.code_dates is None:
+            return rows.withColumn(PERIOD, self._first_of_span(F.col(self.column).try_cast("date")))
+        code = StructType([rows.schema[self.column]]).toDDL()
+        dates = local_frame(rows.sparkSession, self.code_dates.items(), f"{code}, {PERIOD} date")
+        dated = rows.join(F.broadcast(dates), self.column, "left")
+        return dated.select(*rows.columns, self._first_of_span(F.col(PERIOD)).alias(PERIOD))
 
     def overlaps(self, period: str, start: date | None, end: date | None) -> bool:
-        """Whether a period of dates has any in an inclusive range."""
+        """Whether a period has any date in an inclusive range."""
         first = date.fromisoformat(period)
         return ((start or first) - first).days < self.span and first <= (end or first)
 
-    def _first_of_span(self, number: Column) -> Column:
-        return or_zero(number - F.pmod(number, F.lit(self.span)))
+    def knowing(self, codes: Collection, code_dates: Mapping) -> "Partitioning":
+        """This partitioning with dates for more codes. A code never changes its date."""
+        learned = {code: code_dates[code] for code in codes if code in code_dates}
+        return replace(self, code_dates=learned | dict(self.code_dates))
+
+    def to_json(self) -> dict:
+        codes = self.code_dates
+        pairs = None if codes is None else [(code, str(day)) for code, day in codes.items()]
+        return {"column": self.column, "span": self.span, "code_dates": pairs}
+
+    @classmethod
+    def from_json(cls, content: dict) -> "Partitioning":
+        pairs = content["code_dates"]
+        codes = None if pairs is None else {code: date.fromisoformat(day) for code, day in pairs}
+        return cls(content["column"], content["span"], codes)
+
+    def _first_of_span(self, day: Column) -> Column:
+        first = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self.span)))
+        return F.coalesce(first, F.lit(UNDATED).cast("date"))

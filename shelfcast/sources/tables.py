@@ -1,50 +1,64 @@
 """Parquet tables that can be replaced whole, or a few time partitions at a time.
 
-The data is plain Parquet that any reader can open. Beside it lies `_table.json`, written once
-after a whole write, which marks the table as complete and holds its schema and partitioning.
+Every write goes to a folder of its own. Only when it is complete is it published, by one small
+numbered file in `_versions` that names the folder of each partition. So rows are written once, a
+failed write changes nothing, and a reader sees one whole version. One writer at a time is assumed.
 
-Spark's dynamic partition overwrite is not atomic across partitions. A partial rewrite is
-therefore staged in full first and recorded in `_pending.json`; if the job dies while the
-partitions are being replaced, the next writer finishes from the staged copy. One writer at a
-time is assumed.
+Published folders are never deleted here; `superseded_folders` lists them for a retention job.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfcast.errors import CountMismatchError, TableStateError
 from shelfcast.functions.dates import in_range
 from shelfcast.functions.filters import one_of
-from shelfcast.operators.frames import local_frame, no_rows
+from shelfcast.operators.frames import no_rows
 from shelfcast.schemas import require_schema
 from shelfcast.session import cached
 from shelfcast.sources.files import Location
-from shelfcast.sources.partitioning import PERIOD, Partitioning
+from shelfcast.sources.partitioning import EPOCH, PERIOD, UNDATED, Partitioning
 
-_PERIOD_PREFIX = f"{PERIOD}="
-_OWN_ENTRIES = ("part-", _PERIOD_PREFIX, "_", ".")
+# The one period of a table that is not partitioned.
+_WHOLE = ""
 
 
-def _write_partitions(rows: DataFrame, path: str, overwrite_mode: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-    writer.parquet(path, mode="overwrite", partitionBy=PERIOD)
+@dataclass(frozen=True)
+class _Version:
+    """`parts` has each period's folder and number of files. `changed` is None for "anything"."""
 
+    number: int
+    schema: StructType
+    partitioning: Partitioning | None
+    parts: Mapping[str, tuple[str, int]] = field(default_factory=dict)
+    notes: Mapping = field(default_factory=dict)
+    changed: list[str] | None = None
 
-def _periods_of(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
-    return rows.select(partitioning.period(rows.schema).cast("string"))
+    def to_json(self) -> dict:
+        partitioning = self.partitioning and self.partitioning.to_json()
+        return vars(self) | {"schema": self.schema.jsonValue(), "partitioning": partitioning}
+
+    @classmethod
+    def from_json(cls, content: dict) -> "_Version":
+        partitioning = content["partitioning"] and Partitioning.from_json(content["partitioning"])
+        schema = StructType.fromJson(content["schema"])
+        return cls(**content | {"schema": schema, "partitioning": partitioning})
 
 
 class ParquetTable:
     """A table in a folder. `partitioning` applies when it is next written whole.
 
-    Slices, date ranges and upserts need a partitioned table. `derived` gives the columns that
-    follow from the others, such as hashed keys. They are computed again after rows have been
+    Slices, date ranges and upserts need a partitioned table. One that is partitioned by day or week
+    code needs `code_dates`, which looks their dates up in the calendar. `derived` gives the columns
+    that follow from the others, such as hashed keys. They are computed again after rows have been
     gathered by partition, which keeps them out of that shuffle.
     """
 
@@ -54,69 +68,121 @@ class ParquetTable:
         path: str,
         partitioning: Partitioning | None = None,
         derived: Callable[[], dict[str, Column]] = dict,
+        code_dates: Callable[[], Mapping] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partitioning = partitioning
         self._derived = derived
+        self._code_dates = code_dates
         self._folder = Location(spark, self.path)
 
     def exists(self) -> bool:
-        """Whether a whole write has finished. A half-written first load does not count."""
-        return self._folder.child("_table.json").read_json() is not None
+        """Whether the table has ever been published."""
+        return self._description(1).exists()
+
+    def version(self) -> int:
+        """The number of published writes."""
+        beyond = 1
+        while self._description(beyond).exists():
+            beyond *= 2
+        missing = bisect_left(
+            range(beyond), True, beyond // 2 + 1, key=lambda n: not self._description(n).exists()
+        )
+        return missing - 1
+
+    def notes(self) -> Mapping:
+        """What a writer published along with the rows; nothing if there is no table."""
+        return self._current().notes if self.exists() else {}
 
-    def notes(self) -> dict:
-        """What a loader has recorded since the table was last written whole."""
-        return self._folder.child("_notes.json").read_json() or {}
+    def changed_since(self, version: int) -> set[date] | None:
+        """The dates whose rows may differ from those of an earlier version; None if any may."""
+        changes = [self._load(n).changed for n in range(version + 1, self.version() + 1)]
+        if None in changes:
+            return None
+        return {date.fromisoformat(day) for days in changes for day in days}
 
-    def write_notes(self, notes: dict) -> None:
-        self._folder.child("_notes.json").write_json(notes)
+    def folders(self) -> list[str]:
+        """The plain Parquet folders that now make up the table, for readers without this library."""
+        return [f"{self.path}/{folder}" for folder, _ in self._current().parts.values()]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions or killed writes use.
+
+        They may be deleted while no writer runs, once readers of those versions have finished.
+        """
+        used = {folder for folder, _ in self._current().parts.values()}
+        writes = (f"data/{name}" for name in self._folder.child("data").entries())
+        found = (folder for write in writes for folder, _ in self._parts_of(write).values())
+        return sorted(f"{self.path}/{folder}" for folder in found if folder not in used)
 
     def read(self) -> DataFrame:
-        schema, partitioning = self._readable_layout()
-        if partitioning is None:
-            return self.spark.read.schema(schema).parquet(self.path)
-        reader = self.spark.read.schema(partitioning.with_period(schema))
-        return reader.parquet(self.path).drop(PERIOD)
+        """The published rows. Raises if there are none, or if files of theirs are missing."""
+        current = self._current()
+        return self._read(current, current.parts)
 
     def read_slices(self, values: Collection) -> DataFrame:
         """The rows with these values in the time column, read from their partitions alone."""
-        _, partitioning = self._readable_layout()
-        rows = self._read_periods(self._periods_of_values(values))
-        return rows.where(one_of(partitioning.column, values))
+        current = self._current()
+        rows = self._read(current, map(current.partitioning.period_of, values))
+        return rows.where(one_of(current.partitioning.column, values))
 
     def read_between(self, start: date | None, end: date | None) -> DataFrame:
         """The rows in an inclusive date range, read from its partitions alone."""
-        _, partitioning = self._readable_layout()
-        stored = self._periods_in(self._folder)
-        rows = self._read_periods(
-            name for name in stored if partitioning.overlaps(name, start, end)
+        current = self._current()
+        by_time = current.partitioning
+        rows = self._read(current, (p for p in current.parts if by_time.overlaps(p, start, end)))
+        return rows.where(in_range(F.col(by_time.column), start, end))
+
+    def read_prunable(self) -> DataFrame:
+        """A table partitioned by date, such that any later filter on the date skips partitions.
+
+        Rows are joined to a list of all dates with their periods. A filter reaches that list too,
+        and Spark then opens only the periods that are left in it.
+        """
+        current = self._current()
+        if not current.parts or UNDATED in current.parts:
+            return self._read(current, current.parts)
+        by_time = current.partitioning
+        first, last = ((date.fromisoformat(f(current.parts)) - EPOCH).days for f in (min, max))
+        day = F.date_from_unix_date(F.col("id").cast("int")).alias(by_time.column)
+        days = by_time.with_period(self.spark.range(first, last + by_time.span, 1, 1).select(day))
+        on_disk = StructType([*current.schema, StructField(PERIOD, DateType())])
+        rows = self._read(
+            replace(current, schema=on_disk), current.parts, basePath=f"{self.path}/data"
         )
-        return rows.where(in_range(F.col(partitioning.column), start, end))
-
-    def last_date(self) -> date | None:
-        """The latest date in a table partitioned by date, found without reading older rows."""
-        _, partitioning = self._readable_layout()
-        for period in sorted(self._periods_in(self._folder), reverse=True):
-            latest = self._read_periods([period]).agg(F.max(partitioning.column)).first()[0]
-            if latest is not None:
+        return rows.join(F.broadcast(days), [PERIOD, by_time.column]).select(current.schema.names)
+
+    def last_date(self, column: str | None = None) -> date | None:
+        """The latest date, by default in the time column, found without reading older rows."""
+        current = self._current()
+        for period in sorted(current.parts, reverse=True):
+            rows = self._read(current, [period])
+            if latest := rows.agg(F.max(column or current.partitioning.column)).first()[0]:
                 return latest
         return None
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table and return it as stored."""
-        if self.exists():
-            self._folder.child("_table.json").write_json(None)
-        elif not all(name.startswith(_OWN_ENTRIES) for name in self._folder.entries()):
+    def overwrite(
+        self,
+        rows: DataFrame,
+        notes: Mapping | None = None,
+        changed: Collection[date] | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Replace the whole table and return it as stored. `rows` may read the table itself.
+
+        `changed` tells readers that only these dates are affected. `verify` is given the written
+        rows before they are published, and can refuse them by raising.
+        """
+        if not self.exists() and set(self._folder.entries()) - {"data", "_versions"}:
             raise TableStateError(f"{self.path} holds files that are not a table's.")
-        if self.partitioning is None:
-            rows.write.parquet(self.path, mode="overwrite")
-        else:
-            _write_partitions(self._arranged(rows, self.partitioning), self.path, "static")
-        partitioning = self.partitioning and asdict(self.partitioning)
-        description = {"schema": rows.schema.jsonValue(), "partitioning": partitioning}
-        self._folder.child("_table.json").write_json(description)
-        return self.read()
+        by_time = self.partitioning
+        if by_time and self._code_dates:
+            by_time = replace(by_time, code_dates=self._code_dates())
+        dates = None if changed is None else sorted(map(str, changed))
+        draft = _Version(self.version() + 1, rows.schema, by_time, {}, notes or {}, dates)
+        published = self._write(rows, draft, verify=verify)
+        return self._read(published, published.parts)
 
     def replace_slices(self, rows: DataFrame, values: Collection) -> None:
         """Delete the rows with these values in the time column, and insert `rows` in their place.
@@ -126,107 +192,122 @@ class ParquetTable:
         if not self.exists():
             self.overwrite(rows)
             return
-        replaced = one_of(self._open_for(rows).column, values).eqNullSafe(True)
-        periods = self._periods_of_values(values)
-        self._rewrite(self._read_periods(periods).where(~replaced).unionByName(rows), periods)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        current = self._open_for(rows)
+        before = after = current.partitioning
+        if self._code_dates and not before.code_dates.keys() >= set(values):
+            after = before.knowing(values, self._code_dates())
+        periods = {by_time.period_of(value) for by_time in (before, after) for value in values}
+        kept = self._read(current, periods).where(~one_of(before.column, values).eqNullSafe(True))
+        self._rewrite(replace(current, partitioning=after), kept.unionByName(rows), periods, values)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], notes: Mapping | None = None) -> None:
         """Insert `rows`, replacing stored rows with the same key, which has the time column."""
         if not self.exists():
-            self.overwrite(rows)
+            self.overwrite(rows, notes)
             return
-        partitioning = self._open_for(rows)
-        if partitioning.column not in key:
-            raise ValueError(f"The key of an upsert must include {partitioning.column}.")
+        current = self._open_for(rows)
+        column = current.partitioning.column
+        if column not in key:
+            raise ValueError(f"The key of an upsert must include {column}.")
         with cached(rows):
-            periods = {row[0] for row in _periods_of(rows, partitioning).distinct().collect()}
-            kept = self._read_periods(periods).join(rows, list(key), "left_anti")
-            self._rewrite(kept.unionByName(rows), periods)
-
-    def recover(self) -> None:
-        """Finish a partial rewrite that was staged but not completely applied."""
-        journal = self._folder.child("_pending.json")
-        pending = journal.read_json()
-        if pending is None or not self.exists():
-            return
-        schema, partitioning = self._layout()
-        reader = self.spark.read.schema(partitioning.with_period(schema))
-        rows = reader.parquet(f"{self.path}/{pending['folder']}")
-        _write_partitions(
-            rows.sortWithinPartitions(PERIOD, partitioning.column), self.path, "dynamic"
-        )
-        emptied = set(pending["periods"]) - self._periods_in(self._folder.child(pending["folder"]))
-        for folder in self._period_folders(emptied):
-            no_rows(self.spark, schema).write.parquet(folder, mode="overwrite")
-        journal.write_json(None)
-
-    def _rewrite(self, rows: DataFrame, periods: set[str]) -> None:
+            values = {row[0] for row in rows.select(column).distinct().collect()}
+            periods = set(map(current.partitioning.period_of, values))
+            kept = self._read(current, periods).join(rows, list(key), "left_anti")
+            noted = replace(current, notes=notes or current.notes)
+            self._rewrite(noted, kept.unionByName(rows), periods, values)
+
+    def _rewrite(
+        self, current: _Version, rows: DataFrame, periods: set[str], values: Collection
+    ) -> None:
         """Make `rows` the whole content of these periods."""
         if not periods:
             return
-        schema, partitioning = self._layout()
-        name = f"_staged/{uuid.uuid4().hex}"
-        staged = self._folder.child(name)
-        arranged = self._arranged(rows.select(*schema.names), partitioning)
+        are_dates = current.partitioning.code_dates is None and None not in values
+        draft = replace(
+            current,
+            number=current.number + 1,
+            parts={period: part for period, part in current.parts.items() if period not in periods},
+            changed=sorted(map(str, values)) if are_dates else None,
+        )
+        self._write(rows.select(current.schema.names), draft, periods)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        draft: _Version,
+        periods: set[str] | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> _Version:
+        """Write `rows` to a new folder, and publish them together with the parts of `draft`."""
+        folder = f"data/write={uuid.uuid4().hex}"
         try:
-            _write_partitions(arranged, f"{self.path}/{name}", "static")
-            if strays := self._periods_in(staged) - periods:
+            if draft.partitioning is None:
+                rows.write.parquet(f"{self.path}/{folder}")
+            else:
+                arranged = self._arranged(rows, draft.partitioning)
+                arranged.write.parquet(f"{self.path}/{folder}", partitionBy=PERIOD)
+            written = self._parts_of(folder)
+            if periods is not None and (strays := written.keys() - periods):
                 raise ValueError(f"Rows lie outside their slices, in periods {sorted(strays)}.")
+            version = replace(draft, parts={**draft.parts, **written})
+            if verify:
+                verify(self._read(version, written))
         except Exception:
-            staged.remove()
+            self._folder.child(folder).remove()
             raise
-        self._folder.child("_pending.json").write_json({"folder": name, "periods": sorted(periods)})
-        self.recover()
-        staged.remove()
+        if not self._description(version.number).publish_json(version.to_json()):
+            raise TableStateError(f"Another writer has changed {self.path} meanwhile.")
+        return version
 
     def _arranged(self, rows: DataFrame, partitioning: Partitioning) -> DataFrame:
         """Gather rows by partition. A rebalance splits large partitions over several tasks."""
         return (
-            rows.select("*", partitioning.period(rows.schema))
+            partitioning.with_period(rows)
             .hint("rebalance", PERIOD)
             .sortWithinPartitions(PERIOD, partitioning.column)
             .withColumns(self._derived())
         )
 
-    def _open_for(self, rows: DataFrame) -> Partitioning:
-        self.recover()
-        schema, partitioning = self._layout()
-        require_schema(rows.schema, schema, self.path)
-        return partitioning
-
-    def _layout(self) -> tuple[StructType, Partitioning | None]:
-        description = self._folder.child("_table.json").read_json()
-        if description is None:
-            raise TableStateError(f"There is no complete table at {self.path}.")
-        partitioning = description["partitioning"] and Partitioning(**description["partitioning"])
-        return StructType.fromJson(description["schema"]), partitioning
-
-    def _readable_layout(self) -> tuple[StructType, Partitioning | None]:
-        if self._folder.child("_pending.json").read_json():
-            raise TableStateError(f"{self.path} is being rewritten; wait, or rerun its load.")
-        return self._layout()
-
-    def _read_periods(self, periods: Iterable[str]) -> DataFrame:
+    def _parts_of(self, write: str) -> dict[str, tuple[str, int]]:
+        folders = {_WHOLE: write}
+        for name in self._folder.child(write).matching(f"{PERIOD}=*"):
+            folders[name.removeprefix(f"{PERIOD}=")] = f"{write}/{name}"
+        counts = {p: self._folder.child(f).count("part-*") for p, f in folders.items()}
+        return {period: (folders[period], files) for period, files in counts.items() if files}
+
+    def _read(self, version: _Version, periods: Iterable[str], **options: str) -> DataFrame:
         """Names the folders instead of filtering, so that the others are not even listed."""
-        (schema, _), folders = self._layout(), self._period_folders(periods)
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _period_folders(self, periods: Iterable[str]) -> list[str]:
-        present = sorted(self._periods_in(self._folder).intersection(periods))
-        return [f"{self.path}/{_PERIOD_PREFIX}{period}" for period in present]
-
-    def _periods_of_values(self, values: Collection) -> set[str]:
-        schema, partitioning = self._layout()
-        column = StructType([schema[partitioning.column]]).toDDL()
-        rows = local_frame(self.spark, [(value,) for value in values], column)
-        return {row[0] for row in _periods_of(rows, partitioning).collect()}
-
-    @staticmethod
-    def _periods_in(folder: Location) -> set[str]:
-        names = (name for name in folder.entries() if name.startswith(_PERIOD_PREFIX))
-        return {name.removeprefix(_PERIOD_PREFIX) for name in names}
+        parts = [version.parts[period] for period in sorted(version.parts.keys() & set(periods))]
+        if not parts:
+            return no_rows(self.spark, version.schema)
+        reader = self.spark.read.schema(version.schema).options(**options)
+        try:
+            rows = reader.parquet(*[f"{self.path}/{folder}" for folder, _ in parts])
+        except AnalysisException as error:
+            raise TableStateError(f"{self.path} is damaged: {error}") from error
+        found, expected = len(rows._jdf.inputFiles()), sum(files for _, files in parts)
+        if found != expected:
+            raise TableStateError(f"{self.path} is damaged: {found} files instead of {expected}.")
+        return rows
+
+    def _open_for(self, rows: DataFrame) -> _Version:
+        current = self._current()
+        require_schema(rows.schema, current.schema, self.path)
+        return current
+
+    def _current(self) -> _Version:
+        if not (number := self.version()):
+            raise TableStateError(f"There is no table at {self.path}.")
+        return self._load(number)
+
+    def _load(self, number: int) -> _Version:
+        try:
+            return _Version.from_json(self._description(number).read_json())
+        except (KeyError, TypeError, ValueError) as error:
+            raise TableStateError(f"{self.path} is damaged: version {number} is not valid.") from error
+
+    def _description(self, number: int) -> Location:
+        return self._folder.child(f"_versions/{number:010}.json")
 
 
 def require_count(table: str, written: int, expected: int) -> None:

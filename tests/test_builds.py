@@ -2,19 +2,28 @@
 
 import time
 from dataclasses import replace
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.errors import ChecksFailedError, RunInProgressError, SchemaDriftError
-from shelfcast.plans.build import build
+from shelfcast.errors import (
+    ChecksFailedError,
+    RunInProgressError,
+    SchemaDriftError,
+    StaleSourceError,
+    TableStateError,
+)
+from shelfcast.plans.build import build, build_if_fresh
 from shelfcast.plans.catalog import Catalog, Warehouse
 from shelfcast.plans.lock import exclusive_run
-from shelfcast.plans.models import FACT, GATED_MODELS, MODELS
+from shelfcast.plans.models import FACT, GATED_MODELS, MODELS, SALES_MARTS
 from shelfcast.plans.refresh import SALES_MODELS, Refresh
 from shelfcast.plans.serving import publish_dashboard
 from shelfcast.schemas import LANDED
-from tests.builders import day, loaded, price, sale, source_of
+from shelfcast.sources.tables import ParquetTable
+from tests.builders import day, forecast, frame_of, loaded, price, sale, source_of
 from tests.comparison import assert_same_rows, rows_of
 
 UNTESTED_MODELS = [replace(model, checks=()) for model in MODELS]
@@ -63,6 +72,46 @@ def test_subset_is_published_for_sql(spark, tmp_path):
         build(warehouse, ["dim_weather"])
 
 
+def test_subset_build_runs_all_its_checks_and_keeps_other_results(spark, tmp_path):
+    warehouse = Warehouse(steady_source(spark), str(tmp_path))
+    for name in (FACT, "dim_store", "dim_store"):
+        build(warehouse, [name])
+    results = warehouse.audit_table("check_results").read().where("actual IS NOT NULL")
+    assert dict(results.groupBy("table_name").count().collect()) == {FACT: 17, "dim_store": 5}
+    assert warehouse.audit_table("build_outcomes").read().count() == 2
+
+
+def test_damaged_tables_are_never_replaced_by_other_data(spark, tmp_path):
+    warehouse = Warehouse(steady_source(spark), str(tmp_path))
+    own_forecast = ParquetTable(spark, f"{warehouse.forecast_folder}/forecast")
+    own_forecast.overwrite(frame_of(spark, "forecast_raw_output", [forecast(60, 1.0)]))
+    warehouse.table(FACT).overwrite(warehouse.compute(FACT))
+    for name, table in {"forecast_raw_output": own_forecast, FACT: warehouse.table(FACT)}.items():
+        next(Path(table.path).rglob("part-*")).unlink()
+        with pytest.raises(TableStateError, match="damaged"):
+            warehouse.read(name)
+
+
+def test_stale_sources_stop_a_build_and_ageing_ones_only_warn(spark, tmp_path, caplog):
+    source = source_of(spark, 2, [sale(0, 1)], [price(0, "1")])
+    warehouse = Warehouse(source, str(tmp_path), UNTESTED_MODELS)
+    with pytest.raises(StaleSourceError, match=r"sources: sales_train .*, sell_prices "):
+        build_if_fresh(warehouse, loaded(0) + timedelta(hours=73), ["dim_store"])
+    assert not warehouse.is_stored("dim_store")
+    build_if_fresh(warehouse, loaded(0) + timedelta(hours=72), ["dim_store"])
+    assert warehouse.is_stored("dim_store") and "sales_train is ageing" in caplog.text
+
+
+def test_strict_daily_run_stops_below_a_failed_model(spark, tmp_path):
+    refresh = Refresh(steady_source(spark, sale(3, -5, "pear")), str(tmp_path), strict=True)
+    report = refresh.run(day(3))
+    assert report.failures == [FACT]
+    assert [name for name in SALES_MARTS if refresh.warehouse.is_stored(name)] == []
+    results = refresh.warehouse.audit_table("check_results").read()
+    assert results.count() == sum(len(m.checks) for m in MODELS if m.name in SALES_MODELS)
+    assert {row[0] for row in results.where("status = 'SKIPPED'").collect()} == set(SALES_MARTS)
+
+
 def assert_is_current(refresh: Refresh, *models: str) -> None:
     fresh = Catalog(refresh.landing)
     for model in models:
@@ -86,6 +135,10 @@ def test_stopped_run_is_restarted_and_a_failed_gate_ends_the_sequence(spark, tmp
     assert (restarted.failures, without_sales.failures) == ([], ["raw_sales"])
     assert len(without_sales.gates) == 3 and not without_sales.outcomes
     assert refresh.warehouse.table(FACT).last_date() == day(57)
+    [fact] = [outcome for outcome in restarted.outcomes if outcome.model == FACT]
+    scopes = {result.check_name: result.scope for result in fact.results}
+    assert scopes["unique(sale_key)"] == f"{day(50)} to {day(57)}"
+    assert scopes["null_price_pct"] == "all rows"
     assert_is_current(refresh, *[name for name in SALES_MODELS if "calendar" not in name])
 
 
@@ -113,6 +166,9 @@ def test_with_daily_partitions_a_run_rewrites_only_the_lookback(spark, tmp_path)
     refresh.run(day(21))
     assert [len(files(table) - old) for table, old in before.items()] == [1, 8, 8]
     assert_is_current(refresh, "stage_prices", "stage_sales", FACT)
+    assert refresh.warehouse.table("agg_sales_daily").changed_since(1) == set(map(day, range(14, 22)))
+    recent = refresh.warehouse.read_recent("sales_with_prices", 2).inputFiles()
+    assert len(files("stage_sales") & set(recent)) == 3
 
 
 @pytest.mark.parametrize("error, attempts", [(ConnectionError, 3), (SchemaDriftError, 1)])
@@ -147,13 +203,17 @@ def test_restart_waits_for_the_lease_of_a_killed_run_to_run_out(spark, tmp_path)
 
 def test_dashboard_tables_are_labelled_and_need_unique_parent_keys(spark, tmp_path):
     warehouse, folder = Warehouse(steady_source(spark), str(tmp_path)), str(tmp_path / "serving")
+
+    def served(name: str):
+        return spark.read.parquet(*ParquetTable(spark, f"{folder}/{name}").folders())
+
     publish_dashboard(warehouse, folder)
-    assert "sale_key" not in spark.read.parquet(f"{folder}/fact_daily_sales").columns
-    assert "snap_day_type" in spark.read.parquet(f"{folder}/dim_calendar").columns
-    assert spark.read.parquet(f"{folder}/forecast_vs_actual").first().series_type == "Actual"
+    assert "sale_key" not in served("fact_daily_sales").columns
+    assert "snap_day_type" in served("dim_calendar").columns
+    assert served("forecast_vs_actual").first().series_type == "Actual"
 
     items = warehouse.read("dim_item")
     warehouse.table("dim_item").overwrite(items.union(items))
     with pytest.raises(ChecksFailedError, match=r"dim_item: unique\(item_key\) is 2"):
         publish_dashboard(warehouse, folder)
-    assert spark.read.parquet(f"{folder}/dim_item").count() == 1
+    assert served("dim_item").count() == 1

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import SchemaDriftError, TableStateError
 from shelfcast.operators.frames import local_frame
-from shelfcast.sources import tables
+from shelfcast.sources.files import Location
 from shelfcast.sources.partitioning import Partitioning
 from shelfcast.sources.tables import ParquetTable
 from tests.builders import day
+from tests.comparison import plan_of, rows_of
 
 KEY = ["day", "item"]
 
@@ -79,34 +80,75 @@ def test_failed_write_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(Exception, match="lost"):
         table.replace_slices(failing, [day(1)])
     assert units_in(table.read()) == {0: 1, 1: 2, 30: 3, 60: 4}
-    assert not list(Path(table.path).glob("_staged/*"))
+    assert len(list(Path(table.path).glob("data/*"))) == 1
 
 
-def test_rewrite_that_dies_while_replacing_partitions_is_finished_later(spark, table, monkeypatch):
-    write = tables._write_partitions
+def test_failed_overwrite_keeps_the_previous_rows_and_a_retry_replaces_them(spark, table):
+    earlier = table.read()
+    units = F.when(F.col("units") < 9, F.col("units")).otherwise(F.raise_error("lost"))
+    with pytest.raises(Exception, match="lost"):
+        ParquetTable(spark, table.path, table.partitioning, lambda: {"units": units}).overwrite(
+            rows_with(spark, {5: 5, 70: 9})
+        )
+    assert units_in(table.read()) == {0: 1, 1: 2, 30: 3, 60: 4}
+    assert units_in(table.overwrite(rows_with(spark, {5: 5}))) == {5: 5}
+    assert units_in(earlier) == {0: 1, 1: 2, 30: 3, 60: 4}
 
-    def die_after_losing_rows(rows, path, overwrite_mode):
-        if overwrite_mode == "static":
-            return write(rows, path, overwrite_mode)
-        write(rows.where("units = 20"), path, overwrite_mode)
-        raise ConnectionError
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(tables, "_write_partitions", die_after_losing_rows)
+def test_writer_killed_before_publishing_changes_nothing(spark, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Location, "publish_as", None)
         table.upsert(rows_with(spark, {1: 20, 60: 40}), KEY)
-    with pytest.raises(TableStateError, match="being rewritten"):
-        table.read()
+    assert units_in(table.read()) == {0: 1, 1: 2, 30: 3, 60: 4}
 
     table.upsert(rows_with(spark, {30: 30}), KEY)
-    assert units_in(table.read()) == {0: 1, 1: 20, 30: 30, 60: 40}
+    assert units_in(spark.read.parquet(*table.folders())) == {0: 1, 1: 2, 30: 30, 60: 4}
+    assert len(table.superseded_folders()) == 3
 
 
-def test_half_written_table_does_not_exist(spark, table):
-    failing = spark.range(1).select(F.lit(day(0)).alias("day"), F.raise_error("lost").cast("int"))
-    with pytest.raises(Exception, match="lost"):
-        table.overwrite(failing.toDF("day", "units"))
-    assert not table.exists()
-    assert units_in(table.overwrite(rows_with(spark, {5: 5}))) == {5: 5}
+def test_touched_rows_are_written_once_and_their_dates_are_known(spark, table):
+    for number in (1, 30, 1, 90):
+        table.upsert(rows_with(spark, {number: 9}), KEY)
+    assert len(list(Path(table.path).rglob("part-*"))) == 3 + 4
+    assert (table.version(), table.changed_since(3)) == (5, {day(1), day(90)})
+    assert table.changed_since(0) is None
+
+
+@pytest.mark.parametrize("lost", ["data/*/*/part-*", "_versions/*.json"])
+def test_damaged_table_is_not_read(table, lost):
+    path = next(Path(table.path).glob(lost))
+    path.with_name(f".{path.name}.crc").unlink()
+    path.write_text("{") if path.suffix == ".json" else path.unlink()
+    assert table.exists()
+    with pytest.raises(TableStateError, match="damaged"):
+        table.read()
+
+
+def test_a_later_date_filter_opens_only_its_partitions(spark, table):
+    table.upsert(rows_with(spark, {31: 7}), KEY)
+    rows = table.read_prunable()
+    assert units_in(rows) == units_in(table.read())
+    # The oldest file is corrupted on purpose: a query that opened it would fail.
+    next(Path(min(table.folders(), key=lambda name: name[-10:])).glob("part-*")).write_text("x")
+    later = rows.where(F.col("day") >= day(30))
+    assert "dynamicpruning" in plan_of(later)
+    assert units_in(later) == {30: 3, 31: 7, 60: 4}
+
+
+def test_codes_are_placed_by_their_dates_also_once_they_become_known(spark, tmp_path):
+    dates = {"first": day(0), "second": day(1)}
+    table = ParquetTable(spark, str(tmp_path), Partitioning("d", span=1), code_dates=dates.copy)
+
+    def rows(**units):
+        return local_frame(spark, units.items(), "d string, units int")
+
+    table.overwrite(rows(first=1, second=2, third=3, unknown=4))
+    assert len(table.read_slices(["second"]).inputFiles()) == 1 and len(table.folders()) == 3
+    dates["third"] = day(2)
+    assert rows_of(table.read_slices(["third"])) == [("third", 3)]
+    table.replace_slices(rows(third=30), ["third"])
+    assert dict(table.read().collect()) == {"first": 1, "second": 2, "third": 30, "unknown": 4}
+    assert (table.read().count(), len(table.folders())) == (4, 4)
 
 
 def test_empty_table_keeps_its_schema(spark, table):
