@@ -9,7 +9,7 @@ from shelfcast.errors import RejectedLinesError, SchemaDriftError
 from shelfcast.functions.numbers import MONEY, or_zero
 from shelfcast.operators.frames import join_dimension, local_frame
 from shelfcast.schemas import CONTROL_COLUMNS
-from shelfcast.session import checkpointed, side_by_side
+from shelfcast.session import checkpointed, side_by_side, stored
 from shelfcast.sources.csv_layouts import CALENDAR, PRICES, SALES, Layout
 from shelfcast.sources.tables import ParquetTable, require_count
 
@@ -28,8 +28,9 @@ def read_lines(
     Raises unless every file starts with the layout's header, day columns included. Lines may end
     in any of the usual ways unless `line_end` names one.
 
-    A large file is read by many tasks: a first pass counts the lines of each block, and a line's
-    number is its place in its block plus the lines of the blocks before it.
+    A large file is read by many tasks, and a line's number is its place in its block plus the lines
+    of the blocks before it. Spark may cut other blocks on every scan, so the files are scanned
+    once, into the shared folder, and only that copy is counted and numbered.
     """
     text = spark.read.text(
         f"{folder}/{layout.file_pattern}", lineSep=line_end, recursiveFileLookup=True
@@ -41,6 +42,7 @@ def read_lines(
         "_metadata.file_path",
         "_metadata.file_block_start",
     ).withColumn("block", F.concat_ws("@", "file_path", "file_block_start"))
+    lines = stored(lines, "lines")
 
     is_header = F.lower("line") == layout.header.lower()
     blocks = checkpointed(
@@ -50,19 +52,22 @@ def read_lines(
             F.min_by(is_header, "place").alias("starts_with_header"),
         )
     )
-    stray = blocks.where((F.col("file_block_start") == 0) & ~F.col("starts_with_header")).first()
+    is_stray = (F.col("file_block_start") == 0) & ~F.col("starts_with_header")
+    scanned, stray = blocks.agg(F.sum("lines"), F.min(F.when(is_stray, F.col("file_path")))).first()
     if stray:
         raise SchemaDriftError(
-            f"{stray.file_path} does not start with the header of {layout.table}: "
+            f"{stray} does not start with the header of {layout.table}: "
             f"{len(layout.fields)} named columns and {layout.days} day columns."
         )
 
     earlier = Window.partitionBy("file_path").orderBy("file_block_start")
     lines_before = F.sum("lines").over(earlier) - F.col("lines")
     shifts = blocks.select("block", (lines_before + 1 - F.col("first_place")).alias("shift"))
-    return join_dimension(lines, shifts, "block", "place").select(
+    numbered = join_dimension(lines, shifts, "block", "place").select(
         "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line"
     )
+    require_count(f"The numbered copy of {layout.table}", numbered.count(), scanned or 0)
+    return numbered
 
 
 def _without_headers(lines: DataFrame) -> DataFrame:
@@ -113,13 +118,17 @@ class CsvLoad:
         rejected = self.quarantine(deliveries)
 
         def reload(layout: Layout) -> tuple:
-            lines = deliveries[layout]
-            stored = self.table(layout).overwrite(accepted_rows(lines, layout))
-            control = or_zero(F.sum(CONTROL_COLUMNS[layout.table])).cast(MONEY)
-            written, total = stored.agg(F.count("*"), control).first()
+            lines, found = deliveries[layout], []
             read = _without_headers(lines).count()
-            require_count(layout.table, written, (read - rejected[layout]) * (layout.days or 1))
-            return layout.table, read, rejected[layout], written, total
+
+            def verify(written: DataFrame) -> None:
+                control = or_zero(F.sum(CONTROL_COLUMNS[layout.table])).cast(MONEY)
+                found.extend(written.agg(F.count("*"), control).first())
+                accepted = read - rejected[layout]
+                require_count(layout.table, found[0], accepted * (layout.days or 1))
+
+            self.table(layout).overwrite(accepted_rows(lines, layout), verify=verify)
+            return layout.table, read, rejected[layout], *found
 
         report = local_frame(
             self.spark, side_by_side(self.spark, reload, deliveries), REPORT_SCHEMA
