@@ -70,14 +70,18 @@ def test_wrong_number_of_day_columns_is_refused(spark, delivery):
         read_lines(spark, str(delivery), SALES)
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+def test_lines_keep_their_numbers_when_the_split_size_changes(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     lines = [PRICES.header, *[f"north,apple,{number},1" for number in range(2, 1000)]]
     (tmp_path / "prices.csv").write_text("\n".join(lines))
     numbered = read_lines(session, str(tmp_path), PRICES)
-    assert numbered.rdd.getNumPartitions() > 10
+    assert len(numbered.inputFiles()) > 10
+
+    session.conf.set("spark.sql.files.maxPartitionBytes", "7777")
     assert_same_rows(rows_of(numbered.select("line_no", "line")), enumerate(lines, start=1))
+    load = CsvLoad(session, str(tmp_path / "source"), strict=True)
+    assert rows_of(load.load({PRICES: numbered})) == [("sell_prices", 998, 0, 998, 998)]
 
 
 def landed_units(landing: Landing) -> list[tuple]:
@@ -99,6 +103,16 @@ def test_extract_lands_whole_weeks_and_replaces_only_its_own_slices(spark, tmp_p
     assert landing.read("sell_prices").count() == 1
 
 
+def test_day_codes_without_digits_get_a_partition_each(spark, tmp_path):
+    codes = ["north wind", "east wind", "calm"]
+    calendar = [calendar_row(number, d=code) for number, code in enumerate(codes)]
+    source = source_of(spark, calendar, [sale(0, 1, d=code) for code in codes])
+    landing = Landing(spark, str(tmp_path), partition_days=1)
+    landing.extract(source, day(0), day(2), ["sales_train"])
+    periods = sorted(folder[-10:] for folder in landing.table("sales_train").folders())
+    assert periods == [str(day(number)) for number in range(3)]
+
+
 def test_extract_refuses_a_reversed_window_and_other_columns(spark, tmp_path):
     source, landing = source_of(spark, 7, [sale(0, 1)]), Landing(spark, str(tmp_path))
     with pytest.raises(ValueError, match="before it starts"):
@@ -133,6 +147,10 @@ def test_database_round_trip_matches_codes_exactly(spark, tmp_path, division):
     for table in ("calendar", "sales_train", "sales_train"):
         assert database.reload(table, source.read(table)) == source.read(table).count()
 
+    whole = database.read("sales_train")
+    assert whole.rdd.getNumPartitions() == (1 if "connections" in division else 15)
+    assert sorted(row.sales for row in whole.collect()) == [1, 2, 2, 3, 4, 5, 6, 7]
+
     landing = Landing(spark, str(tmp_path))
     landing.extract(database, day(0), day(3), ["calendar", "sales_train"])
     landed = landing.read("sales_train").drop("loaded_at")
