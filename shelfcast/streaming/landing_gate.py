@@ -1,12 +1,13 @@
 """Which dates are ready to build: those whose calendar row, prices and sales have all landed."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.numbers import or_zero
 from shelfcast.quality.checks import FAIL, PASS
-from shelfcast.session import checkpointed
+from shelfcast.session import checkpointed, sibling_session
 from shelfcast.sources.tables import ParquetTable
 from shelfcast.streaming.base import StreamJob
 
@@ -18,7 +19,8 @@ class LandingGateStream(StreamJob):
     """Landed price and sales rows for every calendar date, with a verdict.
 
     Repeats count here, so a replayed batch must not. The counts are therefore a streaming
-    aggregate, which Spark rolls back with its checkpoint. Its state is one row per day code.
+    aggregate, which Spark rolls back with its checkpoint. Its state is one row for each day code of
+    the calendar; rows with other codes are ignored. Prices are counted once, when the job starts.
     """
 
     output_mode = "complete"
@@ -27,8 +29,18 @@ class LandingGateStream(StreamJob):
     def output(self) -> ParquetTable:
         return self.table("landing_gate")
 
+    @cached_property
+    def _price_counts(self) -> DataFrame:
+        counts = self.source.read("sell_prices").groupBy("wm_yr_wk").count()
+        return self.table("price_counts").overwrite(counts)
+
+    def stream_session(self) -> SparkSession:
+        # A stream keeps a state store for each shuffle partition that its session has at the start.
+        return sibling_session(self.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.groupBy("d").agg(
+        known = arrivals.join(F.broadcast(self.calendar().select("d")), "d")
+        return known.groupBy("d").agg(
             F.count("*").alias("sales_rows"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
@@ -37,11 +49,10 @@ class LandingGateStream(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         # State is committed only where the batch is read, and a join might skip parts of it.
         sales = checkpointed(batch)
-        prices = self.source.read("sell_prices").groupBy("wm_yr_wk").count()
         price_rows, sales_rows = or_zero("count"), or_zero("sales_rows")
         gate = (
             self.calendar()
-            .join(prices, "wm_yr_wk", "left")
+            .join(self._price_counts, "wm_yr_wk", "left")
             .join(sales, "d", "left")
             .select(
                 F.col("calendar_date").alias("run_date"),
@@ -53,13 +64,3 @@ class LandingGateStream(StreamJob):
             )
         )
         self.output.overwrite(gate)
-
-    def _start(self, folder: str, files_per_batch: int, **trigger) -> StreamingQuery:
-        # A stream keeps a state store for each shuffle partition that its session has at the start.
-        setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, STATE_PARTITIONS)
-        try:
-            return super()._start(folder, files_per_batch, **trigger)
-        finally:
-            self.spark.conf.set(setting, usual)
