@@ -13,19 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import ChecksFailedError, DataError, RunInProgressError
 from shelfcast.forecasting.series import HORIZON
-from shelfcast.plans.build import build
+from shelfcast.plans.audit import reconcile_marts
+from shelfcast.plans.build import build, build_if_fresh
 from shelfcast.plans.catalog import Warehouse
 from shelfcast.plans.forecast import MODES, refresh_forecast
-from shelfcast.plans.incremental import merge_by_load_time
 from shelfcast.plans.lock import exclusive_run
-from shelfcast.plans.models import FACT
 from shelfcast.plans.profile import write_profile
 from shelfcast.plans.refresh import Refresh, RunReport
+from shelfcast.plans.replay import REPLAYED_ORIGINS, ForecastHistory
 from shelfcast.plans.serving import publish_dashboard
+from shelfcast.plans.upkeep import carry_corrections
 from shelfcast.quality.checks import FAIL, raise_on_failures, run_checks
+from shelfcast.quality.reconciliation import ExpectedSizes, dimension_sizes
 from shelfcast.quality.suite import HEALTH_CHECKS
-from shelfcast.quality.timeliness import source_freshness
-from shelfcast.session import build_session
+from shelfcast.quality.timeliness import ERROR_HOURS, WARN_HOURS, source_freshness
+from shelfcast.session import build_session, checkpointed
 from shelfcast.sources.base import SLICE_COLUMNS, FolderSource, Source
 from shelfcast.sources.csv_files import CsvLoad
 from shelfcast.sources.csv_layouts import CALENDAR, DAY_COLUMNS, PRICES, SALES
@@ -100,20 +102,24 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild and test all models, or some of them."""
+    """Rebuild and test all models, or some of them; with --run-at, only from fresh sources."""
     warehouse = _warehouse(spark, args)
     with exclusive_run(spark, args.root):
-        outcomes = build(warehouse, args.models, args.strict)
+        if args.run_at:
+            limits = args.warn_hours, args.error_hours
+            outcomes = build_if_fresh(warehouse, args.run_at, args.models, args.strict, *limits)
+        else:
+            outcomes = build(warehouse, args.models, args.strict)
     _show(warehouse.audit_table("build_outcomes").read())
     if args.strict:
         raise_on_failures(result for outcome in outcomes for result in outcome.results)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Apply all rows loaded since the last merge to the fact, however old their dates."""
+    """Apply all rows loaded since the last merge to the fact, dimensions and sales marts."""
     warehouse = _warehouse(spark, args)
     with exclusive_run(spark, args.root):
-        changes = merge_by_load_time(warehouse.table(FACT), warehouse.source)
+        changes = carry_corrections(warehouse)
     _show(changes.groupBy("change_type").count())
 
 
@@ -134,11 +140,44 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
-    """Report the freshness of the landed tables and the health of the fact."""
+    """Report the freshness of the landed tables, the fact's health and the dimensions' sizes."""
     warehouse = _warehouse(spark, args)
     landed = {table: warehouse.read(table) for table in SLICE_COLUMNS}
-    _show(source_freshness(landed, datetime.now(UTC)))
-    _show(run_checks(HEALTH_CHECKS, warehouse.read, args.strict))
+    now = args.run_at or datetime.now(UTC)
+    freshness = source_freshness(landed, now, args.warn_hours, args.error_hours)
+    reports = [
+        freshness.withColumnRenamed("table_name", "check_name"),
+        run_checks(HEALTH_CHECKS, warehouse.read),
+    ]
+    if args.sizes:
+        sizes = ExpectedSizes(**json.loads(args.sizes.read_text()))
+        reports.append(dimension_sizes(*map(warehouse.read, ["dim_item", "dim_store"]), sizes))
+    failed = []
+    for report in map(checkpointed, reports):
+        _show(report)
+        failed += [row.check_name for row in report.collect() if row.status in (FAIL, "error")]
+    if args.strict and failed:
+        raise ChecksFailedError(f"Failed: {', '.join(failed)}")
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """List the values in which the stored sales marts differ from the fact."""
+    warehouse = _warehouse(spark, args)
+    with exclusive_run(spark, args.root):
+        found = warehouse.audit_table("mart_differences").overwrite(reconcile_marts(warehouse))
+    _show(warehouse.audit_table("mart_totals").read())
+    _show(found)
+    if args.strict and not found.isEmpty():
+        raise ChecksFailedError(f"{found.count()} values of the marts differ from the fact.")
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish forecasts at past origins into <root>/forecast/history, and report their accuracy."""
+    warehouse = _warehouse(spark, args)
+    history = ForecastHistory(warehouse, f"{warehouse.forecast_folder}/history")
+    with exclusive_run(spark, args.root):
+        history.publish(history.past_origins(args.origins))
+    _show(history.accuracy.read().orderBy("published_at"))
 
 
 def _profile(spark: SparkSession, args: Namespace) -> None:
@@ -168,6 +207,10 @@ def _parser() -> argparse.ArgumentParser:
     dates.add_argument("start", type=date.fromisoformat)
     dates.add_argument("end", type=date.fromisoformat, nargs="?")
     strict.add_argument("--strict", action="store_true", help="fail on bad data")
+    fresh = group()
+    fresh.add_argument("--run-at", type=datetime.fromisoformat, help="the time to judge ages at")
+    fresh.add_argument("--warn-hours", type=float, default=WARN_HOURS)
+    fresh.add_argument("--error-hours", type=float, default=ERROR_HOURS)
 
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -189,13 +232,19 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("dates", type=date.fromisoformat, nargs="+")
     backfill = command("backfill", _backfill, source, root, dates, strict)
     backfill.add_argument("--full-refresh", action=argparse.BooleanOptionalAction, default=True)
-    command("build", _build, root, landed, strict).add_argument("--models", nargs="+")
+    command("build", _build, root, landed, strict, fresh).add_argument("--models", nargs="+")
     command("merge", _merge, root, landed)
     forecast = command("forecast", _forecast, root, landed, strict)
     forecast.add_argument("--horizon", type=int, default=HORIZON)
     forecast.add_argument("--mode", choices=MODES, default="best")
     command("dashboard", _dashboard, root, landed)
-    command("check", _check, root, landed, strict)
+    check = command("check", _check, root, landed, strict, fresh)
+    check.add_argument(
+        "--sizes", type=Path, help="a JSON file with items, categories, departments, stores_by_state"
+    )
+    command("reconcile", _reconcile, root, landed, strict)
+    replay = command("replay", _replay, root, landed)
+    replay.add_argument("--origins", type=int, default=REPLAYED_ORIGINS)
     command("profile", _profile, root, landed)
     stream = command("stream", _stream, source, root)
     stream.add_argument("arrivals", help="the folder that Parquet files arrive in")

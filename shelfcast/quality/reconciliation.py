@@ -1,13 +1,14 @@
 """Do the layers agree? Row counts and totals compared from the source through to the marts."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import MONEY, or_zero, percent
 from shelfcast.operators.forecast_marts import SERIES_TYPES
-from shelfcast.operators.frames import labelled, stack
+from shelfcast.operators.frames import labelled, local_frame, stack
 from shelfcast.operators.marts import ACTIVITY, agg_sales_daily
 from shelfcast.operators.staging import with_sale_date
 from shelfcast.operators.star import FACT_KEY, attribute_versions
@@ -109,6 +110,40 @@ def reconcile_totals(mart: DataFrame, fact: DataFrame, calendar: DataFrame) -> D
     )
 
 
+def reconcile(
+    stored: DataFrame, current: DataFrame, by: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """One row for each group and exact measure in which any stored mart differs from `current`.
+
+    A group is 'MISSING' from the mart or 'EXTRA' in it, with all its measures, or has a 'STALE'
+    value. Null equals null, in groups and in values.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        values = F.array(*[F.col(measure).cast(MONEY) for measure in measures])
+        return rows.select(F.struct(*by).alias("group"), values.alias(name))
+
+    before, now = (F.get(name, "place") for name in ("stored", "current"))
+    status = (
+        F.when(F.col("stored").isNull(), "MISSING")
+        .when(F.col("current").isNull(), "EXTRA")
+        .when(~before.eqNullSafe(now), "STALE")
+    )
+    return (
+        side(stored, "stored")
+        .join(side(current, "current"), "group", "full")
+        .select("*", F.posexplode(F.lit(list(measures))).alias("place", "measure"))
+        .select(
+            "group.*",
+            "measure",
+            before.alias("stored_value"),
+            now.alias("current_value"),
+            status.alias("status"),
+        )
+        .where(F.col("status").isNotNull())
+    )
+
+
 def fact_drift(stored: DataFrame, current: DataFrame) -> DataFrame:
     """The rows of a freshly built fact that a stored fact lacks or holds other values for."""
 
@@ -164,6 +199,47 @@ def verify_dimensions(sales: DataFrame, items: DataFrame, stores: DataFrame) ->
     return stack(both).select("*", _verdict(is_sound))
 
 
+@dataclass(frozen=True)
+class ExpectedSizes:
+    """How many members the dimensions should have, as the chain itself counts them."""
+
+    items: int
+    categories: int
+    departments: int
+    stores_by_state: Mapping[str, int]
+
+
+def dimension_sizes(items: DataFrame, stores: DataFrame, sizes: ExpectedSizes) -> DataFrame:
+    """The dimensions' sizes beside the expected ones, so that a vanished or stray member fails."""
+    by_state = sizes.stores_by_state
+    expected = [
+        ("items", None, sizes.items),
+        ("categories", None, sizes.categories),
+        ("departments", None, sizes.departments),
+        ("stores", None, sum(by_state.values())),
+        ("states", None, len(by_state)),
+        *[("stores_in_state", state, count) for state, count in by_state.items()],
+    ]
+
+    def distinct(rows: DataFrame, **columns: str) -> DataFrame:
+        counts = rows.agg(*[F.count_distinct(column).alias(name) for name, column in columns.items()])
+        return labelled(counts.unpivot([], None, "check_name", "count"), state_id=None)
+
+    found = [
+        distinct(items, items="item_id", categories="cat_id", departments="dept_id"),
+        distinct(stores, stores="store_id", states="state_id"),
+        labelled(stores.groupBy("state_id").count(), check_name="stores_in_state"),
+    ]
+    difference = F.col("actual") - F.col("expected")
+    return (
+        local_frame(items.sparkSession, expected, "check_name string, state_id string, size bigint")
+        .unionByName(stack(found), allowMissingColumns=True)
+        .groupBy("check_name", "state_id")
+        .agg(or_zero(F.sum("size")).alias("expected"), or_zero(F.sum("count")).alias("actual"))
+        .select("*", difference.alias("difference"), _verdict(difference == 0))
+    )
+
+
 def verify_forecast(tables: Tables, horizon: int = 28) -> DataFrame:
     """The seven gates of the forecast layer, which pass at 0, and two figures for information."""
     raw, demand = tables("forecast_raw_output"), tables("forecast_input")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.star import Star
 from shelfcast.plans.catalog import Catalog, Warehouse
-from shelfcast.session import scratch_folder
+from shelfcast.session import scratch_folder, side_by_side
 from shelfcast.sources.base import FolderSource
 
 
@@ -26,3 +26,14 @@ def star_of(spark: SparkSession, folder: str) -> Star:
 def new_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """An empty warehouse in shared scratch space."""
     return Warehouse(FolderSource(spark, folder), scratch_folder(spark, "warehouse"))
+
+
+def staged_catalog(spark: SparkSession, folder: str) -> Warehouse:
+    """All models, over staging tables that are stored once, for reports that read many of them."""
+    warehouse = new_warehouse(spark, folder)
+
+    def store(name: str) -> None:
+        warehouse.table(name).overwrite(warehouse.compute(name))
+
+    side_by_side(spark, store, ["stage_sales", "stage_prices"])
+    return warehouse

@@ -11,6 +11,7 @@ from shelfcast.operators import demand, evaluation, forecast_marts
 from shelfcast.operators.frames import stack
 from shelfcast.plans.build import build
 from shelfcast.plans.forecast import as_published, refresh_forecast, train, train_and_publish
+from shelfcast.plans.replay import ForecastHistory
 from shelfcast.queries.context import catalog_of, new_warehouse, tables_of
 from shelfcast.session import scratch_folder
 from shelfcast.sources.tables import ParquetTable
@@ -83,7 +84,7 @@ def forecast_train_publish(
     return train_and_publish(_demand(spark, folder), _output(spark), horizon, mode)
 
 
-def forecast_refresh(spark: SparkSession, folder: str, mode: str = "fast") -> DataFrame:
+def forecast_refresh(spark: SparkSession, folder: str, mode: str = "best") -> DataFrame:
     """Train, price and verify a forecast, and sum each item's actual and forecast days."""
     warehouse = new_warehouse(spark, folder)
     build(warehouse, ["stage_sales"])
@@ -92,6 +93,19 @@ def forecast_refresh(spark: SparkSession, folder: str, mode: str = "fast") -> Da
     return forecast_marts.item_outlook(mart, fact)
 
 
+def forecast_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten past forecasts, each from the sales landed by its publication, beside what followed."""
+    history = ForecastHistory(catalog_of(spark, folder), _output(spark))
+    return history.publish(history.past_origins())
+
+
+def forecast_replay_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """The accuracy of those ten forecasts, and whether it improves from one to the next."""
+    history = ForecastHistory(catalog_of(spark, folder), _output(spark))
+    history.publish(history.past_origins())
+    return history.accuracy.read()
+
+
 def dense_item_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Every item on every calendar date so far, with zero demand on its missing days."""
     return demand.dense_item_demand(*tables_of(spark, folder, "forecast_input", "stage_calendar"))
@@ -116,7 +130,8 @@ def backtest_with_future_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's mean price over the last 29 days, which values its forecast."""
-    return forecast_marts.recent_prices(catalog_of(spark, folder).read("sales_with_prices"))
+    days = forecast_marts.RECENT_PRICE_DAYS
+    return forecast_marts.recent_prices(catalog_of(spark, folder).read_recent("sales_with_prices", days))
 
 
 def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:

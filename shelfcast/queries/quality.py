@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from shelfcast.operators import star
 from shelfcast.operators.forecast_marts import is_placed
 from shelfcast.operators.frames import labelled, stack
+from shelfcast.plans.build import build
 from shelfcast.quality import reconciliation, timeliness, violations
 from shelfcast.quality.checks import run_checks
 from shelfcast.quality.profiling import profile_anomalies
 from shelfcast.quality.suite import HEALTH_CHECKS, fact_rules
-from shelfcast.queries.context import catalog_of, star_of, tables_of
+from shelfcast.queries.context import catalog_of, new_warehouse, staged_catalog, star_of, tables_of
 from shelfcast.schemas import CATEGORIES, EVENT_TYPES, SNAP_FLAGS, STATES
 from shelfcast.sources.base import SLICE_COLUMNS, DateWindow
 from shelfcast.sources.csv_files import LAYOUTS
@@ -43,6 +44,10 @@ LAYER_STEPS = {
     "sales_fact": ("sales_with_prices", "fact_daily_sales"),
     "forecast_fact": ("forecast_raw_output", "fact_forecast_daily"),
 }
+# The chain's own count of its range and its stores.
+CHAIN_SIZES = reconciliation.ExpectedSizes(
+    items=3049, categories=3, departments=7, stores_by_state={"CA": 4, "TX": 3, "WI": 3}
+)
 
 
 def _identified(rows: DataFrame, period: Column | str) -> DataFrame:
@@ -153,9 +158,18 @@ def verify_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.verify_dimensions(*inputs)
 
 
+def check_dimension_sizes(
+    spark: SparkSession, folder: str, sizes: reconciliation.ExpectedSizes = CHAIN_SIZES
+) -> DataFrame:
+    """The numbers of items, categories, departments, stores and states beside those expected."""
+    warehouse, names = new_warehouse(spark, folder), ["dim_item", "dim_store"]
+    build(warehouse, names)
+    return reconciliation.dimension_sizes(*map(warehouse.read, names), sizes)
+
+
 def verify_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The gates of the forecast layer, from its input through to its mart."""
-    return reconciliation.verify_forecast(catalog_of(spark, folder).read)
+    return reconciliation.verify_forecast(staged_catalog(spark, folder).read)
 
 
 def spot_check_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """The command line, from a source folder to a served forecast."""
 
+from datetime import timedelta
+
 from shelfcast.cli import main
-from tests.builders import calendar_of, day, price, sale, write_tables
+from shelfcast.sources.tables import ParquetTable
+from tests.builders import calendar_of, day, loaded, price, sale, write_tables
 
 
 def test_commands_build_on_one_another(spark, tmp_path, monkeypatch):
@@ -17,11 +20,20 @@ def test_commands_build_on_one_another(spark, tmp_path, monkeypatch):
     assert main(["forecast", root, "--mode", "fast", "--horizon", "7", "--strict"]) == 0
     assert main(["dashboard", root]) == 0
 
-    served = spark.read.parquet(f"{root}/serving/forecast_vs_actual")
+    served = ParquetTable(spark, f"{root}/serving/forecast_vs_actual").read()
     assert dict(served.groupBy("series_type").sum("revenue_usd").collect()) == {
         "Actual": 70 * 8,
         "Forecast": 7 * 8,
     }
+    assert main(["reconcile", root, "--strict"]) == 0
     assert main(["check", root]) == 0
     assert main(["check", root, "--strict"]) == 1
     assert main(["refresh", source, root, str(day(70))]) == 1
+
+
+def test_a_stale_source_fails_a_strict_check(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.cli.build_session", lambda: spark)
+    sales, prices = [sale(0, 1), sale(0, 0, "pear")], [price(0, "2")]
+    source = write_tables(tmp_path, calendar=calendar_of(1), sales_train=sales, sell_prices=prices)
+    command = ["check", f"{tmp_path}/warehouse", "--landed", source, "--strict", "--run-at"]
+    assert [main([*command, str(loaded(0) + timedelta(hours=age))]) for age in (72, 73)] == [0, 1]

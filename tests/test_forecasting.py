@@ -6,14 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfcast.forecasting import additive, arima, item_store, price_and_events, smoothing
+from shelfcast.forecasting import additive, arima, item_store, poisson, price_and_events, smoothing
 from shelfcast.forecasting.forecaster import METHODS, Forecaster
 from shelfcast.forecasting.validation import cross_validate, holdout_forecast
 from shelfcast.plans.forecast import as_published, train_and_publish
+from shelfcast.plans.replay import ForecastHistory
 from shelfcast.queries import forecasts
 from shelfcast.queries.statements import sql_statements
 from shelfcast.sources.tables import ParquetTable
-from tests.builders import calendar_row, catalog_of, day, demand_of, price, sale
+from tests.builders import calendar_row, catalog_of, day, demand_of, loaded, price, sale
 from tests.comparison import assert_same_rows, connect, rows_of
 
 WEEK = np.array([30.0, 25, 4, 5, 6, 0, 12])
@@ -130,6 +131,9 @@ def test_published_forecast_can_be_made_again_from_the_saved_model(spark, tmp_pa
     assert {row.ts.date() for row in rows} == {day(number) for number in range(200, 210)}
     assert all(abs(row.forecast) < 0.01 for row in rows if row.series == "zero")
     assert rows_of(ParquetTable(spark, f"{tmp_path}/skipped").read()) == [("new", 10)]
+    best = ParquetTable(spark, f"{tmp_path}/metrics").read().where("is_best")
+    methods = {row.series: row.method for row in rows}
+    assert methods == {"younger": "smoothing"} | dict(best.select("item_id", "method").collect())
 
     longer = Forecaster.load(spark, f"{tmp_path}/model").forecast(40)
     assert_same_rows(rows_of(as_published(longer.where("step <= 10"), "method")), rows)
@@ -155,6 +159,62 @@ def test_planned_price_cut_and_event_raise_the_forecast(spark):
     assert [row.forecast for row in result.collect()] == pytest.approx(wanted, rel=0.05)
 
 
+def test_a_deep_clearance_is_a_price_move_but_one_stores_typing_error_is_not(spark):
+    usual = [price(week, "10", store=store) for week in range(4) for store in "abc"]
+    changed = [price(4, "3.5", store=store) for store in "abc"] + [price(3, "9999", store="a")]
+    prices = catalog_of(spark, 1, prices=usual + changed).read("stage_prices")
+    moves = dict(price_and_events.weekly_price_plan(prices).select("wm_yr_wk", "price_move").collect())
+    assert (moves[103], moves[104]) == pytest.approx((0, np.log(0.35)))
+
+
+@pytest.mark.parametrize("week", [[9000, 1, 1, 1, 1, 1, 1], [30, -2, 5, 5, 5, 5, 5], [-1] * 7])
+def test_regression_keeps_the_total_of_spikes_and_returns(week):
+    steps = np.arange(-139, 29)
+    days = pd.DataFrame({"step": steps, "units": np.resize(week, 168), "weekday": steps % 7})
+    mean, deviation = poisson.fit_and_predict(days, ["weekday"], [])
+    assert mean.sum() == pytest.approx(4 * sum(week), rel=0.01) and np.isfinite(deviation).all()
+
+
+def test_a_publication_knows_only_what_had_landed_and_a_rerun_replaces_it(spark, tmp_path):
+    sales = [sale(n, 4) for n in range(130)] + [sale(n, 1, "pear") for n in range(40, 130)]
+    sales += [sale(n, 10, loaded_at=loaded(90)) for n in range(130)]
+    history = ForecastHistory(catalog_of(spark, 130, sales), str(tmp_path))
+    assert history.past_origins(2) == [day(73), day(101)]
+    history.publish([day(73), day(89)])
+    rows = history.publish([day(89), day(90)]).where("item_id = 'apple'").collect()
+    levels = Counter((row.published_at.date(), round(row.forecast, 2)) for row in rows)
+    assert levels == {(day(74), 4): 28, (day(90), 4): 28, (day(91), 10): 28}
+    assert rows_of(history.skipped.read().select("item_id", "history_days").orderBy("origin")) == [
+        ("pear", days) for days in (34, 50, 51)
+    ]
+    accuracy = history.accuracy.read().orderBy("published_at").collect()
+    assert accuracy[2].wape_change == pytest.approx(6 / 4 - 6 / (10 + 27 * 4))
+
+
+def test_replayed_forecasts_beat_the_trailing_mean(spark, medium_folder):
+    result = forecasts.forecast_replay(spark, medium_folder).toPandas()
+    demand = table_of(medium_folder, "forecast_input")
+    units = demand.pivot(index="sale_date", columns="series_id", values="units_sold")
+    trailing = units.asfreq("D").fillna(0).rolling(28).mean().stack()
+    origins = result.published_at.dt.normalize() - pd.Timedelta(days=1)
+    baseline = trailing.loc[list(zip(origins, result.item_id, strict=True))].to_numpy()
+    errors = [(result.actual_units - made).abs().sum() for made in (result.forecast, baseline)]
+    assert origins.nunique() == 10 and errors[0] <= 1.05 * errors[1]
+    assert 0.75 <= result.actual_units.between(result.lower_bound, result.upper_bound).mean() <= 0.995
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_accuracy_at_a_cutoff_that_no_setting_was_chosen_on(spark, medium_folder, method):
+    demand = table_of(medium_folder, "forecast_input")
+    demand = demand[demand.sale_date <= demand.sale_date.max() - pd.Timedelta(days=425)]
+    panel = spark.createDataFrame(demand.assign(sale_date=demand.sale_date.dt.date))
+    result = holdout_forecast(panel, method).forecasts.toPandas()
+    units = demand.pivot(index="sale_date", columns="series_id", values="units_sold")
+    baseline = result.item_id.map(units.asfreq("D").fillna(0).iloc[-56:-28].mean())
+    errors = [(result.actual_units - made).abs().sum() for made in (result.forecast, baseline)]
+    assert errors[0] <= HOLDOUT_QUERIES[getattr(forecasts, f"forecast_{method}")] * errors[1]
+
+
 def test_item_store_series_keep_their_level_and_weekday(spark):
     sales = [sale(n, 70 * (n % 7 == 2)) for n in range(140)]
     sales += [sale(n, 0, store="idle") for n in range(140)] + [sale(139, 1, store="new")]
@@ -201,6 +261,7 @@ def test_refreshed_forecast_is_valued_at_recent_prices(spark, awkward_folder):
         forecasts.forecast_from_saved_model,
         forecasts.forecast_train_publish,
         forecasts.forecast_refresh,
+        forecasts.forecast_replay,
     ],
 )
 def test_no_sales_give_no_forecasts(spark, empty_folder, query):

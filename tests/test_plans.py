@@ -2,8 +2,9 @@
 
 import re
 
-from shelfcast.queries import analytics
-from shelfcast.queries.context import catalog_of
+from shelfcast.plans.profile import PROFILED_TABLES
+from shelfcast.queries import analytics, quality
+from shelfcast.queries.context import catalog_of, staged_catalog
 from tests.builders import day
 from tests.comparison import plan_of
 
@@ -11,7 +12,13 @@ from tests.comparison import plan_of
 def test_fact_reads_only_the_columns_it_needs_and_runs_no_python(spark, small_folder):
     plan = plan_of(catalog_of(spark, small_folder).read("fact_daily_sales"))
     assert "<item_id:string,store_id:string,d:string,sales:int,loaded_at:timestamp_ntz>" in plan
-    assert "Python" not in plan
+    assert "Python" not in plan and "SortAggregate" not in plan
+
+
+def test_reports_on_many_models_choose_between_versions_only_once(spark, small_folder):
+    staged = staged_catalog(spark, small_folder)
+    reports = [quality.verify_forecast(spark, small_folder), *map(staged.read, PROFILED_TABLES)]
+    assert not any("max_by" in plan_of(report) for report in reports)
 
 
 def test_repeated_rows_are_combined_before_the_shuffle(spark, small_folder):

@@ -1,7 +1,7 @@
 """Every kind of check is seen to fail on its own defect, and profiles count what is there."""
 
 import json
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from shelfcast.plans.profile import PROFILED_TABLES, write_profile
 from shelfcast.quality import checks, reconciliation, timeliness, violations
 from shelfcast.quality.suite import MODEL_CHECKS
 from shelfcast.queries import quality, warehouse
-from shelfcast.queries.context import catalog_of as catalog_in
+from shelfcast.queries.context import staged_catalog
 from shelfcast.queries.statements import sql_statements
 from tests.builders import calendar_of, catalog_of, day, forecast, loaded, price, sale, write_tables
 from tests.comparison import assert_same_rows, connect, rows_of
@@ -33,6 +33,8 @@ def test_checks_count_their_violations(flawed):
         (checks.not_null("units", where="key <> 'z'")[0], 0),
         (checks.unique("key"), 2),
         (checks.unique("key", "units"), 0),
+        (checks.unique("key", large=True), 2),
+        (checks.unique("key", "units", large=True), 0),
         (checks.within("units", 0, 10), 2),
         (checks.within_size_of("units", "parent"), 3),
         (checks.accepted_values("key", ["a", "b"]), 1),
@@ -171,16 +173,25 @@ def test_profile_report_equals_counting_every_value(spark, awkward_folder, tmp_p
         with connect(awkward_folder) as connection:
             statement = statements.get(table, f"FROM {table}")
             columns = connection.sql(f"DESCRIBE {statement}").fetchall()
-            cells = zip(*connection.sql(statement).fetchall(), strict=True)
-        for (name, kind, *_), column in zip(columns, cells, strict=True):
+            rows = connection.sql(statement).fetchall()
+            key = ", ".join(PROFILED_TABLES[table])
+            keys = len(connection.sql(f"SELECT DISTINCT {key} FROM ({statement})").fetchall())
+        grain = keys, "PASS" if keys == len(rows) else "FAIL"
+        for (name, kind, *_), column in zip(columns, zip(*rows, strict=True), strict=True):
             values = [value for value in column if value is not None]
-            signs = (None, None)
+            signs, dates, numbers = [None] * 2, [None] * 3, [None] * 3
             if kind.startswith(("INTEGER", "BIGINT", "DECIMAL", "DOUBLE")):
                 signs = (values.count(0), sum(value < 0 for value in values))
+                if name != "wm_yr_wk":
+                    numbers = map(float, (min(values), max(values), sum(values) / len(values)))
+            if kind == "DATE" or name == "date":
+                days = {date.fromisoformat(str(value)) for value in values}
+                dates = min(days), max(days), len(days)
             distinct = None if kind == "DOUBLE" else len(set(values))
-            wanted.append((table, name, len(column), len(column) - len(values), distinct, *signs))
+            counts = len(column), len(column) - len(values), distinct, *signs
+            wanted.append((table, name, *counts, *grain, *dates, *numbers))
 
-    report = write_profile(catalog_in(spark, awkward_folder), str(tmp_path))
+    report = write_profile(staged_catalog(spark, awkward_folder), str(tmp_path))
     assert_same_rows(rows_of(report.drop("layer")), wanted)
     files = (tmp_path / "profile").glob("*.json")
     written = [json.loads(line) for path in files for line in path.read_text().splitlines()]
