@@ -80,7 +80,7 @@ def pack_series(
     units = F.flatten(runs)
     if start is not None:
         units = F.concat(_missing_days(F.datediff(days[0].sale_date, F.lit(start))), units)
-    return packed.select("series_id", units.alias("units"))
+    return packed.select("series_id", *by, units.alias("units"))
 
 
 def calendar_dates(calendar: DataFrame) -> list[date]:
