@@ -15,7 +15,6 @@ with the shingles of all. A similarity equal to the threshold links. An empty ta
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +23,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.batches import mixed, offsets_of
+from shelfcast.llm.batches import offsets_of
 from shelfcast.llm.components import connected_components, with_component
 from shelfcast.llm.corpus import identified_texts, one_row_per_id, quoted, stored, text_bytes
 from shelfcast.llm.shared_keys import NOTE, record_type, shared_keys
@@ -92,13 +90,7 @@ class Similarity:
         notes["doc_id"], notes["count"] = doc_ids, NOTE
         return records
 
-    def profiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of `PROFILES` for each document."""
-        for batch in batches:
-            rows = [self._profile(np.frombuffer(x, SHINGLE)) for x in batch["records"].to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, PROFILES)
-
-    def _profile(self, records: np.ndarray) -> dict:
+    def profile(self, records: np.ndarray) -> dict:
         """A document's size and, unless it has too many unique shingles to link, its prefix.
 
         Unique shingles come first in the order and match nothing, so only their number matters.
@@ -170,8 +162,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _distinct_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each document's `size` and `set_id`, and the profile of each set that may have links."""
     texts = identified_texts(documents)
-    shared = shared_keys(texts, similarity.shingles, SHINGLE, text_bytes(texts) / BYTES_PER_WORD)
-    profiles = stored(shared.mapInArrow(similarity.profiles, from_arrow_schema(PROFILES)), "sets")
+    words, summary = text_bytes(texts) / BYTES_PER_WORD, (similarity.profile, PROFILES)
+    profiles = stored(shared_keys(texts, similarity.shingles, SHINGLE, words, summary), "sets")
     digests = profiles.where(F.col("digest").isNotNull()).select("doc_id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("set_id"))
     copies = digests.join(firsts, "digest").where(F.col("doc_id") != F.col("set_id"))

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.batches import binary_array, bounded_batches, mixed, run_bounds
 from shelfcast.llm.corpus import parts_needed, ship_package, shuffle_partitions
@@ -24,6 +25,7 @@ BUCKET_RECORDS = 1 << 19
 # The `count` of a record that is not an occurrence but a note to its document.
 NOTE = 0
 PACKETS = "bucket long, packet binary"
+RECORDS = "doc_id long, records binary"
 
 
 def record_type(*payload: tuple[str, str]) -> np.dtype:
@@ -36,12 +38,16 @@ def shared_keys(
     records_of: Callable[[pa.RecordBatch], np.ndarray],
     record: np.dtype,
     expected_records: float,
+    summary: tuple[Callable[[np.ndarray], dict], pa.Schema] | None = None,
 ) -> DataFrame:
     """Each `doc_id` with the bytes of its `records` whose key occurs at least twice.
 
     `records_of` gives a batch's occurrences with a `count` of 1. They come back, in no particular
     order, with the key's count in the corpus or `SATURATED`: the same for all occurrences of a key.
     Notes always come back. Documents to which nothing comes back have no row.
+
+    A `summary` turns each document's records into a row of its schema instead. It runs in the same
+    Python worker, where a following map would start a second one in every task.
     """
     ship_package(texts.sparkSession)
     buckets = max(parts_needed(expected_records, BUCKET_RECORDS), 2 * shuffle_partitions(texts))
@@ -68,6 +74,9 @@ def shared_keys(
         records = _joined(list(_unpacked(packets.to_batches(), record)), record)
         records = records.take(np.argsort(records["doc_id"]))
         bounds = run_bounds(records["doc_id"])
+        if summary:
+            describe, schema = summary
+            return pa.Table.from_pylist(list(map(describe, np.split(records, bounds[1:-1]))), schema)
         return pa.table(
             {"doc_id": records["doc_id"][bounds[:-1]], "records": binary_array(records, bounds)}
         )
@@ -79,7 +88,7 @@ def shared_keys(
         .groupBy("bucket")
         .applyInArrow(count, PACKETS)
         .groupBy("bucket")
-        .applyInArrow(gather, "doc_id long, records binary")
+        .applyInArrow(gather, from_arrow_schema(summary[1]) if summary else RECORDS)
     )
 
 
