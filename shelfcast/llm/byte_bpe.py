@@ -27,7 +27,7 @@ from shelfcast.llm.batches import (
     steps,
     text_steps,
 )
-from shelfcast.llm.corpus import ship_package
+from shelfcast.llm.corpus import once_per_worker
 from shelfcast.llm.tokenizer import PieceMemo, split_words
 
 # How the public 50k byte-level vocabularies split a text before merging.
@@ -53,7 +53,7 @@ class BacktrackingEncoder:
         self._compatible = lru_cache(MEMO_PAIRS)(self._stay_apart)
         # No match of the usual pattern crosses the start of a word, so only new words are split.
         self._by_words = pattern == SPLIT_PATTERN
-        self._memo = PieceMemo(self._encode_word if self._by_words else self.encode_piece)
+        self._memo = PieceMemo()
         by_rank = {rank: token for token, rank in ranks.items()}
         self._bytes = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
 
@@ -126,10 +126,11 @@ class BacktrackingEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; a null text counts as empty."""
         split = split_words if self._by_words else self._split_pieces
+        encode_new = self._encode_word if self._by_words else self.encode_piece
         lists = [pa.array([], pa.list_(pa.int32()))]
         for step in text_steps(texts, STEP_SIZE):
             pieces, first_pieces = split(texts[step].fill_null(""))
-            ids, offsets = self._memo.encode(pieces)
+            ids, offsets = self._memo.encode(pieces, encode_new)
             lists.append(list_array(ids.view(np.int32), offsets[first_pieces]))
         return pa.concat_arrays(lists)
 
@@ -152,11 +153,6 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-@lru_cache(maxsize=1)
-def _encoder(content: bytes, pattern: str) -> BacktrackingEncoder:
-    return BacktrackingEncoder(parse_ranks(content), pattern)
-
-
 class ByteBpe:
     """Column functions that encode and decode by a rank file, without special tokens.
 
@@ -166,16 +162,16 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
-        ship_package(spark)
-        content = spark.sparkContext.broadcast(Path(ranks_path).read_bytes())
+        ranks = parse_ranks(Path(ranks_path).read_bytes())
+        load_encoder = once_per_worker(spark, BacktrackingEncoder, ranks, pattern)
 
         @F.arrow_udf("array<int>")
         def bpe_encode(texts: pa.Array) -> pa.Array:
-            return _encoder(content.value, pattern).encode(texts)
+            return load_encoder().encode(texts)
 
         @F.arrow_udf("binary")
         def bpe_decode(ids: pa.Array) -> pa.Array:
-            return _encoder(content.value, pattern).decode(ids)
+            return load_encoder().decode(ids)
 
         # Otherwise the optimizer would encode again for every expression that uses the ids.
         self._encode, self._decode = bpe_encode.asNondeterministic(), bpe_decode

@@ -4,14 +4,19 @@ import io
 import math
 import os
 import zipfile
+from collections.abc import Callable
+from functools import cached_property, partial
 from pathlib import Path
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import scratch_folder
+from shelfcast import session
 from shelfcast.sources.files import Location
 
+Built = TypeVar("Built")
+
 PACKAGE_ARCHIVE = "shelfcast-package.zip"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -78,20 +83,17 @@ def parts_needed(total: float, part_size: int) -> int:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a Parquet table in the shared folder, and read them from there.
+    """Compute `rows` once into Parquet in the shared folder, and read them from there.
 
-    Unlike a checkpoint, the table is compressed and its readers skip the columns they don't need.
-    Nothing will read the shuffles behind it again, so Spark is asked to release them at once.
+    Nothing will read the shuffles behind them again, so Spark is asked to release these at once.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    setting = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    settings = rows.sparkSession.conf
+    usual = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.option("parquet.block.size", 32 << 20).parquet(path)
+        return session.stored(rows, label)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, setting)
-    return spark.read.schema(rows.schema).parquet(path)
+        settings.set(SHUFFLE_CLEANUP, usual)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -100,10 +102,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once for each application.
-
-    Workers that import the code keep loaded vocabularies and memos from one task to the next.
-    """
+    """Send this package to the executors, once for each application."""
     context = spark.sparkContext
     if any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles):
         return
@@ -111,6 +110,26 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    file = Location(spark, scratch_folder(spark, "code")).child(PACKAGE_ARCHIVE)
+    file = Location(spark, session.scratch_folder(spark, "code")).child(PACKAGE_ARCHIVE)
     file.write_bytes(content.getvalue())
     context.addPyFile(file.uri())
+
+
+def once_per_worker(spark: SparkSession, build: Callable[..., Built], *args) -> Callable[[], Built]:
+    """A function for tasks that gives `build(*args)`, built only once by each Python worker.
+
+    It lives in a broadcast, so a worker lets go of it, and of all that it has memoised, as soon as
+    it turns to other work.
+    """
+    ship_package(spark)
+    recipe = spark.sparkContext.broadcast(_Recipe(partial(build, *args)))
+    return lambda: recipe.value.built
+
+
+class _Recipe:
+    def __init__(self, build: Callable[[], object]):
+        self._build = build
+
+    @cached_property
+    def built(self) -> object:
+        return self._build()

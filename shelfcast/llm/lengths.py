@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import or_zero
 from shelfcast.llm.batches import bounded_batches
 from shelfcast.llm.corpus import stored, text_or_empty
-from shelfcast.llm.tokenizer import SharedTokenizer
+from shelfcast.llm.tokenizer import shared_encoder
 
 BAND_BITS = 10
 
@@ -26,10 +26,10 @@ def length_histogram(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     A null or empty text has length 0, and repeated rows count each time. An empty table gives no
     rows. Histograms of several corpora may be stacked before `suffix_sums`.
     """
-    tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_path)
+    load_encoder = shared_encoder(documents.sparkSession, tokenizer_path)
 
     def count_lengths(batches):
-        encoder = tokenizer.load()
+        encoder = load_encoder()
         for batch in bounded_batches(batches):
             lengths = np.diff(encoder.encode(batch["text"])[1])
             yield pa.record_batch([*np.unique_counts(lengths)], ["n_tokens", "n_documents"])

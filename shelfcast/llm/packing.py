@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.batches import bounded_batches
 from shelfcast.llm.corpus import stored, texts_of
-from shelfcast.llm.tokenizer import SharedTokenizer
+from shelfcast.llm.tokenizer import shared_encoder
 
 ID_BYTES = 4
 TASKS_PER_MERGE = 64
@@ -133,10 +133,10 @@ def pack(
     """
     if min(capacity, open_windows) < 1:
         raise ValueError("capacity and open_windows must be at least 1.")
-    tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_path)
+    load_encoder = shared_encoder(documents.sparkSession, tokenizer_path)
 
     def pack_partition(batches):
-        encoder, packer = tokenizer.load(), BestFit(capacity, open_windows, max_padding)
+        encoder, packer = load_encoder(), BestFit(capacity, open_windows, max_padding)
 
         def closed():
             for batch in bounded_batches(batches):

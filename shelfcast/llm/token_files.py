@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import STEP_BYTES, binary_array, bounded_batches, offsets_of, steps
 from shelfcast.llm.corpus import identified_texts, ship_package, stored
 from shelfcast.llm.elias_fano import EliasFano
-from shelfcast.llm.tokenizer import SharedTokenizer
+from shelfcast.llm.tokenizer import shared_encoder
 from shelfcast.operators.frames import running_total
 from shelfcast.sources.files import Location
 
@@ -94,10 +94,10 @@ def write_token_files(
     An empty table gives an empty manifest.
     """
     spark = documents.sparkSession
-    tokenizer, folder = SharedTokenizer(spark, tokenizer_path), Location(spark, folder).uri()
+    load_encoder, folder = shared_encoder(spark, tokenizer_path), Location(spark, folder).uri()
 
     def write_shards(batches):
-        encoder = tokenizer.load()
+        encoder = load_encoder()
         id_type = "<u2" if max(encoder.vocabulary_size - 1, end_id or 0) < 1 << 16 else "<u4"
 
         def encoded():

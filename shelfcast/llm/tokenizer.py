@@ -3,7 +3,6 @@
 import json
 import string
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 from struct import pack
 
@@ -13,9 +12,9 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelfcast.llm.batches import binary_array, bytes_and_offsets, offsets_of
-from shelfcast.llm.corpus import ship_package
+from shelfcast.llm.corpus import once_per_worker
 
-MEMO_PIECES = 800_000
+MEMO_PIECES = 690_000
 MEMO_PIECE_BYTES = 48
 
 # A tokenizer with exactly these steps lower-cases, drops white space and never joins a letter to
@@ -48,23 +47,22 @@ BYTE_KINDS = bytes(
 class PieceMemo:
     """Encodes many pieces of text, remembering the ids of a bounded number of distinct ones."""
 
-    def __init__(self, encode_new: Callable[[bytes], list[int]]):
-        self._encode_new = encode_new
+    def __init__(self):
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, pieces: pa.Array, encode_new: Callable[[bytes], list[int]]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The concatenated ids of the pieces, and where each piece's ids start."""
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, distinct))
         for index in [index for index, known in enumerate(packed) if known is None]:
-            ids = self._encode_new(distinct[index])
+            ids = encode_new(distinct[index])
             packed[index] = pack(f"<{len(ids)}I", *ids)
-            if len(distinct[index]) <= MEMO_PIECE_BYTES:
+            # Frequent pieces turn up early, so a full memo has little to gain from later ones.
+            if len(self._known) < MEMO_PIECES and len(distinct[index]) <= MEMO_PIECE_BYTES:
                 self._known[distinct[index]] = packed[index]
-        # Frequent pieces turn up early, so the latest arrivals are the ones to forget.
-        while len(self._known) > MEMO_PIECES:
-            self._known.popitem()
         data, offsets = bytes_and_offsets(pa.array(packed, pa.large_binary()).take(coded.indices))
         return data.view("<u4"), offsets // 4
 
@@ -77,13 +75,13 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._memo = PieceMemo(self._ask) if _encodes_word_by_word(definition) else None
+        self._memo = PieceMemo() if _encodes_word_by_word(definition) else None
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The concatenated ids of the texts, each followed by `end_id`, and where each starts."""
         if self._memo:
             words, first_words = split_words(texts, fold=True)
-            ids, word_offsets = self._memo.encode(words)
+            ids, word_offsets = self._memo.encode(words, self._ask)
             offsets = word_offsets[first_words]
         else:
             encoded = map(self._ask, texts.cast(pa.large_binary()).to_pylist())
@@ -98,20 +96,9 @@ class TextEncoder:
         return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
 
-class SharedTokenizer:
-    """A tokenizer file, read once by the application and loaded once by each Python worker."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        ship_package(spark)
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-
-    def load(self) -> TextEncoder:
-        return _encoder(self._definition.value)
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> TextEncoder:
-    return TextEncoder(definition)
+def shared_encoder(spark: SparkSession, path: str) -> Callable[[], TextEncoder]:
+    """For tasks: the encoder of a tokenizer file, which only the application needs to reach."""
+    return once_per_worker(spark, TextEncoder, Path(path).read_text(encoding="utf-8"))
 
 
 def _encodes_word_by_word(definition: str) -> bool:
