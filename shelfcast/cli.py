@@ -240,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     command("dashboard", _dashboard, root, landed)
     check = command("check", _check, root, landed, strict, fresh)
     check.add_argument(
-        "--sizes", type=Path, help="a JSON file with items, categories, departments, stores_by_state"
+        "--sizes", type=Path, help="a JSON file: items, categories, departments, stores_by_state"
     )
     command("reconcile", _reconcile, root, landed, strict)
     replay = command("replay", _replay, root, landed)

@@ -32,7 +32,8 @@ def training_series(
     """
     by_series = demand.repartition(fitting_tasks(demand.sparkSession), "series_id")
     own_end = F.max("sale_date").over(Window.partitionBy("series_id"))
-    ended = checkpointed(pack_series(by_series.withColumn("end", own_end), F.col("end"), by=["end"]))
+    by_series = by_series.withColumn("end", own_end)
+    ended = checkpointed(pack_series(by_series, F.col("end"), by=["end"]))
     last = ended.agg(F.max("end")).first()[0]
     since_end = F.array_repeat(F.lit(None).cast("bigint"), F.datediff(F.lit(last), "end"))
     packed = ended.withColumn("units", F.concat("units", since_end))

@@ -28,13 +28,15 @@ def forecast_input(sales: DataFrame, series: Sequence[str] = ("item_id",)) -> Da
     )
 
 
-def demand_as_loaded(sales: DataFrame, calendar: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
+def demand_as_loaded(
+    sales: DataFrame, calendar: DataFrame, cutoffs: Sequence[datetime]
+) -> DataFrame:
     """Item demand from landed sales: `units_sold` as of now, and as `known` before each cutoff.
 
     `known` has one element for each cutoff, null where no row had landed yet.
     """
     names = [f"known_{number}" for number in range(len(cutoffs))]
-    earlier = [last_loaded("sales", at).alias(name) for at, name in zip(cutoffs, names, strict=True)]
+    earlier = [last_loaded("sales", at).alias(names[n]) for n, at in enumerate(cutoffs)]
     return (
         with_sale_date(sales, calendar)
         .groupBy("sale_date", "store_id", F.col("item_id").alias("series_id"))

@@ -77,14 +77,18 @@ def price_signals(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
         before = F.lag(column).over(item.orderBy("week_start"))
         return ratio(F.col(column) - before, before)
 
-    changes = {"price_change_pct": change("avg_price"), "demand_change_pct": change("avg_units_sold")}
+    changes = {
+        "price_change_pct": change("avg_price"),
+        "demand_change_pct": change("avg_units_sold"),
+    }
+    means = ("avg_price", "avg_units_sold")
     quartile = F.ntile(4).over(item.orderBy("avg_price", "week_start")).alias("price_bucket")
     return (
         _weekly(star, _priced_sales(star, filters.reaching_back()), filters, "item_id")
         .join(star.items, "item_id")
         .withColumns(changes)
         .where("is_shown")
-        .select("item_id", "week_start", "cat_id", "avg_price", "avg_units_sold", quartile, *changes)
+        .select("item_id", "week_start", "cat_id", *means, quartile, *changes)
     )
 
 
@@ -146,9 +150,9 @@ def price_volume_split(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     """
     month_before = filters.start and (filters.start.replace(day=1) - timedelta(1)).replace(day=1)
     sales = _priced_sales(star, replace(filters, start=month_before))
-    monthly = sales.groupBy("item_id", month_start("sale_date")).agg(*sales_totals(), filters.shows())
+    monthly = sales.groupBy("item_id", month_start("sale_date"))
     # Each item-month counts twice: as itself, and as the month before the next one.
-    roles = monthly.withColumn("age", F.explode(F.lit([0, 1])))
+    roles = monthly.agg(*sales_totals(), filters.shows()).withColumn("age", F.explode(F.lit([0, 1])))
 
     def months_ago(age: int, column: str) -> Column:
         return or_zero(F.max(F.when(F.col("age") == age, F.col(column))))

@@ -127,7 +127,7 @@ def build_if_fresh(
     warn_hours: float = WARN_HOURS,
     error_hours: float = ERROR_HOURS,
 ) -> list[Outcome]:
-    """Build only if no source is stale at `run_at`; otherwise raise and leave all models as they are.
+    """Build only if no source is stale at `run_at`; otherwise raise and change no model.
 
     Either way, each source's age and status are stored in the audit table `freshness`.
     """

@@ -57,8 +57,8 @@ def merge_by_load_time(target: ParquetTable, source: Source) -> DataFrame:
     """Apply every sales and price row that arrived since the last merge, whatever its sale date.
 
     Unless rows have vanished from the source, the target ends up equal to a full rebuild. Returns
-    the rows written, with a `change_type` of 'inserted' or 'updated'. The times reached are published
-    with the rows, so a run that stops is simply done again.
+    the rows written, with a `change_type` of 'inserted' or 'updated'. The times reached are
+    published with the rows, so a run that stops is simply done again.
     """
     reached = reached_marks(source, SLICE_COLUMNS)
     calendar = stage_calendar(source.read("calendar"))

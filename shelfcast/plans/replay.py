@@ -27,7 +27,7 @@ def published_at(origin: date) -> datetime:
 
 
 class ForecastHistory:
-    """Keeps every publication in `folder`: its `forecasts`, its `skipped` items and its `accuracy`."""
+    """Keeps every publication in `folder`: its `forecasts`, `skipped` items and `accuracy`."""
 
     def __init__(self, catalog: Catalog, folder: str, horizon: int = HORIZON):
         self.catalog = catalog
@@ -57,8 +57,9 @@ class ForecastHistory:
             zip(range(len(origins)), origins, times, strict=True),
             "cutoff int, origin date, published_at timestamp_ntz",
         )
+        versions = F.posexplode("known").alias("cutoff", "units_sold")
         known = (
-            demand.select("series_id", "sale_date", F.posexplode("known").alias("cutoff", "units_sold"))
+            demand.select("series_id", "sale_date", versions)
             .join(F.broadcast(publications), "cutoff")
             .where(F.col("units_sold").isNotNull() & (F.col("sale_date") <= F.col("origin")))
         )
@@ -80,6 +81,7 @@ class ForecastHistory:
 
 def publication_accuracy(scored: DataFrame) -> DataFrame:
     """Each publication's accuracy and interval coverage, and its change in WAPE from the last."""
+    wape_before = F.lag("wape").over(Window.orderBy("published_at"))
     is_covered = F.col("actual_units").between(F.col("lower_bound"), F.col("upper_bound"))
     return (
         scored.groupBy("published_at")
@@ -88,7 +90,7 @@ def publication_accuracy(scored: DataFrame) -> DataFrame:
             *accuracy_metrics("actual_units", "forecast"),
             F.avg(is_covered.cast("int")).alias("coverage"),
         )
-        .withColumn("wape_change", F.col("wape") - F.lag("wape").over(Window.orderBy("published_at")))
+        .withColumn("wape_change", F.col("wape") - wape_before)
     )
 
 

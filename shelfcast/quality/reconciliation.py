@@ -222,8 +222,8 @@ def dimension_sizes(items: DataFrame, stores: DataFrame, sizes: ExpectedSizes) -
     ]
 
     def distinct(rows: DataFrame, **columns: str) -> DataFrame:
-        counts = rows.agg(*[F.count_distinct(column).alias(name) for name, column in columns.items()])
-        return labelled(counts.unpivot([], None, "check_name", "count"), state_id=None)
+        counts = [F.count_distinct(column).alias(name) for name, column in columns.items()]
+        return labelled(rows.agg(*counts).unpivot([], None, "check_name", "count"), state_id=None)
 
     found = [
         distinct(items, items="item_id", categories="cat_id", departments="dept_id"),

@@ -131,7 +131,8 @@ def backtest_with_future_days(spark: SparkSession, folder: str) -> DataFrame:
 def recent_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's mean price over the last 29 days, which values its forecast."""
     days = forecast_marts.RECENT_PRICE_DAYS
-    return forecast_marts.recent_prices(catalog_of(spark, folder).read_recent("sales_with_prices", days))
+    priced = catalog_of(spark, folder).read_recent("sales_with_prices", days)
+    return forecast_marts.recent_prices(priced, days)
 
 
 def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,7 +103,7 @@ class ParquetTable:
         return {date.fromisoformat(day) for days in changes for day in days}
 
     def folders(self) -> list[str]:
-        """The plain Parquet folders that now make up the table, for readers without this library."""
+        """The plain Parquet folders that now make up the table, for any other reader."""
         return [f"{self.path}/{folder}" for folder, _ in self._current().parts.values()]
 
     def superseded_folders(self) -> list[str]:
@@ -304,7 +304,7 @@ class ParquetTable:
         try:
             return _Version.from_json(self._description(number).read_json())
         except (KeyError, TypeError, ValueError) as error:
-            raise TableStateError(f"{self.path} is damaged: version {number} is not valid.") from error
+            raise TableStateError(f"{self.path} is damaged in version {number}.") from error
 
     def _description(self, number: int) -> Location:
         return self._folder.child(f"_versions/{number:010}.json")

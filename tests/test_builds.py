@@ -166,7 +166,8 @@ def test_with_daily_partitions_a_run_rewrites_only_the_lookback(spark, tmp_path)
     refresh.run(day(21))
     assert [len(files(table) - old) for table, old in before.items()] == [1, 8, 8]
     assert_is_current(refresh, "stage_prices", "stage_sales", FACT)
-    assert refresh.warehouse.table("agg_sales_daily").changed_since(1) == set(map(day, range(14, 22)))
+    mart = refresh.warehouse.table("agg_sales_daily")
+    assert mart.changed_since(1) == set(map(day, range(14, 22)))
     recent = refresh.warehouse.read_recent("sales_with_prices", 2).inputFiles()
     assert len(files("stage_sales") & set(recent)) == 3
 

@@ -40,8 +40,9 @@ def test_prior_year_is_a_whole_month_from_before_the_first_date(spark):
 
 def test_a_category_with_only_older_sales_stays_in_the_trend(spark):
     star = catalog_of(spark, 50, [sale(0, 1, "kite", cat_id="HOBBIES"), sale(49, 1)]).star()
-    trend = dashboard.revenue_trend(star, Filters(start=day(49))).select("cat_id", "total_units_sold")
-    assert dict(trend.collect()) == {None: 1, "FOODS": 1, "HOBBIES": None}
+    trend = dashboard.revenue_trend(star, Filters(start=day(49)))
+    units = {row.cat_id: row.total_units_sold for row in trend.collect()}
+    assert units == {None: 1, "FOODS": 1, "HOBBIES": None}
 
 
 def test_the_first_chosen_month_is_split_against_the_month_before(spark):

@@ -163,7 +163,8 @@ def test_a_deep_clearance_is_a_price_move_but_one_stores_typing_error_is_not(spa
     usual = [price(week, "10", store=store) for week in range(4) for store in "abc"]
     changed = [price(4, "3.5", store=store) for store in "abc"] + [price(3, "9999", store="a")]
     prices = catalog_of(spark, 1, prices=usual + changed).read("stage_prices")
-    moves = dict(price_and_events.weekly_price_plan(prices).select("wm_yr_wk", "price_move").collect())
+    plan = price_and_events.weekly_price_plan(prices)
+    moves = dict(plan.select("wm_yr_wk", "price_move").collect())
     assert (moves[103], moves[104]) == pytest.approx((0, np.log(0.35)))
 
 
@@ -200,7 +201,8 @@ def test_replayed_forecasts_beat_the_trailing_mean(spark, medium_folder):
     baseline = trailing.loc[list(zip(origins, result.item_id, strict=True))].to_numpy()
     errors = [(result.actual_units - made).abs().sum() for made in (result.forecast, baseline)]
     assert origins.nunique() == 10 and errors[0] <= 1.05 * errors[1]
-    assert 0.75 <= result.actual_units.between(result.lower_bound, result.upper_bound).mean() <= 0.995
+    coverage = result.actual_units.between(result.lower_bound, result.upper_bound).mean()
+    assert 0.75 <= coverage <= 0.995
 
 
 @pytest.mark.parametrize("method", METHODS)

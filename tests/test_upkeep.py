@@ -14,8 +14,9 @@ PRICES = [price(week, "2") for week in range(9)]
 
 
 def assert_equals_rebuild(warehouse: Warehouse, *names: str) -> None:
+    rebuilt = Catalog(warehouse.source)
     for name in names:
-        assert_same_rows(rows_of(warehouse.read(name)), rows_of(Catalog(warehouse.source).read(name)))
+        assert_same_rows(rows_of(warehouse.read(name)), rows_of(rebuilt.read(name)))
 
 
 def test_corrections_touch_their_dates_and_new_attributes_restate_all(spark, tmp_path, monkeypatch):
@@ -28,7 +29,8 @@ def test_corrections_touch_their_dates_and_new_attributes_restate_all(spark, tmp
     sales += [sale(0, 7, loaded_at=loaded(51)), sale(51, 1, "pear")]
     merge_by_load_time(current().table(FACT), current().source)
     stale = reconcile_marts(current(), ["sales_by_store"]).where("measure = 'total_units_sold'")
-    assert sorted(rows_of(stale.select("sale_date", "stored_value", "current_value", "status"))) == [
+    stale = stale.select("sale_date", "stored_value", "current_value", "status")
+    assert sorted(rows_of(stale)) == [
         (day(0), 1, 7, "STALE"),
         (day(51), None, 1, "MISSING"),
     ]

@@ -1,8 +1,10 @@
 """Reports on seven sales rows, against results worked out by hand.
 
-    day 0, Saturday, "Fair", SNAP in CA   apple north 3 at $2, apple south 2 at $3, kite north 1 at $10
-    day 2, Monday, SNAP in TX             apple north 4 at $2, kite north 0 at $10
-    day 9, Monday of the next week        apple north 10 at $1, apple south 5 without a price
+Day 0 is a Saturday, the "Fair" and a SNAP day in CA; day 2 is a SNAP day in TX.
+
+    day 0   apple north 3 at $2, apple south 2 at $3, kite north 1 at $10
+    day 2   apple north 4 at $2, kite north 0 at $10
+    day 9   apple north 10 at $1, apple south 5 without a price
 """
 
 from datetime import date
@@ -186,7 +188,9 @@ def test_rankings(star):
 def test_baseline_accuracy_and_dense_demand(read):
     # Apple sells 5, 4 and 15 against baselines of 5 and 4.5; kite sells 1 and then 0.
     summary = read("evaluation_summary").select("item_id", "evaluated_observations", "mae", "bias")
-    assert_rows(summary, (None, 3, 12.5 / 3, 8.5 / 19), ("apple", 2, 5.75, 0.5), ("kite", 1, 1, None))
+    assert_rows(
+        summary, (None, 3, 12.5 / 3, 8.5 / 19), ("apple", 2, 5.75, 0.5), ("kite", 1, 1, None)
+    )
     dense = demand.dense_item_demand(read("forecast_input"), read("stage_calendar"))
     kites = [("kite", day(n), int(n == 0), n not in (0, 2)) for n in range(10)]
     assert_rows(dense.where("item_id = 'kite'"), *kites)
