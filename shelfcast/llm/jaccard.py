@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import offsets_of
+from shelfcast.llm.batches import mixed, offsets_of
 from shelfcast.llm.components import connected_components, with_component
 from shelfcast.llm.corpus import identified_texts, one_row_per_id, quoted, stored, text_bytes
 from shelfcast.llm.shared_keys import NOTE, record_type, shared_keys
@@ -33,6 +33,7 @@ MAX_MATCHES = 8
 # Verifying a pair costs about as much as this many list entries, plus one for every few shingles.
 VERIFY_ENTRIES = 4
 SHINGLES_PER_ENTRY = 8
+PARITY_BITS = 256
 CROWDED_LIST = 16
 LIST_ENTRIES_PER_SALT = 256
 BYTES_PER_WORD = 6
@@ -44,6 +45,7 @@ PROFILES = pa.schema(
         "size": pa.int64(),
         "digest": pa.binary(),
         "matches": pa.int32(),
+        "parity": pa.list_(pa.int64()),
         "prefix": pa.list_(pa.int64()),
         "shared": pa.list_(pa.int64()),
     }
@@ -94,7 +96,8 @@ class Similarity:
         """A document's size and, unless it has too many unique shingles to link, its prefix.
 
         Unique shingles come first in the order and match nothing, so only their number matters.
-        Only a set without any can equal another; it gets a digest.
+        Only a set without any can equal another; it gets a digest. Each shared shingle flips one bit
+        of `parity`, so two sets differ in at least as many shingles as their parities do in bits.
         """
         notes = records["count"] == NOTE
         keys, first = np.unique(records["key"][~notes], return_index=True)
@@ -106,10 +109,18 @@ class Similarity:
         frequencies = records["count"][~notes][first]
         order = np.argsort(frequencies, kind="stable")
         shared, spare = keys[order].view(np.int64), len(keys) - least_overlap
-        matches = cheapest_matches(frequencies[order], spare, size)
+        # Most partners are about as large as the set itself, and so read fewer of its lists.
+        usual_overlap = -(-2 * size * self.percent // (100 + self.percent))
+        matches = cheapest_matches(frequencies[order], len(keys) - usual_overlap, size)
         digest = hashlib.sha256(keys).digest() if len(keys) == size else None
-        prefix = shared[: spare + matches]
-        return profile | {"digest": digest, "matches": matches, "prefix": prefix, "shared": shared}
+        cells = np.bincount(mixed(keys).view(np.int64) % PARITY_BITS, minlength=PARITY_BITS)
+        return profile | {
+            "digest": digest,
+            "matches": matches,
+            "parity": np.packbits(cells % 2).view(np.int64),
+            "prefix": shared[: spare + matches],
+            "shared": shared,
+        }
 
 
 def cheapest_matches(frequencies: np.ndarray, spare: int, size: int) -> int:
@@ -118,6 +129,8 @@ def cheapest_matches(frequencies: np.ndarray, spare: int, size: int) -> int:
     The cost is the list entries that the prefix reads, plus the verification of its candidates.
     A candidate uses up m entries, and must be in one of the first `spare + 1` lists.
     """
+    if spare < 0:
+        return 1
     entries = np.cumsum(frequencies[: spare + MAX_MATCHES].astype(np.int64) - 1)[spare:]
     candidates = np.minimum(entries[0], entries // np.arange(1, len(entries) + 1))
     return int(np.argmin(entries + candidates * (VERIFY_ENTRIES + size / SHINGLES_PER_ENTRY))) + 1
@@ -180,17 +193,15 @@ def _index_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     `reach` is the largest required overlap for which the entry still counts. A list's leader is the
     set in which the shingle comes relatively earliest, so the one with the least of its own.
     """
-    entries = sets.select(
-        "set_id", "size", "matches", F.size("shared").alias("n_shared"), F.posexplode("prefix")
-    ).select(
-        F.col("col").alias("shingle"),
-        "set_id",
-        "size",
-        "matches",
-        (F.col("n_shared") - F.greatest(F.col("pos") + 1 - F.col("matches"), F.lit(0))).alias("reach"),
+    beyond_first = F.greatest(F.col("pos") + 1 - F.col("matches"), F.lit(0))
+    prefixes = sets.withColumn("n_shared", F.size("shared")).drop("digest", "shared")
+    entries = (
+        stored(prefixes, "prefixes")
+        .select("*", F.posexplode("prefix").alias("pos", "shingle"))
+        .withColumn("reach", F.col("n_shared") - beyond_first)
+        .drop("prefix", "pos")
     )
     centrality = F.struct((-F.col("reach") / F.col("size")).alias("order"), "set_id", "size", "reach")
-    entries = stored(entries, "prefixes")
     lists = entries.groupBy("shingle").agg(
         F.count("*").alias("length"),
         F.min("size").alias("least_size"),
@@ -217,11 +228,12 @@ def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs from different groups whose prefixes match as often as they demand.
 
     Entries in the group of their list's leader wait to be found and do not search, so a list that
-    is all one group costs nothing. Long lists are salted.
+    is all one group costs nothing. Long lists are salted. Sets that just miss a large group match most
+    of its members; their parities stop those matches before they become rows.
     """
     salts = F.ceil(F.col("length") / LIST_ENTRIES_PER_SALT)
     settled = (F.col("group") == F.col("leader_group")).alias("settled")
-    entry = F.struct("set_id", "size", "matches", "reach", "group", settled)
+    entry = F.struct("set_id", "size", "matches", "reach", "n_shared", "parity", "group", settled)
     searching = entries.where(~settled).select(
         "shingle", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), entry.alias("a")
     )
@@ -229,10 +241,13 @@ def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
         "shingle", F.pmod(F.xxhash64("set_id"), salts).alias("salt"), entry.alias("b")
     )
     a, b = F.col("a"), F.col("b")
+    needed = similarity.overlap(a.size, b.size)
+    flipped = sum(F.bit_count(a.parity[i].bitwiseXOR(b.parity[i])) for i in range(PARITY_BITS // 64))
     return (
         searching.join(listed, ["shingle", "salt"])
         .where((a.group != b.group) & (b.settled | (a.set_id < b.set_id)))
-        .where(F.least(a.reach, b.reach) >= similarity.overlap(a.size, b.size))
+        .where(F.least(a.reach, b.reach) >= needed)
+        .where(a.n_shared + b.n_shared - flipped >= 2 * needed)
         .groupBy(
             F.least(a.set_id, b.set_id).alias("set_id"),
             F.greatest(a.set_id, b.set_id).alias("other_id"),

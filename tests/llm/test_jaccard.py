@@ -73,6 +73,7 @@ def test_no_link_between_different_sets_is_lost(spark, corpus, similarity):
 def test_prefixes_grow_only_where_that_saves_verification():
     assert jaccard.cheapest_matches(np.array([2, 2, 2, 9000, 9000]), spare=2, size=100) == 1
     assert jaccard.cheapest_matches(np.full(40, 500), spare=15, size=100) > 3
+    assert jaccard.cheapest_matches(np.full(40, 500), spare=-1, size=100) == 1
 
 
 def test_deduplication_at_the_threshold_and_with_odd_ids(spark):
