@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.corpus import stored
+from shelfcast.llm.corpus import stored, with_group_summary
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,13 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stored(_downward(links.toDF("node", "other")), "links")
     while not _are_stars(edges):
         # Every node's larger neighbours, and then its smaller ones, move to its least neighbour.
-        least = _least_neighbours(edges).toDF("other", "least")
-        edges = edges.join(least, "other", "left").select(
-            "node", F.coalesce("least", "other").alias("other")
-        )
-        least = _least_neighbours(edges)
-        moved = edges.join(least, "node").select("other", "least")
-        edges = stored(_downward(least.union(moved).toDF("node", "other")), "links")
+        both_ways = _with_least(edges.union(edges.select("other", "node")))
+        larger = both_ways.where(F.col("other") > F.col("node"))
+        moved = _with_least(larger.select("other", F.least("node", "least")).toDF("node", "other"))
+        ends = F.explode(F.array("node", "other"))
+        edges = stored(_downward(moved.select(ends, "least").toDF("node", "other")), "links")
     return edges.toDF("node", "component")
 
 
@@ -39,8 +37,8 @@ def _downward(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("other").alias("least"))
+def _with_least(edges: DataFrame) -> DataFrame:
+    return with_group_summary(edges, "node", "other", F.min("other").alias("least"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

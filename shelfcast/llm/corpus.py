@@ -17,6 +17,7 @@ from shelfcast.sources.files import Location
 
 Built = TypeVar("Built")
 
+SALTS = 64
 PACKAGE_ARCHIVE = "shelfcast-package.zip"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -54,6 +55,22 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     )
 
 
+def with_group_summary(
+    rows: DataFrame, key: str, spread_by: str, *measures: Column, having: str = "true"
+) -> DataFrame:
+    """Add aggregates of each row's group, like a window, but never gather a group in one task.
+
+    Rows are salted by `spread_by`, and a group's summary is copied to just the salts that it has.
+    Only the groups whose summary meets the SQL condition `having` are kept.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    used = F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_used")
+    salts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda bit: F.getbit("_used", bit) == 1)
+    summaries = salted.groupBy(key).agg(used, *measures).where(having)
+    copies = summaries.withColumn("_salt", F.explode(salts))
+    return salted.join(copies, [key, "_salt"]).drop("_salt", "_used")
+
+
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots."""
     return "`" + name.replace("`", "``") + "`"

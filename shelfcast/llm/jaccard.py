@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import mixed, offsets_of
 from shelfcast.llm.components import connected_components, with_component
-from shelfcast.llm.corpus import identified_texts, one_row_per_id, quoted, stored, text_bytes
+from shelfcast.llm.corpus import (
+    identified_texts,
+    one_row_per_id,
+    quoted,
+    stored,
+    text_bytes,
+    with_group_summary,
+)
 from shelfcast.llm.shared_keys import NOTE, record_type, shared_keys
 
 MAX_MATCHES = 8
@@ -178,9 +185,9 @@ def _distinct_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFr
     words, summary = text_bytes(texts) / BYTES_PER_WORD, (similarity.profile, PROFILES)
     profiles = stored(shared_keys(texts, similarity.shingles, SHINGLE, words, summary), "sets")
     digests = profiles.where(F.col("digest").isNotNull()).select("doc_id", "digest")
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("set_id"))
-    copies = digests.join(firsts, "digest").where(F.col("doc_id") != F.col("set_id"))
-    copies = stored(copies.select("doc_id", "set_id"), "copies")
+    ends = F.min("doc_id").alias("set_id"), F.max("doc_id").alias("last")
+    equal = with_group_summary(digests, "digest", "doc_id", *ends, having="set_id < last")
+    copies = stored(equal.where("set_id < doc_id").select("doc_id", "set_id"), "copies")
     members = profiles.select("doc_id", "size", F.col("doc_id").alias("set_id"))
     sets = profiles.where(F.col("matches").isNotNull()).withColumnRenamed("doc_id", "set_id")
     sets = sets.join(copies.select(F.col("doc_id").alias("set_id")), "set_id", "left_anti")
@@ -202,14 +209,15 @@ def _index_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .drop("prefix", "pos")
     )
     centrality = F.struct((-F.col("reach") / F.col("size")).alias("order"), "set_id", "size", "reach")
-    lists = entries.groupBy("shingle").agg(
+    useful = with_group_summary(
+        entries,
+        "shingle",
+        "set_id",
         F.count("*").alias("length"),
         F.min("size").alias("least_size"),
         F.min(centrality).alias("leader"),
-    )
-    useful = entries.join(lists.where(F.col("length") > 1), "shingle").where(
-        F.col("reach") >= similarity.overlap(F.col("size"), F.col("least_size"))
-    )
+        having="length > 1",
+    ).where(F.col("reach") >= similarity.overlap(F.col("size"), F.col("least_size")))
     groups = {"group": F.col("set_id"), "leader_group": F.col("leader.set_id")}
     return stored(useful.drop("least_size"), "index").withColumns(groups)
 
