@@ -32,7 +32,7 @@ class Transform:
 def transform(text: np.ndarray) -> Transform:
     """The transform of one shard: bytes in which every string is followed by `END`.
 
-    A shard is so small that three ranks and a position fit one word. Each round therefore triples
+    A shard is so small that three ranks and a position fit one word. Each step therefore triples
     the sorted prefix with a plain sort of integers.
     """
     size, ends = len(text), np.flatnonzero(text == END)

@@ -65,7 +65,7 @@ def with_group_summary(
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     used = F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_used")
-    salts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda bit: F.getbit("_used", bit) == 1)
+    salts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda n: F.getbit("_used", n) == 1)
     summaries = salted.groupBy(key).agg(used, *measures).where(having)
     copies = summaries.withColumn("_salt", F.explode(salts))
     return salted.join(copies, [key, "_salt"]).drop("_salt", "_used")
@@ -103,6 +103,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into Parquet in the shared folder, and read them from there.
 
     Nothing will read the shuffles behind them again, so Spark is asked to release these at once.
+    The setting holds only during the write, and changes no query's result.
     """
     settings = rows.sparkSession.conf
     usual = settings.get(SHUFFLE_CLEANUP)

@@ -3,8 +3,8 @@
 Order every document's shingles from the rarest in the corpus to the commonest. If two documents
 must share `overlap` shingles, their first `m` shared ones lie within the first `size - overlap + m`
 of each. A longer prefix costs more index entries but lets fewer pairs through to verification, so
-each document chooses its own `m` from the lengths of its shingles' lists (Wang, Li and Feng, "Can we
-beat the prefix filtering?", 2012). A pair must match as often as the lesser of its two demands.
+each document chooses its own `m` from the lengths of its shingles' lists (Wang, Li and Feng, "Can
+we beat the prefix filtering?", 2012). A pair must match as often as the lesser of its two demands.
 
 Shingles are compared by 64-bit hashes. Nothing is sampled, and no list or partner count is capped.
 
@@ -72,8 +72,8 @@ class Similarity:
 
     def overlap(self, size: Column, other_size: Column) -> Column:
         """The fewest shingles that linked sets of these sizes share."""
-        divisor = 100 + self.percent
-        return F.call_function("div", (size + other_size) * self.percent + divisor - 1, F.lit(divisor))
+        scaled, divisor = (size + other_size) * self.percent, 100 + self.percent
+        return F.call_function("div", scaled + divisor - 1, F.lit(divisor))
 
     def shingles(self, batch: pa.RecordBatch) -> np.ndarray:
         """A record for each distinct shingle of each text, and a note of how many there are."""
@@ -103,8 +103,8 @@ class Similarity:
         """A document's size and, unless it has too many unique shingles to link, its prefix.
 
         Unique shingles come first in the order and match nothing, so only their number matters.
-        Only a set without any can equal another; it gets a digest. Each shared shingle flips one bit
-        of `parity`, so two sets differ in at least as many shingles as their parities do in bits.
+        Only a set without any can equal another; it gets a digest. Each shared shingle flips one
+        bit of `parity`, so two sets differ in at least as many shingles as their parities in bits.
         """
         notes = records["count"] == NOTE
         keys, first = np.unique(records["key"][~notes], return_index=True)
@@ -151,12 +151,13 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity())
     """
     members, sets = _distinct_sets(documents, similarity)
     entries = _index_entries(sets, similarity)
-    early = connected_components(_verified(_pairs_with_leader(entries, similarity), sets, similarity))
+    with_leaders = _verified(_pairs_with_leader(entries, similarity), sets, similarity)
+    early = connected_components(with_leaders)
     for column in ("group", "leader_group"):
         entries = with_component(entries, early, column)
     links = _verified(_candidates(entries, similarity), sets, similarity)
-    components = connected_components(links.union(early))
-    return with_component(members, components, "set_id").toDF("doc_id", "n_shingles", "component_id")
+    members = with_component(members, connected_components(links.union(early)), "set_id")
+    return members.toDF("doc_id", "n_shingles", "component_id")
 
 
 def similar_pairs(
@@ -208,14 +209,14 @@ def _index_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("reach", F.col("n_shared") - beyond_first)
         .drop("prefix", "pos")
     )
-    centrality = F.struct((-F.col("reach") / F.col("size")).alias("order"), "set_id", "size", "reach")
+    order = (-F.col("reach") / F.col("size")).alias("order")
     useful = with_group_summary(
         entries,
         "shingle",
         "set_id",
         F.count("*").alias("length"),
         F.min("size").alias("least_size"),
-        F.min(centrality).alias("leader"),
+        F.min(F.struct(order, "set_id", "size", "reach")).alias("leader"),
         having="length > 1",
     ).where(F.col("reach") >= similarity.overlap(F.col("size"), F.col("least_size")))
     groups = {"group": F.col("set_id"), "leader_group": F.col("leader.set_id")}
@@ -225,7 +226,8 @@ def _index_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _pairs_with_leader(entries: DataFrame, similarity: Similarity) -> DataFrame:
     needed = similarity.overlap(F.col("size"), F.col("leader.size"))
     return (
-        entries.where((F.col("length") > CROWDED_LIST) & (F.col("set_id") != F.col("leader.set_id")))
+        entries.where(F.col("length") > CROWDED_LIST)
+        .where(F.col("set_id") != F.col("leader.set_id"))
         .where(F.least("reach", "leader.reach") >= needed)
         .select("set_id", F.col("leader.set_id").alias("other_id"))
         .distinct()
@@ -236,8 +238,8 @@ def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs from different groups whose prefixes match as often as they demand.
 
     Entries in the group of their list's leader wait to be found and do not search, so a list that
-    is all one group costs nothing. Long lists are salted. Sets that just miss a large group match most
-    of its members; their parities stop those matches before they become rows.
+    is all one group costs nothing. Long lists are salted. Sets that just miss a large group
+    match most of its members; their parities stop those matches before they become rows.
     """
     salts = F.ceil(F.col("length") / LIST_ENTRIES_PER_SALT)
     settled = (F.col("group") == F.col("leader_group")).alias("settled")

@@ -7,7 +7,7 @@ Labels are SPDX identifiers in lower case, or a family's name where the version
 
 from typing import NamedTuple
 
-# Priorities: a bare mention, a licence's name, its name with a version, and its tag, address or text.
+# Priorities: a bare mention, a licence's name, a name with a version, and a tag, address or text.
 HINT, NAME, VERSIONED, CERTAIN = 1, 2, 3, 4
 CONFIDENCE = {HINT: 0.4, NAME: 0.7, VERSIONED: 0.9, CERTAIN: 1.0}
 
@@ -34,7 +34,8 @@ CC = "creative commons"
 NC = "non ?commercial"
 ND = "no ?deriv(?:s|atives|ative works)"
 SA = "share ?alike"
-UNDER = "(?:licen[sc]ed|released|distributed|available|provided) under (?:the terms of )?(?:the |an? )?"
+OFFERED = "(?:licen[sc]ed|released|distributed|available|provided)"
+UNDER = f"{OFFERED} under (?:the terms of )?(?:the |an? )?"
 
 
 def _gap(words: int) -> str:
@@ -85,7 +86,7 @@ TEXTS = [
     ("json", "evil", "the software shall be used for good not evil"),
     ("beerware", "beer", "you can buy me a beer in return"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
-    ("fsfap", "royalty", "with or without modification are permitted in any medium without royalty"),
+    ("fsfap", "royalty", "without modification are permitted in any medium without royalty"),
     ("fsful", "unlimited", "free software foundation gives unlimited permission to copy"),
     ("openssl", "openssl", "includes software developed by the openssl project"),
     ("postgresql", "agreement", "without fee and without a written agreement is hereby granted"),

@@ -7,13 +7,14 @@ divided by content, such that equal windows always end up together:
 1. A window's anchor is its shorter substring with the least hash. Neighbouring windows mostly share
    their anchor, and together form a fragment. Equal windows have equal anchors, so a fragment whose
    anchor is unique in the corpus holds no repeat and stays where it is.
-2. The other fragments are dealt out by anchor. Those of a crowded anchor are dealt window by window.
+2. The other fragments are dealt out by anchor; those of a crowded anchor, window by window.
 3. Each task builds the transforms of small shards of its fragments and merges them. A run of rows
-   with a common prefix of `min_bytes` is an interval of equal windows; its earliest is the original.
+   with a common prefix of `min_bytes` is an interval of equal windows, whose earliest is original.
 4. Only the originals are reported back, so a passage with a billion copies needs one answer. Every
    other window that was sent out is a repeat.
 
-Hashes only choose where bytes are compared. The result is exact.
+Anchor hashes only choose where bytes are compared, so they cannot change the result. Before step 1,
+copies of a whole text are recognised by SHA-256, and before step 3 equal fragments become one.
 """
 
 from collections.abc import Iterable, Iterator
@@ -214,7 +215,8 @@ class Windows:
             return True
 
         for row in (row for batch in batches for row in batch.drop_null().to_pylist()):
-            for key, doc_id, count, start, windows in np.frombuffer(row["records"], ANCHOR).tolist():
+            records = np.frombuffer(row["records"], ANCHOR)
+            for key, doc_id, count, start, windows in records.tolist():
                 fragment = row["text"][start : start + windows + self.length - 1]
                 if not is_earliest(fragment, (doc_id, start)):
                     continue

@@ -76,7 +76,8 @@ def shared_keys(
         bounds = run_bounds(records["doc_id"])
         if summary:
             describe, schema = summary
-            return pa.Table.from_pylist(list(map(describe, np.split(records, bounds[1:-1]))), schema)
+            rows = map(describe, np.split(records, bounds[1:-1]))
+            return pa.Table.from_pylist(list(rows), schema)
         return pa.table(
             {"doc_id": records["doc_id"][bounds[:-1]], "records": binary_array(records, bounds)}
         )

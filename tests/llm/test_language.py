@@ -65,7 +65,8 @@ def test_filtering_keeps_wanted_rows_unchanged(spark, model):
 def test_without_labels_nothing_is_learned_and_only_letterless_texts_go(spark):
     blank = language.train(documents(spark, [], SCHEMA))
     rows = documents(spark, [(1, "word"), (2, "42")])
-    assert {row[0].lang for row in rows.select(language.identify(spark, blank)).collect()} == {"und"}
+    predictions = rows.select(language.identify(spark, blank)).collect()
+    assert {row[0].lang for row in predictions} == {"und"}
     assert [row.doc_id for row in language.keep_identified(rows, blank).collect()] == [1]
 
 

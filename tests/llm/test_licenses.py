@@ -86,7 +86,8 @@ def base_summary(doc_id, text):
 
 def test_base_phrases_in_odd_rows(spark):
     many = f"{prose(1, 20_000)} {'MIT license, apache_LICENSE; ' * 2000}"
-    rows = [*enumerate(ODD_TEXTS), (None, "mit\tlicense"), (20, many), (21, "x"), (21, "mit license")]
+    rows = [*enumerate(ODD_TEXTS), (None, "mit\tlicense")]
+    rows += [(20, many), (21, "x"), (21, "mit license")]
     found = licenses.scan(documents(spark, [*rows, *rows[-3:]])).collect()
     assert len(found) == len(rows)
     assert {row[:6] for row in found} == {base_summary(*row) for row in rows}
