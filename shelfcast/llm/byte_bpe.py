@@ -18,6 +18,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from shelfcast.llm.batches import (
     binary_array,
@@ -53,6 +55,8 @@ class BacktrackingEncoder:
         self._compatible = lru_cache(MEMO_PAIRS)(self._stay_apart)
         # No match of the usual pattern crosses the start of a word, so only new words are split.
         self._by_words = pattern == SPLIT_PATTERN
+        # This regex engine agrees with tiktoken's on which of the newest characters are letters.
+        self._split_word = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._memo = PieceMemo()
         by_rank = {rank: token for token, rank in ranks.items()}
         self._bytes = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
@@ -115,7 +119,8 @@ class BacktrackingEncoder:
         return ids
 
     def _encode_word(self, word: bytes) -> list[int]:
-        pieces = self._split(word.decode())
+        text = word.decode()
+        pieces = self._split(text) if text.isascii() else [x for x, _ in self._split_word(text)]
         return [token for piece in pieces for token in self.encode_piece(piece.encode())]
 
     def _split_pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

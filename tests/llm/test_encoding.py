@@ -52,6 +52,12 @@ def test_another_vocabulary_and_pattern(pattern):
     assert encoder.encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
 
 
+def test_characters_from_all_over_unicode_are_split_alike(english):
+    encoder, expected = english
+    texts = [f"a{chr(code)}'s" for code in [*range(0, 0xD800, 19), *range(0xE000, 0x40000, 97)]]
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+
+
 def test_the_longest_match_is_given_up_when_merges_would_not_make_it():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257}
     assert BacktrackingEncoder(ranks).encode_piece(b"abc") == [ord("a"), 256]
