@@ -16,25 +16,26 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from shelfcast.llm.batches import (
     binary_array,
+    bounded_batches,
     bytes_and_offsets,
     list_array,
     offsets_of,
     steps,
     text_steps,
 )
-from shelfcast.llm.corpus import once_per_worker
+from shelfcast.llm.corpus import once_per_worker, texts_of
 from shelfcast.llm.tokenizer import PieceMemo, split_words
 
 # How the public 50k byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_PAIRS = 1 << 18
+MEMO_PAIRS = 1 << 17
 STEP_SIZE = 2 << 20
 NO_TOKEN = -1
 
@@ -168,7 +169,9 @@ class ByteBpe:
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
         ranks = parse_ranks(Path(ranks_path).read_bytes())
-        load_encoder = once_per_worker(spark, BacktrackingEncoder, ranks, pattern)
+        load_encoder = self._load_encoder = once_per_worker(
+            spark, BacktrackingEncoder, ranks, pattern
+        )
 
         @F.arrow_udf("array<int>")
         def bpe_encode(texts: pa.Array) -> pa.Array:
@@ -188,3 +191,20 @@ class ByteBpe:
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for. Part of an encoding need not be valid UTF-8."""
         return self._decode(ids)
+
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """Each row's `doc_id`, the `ids` of its text, and the bytes `decoded` from those ids.
+
+        Unlike `decode` after `encode`, this needs one Python worker a task and only small batches.
+        """
+        load_encoder = self._load_encoder
+
+        def encode_and_decode(batches):
+            encoder = load_encoder()
+            for batch in bounded_batches(batches, STEP_SIZE):
+                ids = encoder.encode(batch["text"])
+                columns = {"doc_id": batch["doc_id"], "ids": ids, "decoded": encoder.decode(ids)}
+                yield pa.record_batch(columns)
+
+        schema = "doc_id long, ids array<int>, decoded binary"
+        return texts_of(documents).mapInArrow(encode_and_decode, schema)

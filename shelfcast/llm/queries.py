@@ -14,7 +14,7 @@ from shelfcast.llm import (
     token_files,
 )
 from shelfcast.llm.byte_bpe import ByteBpe
-from shelfcast.llm.corpus import text_or_empty, texts_of, vocabulary_file
+from shelfcast.llm.corpus import text_or_empty, vocabulary_file
 from shelfcast.session import scratch_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -33,12 +33,11 @@ def documents_of(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every text, and give digests of its ids and of the decoded bytes."""
     bpe = ByteBpe(spark, vocabulary_file(BYTE_RANKS))
-    texts = texts_of(documents_of(spark, folder))
-    return texts.select("doc_id", bpe.encode("text").alias("ids")).select(
+    return bpe.round_trip(documents_of(spark, folder)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -85,7 +85,9 @@ def test_round_trip_of_odd_and_repeated_rows(spark, english):
     for row in result:
         text = row.text or ""
         assert (row.own, row.back, row.ids) == (english[1](text), text.encode(), "ids")
-    assert documents(spark, []).select(bpe.encode("text")).count() == 0
+    in_one_pass = bpe.round_trip(documents(spark, rows)).collect()
+    assert in_one_pass == [(row.doc_id, row.own, row.back) for row in result]
+    assert bpe.round_trip(documents(spark, [])).count() == 0
 
 
 def test_digests_of_the_sample_documents(spark, small_folder, english):
