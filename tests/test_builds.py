@@ -81,6 +81,27 @@ def test_subset_build_runs_all_its_checks_and_keeps_other_results(spark, tmp_pat
     assert warehouse.audit_table("build_outcomes").read().count() == 2
 
 
+@pytest.mark.parametrize("name", [FACT, "sales_by_store", "fact_forecast_daily"])
+def test_a_build_that_fails_while_writing_leaves_the_previous_table(spark, tmp_path, name):
+    [model] = [model for model in UNTESTED_MODELS if model.name == name]
+
+    def doomed(*inputs):
+        return model.build(*inputs).withColumn("date_key", F.raise_error("lost").cast("string"))
+
+    def built(units: int, **changes) -> list[tuple]:
+        source = source_of(spark, 2, [sale(0, units)], [price(0, "1")], [forecast(1, units / 2)])
+        models = [replace(m, **changes) if m is model else m for m in UNTESTED_MODELS]
+        build(Warehouse(source, str(tmp_path), models), [name])
+        return rows_of(Catalog(source).read(name))
+
+    table = ParquetTable(spark, f"{tmp_path}/{model.layer}/{name}")
+    first = built(1)
+    with pytest.raises(Exception, match="lost"):
+        built(2, build=doomed, derived=dict)
+    assert rows_of(table.read()) == first
+    assert built(2) == rows_of(table.read()) != first
+
+
 def test_damaged_tables_are_never_replaced_by_other_data(spark, tmp_path):
     warehouse = Warehouse(steady_source(spark), str(tmp_path))
     own_forecast = ParquetTable(spark, f"{warehouse.forecast_folder}/forecast")

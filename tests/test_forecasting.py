@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfcast.errors import ChecksFailedError
 from shelfcast.forecasting import additive, arima, item_store, poisson, price_and_events, smoothing
 from shelfcast.forecasting.forecaster import METHODS, Forecaster
 from shelfcast.forecasting.validation import cross_validate, holdout_forecast
@@ -142,6 +143,15 @@ def test_published_forecast_can_be_made_again_from_the_saved_model(spark, tmp_pa
     assert {row.method for row in retrained.collect()} == {"smoothing"}
 
 
+def test_a_forecast_with_days_missing_is_not_published(spark, tmp_path, monkeypatch):
+    first = rows_of(train_and_publish(mixed_demand(spark), str(tmp_path), mode="fast"))
+    whole = Forecaster.forecast
+    monkeypatch.setattr(Forecaster, "forecast", lambda self, days: whole(self, days - 1))
+    with pytest.raises(ChecksFailedError):
+        train_and_publish(mixed_demand(spark, 3), str(tmp_path), mode="fast")
+    assert_same_rows(rows_of(ParquetTable(spark, f"{tmp_path}/forecast").read()), first)
+
+
 def test_planned_price_cut_and_event_raise_the_forecast(spark):
     def is_cheap(week: int) -> bool:
         return week % 3 == 1
