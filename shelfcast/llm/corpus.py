@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import threading
 import zipfile
 from collections.abc import Callable
 from functools import cached_property, partial
@@ -20,6 +21,7 @@ Built = TypeVar("Built")
 SALTS = 64
 PACKAGE_ARCHIVE = "shelfcast-package.zip"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHIPPING = threading.Lock()
 
 
 def text_or_empty() -> Column:
@@ -121,16 +123,19 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once for each application."""
-    context = spark.sparkContext
-    if any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if not any(name.endswith(PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
+            file = Location(spark, session.scratch_folder(spark, "code")).child(PACKAGE_ARCHIVE)
+            file.write_bytes(_zipped_package())
+            spark.sparkContext.addPyFile(file.uri())
+
+
+def _zipped_package() -> bytes:
     package, content = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    file = Location(spark, session.scratch_folder(spark, "code")).child(PACKAGE_ARCHIVE)
-    file.write_bytes(content.getvalue())
-    context.addPyFile(file.uri())
+    return content.getvalue()
 
 
 def once_per_worker(spark: SparkSession, build: Callable[..., Built], *args) -> Callable[[], Built]:
