@@ -28,6 +28,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
     def entries(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

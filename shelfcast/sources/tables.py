@@ -79,7 +79,7 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether the table has ever been published."""
-        return self._description(1).exists()
+        return self._folder.is_folder() and self._description(1).exists()
 
     def version(self) -> int:
         """The number of published writes."""
