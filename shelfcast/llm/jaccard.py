@@ -252,7 +252,8 @@ def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
     )
     a, b = F.col("a"), F.col("b")
     needed = similarity.overlap(a.size, b.size)
-    flipped = sum(F.bit_count(a.parity[i].bitwiseXOR(b.parity[i])) for i in range(PARITY_BITS // 64))
+    words = range(PARITY_BITS // 64)
+    flipped = sum(F.bit_count(a.parity[word].bitwiseXOR(b.parity[word])) for word in words)
     return (
         searching.join(listed, ["shingle", "salt"])
         .where((a.group != b.group) & (b.settled | (a.set_id < b.set_id)))

@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import STEP_BYTES, binary_array, bounded_batches, offsets_of, steps
 from shelfcast.llm.corpus import identified_texts, ship_package, stored

@@ -88,3 +88,7 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     links = [*zip(path, path[1:], strict=False), *((9, n) for n in range(10)), (5, None), (50, 50)]
     found = dict(connected_components(local_frame(spark, links, "a long, b long")).collect())
     assert found == dict.fromkeys(range(1, 10), 0) | dict.fromkeys(range(101, 140), 100)
+
+
+def test_no_documents(spark):
+    assert jaccard.similar_groups(documents(spark, [])).count() == 0
