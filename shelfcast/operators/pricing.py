@@ -151,8 +151,9 @@ def price_volume_split(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     month_before = filters.start and (filters.start.replace(day=1) - timedelta(1)).replace(day=1)
     sales = _priced_sales(star, replace(filters, start=month_before))
     monthly = sales.groupBy("item_id", month_start("sale_date"))
+    totals = monthly.agg(*sales_totals(), filters.shows())
     # Each item-month counts twice: as itself, and as the month before the next one.
-    roles = monthly.agg(*sales_totals(), filters.shows()).withColumn("age", F.explode(F.lit([0, 1])))
+    roles = totals.withColumn("age", F.explode(F.lit([0, 1])))
 
     def months_ago(age: int, column: str) -> Column:
         return or_zero(F.max(F.when(F.col("age") == age, F.col(column))))

@@ -7,7 +7,6 @@ Day 0 is a Saturday, the "Fair" and a SNAP day in CA; day 2 is a SNAP day in TX.
     day 9   apple north 10 at $1, apple south 5 without a price
 """
 
-from datetime import date
 from decimal import Decimal
 
 import pytest
