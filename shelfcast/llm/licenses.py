@@ -72,16 +72,18 @@ def _matches(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"),
     )
     keywords = _literal(sorted({rule.keyword for rule in rules}), "array<string>")
+    # Every word follows a space. Matches start at one, and counting spaces counts words.
+    line = F.concat(F.lit(" "), F.array_join("words", " "))
     gated = words.withColumn("keywords", F.array_intersect("words", keywords)).select(
         "doc_id",
         "version",
         F.size("words").cast("long").alias("n_words"),
-        F.when(F.size("keywords") > 0, F.array_join("words", " ")).alias("line"),
+        F.when(F.size("keywords") > 0, line).alias("line"),
         F.flatten(F.transform("keywords", lambda word: _by_keyword(rules)[word])).alias("rules"),
     )
 
     def word_count(text: Column) -> Column:
-        return F.size(F.array_remove(F.split(text, " "), ""))
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
 
     def measured(rule: Column) -> Column:
         lengths = F.transform(F.regexp_extract_all("line", rule.pattern, 0), word_count)
@@ -90,10 +92,11 @@ def _matches(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         pairs = F.zip_with(gaps, lengths, lambda gap, n: F.struct(gap.alias("gap"), n.alias("n")))
         return F.struct(*facts, F.filter(pairs, lambda pair: pair.n.isNotNull()).alias("pairs"))
 
+    matching = F.filter("rules", lambda rule: F.regexp_like("line", rule.pattern))
     document = ["doc_id", "version", "n_words"]
     so_far = Window.partitionBy(*document, "number").orderBy("pos")
     return (
-        gated.select(*document, F.transform("rules", measured).alias("rules"))
+        gated.select(*document, F.transform(matching, measured).alias("rules"))
         .select(*document, F.inline_outer("rules"))
         .select("*", F.posexplode_outer("pairs"))
         .drop("pairs")
@@ -125,7 +128,7 @@ def _resolved(matches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def _by_keyword(rules: Sequence[Rule]) -> Column:
     table: dict[str, list[dict]] = {}
     for number, rule in enumerate(rules):
-        whole_words = f"(?<![^ ])(?:{rule.pattern})(?![^ ])"
+        whole_words = f" (?:{rule.pattern})(?![^ ])"
         entry = rule._asdict() | {"number": number, "pattern": whole_words}
         table.setdefault(rule.keyword, []).append(entry)
     fields = "number: int, label: string, priority: int, base: boolean, pattern: string"
