@@ -44,10 +44,13 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
 
     The result is partitioned by `doc_id`, so joins on the id do not move the texts again.
     """
-    others = [F.col(quoted(name)) for name in documents.columns if name != "text"]
-    order = Window.partitionBy("doc_id").orderBy(
-        F.desc("text"), F.to_json(F.struct(*others)).desc()
-    )
+    # Ordering by the columns themselves keeps all of them in the shuffle, whichever a reader wants.
+    # Its readers thus share one shuffle. Maps and variants can only be ordered as text.
+    others = [
+        F.to_json(quoted(name)) if "map<" in kind or "variant" in kind else F.col(quoted(name))
+        for name, kind in documents.drop("doc_id", "text").dtypes
+    ]
+    order = Window.partitionBy("doc_id").orderBy(F.desc("text"), *map(F.desc, others))
     number = unused_name(documents, "number")
     return (
         documents.where(F.col("doc_id").isNotNull())
