@@ -47,8 +47,16 @@ def bounded_batches(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `limit` bytes of `text`."""
     for batch in batches:
+        release_memory()
         for step in text_steps(batch["text"], limit):
             yield batch[step]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers are reused, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ FEATURES = 1 << FEATURE_BITS
 # The feature of positions that hold no letter. Every language gives it the same likelihood.
 NO_FEATURE = 0
 MAX_LANGUAGES = 256
-STEP_CELLS = 16 << 20
+STEP_CELLS = 8 << 20
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-3
 PREDICTION = pa.struct(

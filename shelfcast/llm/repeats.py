@@ -57,8 +57,8 @@ SCAN_BYTES = 1 << 15
 SHARD_BYTES = 48 << 10
 MERGE_BYTES = 128 << 10
 BUCKET_TEXT_BYTES = 8 << 20
-SEEN_FRAGMENTS = 300_000
-BATCH_FRAGMENTS = 50_000
+SEEN_FRAGMENTS = 100_000
+BATCH_FRAGMENTS = 20_000
 
 ANCHOR = record_type(("start", "<u4"), ("windows", "u1"))
 FRAGMENTS = pa.schema(

@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.batches import binary_array, bounded_batches, mixed, run_bounds
+from shelfcast.llm.batches import binary_array, bounded_batches, mixed, release_memory, run_bounds
 from shelfcast.llm.corpus import parts_needed, ship_package, shuffle_partitions
 
 SATURATED = (1 << 16) - 1
 SATURATED_IN_BATCH = 64
+DEAL_BYTES = 2 << 20
 BUCKET_RECORDS = 1 << 19
 # The `count` of a record that is not an occurrence but a note to its document.
 NOTE = 0
@@ -59,7 +60,7 @@ def shared_keys(
         return key_bucket(mixed(records["doc_id"].astype(np.uint64)))
 
     def deal(batches):
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, DEAL_BYTES):
             records = records_of(batch)
             targets = key_bucket(records["key"])
             settled = _saturate_frequent(records) | (records["count"] == NOTE)
@@ -71,6 +72,7 @@ def shared_keys(
             yield _packets(records, document_bucket(records))
 
     def gather(packets: pa.Table) -> pa.Table:
+        release_memory()
         records = _joined(list(_unpacked(packets.to_batches(), record)), record)
         records = records.take(np.argsort(records["doc_id"]))
         bounds = run_bounds(records["doc_id"])
