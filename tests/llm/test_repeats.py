@@ -9,8 +9,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfcast.llm import bwt, queries, repeats
+from shelfcast.llm.corpus import one_row_per_id
+from shelfcast.session import sibling_session
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 STRINGS = st.lists(st.text("ab", max_size=12).map(lambda s: f"{s}\0"), min_size=1, max_size=4)
@@ -91,3 +94,17 @@ def test_digests_of_the_sample_documents(spark, small_folder):
         for doc_id, (size, spans, kept) in brute_force(rows, 100).items()
     }
     assert set(map(tuple, queries.repeated_passages(spark, small_folder).collect())) == expected
+
+
+def test_texts_are_shuffled_once_with_all_their_columns(spark, small_folder):
+    session = sibling_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cleaned = repeats.remove_repeats(queries.documents_of(session, small_folder))
+    cleaned.collect()
+    plan = cleaned._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+
+
+def test_columns_that_cannot_be_ordered_still_break_ties(spark):
+    rows = documents(spark, [(1, "a", 1), (1, "a", 2)], "doc_id long, text string, n int")
+    tagged = rows.withColumn("n", F.create_map(F.lit("n"), "n"))
+    assert [row.n for row in one_row_per_id(tagged).collect()] == [{"n": 2}]
