@@ -43,6 +43,26 @@ def all_matches(text, rules):
     ]
 
 
+def wording_of(rule, seed):
+    """A made-up notice that the rule's pattern matches, with its alternatives chosen at random."""
+    choose = random.Random(seed).choice
+    text = re.sub(r"\{0,\d+\}", "", f"(?:{rule.pattern})")
+    text = text.replace("[^ ]++", "word").replace("[0-9]{2}", "31")
+    text = re.sub(r"\[(\w+)\]", lambda letters: choose(letters[1]), text)
+    text = re.sub(r"([\w ])\?", r"(?:\1)?", text)
+    innermost = re.compile(r"\(\?:([^()]*)\)(\??)")
+    while "(" in text:
+        text = innermost.sub(lambda group: choose(group[1].split("|") + [""] * len(group[2])), text)
+    return text
+
+
+def test_every_wording_of_every_rule_passes_the_gate_and_gets_the_label(spark):
+    notices = sorted({(wording_of(rule, seed), rule.label) for rule in RULES for seed in range(12)})
+    rows = licenses.scan(documents(spark, enumerate(text for text, _ in notices))).collect()
+    found = {(notices[row.doc_id][0], label) for row in rows for label in row.labels.split(",")}
+    assert set(notices) - found == set()
+
+
 def test_the_most_specific_rule_names_each_notice(spark):
     rows = sorted(licenses.scan(documents(spark, enumerate(NOTICES))).collect())
     assert [row.labels for row in rows] == list(NOTICES.values())
