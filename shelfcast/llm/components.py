@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.corpus import stored, with_group_summary
+from shelfcast.llm.corpus import join_spread, stored, with_group_summary
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,10 +24,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
-def with_component(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
-    """Replace the node in `column` by its component; a node without links is its own."""
+def with_component(
+    rows: DataFrame, components: DataFrame, column: str, spread_by: str | None = None
+) -> DataFrame:
+    """Replace the node in `column` by its component; a node without links is its own.
+
+    Where one node may have very many rows, `spread_by` names a column that varies among them.
+    """
     known = components.toDF(column, "_component")
-    relabelled = rows.join(known, column, "left")
+    if spread_by:
+        relabelled = join_spread(rows, known, column, spread_by, "left")
+    else:
+        relabelled = rows.join(known, column, "left")
     return relabelled.withColumn(column, F.coalesce("_component", column)).select(rows.columns)
 
 

@@ -68,7 +68,7 @@ def with_group_summary(
     Rows are salted by `spread_by`, and a group's summary is copied to just the salts that it has.
     Only the groups whose summary meets the SQL condition `having` are kept.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salted = _salted(rows, spread_by)
     used = F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_used")
     salts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda n: F.getbit("_used", n) == 1)
     summaries = salted.groupBy(key).agg(used, *measures).where(having)
@@ -76,6 +76,23 @@ def with_group_summary(
     return salted.join(copies, [key, "_salt"]).drop("_salt", "_used")
 
 
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a table with one row for each key, however many `rows` share one.
+
+    Rows are salted by `spread_by`, and a lookup row is copied to just the salts that ask for it, so
+    there are never more copies than rows. `rows` is read twice, and should be cheap to compute.
+    """
+    salted = _salted(rows, spread_by)
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+
+
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots."""
     return "`" + name.replace("`", "``") + "`"
@@ -108,10 +125,12 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into Parquet in the shared folder, and read them from there.
 
     Nothing will read the shuffles behind them again, so Spark is asked to release these at once.
-    The setting holds only during the write, and changes no query's result.
+    The setting changes no query's result. Only the write that turned it on turns it off, so writes
+    that overlap also leave it as it was.
     """
     settings = rows.sparkSession.conf
-    usual = settings.get(SHUFFLE_CLEANUP)
+    if (usual := settings.get(SHUFFLE_CLEANUP)) == "true":
+        return session.stored(rows, label)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
         return session.stored(rows, label)

@@ -28,6 +28,7 @@ from shelfcast.llm.batches import mixed, offsets_of
 from shelfcast.llm.components import connected_components, with_component
 from shelfcast.llm.corpus import (
     identified_texts,
+    join_spread,
     one_row_per_id,
     quoted,
     stored,
@@ -153,10 +154,11 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity())
     entries = _index_entries(sets, similarity)
     with_leaders = _verified(_pairs_with_leader(entries, similarity), sets, similarity)
     early = connected_components(with_leaders)
-    for column in ("group", "leader_group"):
-        entries = with_component(entries, early, column)
+    entries = with_component(entries, early, "leader_group", spread_by="set_id")
+    entries = with_component(entries, early, "group")
     links = _verified(_candidates(entries, similarity), sets, similarity)
-    members = with_component(members, connected_components(links.union(early)), "set_id")
+    components = connected_components(links.union(early))
+    members = with_component(members, components, "set_id", spread_by="doc_id")
     return members.toDF("doc_id", "n_shingles", "component_id")
 
 
@@ -173,6 +175,20 @@ def similar_pairs(
     return _verified(candidates, sets, similarity), members.select("doc_id", "set_id")
 
 
+def link_counts(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Each `doc_id` with `n_links`, its number of similar documents, from `similar_pairs`.
+
+    Copies count one by one, but only the sizes of their groups are added up.
+    """
+    sizes = members.groupBy("set_id").agg(F.count("*").alias("n"))
+    links = stored(links, "links")
+    both_ways = links.union(links.select("other_id", "set_id"))
+    linked = join_spread(both_ways, sizes.toDF("other_id", "n"), "other_id", spread_by="set_id")
+    reached = sizes.union(linked.select("set_id", "n"))
+    totals = reached.groupBy("set_id").agg((F.sum("n") - 1).alias("n_links"))
+    return join_spread(members, totals, "set_id", spread_by="doc_id").drop("set_id")
+
+
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, for each group: that with the least id."""
     keepers = similar_groups(documents, similarity).where(F.col("doc_id") == F.col("component_id"))
@@ -270,13 +286,16 @@ def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose whole sets overlap enough."""
+    """The pairs whose whole sets overlap enough.
+
+    A leader is the `other_id` of every member of its group, so that side of the join is salted.
+    """
     own = sets.select("set_id", "size", "shared")
     other = own.toDF("other_id", "other_size", "other_shared")
     overlap = F.size(F.array_intersect("shared", "other_shared"))
     return (
-        pairs.join(own, "set_id")
-        .join(other, "other_id")
+        join_spread(stored(pairs, "pairs"), other, "other_id", spread_by="set_id")
+        .join(own, "set_id")
         .where(overlap >= similarity.overlap(F.col("size"), F.col("other_size")))
         .select("set_id", "other_id")
     )

@@ -70,6 +70,14 @@ def test_no_link_between_different_sets_is_lost(spark, corpus, similarity):
     assert sorted(map(tuple, links.collect())) == sorted(expected)
 
 
+def test_link_counts_take_every_copy_and_near_copy(spark):
+    texts = ["a b c d"] * 3 + ["a b c d e"] * 2 + ["a b c d e f", "x", None, ""]
+    sets = {doc_id: shingle_set(text, 1) for doc_id, text in enumerate(texts)}
+    ends = [doc_id for link in all_links(sets, 80) for doc_id in link]
+    found = jaccard.similar_pairs(documents(spark, enumerate(texts)), Similarity(1, 80))
+    assert dict(jaccard.link_counts(*found).collect()) == {i: ends.count(i) for i in sets}
+
+
 def test_prefixes_grow_only_where_that_saves_verification():
     assert jaccard.cheapest_matches(np.array([2, 2, 2, 9000, 9000]), spare=2, size=100) == 1
     assert jaccard.cheapest_matches(np.full(40, 500), spare=15, size=100) > 3
