@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.session import checkpointed
 
+# A 64-bit mask has a bit for each of 2 ** 6 consecutive days.
+DAY_MASK_BITS = 6
+BROADCAST_SUSPECTS = 1_000_000
+
 
 def is_out_of_range(
     column: str, low: float | None = None, high: float | None = None, inclusive: bool = True
@@ -51,13 +55,23 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str], value: str | None = None
 def duplicate_keys_by_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """As `duplicate_keys`, for a large table that is expected to have none.
 
-    Only a 64-bit hash of each key is shuffled. The keys themselves are compared just for the
-    hashes that come twice, so the result is exact.
+    Only 64-bit hashes are shuffled. If the key has a date, 64 days share a hash and set one bit
+    each in a mask, so a series is combined before the shuffle. The keys themselves are compared
+    just for the hashes that have more rows than bits, so the result is exact.
     """
-    hashed = rows.select(*key, F.xxhash64(*key).alias("_hash"))
-    suspects = checkpointed(duplicate_keys(hashed, ["_hash"]).select("_hash"))
-    if not suspects.count():
+    dated_by = next((name for name, kind in rows.select(*key).dtypes if kind == "date"), None)
+    day = F.coalesce(F.unix_date(dated_by), F.lit(0)) if dated_by else F.lit(0)
+    others = [name for name in key if name != dated_by]
+    block = F.xxhash64(*others, F.shiftright(day, DAY_MASK_BITS))
+    hashed = rows.select(*key, block.alias("_hash"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, 1 << DAY_MASK_BITS))
+    days = F.bit_count(F.bit_or(bit)) if dated_by else F.lit(1)
+    blocks = hashed.groupBy("_hash").agg((F.count("*") > days).alias("is_suspect"))
+    suspects = checkpointed(blocks.where("is_suspect").select("_hash"))
+    if not (count := suspects.count()):
         return duplicate_keys(rows.limit(0), key)
+    if count <= BROADCAST_SUSPECTS:
+        suspects = F.broadcast(suspects)
     return duplicate_keys(hashed.join(suspects, "_hash", "left_semi"), key)
 
 

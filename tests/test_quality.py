@@ -48,6 +48,21 @@ def test_checks_count_their_violations(flawed):
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_duplicates_by_hash_equal_plain_grouping(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(violations, "BROADCAST_SUSPECTS", broadcast_limit)
+    dates = [None, *(date(1970, 1, 1) + timedelta(n) for n in range(-70, 70))]
+    clean = [(item, when) for item in ("a", "b", None) for when in dates]
+    repeats = [("a", None), ("b", dates[1]), ("b", dates[70]), (None, dates[71]), ("a", dates[-1])]
+
+    def duplicates(rows):
+        frame = local_frame(spark, rows, "item string, day date")
+        return set(map(tuple, violations.duplicate_keys_by_hash(frame, frame.columns).collect()))
+
+    assert duplicates(clean) == set()
+    assert duplicates(clean + repeats) == {(*key, 2) for key in repeats}
+
+
 def test_strict_suite_names_all_failures_and_lets_warnings_pass(flawed):
     warning = checks.rate_band("known", "key IS NOT NULL", 90, 100, checks.WARN)
     assert checks.run_checks({"child": [warning]}, flawed.get, strict=True).first().status == "WARN"
