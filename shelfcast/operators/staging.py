@@ -41,12 +41,13 @@ def with_sale_date(sales: DataFrame, calendar: DataFrame, how: str = "inner") ->
     return sales.join(F.broadcast(dates), "d", how)
 
 
-def stage_sales(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+def stage_sales(sales: DataFrame, calendar: DataFrame, all_columns: bool = False) -> DataFrame:
     """The last-loaded row per item, store and day code, dated through the staged calendar.
 
     Ties go to the greatest units, then labels. An unknown day code keeps its row, with a null
     date. Dating comes before the shuffle, so that a date filter on the result shrinks it, and
     units are aggregated apart from the labels, so that readers of units do not pay for them.
+    If `all_columns` will be read, the units come with the labels, which gives the same rows sooner.
     """
     current = (
         with_sale_date(sales, calendar, "left")
@@ -65,7 +66,7 @@ def stage_sales(sales: DataFrame, calendar: DataFrame) -> DataFrame:
         "labels.state_id",
         "d",
         "sale_date",
-        "units_sold",
+        F.col("labels.sales" if all_columns else "units_sold").alias("units_sold"),
     )
 
 

@@ -154,12 +154,12 @@ def _store(warehouse: Warehouse, model: Model, window: DateWindow | None) -> Non
             new_sales = warehouse.read_window("sales_train", window)
             update_dimension(warehouse, model.name, new_sales, window.day_codes)
         elif not (window and model.sliced_by and table.exists()):
-            table.overwrite(warehouse.compute(model.name))
+            table.overwrite(warehouse.compute(model.name, to_store=True))
         elif model.name == FACT:
             merge_recent(table, warehouse.compute(FACT, window))
         else:
             slices = window.values(model.sliced_by)
-            table.replace_slices(warehouse.compute(model.name, window), slices)
+            table.replace_slices(warehouse.compute(model.name, window, to_store=True), slices)
 
     def store_set_aside() -> None:
         if model.set_aside:

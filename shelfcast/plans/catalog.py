@@ -39,14 +39,20 @@ class Catalog:
         """A raw table or a model."""
         return self.compute(name) if name in self.models else self.source.read(name)
 
-    def compute(self, name: str, window: DateWindow | None = None) -> DataFrame:
-        """A model as it follows from its inputs; a sliced model also for a window alone."""
+    def compute(
+        self, name: str, window: DateWindow | None = None, to_store: bool = False
+    ) -> DataFrame:
+        """A model as it follows from its inputs; a sliced model also for a window alone.
+
+        `to_store` says that all columns will be read. It may change the plan, but not the rows.
+        """
         model = self.models[name]
+        build = model.build_to_store if to_store and model.build_to_store else model.build
         if window is None:
-            return model.build(*[self._input_of(model, table) for table in model.inputs])
+            return build(*[self._input_of(model, table) for table in model.inputs])
         if not model.sliced_by:
             raise ValueError(f"{name} cannot be computed from a window of its inputs.")
-        return model.build(*[self.read_window(table, window) for table in model.inputs])
+        return build(*[self.read_window(table, window) for table in model.inputs])
 
     def read_between(self, name: str, start: date | None, end: date | None) -> DataFrame:
         """The rows of a dated model within an inclusive range."""

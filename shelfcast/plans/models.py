@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
@@ -24,6 +25,7 @@ class Model:
     column and can be refreshed in part. `derived` is passed on to its `ParquetTable`. `set_aside`
     gives the input rows that the model cannot take, which are stored for inspection. A model with
     `recent_days` needs of its sliced inputs only the last sale date and so many days before it.
+    `build_to_store` gives the rows of `build` by a plan that is faster when all columns are read.
     """
 
     name: str
@@ -37,6 +39,7 @@ class Model:
     derived: Callable[[], dict[str, Column]] = dict
     set_aside: Callable[[Tables], DataFrame] | None = None
     recent_days: int | None = None
+    build_to_store: Callable[..., DataFrame] | None = None
 
 
 def _model(layer: str, build: Callable[..., DataFrame], *inputs: str, **options) -> Model:
@@ -48,7 +51,14 @@ def _model(layer: str, build: Callable[..., DataFrame], *inputs: str, **options)
 MODELS = (
     _model("staging", staging.stage_calendar, "calendar"),
     _model("staging", staging.stage_prices, "sell_prices", sliced_by="wm_yr_wk"),
-    _model("staging", staging.stage_sales, "sales_train", "stage_calendar", sliced_by="d"),
+    _model(
+        "staging",
+        staging.stage_sales,
+        "sales_train",
+        "stage_calendar",
+        sliced_by="d",
+        build_to_store=partial(staging.stage_sales, all_columns=True),
+    ),
     _model(
         "intermediate",
         staging.sales_with_prices,

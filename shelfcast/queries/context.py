@@ -33,7 +33,7 @@ def staged_catalog(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = new_warehouse(spark, folder)
 
     def store(name: str) -> None:
-        warehouse.table(name).overwrite(warehouse.compute(name))
+        warehouse.table(name).overwrite(warehouse.compute(name, to_store=True))
 
     side_by_side(spark, store, ["stage_sales", "stage_prices"])
     return warehouse

@@ -27,6 +27,14 @@ def test_repeated_rows_are_combined_before_the_shuffle(spark, small_folder):
     assert re.search(r"hashpartitioning\(sale_date#\d+, store_id#\d+, item_id#", plan)
 
 
+def test_stored_sales_choose_their_version_once_and_keep_the_same_rows(spark, awkward_folder):
+    catalog = catalog_of(spark, awkward_folder)
+    to_store, on_demand = catalog.compute("stage_sales", to_store=True), catalog.read("stage_sales")
+    assert "partial_max" in plan_of(to_store) and "max_by" not in plan_of(to_store)
+    assert to_store.schema == on_demand.schema
+    assert sorted(to_store.collect(), key=str) == sorted(on_demand.collect(), key=str)
+
+
 def test_date_filter_sinks_to_the_calendar_below_the_shuffle(spark, small_folder):
     plan = plan_of(catalog_of(spark, small_folder).read_between("stage_sales", day(0), day(6)))
     assert re.search(r"Condition : .*cast\(date#\d+ as date\) >= 2024-01-06", plan)
