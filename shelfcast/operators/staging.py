@@ -95,8 +95,13 @@ def with_prices(sales: DataFrame, prices: DataFrame, calendar: DataFrame) -> Dat
 
 
 def sales_with_prices(sales: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Bridge staged daily sales to staged weekly prices, keeping every sales row once."""
-    return with_prices(sales, prices, calendar).select(
+    """Bridge staged daily sales to staged weekly prices, keeping every sales row once.
+
+    Staged prices have one row per key, but Spark cannot know that of a stored table. Grouping them
+    tells it, within the join's own shuffle, so readers that want no price skip the join.
+    """
+    one_per_key = prices.groupBy(PRICE_KEY).agg(F.max("sell_price").alias("sell_price"))
+    return with_prices(sales, one_per_key, calendar).select(
         "id",
         "item_id",
         "store_id",

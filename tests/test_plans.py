@@ -35,6 +35,12 @@ def test_stored_sales_choose_their_version_once_and_keep_the_same_rows(spark, aw
     assert sorted(to_store.collect(), key=str) == sorted(on_demand.collect(), key=str)
 
 
+def test_stored_prices_are_joined_only_for_readers_of_prices(spark, awkward_folder):
+    priced = staged_catalog(spark, awkward_folder).read("sales_with_prices")
+    assert "sell_price" not in plan_of(priced.drop("sell_price", "revenue_amount_usd"))
+    assert "sell_price" in plan_of(priced.select("revenue_amount_usd"))
+
+
 def test_date_filter_sinks_to_the_calendar_below_the_shuffle(spark, small_folder):
     plan = plan_of(catalog_of(spark, small_folder).read_between("stage_sales", day(0), day(6)))
     assert re.search(r"Condition : .*cast\(date#\d+ as date\) >= 2024-01-06", plan)
