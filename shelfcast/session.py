@@ -24,6 +24,7 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 
@@ -83,7 +84,7 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     """A session with the SQL settings of `spark`, except for these. `spark` is left unchanged."""
     sibling = spark.newSession()
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if sibling.conf.isModifiable(name):
+        if name in settings or sibling.conf.isModifiable(name):
             sibling.conf.set(name, value)
     return sibling
 
