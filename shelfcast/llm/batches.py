@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 STEP_BYTES = 4 << 20
 ROW_OVERHEAD_BYTES = 32
@@ -79,6 +80,13 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def hashes_of(strings: pa.DictionaryArray) -> np.ndarray:
+    """An unsigned 64-bit hash of each string, computed once for each distinct one."""
+    distinct = strings.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return hashes[strings.indices.to_numpy()]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the SplitMix64 finaliser."""
     values = values ^ (values >> 30)

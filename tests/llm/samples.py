@@ -28,6 +28,7 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for columns of their own.
 CLASHING = ["ids", "found", "_found", "number", "prediction", "records", "is_copy", "size", "a.b"]
+CLASHING += ["count", "phrase", "word_1", "digest", "place", "seen", "segment", "turns", "fault"]
 
 
 def prose(seed: int, words: int, lang: str = "aa") -> str:
@@ -38,6 +39,11 @@ def prose(seed: int, words: int, lang: str = "aa") -> str:
     )
 
 
+def ideographs(seed: int, characters: int) -> str:
+    """Random Chinese characters, without any space."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5000), k=characters)))
+
+
 def documents(spark: SparkSession, rows, schema: str = "doc_id long, text string") -> DataFrame:
     """The rows over three partitions, with further columns whose names could clash."""
     frame = local_frame(spark, rows, schema).coalesce(3)
