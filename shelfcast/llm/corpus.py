@@ -19,6 +19,12 @@ from shelfcast.sources.files import Location
 Built = TypeVar("Built")
 
 SALTS = 64
+# Unicode blocks of scripts that are written without spaces: Thai, Lao, Tibetan and Myanmar; Khmer;
+# kana and CJK ideographs; compatibility ideographs; half-width kana; the ideographic planes.
+UNSPACED_CHARACTER = (
+    r"[\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]"
+)
 PACKAGE_ARCHIVE = "shelfcast-package.zip"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SHIPPING = threading.Lock()
@@ -125,8 +131,8 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into Parquet in the shared folder, and read them from there.
 
     Nothing will read the shuffles behind them again, so Spark is asked to release these at once.
-    The setting changes no query's result. Only the write that turned it on turns it off, so writes
-    that overlap also leave it as it was.
+    A session from `build_session` always does; any other has the setting for the length of the
+    write. Only the write that turned it on turns it off, so writes that overlap leave it as it was.
     """
     settings = rows.sparkSession.conf
     if (usual := settings.get(SHUFFLE_CLEANUP)) == "true":

@@ -11,13 +11,18 @@ whole; rows are never merged or dropped, except by `merge_parts`.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.corpus import UNSPACED_CHARACTER
+
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
 HASH_RANGE = 2.0**64
 
 
 def sketch(text: Column, size: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The sketch of a text's lower-cased words. Fewer words than a shingle form one shingle."""
+    """The sketch of a text's lower-cased words. Fewer words than a shingle form one shingle.
+
+    In scripts that are written without spaces, each character counts as a word.
+    """
 
     def shingle_hashes(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
@@ -26,7 +31,8 @@ def sketch(text: Column, size: int = SKETCH_SIZE, shingle_words: int = SHINGLE_W
         )
         return F.when(F.size(words) > 0, hashes)
 
-    words = F.array_remove(F.split(F.lower(text), r"\s"), "")
+    spaced = F.regexp_replace(F.lower(text), UNSPACED_CHARACTER, " $0 ")
+    words = F.array_remove(F.split(spaced, r"\s"), "")
     hashes = _given(F.transform(words, lambda word: F.xxhash64(word)), shingle_hashes)
     return _smallest(F.array_distinct(_or_empty(hashes)), size)
 

@@ -2,7 +2,7 @@
 
 A language gives a word a likelihood through its letter n-grams. Expectation-maximisation finds
 the share of a document's words that each language explains. Languages are then admitted in order
-of their shares, and the set with the best penalised likelihood is kept.
+of their shares, and added, dropped or exchanged for as long as the penalised likelihood rises.
 """
 
 import sys
@@ -16,10 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfcast.llm.batches import bounded_batches, bytes_and_offsets, offsets_of, text_steps
-from shelfcast.llm.corpus import ship_package, text_or_empty, unused_name
+from shelfcast.llm.batches import (
+    bounded_batches,
+    bytes_and_offsets,
+    expand_ranges,
+    offsets_of,
+    text_steps,
+)
+from shelfcast.llm.corpus import UNSPACED_CHARACTER, ship_package, text_or_empty, unused_name
 
 UNDETERMINED = "und"
+# A word also ends after two characters of a script without spaces, or 32 of any other.
+FULL_WORD = rf"{UNSPACED_CHARACTER}{{2}}|\S{{32}}"
 NGRAM_ORDERS = 3
 FEATURE_BITS = 16
 FEATURES = 1 << FEATURE_BITS
@@ -173,23 +181,39 @@ def select_mixture(
     """The languages with the best penalised likelihood, their shares, and the first one's score."""
     cost = penalty * np.log1p(counts.sum())
     all_shares, ceiling = fit_shares(likelihoods, counts)
-    ranking = np.argsort(-all_shares, kind="stable")
-    shares, best = np.ones(1), counts @ np.log(likelihoods[:, ranking[0]]) - cost
-    for size in range(2, len(ranking) + 1):
-        if ceiling - size * cost <= best:
-            break
-        trial, fit = fit_shares(likelihoods[:, ranking[:size]], counts)
-        if fit - size * cost > best:
-            shares, best = trial, fit - size * cost
+    alone = counts @ np.log(likelihoods)
+    chosen, shares, best = {int(alone.argmax())}, np.ones(1), alone.max() - cost
+    ranking = np.argsort(-all_shares, kind="stable").tolist()
+    waiting, tried = [set(ranking[:size]) for size in range(2, len(ranking) + 1)], []
+    present = {language for language in ranking if all_shares[language] >= TOLERANCE}
+    waiting += _neighbours(chosen, present)
+    for subset in waiting:
+        if len(subset) > 1 and ceiling - len(subset) * cost > best and subset not in tried:
+            tried.append(subset)
+            trial, fit = fit_shares(likelihoods[:, sorted(subset)], counts)
+            if fit - len(subset) * cost > best:
+                chosen, shares, best = subset, trial, fit - len(subset) * cost
+                waiting += _neighbours(chosen, present)
     order = np.argsort(-shares, kind="stable")
-    return ranking[order], shares[order], min(float(all_shares[ranking[order[0]]]), 1.0)
+    languages = np.array(sorted(chosen))[order]
+    return languages, shares[order], min(float(all_shares[languages[0]]), 1.0)
+
+
+def _neighbours(chosen: set[int], present: set[int]) -> list[set[int]]:
+    """The sets with one language more, one fewer, or one exchanged."""
+    kept = [chosen, *(chosen - {old} for old in sorted(chosen))]
+    return [*kept[1:], *(some | {new} for some in kept for new in sorted(present - chosen))]
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, every word as an index into them, and where each text's words start."""
-    lists = pc.ascii_split_whitespace(texts)
-    coded = lists.flatten().dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+    """A list of words, every word as an index into it, and where each text's words start."""
+    runs = pc.ascii_split_whitespace(texts)
+    coded = runs.flatten().dictionary_encode()
+    cut = pc.replace_substring_regex(coded.dictionary, FULL_WORD, r"\0 ")
+    words, codes = pc.ascii_split_whitespace(cut), coded.indices.to_numpy()
+    firsts = offsets_of(words.value_lengths().to_numpy())
+    sizes, text_starts = np.diff(firsts)[codes], offsets_of(runs.value_lengths().to_numpy())
+    return words.flatten(), expand_ranges(firsts[codes], sizes), offsets_of(sizes)[text_starts]
 
 
 @cache

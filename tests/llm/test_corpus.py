@@ -7,6 +7,7 @@ import pytest
 
 from shelfcast.llm import corpus
 from shelfcast.operators.frames import local_frame
+from shelfcast.session import sibling_session
 from tests.comparison import plan_of
 
 
@@ -21,7 +22,8 @@ def test_a_spread_join_equals_a_plain_one_with_most_rows_on_one_key(spark, how):
     assert "_salt" in plan_of(spread)
 
 
-def test_overlapping_writes_leave_the_session_as_it_was(spark, monkeypatch):
+def test_overlapping_writes_leave_another_session_as_it_was(spark, monkeypatch):
+    spark = sibling_session(spark, {corpus.SHUFFLE_CLEANUP: "false"})
     started, may_end = ({label: Event() for label in "ab"} for _ in range(2))
 
     def held_write(rows, label):

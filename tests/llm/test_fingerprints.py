@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import fingerprints as fp
-from tests.llm.samples import ODD_TEXTS, documents, prose
+from tests.llm.samples import ODD_TEXTS, documents, ideographs, prose
 
 
 def shingles(text):
@@ -69,3 +69,11 @@ def test_merged_parts_equal_the_whole(spark):
     merged = dict(fp.merge_parts(sketched, "doc_id").collect())
     assert merged[1] == merged[2] == sketched.where("doc_id = 2").first().sketch
     assert merged[None] == []
+
+
+def test_one_changed_character_in_a_text_without_spaces_changes_little(spark):
+    text = ideographs(0, 3000)
+    edited, other = f"{text[:1500]}龠{text[1501:]}", ideographs(1, 3000)
+    near, far = compare(spark, [(text, edited), (text, other)]).collect()
+    assert near.resemblance > 0.9 and far.resemblance == 0
+    assert near.distinct == pytest.approx(2996, rel=0.25)

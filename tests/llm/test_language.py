@@ -1,11 +1,13 @@
 """Language mixtures on invented languages, and accuracy on held-out documents."""
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shelfcast.llm import language, queries
-from tests.llm.samples import ODD_TEXTS, SYLLABLES, documents, prose
+from tests.llm.samples import ODD_TEXTS, SYLLABLES, documents, ideographs, prose
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -42,6 +44,34 @@ def test_one_foreign_word_does_not_pay_for_a_second_language(model):
     assert mixture_of(model, f"{prose(9, 300, 'bb')} дани") == {"bb": 1.0}
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_the_selected_languages_are_the_best_of_all_subsets(seed):
+    random, penalty = np.random.default_rng(seed), 2.0
+    likelihoods = random.dirichlet(np.full(300, 0.3), 5).T + 1e-6
+    mixed = likelihoods @ random.dirichlet(np.full(5, 0.4))
+    counts = random.multinomial(random.integers(20, 2000), mixed / mixed.sum())
+
+    def penalised(subset):
+        fit = language.fit_shares(likelihoods[:, subset], counts)[1]
+        return fit - len(subset) * penalty * np.log1p(counts.sum())
+
+    best = max((list(s) for n in range(1, 6) for s in combinations(range(5), n)), key=penalised)
+    assert sorted(language.select_mixture(likelihoods, counts, penalty)[0]) == best
+
+
+def test_a_long_text_without_spaces_outweighs_a_short_footer(spark):
+    rows = [(0, ideographs(0, 20_000), "zh"), (1, prose(0, 3000), "aa")]
+    both = language.train(documents(spark, rows, SCHEMA))
+    assert mixture_of(both, f"{ideographs(1, 3000)} {prose(1, 3)}")["zh"] > 0.99
+    assert mixture_of(both, f"{ideographs(1, 6)} {prose(1, 500)}")["aa"] > 0.99
+
+
+def test_too_many_labels_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="more than 2 values"):
+        language.train(documents(spark, [(n, "word", str(n)) for n in range(3)], SCHEMA))
+
+
 def test_a_tie_goes_to_the_first_language():
     chosen, _, score = language.select_mixture(np.ones((3, 2)), np.ones(3), 2.0)
     assert (chosen.tolist(), score) == ([0], 0.5)
