@@ -76,7 +76,7 @@ class BestFit:
 
     capacity: int
     open_windows: int
-    max_padding: int
+    max_padding: int | None = None
     windows: list[OpenWindow] = field(default_factory=list)
 
     def place(self, piece: Piece, may_open: bool = True) -> Iterator[OpenWindow]:
@@ -97,20 +97,23 @@ class BestFit:
                 self.windows.append(OpenWindow(self.capacity))
                 continue
             fullest = self.windows.pop(0)
-            if fullest.room > self.max_padding:
+            if self._is_too_empty(fullest):
                 head, piece = piece.cut(fullest.room)
                 fullest.add(head)
             yield fullest
 
     def merge(self, pieces: list[Piece]) -> Iterator[OpenWindow]:
-        """Pack leftovers, longest first, opening no window while the open ones have room enough."""
+        """Pack leftovers, longest first. No window is opened for what can fill up others."""
         waiting = sum(len(piece.ids) for piece in pieces)
         for piece in sorted(pieces, key=lambda piece: -len(piece.ids)):
-            room = sum(window.room for window in self.windows if window.room > self.max_padding)
+            room = sum(window.room for window in self.windows if self._is_too_empty(window))
             yield from self.place(piece, may_open=room < waiting)
             waiting -= len(piece.ids)
         yield from self.windows
 
+    def _is_too_empty(self, window: OpenWindow) -> bool:
+        return self.max_padding is not None and window.room > self.max_padding
+
 
 def pack(
     documents: DataFrame,
@@ -118,14 +121,13 @@ def pack(
     end_id: int,
     capacity: int = 2048,
     open_windows: int = 128,
-    max_padding: int = 16,
+    max_padding: int | None = None,
 ) -> DataFrame:
     """One row for each sequence: `sequence_id`, `n_tokens`, `ids` and the `pieces` in it.
 
     `ids` is binary, four little-endian bytes for each id, without padding. A document is its whole
-    text's ids and `end_id`. It is cut where it is longer than `capacity`, and to fill a window that
-    would otherwise be emitted with more than `max_padding` free. With `max_padding=capacity`, no
-    document that fits a sequence is ever cut.
+    text's ids and `end_id`. It is cut only where it is longer than `capacity`, unless `max_padding`
+    is given: then also to fill a window that would be emitted with more than that free.
 
     Every row is packed, also a repeated one and one without an id; a null or empty text is just
     `end_id`. Windows that are equally full are used in the order in which they became so. Which

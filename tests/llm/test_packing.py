@@ -20,20 +20,44 @@ def contents(windows):
 
 
 def test_the_tightest_window_is_filled_and_the_fullest_is_emitted():
-    packer = BestFit(capacity=10, open_windows=2, max_padding=10)
+    packer = BestFit(capacity=10, open_windows=2)
     emitted = [window for piece in pieces(5, 7, 2, 6) for window in packer.place(piece)]
     assert contents(emitted) == [[(1, 7), (2, 2)]]
     assert contents(packer.windows) == [[(3, 6)], [(0, 5)]]
 
 
-def test_a_window_with_too_much_room_is_filled_before_it_is_emitted():
+def plain_best_fit(lengths, capacity, open_windows):
+    """The loads of the windows in the order in which they close, and of those left open."""
+    closed, loads = [], []
+    for length in lengths:
+        fitting = [load for load in loads if load + length <= capacity]
+        if fitting:
+            loads.remove(max(fitting))
+        elif len(loads) == open_windows:
+            closed.append(loads.pop(loads.index(max(loads))))
+        load = max(fitting, default=0) + length
+        (closed if load == capacity else loads).append(load)
+    return closed, sorted(loads, reverse=True)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 19)), st.integers(1, 4))
+def test_the_packer_equals_plain_best_fit_and_cuts_nothing_that_fits(lengths, open_windows):
+    packer = BestFit(20, open_windows)
+    emitted = [window for piece in pieces(*lengths) for window in packer.place(piece)]
+    loads = tuple([20 - window.room for window in some] for some in (emitted, packer.windows))
+    assert loads == plain_best_fit(lengths, 20, open_windows)
+    assert sorted(sum(contents(emitted + packer.windows), [])) == list(enumerate(lengths))
+
+
+def test_on_request_a_window_with_too_much_room_is_filled_before_it_is_emitted():
     packer = BestFit(capacity=10, open_windows=1, max_padding=1)
     emitted = [window for piece in pieces(6, 6) for window in packer.place(piece)]
     assert contents([*emitted, *packer.windows]) == [[(0, 6), (1, 4)], [(1, 2)]]
 
 
 def test_leftovers_are_merged_into_few_windows():
-    merged = BestFit(10, 4, 0).merge(pieces(3, 6, 4, 7))
+    merged = BestFit(10, 4).merge(pieces(3, 6, 4, 7))
     assert sorted(contents(merged)) == [[(1, 6), (2, 4)], [(3, 7), (0, 3)]]
 
 
@@ -48,7 +72,8 @@ def test_space_and_padding_stay_bounded_and_no_id_is_lost(lengths, open_windows,
     assert sum(20 - window.room for window in emitted + packer.windows) == sum(lengths)
 
 
-def test_odd_rows_are_packed_whole(spark, tokenizer_path, library_ids):
+def test_odd_rows_are_packed_whole_by_two_merges(spark, tokenizer_path, library_ids, monkeypatch):
+    monkeypatch.setattr(packing, "TASKS_PER_MERGE", 2)
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "twice"), (50, "twice")]
     rows += [(100 + n, prose(n, n * n)) for n in range(1, 150, 7)]
     sequences = packing.pack(documents(spark, rows), tokenizer_path, 1, 256, open_windows=4)
