@@ -40,22 +40,29 @@ class Vectors:
         return Vectors(rows, rows.count(), self.dimension)
 
 
-def usable_vectors(embeddings: DataFrame, column: str = "embedding") -> Vectors:
-    """The rows that can take part in a search.
+def vectors_by_length(embeddings: DataFrame, column: str = "embedding") -> list[Vectors]:
+    """The rows that can take part in a search, apart by length, as only equal ones have a distance.
 
-    Left out are rows without a `vec_id`, vectors that are null, empty or zero or hold a null or
-    non-finite value, and vectors of another than the most common length. Of rows that share an id,
-    the least vector counts.
+    Left out are rows without a `vec_id`, and vectors that are null, empty or zero or hold a null or
+    non-finite value. Of rows that share an id, the least vector counts. If none is left, the result
+    is one empty set.
     """
     vector, length = F.col("vector"), F.size("vector")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col(column).alias("vector")).where(
         F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     )
-    dimension = rows.agg(F.mode(length, deterministic=True)).first()[0] or 0
-    rows = rows.where(length == dimension).groupBy("vec_id").agg(F.min(vector).alias("vector"))
-    rows = stored(rows, "vectors")
-    return Vectors(rows, rows.count(), dimension)
+    rows = stored(rows.groupBy("vec_id").agg(F.min(vector).alias("vector")), "vectors")
+    counts = sorted(rows.groupBy(length).count().collect()) or [(0, 0)]
+    return [Vectors(rows.where(length == size), count, size) for size, count in counts]
+
+
+def usable_vectors(embeddings: DataFrame, column: str = "embedding") -> Vectors:
+    """As `vectors_by_length`, for vectors that should all have one length. Raises otherwise."""
+    vectors, *others = vectors_by_length(embeddings, column)
+    if others:
+        raise ValueError(f"The vectors have {len(others) + 1} different lengths.")
+    return vectors
 
 
 @dataclass(frozen=True)

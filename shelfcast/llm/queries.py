@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import (
+    collocations,
     jaccard,
     language,
     lengths,
@@ -15,6 +16,8 @@ from shelfcast.llm import (
 )
 from shelfcast.llm.byte_bpe import ByteBpe
 from shelfcast.llm.corpus import text_or_empty, vocabulary_file
+from shelfcast.llm.exact_copies import CopyStream
+from shelfcast.operators.frames import stack
 from shelfcast.session import scratch_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -42,10 +45,14 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def multiprobe_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten nearest other vectors of each vector whose id is a multiple of 100."""
-    vectors = neighbours.usable_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
-    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return neighbours.nearest_neighbours(vectors, queries, neighbours.fit_family(vectors))
+    """The ten nearest other vectors, of its own length, for each id that is a multiple of 100."""
+
+    def search(vectors: neighbours.Vectors) -> DataFrame:
+        queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+        return neighbours.nearest_neighbours(vectors, queries, neighbours.fit_family(vectors))
+
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return stack(map(search, neighbours.vectors_by_length(embeddings)))
 
 
 def language_mixtures(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,3 +116,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group, where links need 85% of their four-word shingles in common."""
     similarity = jaccard.Similarity(shingle_words=4, percent=85)
     return jaccard.similar_groups(documents_of(spark, folder), similarity)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two to five words that occur 100 times."""
+    return collocations.strongest(collocations.collocations(documents_of(spark, folder)))
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all documents through a new deduplicator, and give the one that each gives way to."""
+    stream = CopyStream(spark, f"{folder}/documents.parquet", scratch_folder(spark, "copies"))
+    return stream.catch_up().groups()

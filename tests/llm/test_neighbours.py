@@ -56,7 +56,7 @@ def test_shards_and_blocks_with_a_third_of_the_rows_equal(spark, monkeypatch):
 
 
 def test_unusable_rows_ties_and_queries_whose_probes_find_too_few(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [4.0, 4.0]), (2, [4.0, -4.0])]
     rows = [*usable, (None, [1.0, 0.1]), *enumerate(unusable, 10)]
     vectors = usable_vectors(documents(spark, rows, SCHEMA))
@@ -65,6 +65,15 @@ def test_unusable_rows_ties_and_queries_whose_probes_find_too_few(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 5.0), (1, 2, 3, 5.0)]
 
 
+def test_each_length_is_searched_by_itself(spark, tmp_path):
+    rows = [(0, [1.0]), (1, [3.0]), (100, [1.0, 1.0]), (101, [1.0, 2.0]), (102, [4.0, 5.0])]
+    documents(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.multiprobe_neighbours(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 2.0), (100, 1, 101, 1.0), (100, 2, 102, 5.0)]
+    with pytest.raises(ValueError, match="2 different lengths"):
+        usable_vectors(documents(spark, rows, SCHEMA))
+
+
 def test_no_vectors(spark):
     vectors = usable_vectors(documents(spark, [], SCHEMA))
     assert nearest_neighbours(vectors, vectors, neighbours.fit_family(vectors)).count() == 0
