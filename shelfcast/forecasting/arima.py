@@ -1,72 +1,116 @@
-"""ARIMA on a subset of lags, fitted by two least-squares passes (Hannan and Rissanen 1982).
+"""ARIMA(p, d, q) with a constant, fitted by two least-squares passes (Hannan and Rissanen 1982).
 
-Demand is regressed on its last seven days, on the same weekday of earlier weeks, and on past
-shocks, which a first, purely autoregressive pass estimates. The order is (56, 0, 7) with most
-coefficients held at zero. A model is the vector (mean, sigma, days of history, autoregressive
-coefficients, moving-average coefficients, latest deviations from the mean, latest shocks).
+The series is differenced d times. What is left is regressed on its own past and on past shocks,
+which a first, purely autoregressive pass estimates. Forecasts are summed up again, and so is the
+response to a shock, which gives the intervals.
+
+Without an order, the lags are the last seven days and the same weekday of eight weeks, and a series
+is differenced only if it shows no sign of returning to its mean.
+
+A model is the vector (constant, sigma, share of estimation error, the numbers p, d and q, then the
+autoregressive coefficients, latest deviations, latest levels, moving-average coefficients and
+latest shocks).
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 
-AR_LAGS = np.array([1, 2, 3, 4, 5, 6, 7, 14, 21, 28, 35, 42, 49, 56])
-MA_LAGS = np.array([1, 7])
-# The process reverts to the mean of these last days, because demand drifts over the years.
+WEEKLY_AR_LAGS = np.array([1, 2, 3, 4, 5, 6, 7, 14, 21, 28, 35, 42, 49, 56])
+WEEKLY_MA_LAGS = np.array([1, 7])
+# The first pass of a given order looks at least this far back.
+SHOCK_LAGS = 28
+# An undifferenced process reverts to the mean of these last days, as demand drifts over the years.
 MEAN_DAYS = 28
 WEIGHT_DECAY = 0.995
-RIDGE = 0.3
+# Shrinking pulls levels to their mean, which is safe, but changes to a random walk, which is not.
+LEVEL_RIDGE, CHANGE_RIDGE = 0.3, 0.003
+# A series wanders if a day undoes, or adds, less than this share of its distance from the mean.
+UNIT_ROOT_MARGIN = 0.03
 
 
 def _lagged(values: np.ndarray, lags: np.ndarray) -> np.ndarray:
     """A column per lag; values from before the start are 0."""
-    padded = np.concatenate([np.zeros(lags.max()), values])
-    return padded[np.arange(len(values))[:, None] + lags.max() - lags]
+    reach = lags.max(initial=0)
+    return np.concatenate([np.zeros(reach), values])[np.arange(len(values))[:, None] + reach - lags]
 
 
-def _regress(design: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    gram = design.T @ (design * weights[:, None])
-    penalty = RIDGE * np.trace(gram) / len(gram) + 1e-9
-    return np.linalg.solve(gram + penalty * np.eye(len(gram)), design.T @ (target * weights))
+def _latest(values: np.ndarray, count: int) -> np.ndarray:
+    return np.concatenate([np.zeros(count), values])[len(values) :]
+
 
+def _by_lag(coefficients: np.ndarray, lags: np.ndarray) -> np.ndarray:
+    return np.bincount(lags, coefficients, minlength=1)[1:].astype(float)
 
-def _fit_one(history: np.ndarray) -> np.ndarray:
-    mean = history[-MEAN_DAYS:].mean()
-    deviations = history - mean
-    weights = WEIGHT_DECAY ** np.arange(len(history))[::-1]
-    past = _lagged(deviations, AR_LAGS)
-    shocks = deviations - past @ _regress(past, deviations, weights)
-    design = np.hstack([past, _lagged(shocks, MA_LAGS)])
-    coefficients = _regress(design, deviations, weights)
-    # Absolute coefficients that sum to at most 1 are sufficient for forecasts not to explode.
-    coefficients[: len(AR_LAGS)] /= max(np.abs(coefficients[: len(AR_LAGS)]).sum(), 1.0)
-    sigma = np.sqrt(np.average((deviations - design @ coefficients) ** 2, weights=weights**2))
-    latest = np.concatenate([np.zeros(AR_LAGS.max()), deviations])[-AR_LAGS.max() :]
-    return np.concatenate(
-        [[mean, sigma, len(history)], coefficients, latest, shocks[-MA_LAGS.max() :]]
-    )
+
+def _regress(design: np.ndarray, target: np.ndarray, weights: np.ndarray, ridge: float):
+    gram = design.T @ (design * weights[:, None])
+    penalty = ridge * np.trace(gram) / max(len(gram), 1) + 1e-9
+    return np.linalg.solve(gram + penalty * np.eye(len(gram)), design.T @ (target * weights))
 
 
-def fit(histories: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Fit each series of a batch."""
-    return [_fit_one(history) for history in histories]
+def _damped(ar: np.ndarray) -> np.ndarray:
+    """The coefficients, scaled so that no root of their recursion lies outside the unit circle."""
+    radius = np.abs(np.roots([1, *-ar])).max(initial=1.0)
+    return ar / radius ** np.arange(1, len(ar) + 1)
+
+
+def wanders(history: np.ndarray) -> bool:
+    """Whether changes are unrelated to the level before them, as in a random walk or a line."""
+    level = history[:-1] - history[:-1].mean()
+    return bool(abs(level @ np.diff(history)) < UNIT_ROOT_MARGIN * (level @ level))
+
+
+def _fit_one(history: np.ndarray, order: Sequence[int]) -> np.ndarray:
+    if order:
+        p, d, q = order
+        ar_lags, ma_lags, shock_lags = (np.arange(1, n + 1) for n in (p, q, max(p + q, SHOCK_LAGS)))
+    else:
+        d = int(wanders(history))
+        ar_lags, ma_lags, shock_lags = WEEKLY_AR_LAGS, WEEKLY_MA_LAGS, WEEKLY_AR_LAGS
+    values, ridge = np.diff(history, d), CHANGE_RIDGE if d and order else LEVEL_RIDGE
+    constant = values.mean() if d else values[-MEAN_DAYS:].mean()
+    deviations = shocks = values - constant
+    weights = WEIGHT_DECAY ** np.arange(len(values))[::-1]
+    if len(ma_lags):
+        past = _lagged(deviations, shock_lags)
+        shocks = deviations - past @ _regress(past, deviations, weights, ridge)
+    design = np.hstack([_lagged(deviations, ar_lags), _lagged(shocks, ma_lags)])
+    ar, ma = np.split(_regress(design, deviations, weights, ridge), [len(ar_lags)])
+    # For levels, absolute coefficients that sum to at most 1 also keep forecasts in the seen range.
+    ar = _damped(_by_lag(ar, ar_lags)) if d else _by_lag(ar, ar_lags) / max(np.abs(ar).sum(), 1.0)
+    if design.size:
+        errors = deviations - design @ np.concatenate([ar[ar_lags - 1], ma])
+        sigma, estimated = np.sqrt(np.average(errors**2, weights=weights**2)), 1 / len(values)
+    else:
+        sigma, estimated = values.std(ddof=1), 0.0
+    ma, levels = _by_lag(ma, ma_lags), [np.diff(history, times)[-1] for times in range(d)]
+    parts = ar, _latest(deviations, len(ar)), levels, ma, _latest(shocks, len(ma))
+    return np.concatenate([[constant, sigma, estimated, len(ar), d, len(ma)], *parts])
+
+
+def fit(histories: Sequence[np.ndarray], order: Sequence[int] = ()) -> list[np.ndarray]:
+    """Fit each series of a batch, with the `order` (p, d, q) if one is given."""
+    return [_fit_one(history, order) for history in histories]
 
 
 def predict(model: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     """The mean and standard deviation of each of the next `horizon` days."""
-    sizes = [3, len(AR_LAGS), len(MA_LAGS), AR_LAGS.max()]
-    (mean, sigma, days), ar, ma, latest, shocks = np.split(model, np.cumsum(sizes))
-
-    def continued(values: np.ndarray, past_shocks: np.ndarray) -> np.ndarray:
-        path, impulses = (
-            np.concatenate([past, np.zeros(horizon)]) for past in (values, past_shocks)
-        )
-        for step in range(-horizon, 0):
-            path[step] = ar @ path[step - AR_LAGS] + ma @ impulses[step - MA_LAGS]
-        return path[-horizon:]
-
+    (constant, sigma, estimated), (p, d, q) = model[:3], model[3:6].astype(int)
+    ar, latest, levels, ma, shocks = np.split(model[6:], np.cumsum([p, p, d, q]))
+
+    def continued(values: np.ndarray, past_shocks: np.ndarray, next_shock: float) -> np.ndarray:
+        path = np.concatenate([values, np.zeros(horizon)])
+        impulses = np.concatenate([past_shocks, [next_shock], np.zeros(horizon - 1)])
+        moved = np.convolve(impulses, [1, *ma], "valid")
+        for step in range(horizon):
+            path[p + step] = ar[::-1] @ path[step : p + step] + moved[step]
+        return path[p:]
+
+    mean = constant + continued(latest, shocks, 0.0)
     # The response to a single shock gives the weights by which errors pile up.
-    response = continued(np.eye(len(latest))[-1], np.eye(len(shocks))[-1])
-    variance = np.cumsum(np.concatenate([[1.0], response[:-1] ** 2]))
-    estimation_error = 1 + np.arange(1, horizon + 1) / days
-    return mean + continued(latest, shocks), sigma * np.sqrt(variance * estimation_error)
+    response = continued(np.zeros(p), np.zeros(q), 1.0)
+    for level in levels[::-1]:
+        mean, response = level + np.cumsum(mean), np.cumsum(response)
+    variance = np.cumsum(response**2) * (1 + estimated * np.arange(1, horizon + 1))
+    return mean, sigma * np.sqrt(variance)

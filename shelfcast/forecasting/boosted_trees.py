@@ -7,7 +7,9 @@ Features are coarse integers. Under squared loss, examples with equal features c
 one weighted example without changing the fit. All history is thus read in a single pass, and the
 many passes of boosting run over a table whose size is bounded by the feature grid.
 
-A series' own part of the model is the vector (sigma, its last weeks of demand).
+A series' own part of the model is the vector (sigma, its last weeks of demand). Trees fit the
+days that they have seen too well for those errors to give honest bounds. Sigma therefore comes from
+the series' last eight weeks, as forecast by a second model that is trained without them.
 """
 
 from pyspark.ml.feature import VectorAssembler
@@ -21,8 +23,7 @@ from shelfcast.session import checkpointed
 LEVEL_DAYS = 28
 ORIGIN_STEP = 28
 RECENT_WEEKS = 16
-# Sigma is a series' error over all its training origins; each counts this much of the next.
-SIGMA_DECAY = 0.6
+HELD_OUT_ORIGINS = 2
 FEATURES = ("weekday", "month_part", "week_ahead", "size", "last_week", "long_run", "same_weekday")
 # A fixed layout of the merged examples makes training repeatable on any cluster.
 TRAINING_TASKS = 4
@@ -108,11 +109,11 @@ def _with_mean(days: DataFrame, trees: GBTRegressionModel | None) -> DataFrame:
     return predicted.withColumn("mean", F.col("level") * F.col("prediction"))
 
 
-def train(series: DataFrame) -> GBTRegressionModel | None:
-    """Train on the histories of all `series`. None if they hold no demand to learn from."""
+def train(series: DataFrame, held_out_origins: int = 0) -> GBTRegressionModel | None:
+    """Train on all `series`, but for the days after their last origins. None without any demand."""
     merged = checkpointed(
         _examples(series)
-        .where(F.col("level_total") > 0)
+        .where((F.col("level_total") > 0) & (F.col("origin_no") > held_out_origins))
         .groupBy(*FEATURES)
         .agg(F.sum("units").alias("units"), (F.sum("level_total") / LEVEL_DAYS).alias("weight"))
         .withColumn("label", F.col("units") / F.col("weight"))
@@ -124,17 +125,23 @@ def train(series: DataFrame) -> GBTRegressionModel | None:
     return GBTRegressor(weightCol="weight", **SETTINGS).fit(_assembled(merged))
 
 
-def fit(series: DataFrame, trees: GBTRegressionModel | None) -> DataFrame:
-    """Replace each series' `history` by the `model` vector that `trees` need to forecast it."""
-    weight, error = F.pow(SIGMA_DECAY, "origin_no"), F.col("units") - F.col("mean")
-    errors = (
-        _with_mean(_examples(series), trees)
-        .groupBy("series_id")
-        .agg(F.sqrt(F.sum(weight * error**2) / F.sum(weight)).alias("sigma"))
-    )
+def held_out_errors(series: DataFrame) -> DataFrame:
+    """Each series' `units` and forecast `mean` on its last days, by trees that never saw them."""
+    last_days = _examples(series).where(F.col("origin_no") <= HELD_OUT_ORIGINS)
+    forecast = _with_mean(last_days, train(series, HELD_OUT_ORIGINS))
+    return forecast.select("series_id", "origin", "step", "units", "mean")
+
+
+def fit(series: DataFrame, errors: DataFrame | None) -> DataFrame:
+    """Replace each series' `history` by its `model`. Without `errors`, it will give no bounds."""
     recent = series.withColumn("recent", _recent_weeks(F.size("history"))).drop("history")
+    if errors is None:
+        recent = recent.withColumn("sigma", F.lit(None).cast("double"))
+    else:
+        sigma = F.sqrt(F.avg((F.col("units") - F.col("mean")) ** 2)).alias("sigma")
+        recent = recent.join(errors.groupBy("series_id").agg(sigma), "series_id")
     model = F.array_prepend("recent", F.col("sigma"))
-    return recent.join(errors, "series_id").withColumn("model", model).drop("recent", "sigma")
+    return recent.withColumn("model", model).drop("recent", "sigma")
 
 
 def predict(models: DataFrame, trees: GBTRegressionModel | None, horizon: int) -> DataFrame:

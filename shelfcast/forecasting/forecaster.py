@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,25 @@ from pyspark.sql import functions as F
 from shelfcast.forecasting import boosted_trees, per_series
 from shelfcast.forecasting.series import CONFIDENCE, HORIZON, interval_columns
 from shelfcast.operators.frames import stack
+from shelfcast.session import together
 from shelfcast.sources.tables import ParquetTable
 
 TREES = "boosted_trees"
 METHODS = tuple(sorted([*per_series.FAMILIES, TREES]))
 
 
+def require_method(method: str) -> None:
+    """Raise unless the method is of a known family."""
+    if method.partition(per_series.OPTIONS)[0] not in METHODS:
+        raise ValueError(f"Unknown method {method!r}; choose from {METHODS}.")
+
+
+def train_trees(series: DataFrame) -> tuple[GBTRegressionModel | None, DataFrame]:
+    """Trees from all history, and the held-out errors that their bounds come from."""
+    steps = partial(boosted_trees.train, series), partial(boosted_trees.held_out_errors, series)
+    return tuple(together(series.sparkSession, *steps))
+
+
 @dataclass(frozen=True)
 class Forecaster:
     """`models` has each series' `method` and `model`. `methods` names those that may occur."""
@@ -27,21 +41,22 @@ class Forecaster:
     @classmethod
     def fit(cls, series: DataFrame, method: str) -> "Forecaster":
         """Fit one family to all `series`, which share one cutoff and have enough history."""
-        if method not in METHODS:
-            raise ValueError(f"Unknown method {method!r}; choose from {METHODS}.")
+        require_method(method)
         series = series.withColumn("method", F.lit(method))
         if method != TREES:
             return cls(per_series.fit(series), (method,))
-        trees = boosted_trees.train(series)
-        return cls(boosted_trees.fit(series, trees), (TREES,), trees)
+        trees, errors = train_trees(series)
+        return cls(boosted_trees.fit(series, errors), (TREES,), trees)
 
     @classmethod
-    def fit_chosen(cls, series: DataFrame, trees: GBTRegressionModel | None) -> "Forecaster":
-        """Fit each series with the family in its `method` column, given the trained trees."""
+    def fit_chosen(
+        cls, series: DataFrame, trees: GBTRegressionModel | None, errors: DataFrame
+    ) -> "Forecaster":
+        """Fit each series with the family in its `method` column, given `train_trees`' results."""
         uses_trees = F.col("method") == TREES
         own = per_series.fit(series.where(~uses_trees))
         return cls(
-            own.unionByName(boosted_trees.fit(series.where(uses_trees), trees)), METHODS, trees
+            own.unionByName(boosted_trees.fit(series.where(uses_trees), errors)), METHODS, trees
         )
 
     def forecast(self, horizon: int = HORIZON, confidence: float = CONFIDENCE) -> DataFrame:

@@ -1,19 +1,31 @@
 """Runs the families that give every series a model of its own, on Arrow batches of series."""
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting import additive, arima, smoothing
+from shelfcast.forecasting.series import MIN_HISTORY_DAYS
 
 FAMILIES = {"additive": additive, "arima": arima, "smoothing": smoothing}
+# A method is a family's name, which this and an order may follow, as in `arima:7,1,1`.
+OPTIONS = ":"
 
 # The families travel with their tasks, so executors need NumPy but not this package.
 for _family in FAMILIES.values():
     cloudpickle.register_pickle_by_value(_family)
 
 
+def arima_method(order: Sequence[int]) -> str:
+    """The name of the method that fits ARIMA with the order (p, d, q)."""
+    if len(order) != 3 or min(order) < 0 or order[1] > MIN_HISTORY_DAYS - 2:
+        raise ValueError(f"{order} is not an order (p, d, q) that can be fitted.")
+    return f"arima{OPTIONS}{','.join(map(str, order))}"
+
+
 def fit(series: DataFrame) -> DataFrame:
     """Replace each row's `history` by a `model` of the family named in its `method`."""
 
@@ -21,7 +33,10 @@ def fit(series: DataFrame) -> DataFrame:
     def fit_batch(methods: pd.Series, histories: pd.Series) -> pd.Series:
         models = {}
         for method, batch in histories.groupby(methods):
-            models.update(zip(batch.index, FAMILIES[method].fit(list(batch)), strict=True))
+            family, _, order = method.partition(OPTIONS)
+            options = {"order": list(map(int, order.split(",")))} if order else {}
+            fitted = FAMILIES[family].fit(list(batch), **options)
+            models.update(zip(batch.index, fitted, strict=True))
         return pd.Series([models[row] for row in histories.index], dtype=object)
 
     return series.withColumn("model", fit_batch("method", "history")).drop("history")
@@ -33,7 +48,7 @@ def predict(models: DataFrame, horizon: int) -> DataFrame:
     @F.pandas_udf("mean array<double>, deviation array<double>")
     def predict_batch(methods: pd.Series, fitted: pd.Series) -> pd.DataFrame:
         paths = [
-            FAMILIES[method].predict(model, horizon)
+            FAMILIES[method.partition(OPTIONS)[0]].predict(model, horizon)
             for method, model in zip(methods, fitted, strict=True)
         ]
         return pd.DataFrame(paths, columns=["mean", "deviation"])

@@ -1,12 +1,13 @@
 """Forecasts against demand that they were not trained on, and the choice of a family per series."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting import per_series
-from shelfcast.forecasting.forecaster import TREES, Forecaster
+from shelfcast.forecasting import boosted_trees, per_series
+from shelfcast.forecasting.forecaster import METHODS, TREES, Forecaster, require_method
 from shelfcast.forecasting.series import HORIZON, has_enough_history, training_series
 from shelfcast.functions.accuracy import accuracy_metrics
 from shelfcast.operators.frames import stack
@@ -25,13 +26,13 @@ class Holdout:
     skipped: DataFrame
 
     def store(self, folder: str) -> DataFrame:
-        """Store both as tables in `folder`, and return the stored forecasts."""
+        """Store each part as a table in `folder`, and return the stored forecasts."""
         spark = self.forecasts.sparkSession
 
         def store(name: str) -> DataFrame:
             return ParquetTable(spark, f"{folder}/{name}").overwrite(getattr(self, name))
 
-        return side_by_side(spark, store, ["forecasts", "skipped"])[0]
+        return side_by_side(spark, store, vars(self))[0]
 
 
 def skipped_series(series: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def skipped_series(series: DataFrame) -> DataFrame:
     return series.where(~has_enough_history()).select("series_id", "history_days")
 
 
-def _with_actuals(forecasts: DataFrame) -> DataFrame:
+def with_actuals(forecasts: DataFrame) -> DataFrame:
+    """Add the `actual_units` of each held-out day, and call the series an item."""
     actual = F.get("actuals", F.col("step") - 1)
     return forecasts.withColumn("actual_units", actual).withColumnRenamed("series_id", "item_id")
 
@@ -49,7 +51,7 @@ def holdout_forecast(demand: DataFrame, method: str, horizon: int = HORIZON) ->
     series = training_series(demand, [horizon], horizon)
     forecasts = Forecaster.fit(series.where(has_enough_history()), method).forecast(horizon)
     return Holdout(
-        _with_actuals(forecasts).select("item_id", *HOLDOUT_COLUMNS), skipped_series(series)
+        with_actuals(forecasts).select("item_id", *HOLDOUT_COLUMNS), skipped_series(series)
     )
 
 
@@ -58,23 +60,32 @@ def fold_holdouts(folds: int = FOLDS, horizon: int = HORIZON) -> list[int]:
     return [fold * horizon for fold in range(1, folds + 1)]
 
 
-def score_folds(series: DataFrame, holdouts: list[int], horizon: int = HORIZON) -> DataFrame:
-    """Accuracy per item and family over these folds of `series`, marking each item's best."""
+def fold_forecasts(
+    series: DataFrame, holdouts: list[int], horizon: int, methods: Sequence[str] = METHODS
+) -> DataFrame:
+    """Each method's forecasts, without bounds, beside the actuals of these folds of `series`."""
     series = series.where(has_enough_history() & F.col("holdout").isin(holdouts))
+    for method in methods:
+        require_method(method)
 
     def trees_at(holdout: int) -> Forecaster:
         # Trees learn across series, so each fold needs its own or it would see the future.
-        return Forecaster.fit(series.where(F.col("holdout") == holdout), TREES)
-
-    families = tuple(per_series.FAMILIES)
-    candidates = series.withColumn("method", F.explode(F.lit(list(families))))
-    forecasters = [
-        Forecaster(per_series.fit(candidates), families),
-        *side_by_side(series.sparkSession, trees_at, holdouts),
-    ]
+        fold = series.where(F.col("holdout") == holdout).withColumn("method", F.lit(TREES))
+        return Forecaster(boosted_trees.fit(fold, None), (TREES,), boosted_trees.train(fold))
+
+    forecasters = side_by_side(series.sparkSession, trees_at, holdouts if TREES in methods else [])
+    if families := tuple(method for method in methods if method != TREES):
+        candidates = series.withColumn("method", F.explode(F.lit(list(families))))
+        forecasters.append(Forecaster(per_series.fit(candidates), families))
+    days = stack(forecaster.forecast(horizon) for forecaster in forecasters)
+    return with_actuals(days).drop("lower_bound", "upper_bound")
+
+
+def score_folds(series: DataFrame, holdouts: list[int], horizon: int = HORIZON) -> DataFrame:
+    """Accuracy per item and family over these folds of `series`, marking each item's best."""
     ranking = Window.partitionBy("item_id").orderBy("mae", "method")
     return (
-        _with_actuals(stack(forecaster.forecast(horizon) for forecaster in forecasters))
+        fold_forecasts(series, holdouts, horizon)
         .groupBy("item_id", "method")
         .agg(
             F.count_if(F.col("step") == 1).cast("int").alias("folds"),

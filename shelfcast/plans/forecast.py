@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ChecksFailedError
-from shelfcast.forecasting import boosted_trees
-from shelfcast.forecasting.forecaster import Forecaster
+from shelfcast.forecasting.forecaster import Forecaster, train_trees
 from shelfcast.forecasting.series import HORIZON, has_enough_history, training_series
 from shelfcast.forecasting.validation import fold_holdouts, score_folds, skipped_series
 from shelfcast.plans.build import build
@@ -55,10 +54,10 @@ def train(demand: DataFrame, folder: str, mode: str = "best") -> Forecaster:
     if mode == "fast":
         forecaster = Forecaster.fit(usable, DEFAULT_METHOD)
     else:
-        metrics, trees = together(spark, evaluate, lambda: boosted_trees.train(usable))
+        metrics, trees = together(spark, evaluate, lambda: train_trees(usable))
         best = metrics.where("is_best").select(F.col("item_id").alias("series_id"), "method")
         chosen = usable.join(best, "series_id", "left").fillna(DEFAULT_METHOD, "method")
-        forecaster = Forecaster.fit_chosen(chosen, trees)
+        forecaster = Forecaster.fit_chosen(chosen, *trees)
     forecaster.save(f"{folder}/model")
     return Forecaster.load(spark, f"{folder}/model")
 

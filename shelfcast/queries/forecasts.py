@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting import item_store, price_and_events, validation
-from shelfcast.forecasting.series import HORIZON
+from shelfcast.forecasting import calibration, item_store, orders, price_and_events, validation
+from shelfcast.forecasting.per_series import arima_method
+from shelfcast.forecasting.series import CONFIDENCE, HORIZON
 from shelfcast.operators import demand, evaluation, forecast_marts
 from shelfcast.operators.frames import stack
 from shelfcast.plans.build import build
@@ -34,9 +35,16 @@ def forecast_smoothing(spark: SparkSession, folder: str) -> DataFrame:
     return _held_out(spark, folder, "smoothing")
 
 
-def forecast_arima(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_arima(spark: SparkSession, folder: str, order: Sequence[int] = ()) -> DataFrame:
     """Each item's last 28 days, forecast from the days before by its own ARIMA model."""
-    return _held_out(spark, folder, "arima")
+    return _held_out(spark, folder, arima_method(order) if order else "arima")
+
+
+def arima_order_selection(
+    spark: SparkSession, folder: str, candidates: Sequence[tuple[int, int, int]] = orders.ORDERS
+) -> DataFrame:
+    """Which items need differencing: several ARIMA orders, scored on each item's last 28 days."""
+    return orders.select_orders(_demand(spark, folder), candidates).store(_output(spark))
 
 
 def forecast_additive(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +75,14 @@ def forecast_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     return ParquetTable(spark, _output(spark)).overwrite(metrics)
 
 
+def forecast_interval_calibration(
+    spark: SparkSession, folder: str, method: str = "boosted_trees", level: float = CONFIDENCE
+) -> DataFrame:
+    """Three folds of forecasts, the last with bounds from each item's errors in the first two."""
+    calibrated = calibration.calibrate_intervals(_demand(spark, folder), method, level)
+    return calibrated.store(_output(spark))
+
+
 def forecast_from_saved_model(
     spark: SparkSession, folder: str, periods: Sequence[int] = (7, HORIZON)
 ) -> DataFrame:

@@ -225,6 +225,8 @@ def test_accuracy_at_a_cutoff_that_no_setting_was_chosen_on(spark, medium_folder
     baseline = result.item_id.map(units.asfreq("D").fillna(0).iloc[-56:-28].mean())
     errors = [(result.actual_units - made).abs().sum() for made in (result.forecast, baseline)]
     assert errors[0] <= HOLDOUT_QUERIES[getattr(forecasts, f"forecast_{method}")] * errors[1]
+    coverage = result.actual_units.between(result.lower_bound, result.upper_bound).mean()
+    assert 0.75 <= coverage <= 0.995
 
 
 def test_item_store_series_keep_their_level_and_weekday(spark):
@@ -269,7 +271,9 @@ def test_refreshed_forecast_is_valued_at_recent_prices(spark, awkward_folder):
     "query",
     [
         *HOLDOUT_QUERIES,
+        forecasts.arima_order_selection,
         forecasts.forecast_cross_validation,
+        forecasts.forecast_interval_calibration,
         forecasts.forecast_from_saved_model,
         forecasts.forecast_train_publish,
         forecasts.forecast_refresh,
