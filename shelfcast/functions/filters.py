@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable
 from datetime import date
+from numbers import Number
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,14 +12,19 @@ from pyspark.sql import functions as F
 def _literal(value: date | int | str) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
-    if isinstance(value, int):
+    if isinstance(value, Number):
         return str(value)
     if re.fullmatch(r"[\w -]*", value, re.ASCII):
         return f"'{value}'"
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
+def sql_list(values: Iterable[date | int | str]) -> str:
+    """The values as SQL literals, separated by commas."""
+    return ", ".join(sorted(map(_literal, values)))
+
+
 def one_of(column: str, values: Iterable[date | int | str]) -> Column:
     """Like `isin`, but a calendar's worth of values costs one call to the JVM, not thousands."""
-    literals = ", ".join(sorted(map(_literal, values)))
+    literals = sql_list(values)
     return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)

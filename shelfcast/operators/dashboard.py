@@ -82,6 +82,19 @@ def executive_kpis(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     )
 
 
+def _categories_ever_sold(star: Star, filters: Filters, seen: DataFrame) -> DataFrame:
+    """The categories with rows on any date. Other dates are read only if one is not `seen`."""
+    undated, seen = replace(filters, start=None, end=None), seen.select("cat_id").distinct()
+    if filters == undated:
+        return seen
+    is_indexed = star.item_periods is not None
+    possible = filters.on_categories(star.item_periods if is_indexed else star.items)
+    possible = possible.select("cat_id").distinct()
+    if (is_indexed and filters.states is None) or possible.subtract(seen).isEmpty():
+        return possible
+    return star.sales(undated, "cat_id").select("cat_id").distinct()
+
+
 def revenue_trend(
     star: Star, filters: Filters = NO_FILTERS, days: int = MOVING_AVERAGE_DAYS
 ) -> DataFrame:
@@ -92,11 +105,9 @@ def revenue_trend(
     """
     reach = replace(filters, start=filters.start and filters.start - timedelta(days - 1))
     daily = checkpointed(_daily_totals_and_overall(star, reach, "cat_id"))
-    undated = replace(filters, start=None, end=None)
-    categories = daily if filters == undated else star.sales(undated, "cat_id")
     landed_dates = star.calendar.where(F.col("d").isNotNull()).agg(F.collect_list("calendar_date"))
     every_date = (
-        groups_and_total(categories.select("cat_id").distinct(), "cat_id")
+        groups_and_total(_categories_ever_sold(star, filters, daily), "cat_id")
         .select("cat_id", landed_dates.scalar().alias("dates"))
         .select("cat_id", F.explode("dates").alias("sale_date"))
     )

@@ -15,6 +15,14 @@ from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.staging import with_sale_date
 from shelfcast.operators.star import join_calendar
 
+# The view `forecast_input` for readers by name.
+FORECAST_INPUT_VIEW = """
+    SELECT item_id AS series_id, sale_date, sum(units_sold) AS units_sold
+    FROM {stage_sales}
+    WHERE sale_date IS NOT NULL
+    GROUP BY item_id, sale_date
+"""
+
 
 def forecast_input(sales: DataFrame, series: Sequence[str] = ("item_id",)) -> DataFrame:
     """Units per series and date, from staged sales or the fact. Missing days are not filled.

@@ -82,12 +82,14 @@ def sales_by_category(fact: DataFrame, items: DataFrame, calendar: DataFrame) ->
     )
 
 
-def sales_by_store(fact: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Sales, mean price and calendar context per date and store.
+def sales_by_store(
+    fact: DataFrame, items: DataFrame, stores: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Sales of known items, their mean price and calendar context, per date and store.
 
     The fact has an item once per store and date, so counting rows counts distinct items.
     """
-    daily = fact.groupBy("sale_date", "store_id").agg(
+    daily = _with_item(fact, items).groupBy("sale_date", "store_id").agg(
         F.count("*").alias("active_item_count"),
         *sales_totals(),
         exact_mean("sell_price").alias("avg_price"),

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.numbers import MONEY, exact_mean, or_zero, ratio, rounded_ratio
 from shelfcast.operators.marts import sales_totals
-from shelfcast.operators.star import NO_FILTERS, Filters, Star, join_calendar, with_week_start
+from shelfcast.operators.star import NO_FILTERS, Filters, Star
+from shelfcast.operators.weeks import weekly_rows, weeks_with_previous
 
 
 def _mean_price() -> Column:
@@ -27,12 +28,8 @@ def _priced_sales(star: Star, filters: Filters) -> DataFrame:
     return star.sales(filters).where(F.col("sell_price").isNotNull())
 
 
-def _weekly(star: Star, sales: DataFrame, filters: Filters, *series: str) -> DataFrame:
-    return (
-        join_calendar(sales, with_week_start(star.calendar), "week_start")
-        .groupBy(*series, "week_start")
-        .agg(_mean_price(), exact_mean("units_sold").alias("avg_units_sold"), filters.shows())
-    )
+def _weekly_means() -> list[Column]:
+    return [_mean_price(), exact_mean("units_sold").alias("avg_units_sold")]
 
 
 def price_revenue(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
@@ -57,12 +54,9 @@ def price_revenue(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
 
 def price_momentum(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     """Each department's weekly sales and mean price, and the change from its previous week."""
-    rows = star.sales(filters.reaching_back(), "cat_id", "dept_id")
     by_week = Window.partitionBy("cat_id", "dept_id").orderBy("week_start")
     return (
-        join_calendar(rows, with_week_start(star.calendar), "week_start")
-        .groupBy("cat_id", "dept_id", "week_start")
-        .agg(*sales_totals(), _mean_price(), filters.shows())
+        weeks_with_previous(star, filters, ["cat_id", "dept_id"], [*sales_totals(), _mean_price()])
         .withColumn("price_change", F.col("avg_price") - F.lag("avg_price").over(by_week))
         .where("is_shown")
         .drop("is_shown")
@@ -84,7 +78,7 @@ def price_signals(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     means = ("avg_price", "avg_units_sold")
     quartile = F.ntile(4).over(item.orderBy("avg_price", "week_start")).alias("price_bucket")
     return (
-        _weekly(star, _priced_sales(star, filters.reaching_back()), filters, "item_id")
+        weeks_with_previous(star, filters, ["item_id"], _weekly_means(), priced_only=True)
         .join(star.items, "item_id")
         .withColumns(changes)
         .where("is_shown")
@@ -101,10 +95,11 @@ def price_cut_response(
     closes is no price cut. `cut_weeks` counts the weeks in which any store cut. `demand_lift` pools
     all cuts, so that one week without sales does not make it infinite.
     """
-    by_week = Window.partitionBy("item_id", "store_id").orderBy("week_start")
+    series = ["item_id", "store_id"]
+    by_week = Window.partitionBy(series).orderBy("week_start")
     price, price_before = F.col("avg_price"), F.col("price_before")
     return (
-        _weekly(star, _priced_sales(star, filters.reaching_back()), filters, "item_id", "store_id")
+        weeks_with_previous(star, filters, series, _weekly_means(), priced_only=True)
         .withColumn("price_before", F.lag("avg_price").over(by_week))
         .withColumn("units_before", F.lag("avg_units_sold").over(by_week))
         .where("is_shown")
@@ -128,7 +123,7 @@ def price_demand_correlation(star: Star, filters: Filters = NO_FILTERS) -> DataF
     pearson = ratio(F.covar_pop(price, demand), F.stddev_pop(price) * F.stddev_pop(demand))
     bounded = F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0))
     return (
-        _weekly(star, _priced_sales(star, filters), filters, "item_id")
+        weekly_rows(star, filters, ["item_id"], _weekly_means(), priced_only=True)
         .groupBy("item_id")
         .agg(
             F.count("*").alias("week_count"),

@@ -7,6 +7,7 @@ from shelfcast.functions.numbers import MONEY, exact_mean, or_zero, ratio
 from shelfcast.operators.frames import running_total
 from shelfcast.operators.marts import sales_totals
 from shelfcast.operators.star import NO_FILTERS, Filters, Star, join_calendar, with_week_start
+from shelfcast.operators.weeks import split_weeks
 from shelfcast.session import checkpointed
 
 
@@ -20,9 +21,9 @@ def top_performers(star: Star, filters: Filters = NO_FILTERS, count: int = 10) -
     week_number = F.dense_rank().over(Window.orderBy("week_start"))
     weeks = with_week_start(star.calendar).withColumn("week_number", week_number)
     week_before = Window.partitionBy("item_id").orderBy("week_number").rangeBetween(-1, -1)
-    revenue = F.col("revenue_usd")
+    revenue, (reach, _) = F.col("revenue_usd"), split_weeks(star, filters)
     item_weeks = (
-        join_calendar(star.sales(filters.reaching_back()), weeks, "week_start", "week_number")
+        join_calendar(star.sales(reach), weeks, "week_start", "week_number")
         .groupBy("item_id", "week_start", "week_number")
         .agg(
             F.sum("units_sold").alias("units_sold"),

@@ -8,10 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import last_loaded, last_loaded_row
+from shelfcast.operators.repeated_keys import split_repeated
 from shelfcast.schemas import EVENT_COLUMNS, SNAP_FLAGS
 
+SERIES = ("store_id", "item_id")
 # The numeric column leads because Spark sorts fastest on a prefix that tells rows apart.
-PRICE_KEY = ["wm_yr_wk", "store_id", "item_id"]
+PRICE_KEY = ["wm_yr_wk", *SERIES]
+SALES_KEY = ["sale_date", *SERIES, "d"]
+# What versions of a sale differ in, in the order that breaks a tie in load time.
+_SALE_VALUES = ("sales", "id", "dept_id", "cat_id", "state_id")
+
+# The view `sales_with_prices` for readers by name.
+SALES_WITH_PRICES_VIEW = """
+    SELECT id, item_id, store_id, d, sale_date, wm_yr_wk, units_sold, sell_price,
+           units_sold * sell_price AS revenue_amount_usd
+    FROM {stage_sales}
+    LEFT JOIN (SELECT calendar_date AS sale_date, wm_yr_wk FROM {stage_calendar}) USING (sale_date)
+    LEFT JOIN {stage_prices} USING (wm_yr_wk, store_id, item_id)
+"""
 
 
 def stage_calendar(calendar: DataFrame) -> DataFrame:
@@ -41,33 +55,36 @@ def with_sale_date(sales: DataFrame, calendar: DataFrame, how: str = "inner") ->
     return sales.join(F.broadcast(dates), "d", how)
 
 
-def stage_sales(sales: DataFrame, calendar: DataFrame, all_columns: bool = False) -> DataFrame:
+def stage_sales(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """The last-loaded row per item, store and day code, dated through the staged calendar.
 
     Ties go to the greatest units, then labels. An unknown day code keeps its row, with a null
     date. Dating comes before the shuffle, so that a date filter on the result shrinks it, and
     units are aggregated apart from the labels, so that readers of units do not pay for them.
-    If `all_columns` will be read, the units come with the labels, which gives the same rows sooner.
     """
-    current = (
-        with_sale_date(sales, calendar, "left")
-        .groupBy("sale_date", "store_id", "item_id", "d")
-        .agg(
-            last_loaded("sales").alias("units_sold"),
-            last_loaded_row("sales", "id", "dept_id", "cat_id", "state_id").alias("labels"),
-        )
-    )
-    return current.select(
-        "labels.id",
-        "item_id",
-        "labels.dept_id",
-        "labels.cat_id",
-        "store_id",
-        "labels.state_id",
-        "d",
-        "sale_date",
-        F.col("labels.sales" if all_columns else "units_sold").alias("units_sold"),
+    versions = with_sale_date(sales, calendar, "left").groupBy(SALES_KEY)
+    current = versions.agg(
+        last_loaded("sales").alias("sales"), last_loaded_row(*_SALE_VALUES).alias("latest")
     )
+    return _as_staged(current.select("*", *[f"latest.{name}" for name in _SALE_VALUES[1:]]))
+
+
+def stage_sales_to_store(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The rows of `stage_sales`, by a plan for when all their columns are read.
+
+    Choosing between whole rows needs a sort, so only keys that repeat go through it. They are
+    combined before any shuffle, however often they were resent. This reads the keys at once.
+    """
+    dated = with_sale_date(sales, calendar, "left")
+    unknown_code = F.when(F.col("sale_date").isNull(), F.col("d"))
+    single, repeated = split_repeated(dated, [*SERIES, unknown_code], "sale_date")
+    current = repeated.groupBy(SALES_KEY).agg(last_loaded_row(*_SALE_VALUES).alias("latest"))
+    return _as_staged(single).union(_as_staged(current.select(*SALES_KEY, "latest.*")))
+
+
+def _as_staged(sales: DataFrame) -> DataFrame:
+    labels = ("id", "item_id", "dept_id", "cat_id", "store_id", "state_id")
+    return sales.select(*labels, "d", "sale_date", F.col("sales").alias("units_sold"))
 
 
 def undated_sales(sales: DataFrame) -> DataFrame:
@@ -87,28 +104,39 @@ def with_prices(sales: DataFrame, prices: DataFrame, calendar: DataFrame) -> Dat
     Both sides are at their grain, so a join key holds one price and a week of days at most and
     cannot be hot. Prices grow with the chain; Spark broadcasts them only if they prove small.
     """
-    return (
-        with_fiscal_week(sales, calendar)
-        .join(prices, PRICE_KEY, "left")
-        .withColumn("revenue_amount_usd", F.col("units_sold") * F.col("sell_price"))
-    )
+    return _with_revenue(with_fiscal_week(sales, calendar).join(prices, PRICE_KEY, "left"))
+
+
+def _with_revenue(priced: DataFrame) -> DataFrame:
+    return priced.withColumn("revenue_amount_usd", F.col("units_sold") * F.col("sell_price"))
 
 
 def sales_with_prices(sales: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """Bridge staged daily sales to staged weekly prices, keeping every sales row once.
 
-    Staged prices have one row per key, but Spark cannot know that of a stored table. Grouping them
-    tells it, within the join's own shuffle, so readers that want no price skip the join.
+    A price that is repeated against its grain repeats its sales, so that their own test fails.
     """
-    one_per_key = prices.groupBy(PRICE_KEY).agg(F.max("sell_price").alias("sell_price"))
-    return with_prices(sales, one_per_key, calendar).select(
-        "id",
-        "item_id",
-        "store_id",
-        "d",
-        "sale_date",
-        "wm_yr_wk",
-        "units_sold",
-        "sell_price",
-        "revenue_amount_usd",
+    return _as_priced(with_prices(sales, prices, calendar))
+
+
+def sales_with_prices_by_series(
+    sales: DataFrame, prices: DataFrame, calendar: DataFrame, strategy: str = "merge"
+) -> DataFrame:
+    """The rows of `sales_with_prices`, without a shuffle if both sides are bucketed by series.
+
+    Spark uses buckets only for a join on exactly their columns. So each series' weeks, of which
+    there are no more than the calendar has, are first gathered in a map. `strategy` is a join hint.
+    """
+    known = prices.join(F.broadcast(calendar.select("wm_yr_wk")), "wm_yr_wk", "left_semi")
+    weeks = known.groupBy(*SERIES, "wm_yr_wk").agg(F.collect_list("sell_price").alias("prices"))
+    by_week = F.map_from_entries(F.collect_list(F.struct("wm_yr_wk", "prices"))).alias("by_week")
+    joined = with_fiscal_week(sales, calendar).join(
+        weeks.groupBy(*SERIES).agg(by_week).hint(strategy), list(SERIES), "left"
     )
+    price = F.explode_outer(F.col("by_week")[F.col("wm_yr_wk")])
+    return _as_priced(_with_revenue(joined.withColumn("sell_price", price)))
+
+
+def _as_priced(rows: DataFrame) -> DataFrame:
+    labels = ("id", "item_id", "store_id", "d", "sale_date", "wm_yr_wk")
+    return rows.select(*labels, "units_sold", "sell_price", "revenue_amount_usd")

@@ -1,7 +1,7 @@
 """The star schema: three dimensions, the sales fact, and filtered reads across them."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
@@ -140,10 +140,6 @@ class Filters:
     def on_dates(self, rows: DataFrame, column: str) -> DataFrame:
         return rows.where(in_range(F.col(column), self.start, self.end))
 
-    def reaching_back(self) -> "Filters":
-        """The same filters without a first date, for measures that compare with earlier periods."""
-        return replace(self, start=None)
-
     def shows(self, column: str = "sale_date") -> Column:
         """Aggregate: whether a period has a row within the dates."""
         return F.max(in_range(F.col(column), self.start, self.end)).alias("is_shown")
@@ -166,15 +162,19 @@ class Star:
     """The sales fact and its dimensions, which `tables` gives by name when they are needed.
 
     `fact_between` may read a date range of the fact, so that a stored one can skip partitions.
+    `item_periods` may tell, without reading the fact, from which `first_date` to which `last_date`
+    each `item_key` has rows, and whether any of those `is_priced`.
     """
 
     def __init__(
         self,
         tables: Callable[[str], DataFrame],
         fact_between: Callable[[date | None, date | None], DataFrame] | None = None,
+        item_periods: Callable[[], DataFrame | None] = lambda: None,
     ):
         self._tables = tables
         self._fact_between = fact_between
+        self._item_periods = item_periods
 
     @cached_property
     def items(self) -> DataFrame:
@@ -188,6 +188,12 @@ class Star:
     def calendar(self) -> DataFrame:
         return self._tables("dim_calendar")
 
+    @cached_property
+    def item_periods(self) -> DataFrame | None:
+        """The periods in which each item has rows, with the item's attributes; None if unknown."""
+        periods = self._item_periods()
+        return None if periods is None else periods.join(self.items, "item_key")
+
     def sales(self, filters: Filters, *attributes: str) -> DataFrame:
         """Fact rows under `filters`, with any of `cat_id`, `dept_id` and `state_id` added.
 

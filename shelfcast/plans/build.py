@@ -23,6 +23,7 @@ from shelfcast.quality.checks import (
     RESULT_SCHEMA,
     SKIPPED,
     Check,
+    Tables,
     check_table,
     describe_failures,
 )
@@ -35,7 +36,7 @@ log = logging.getLogger(__name__)
 ALL_ROWS = "all rows"
 SCOPED_RESULT_SCHEMA = f"{RESULT_SCHEMA}, scope string"
 OUTCOME_SCHEMA = "model string, status string, row_count bigint, failing_rows bigint"
-UNIT_COLUMNS = ("units_sold", "total_units_sold", "actual_units")
+UNIT_COLUMNS = ("units_sold", "total_units_sold", "actual_units", "sales")
 REVENUE_COLUMNS = ("revenue_amount_usd", "total_revenue_usd")
 
 
@@ -90,6 +91,8 @@ def build(
             published[parent].result()
         if model.kind == "table":
             _store(warehouse, model, window)
+        else:
+            warehouse.publish_name(model.name)
         return True
 
     def was_published(name: str) -> bool:
@@ -162,31 +165,47 @@ def _store(warehouse: Warehouse, model: Model, window: DateWindow | None) -> Non
             table.replace_slices(warehouse.compute(model.name, window, to_store=True), slices)
 
     def store_set_aside() -> None:
-        if model.set_aside:
-            rows = model.set_aside(warehouse.read)
-            warehouse.audit_table(f"{model.name}_set_aside").overwrite(rows)
+        if not model.set_aside:
+            return
+        table = warehouse.audit_table(f"{model.name}_set_aside")
+        if window and model.sliced_by and table.exists():
+            kept = table.read().where(~one_of("d", window.day_codes))
+            table.overwrite(kept.unionByName(model.set_aside(_within(warehouse, window))))
+        else:
+            table.overwrite(model.set_aside(warehouse.read))
 
     together(warehouse.spark, store_rows, store_set_aside)
+    if summary := warehouse.summary(model.name):
+        summary.update()
     log.info("Published %s", model.name)
 
 
-def _check(
-    warehouse: Warehouse, name: str, checks: Sequence[Check], window: DateWindow | None
-) -> list[Row]:
-    def in_window(table: str) -> DataFrame:
+def _within(warehouse: Warehouse, window: DateWindow) -> Tables:
+    """Sliced models as far as they lie in the window, and other tables whole."""
+
+    def read(table: str) -> DataFrame:
         is_sliced = warehouse.is_sliced(table)
         return warehouse.read_window(table, window) if is_sliced else warehouse.read(table)
 
-    groups: dict[tuple[bool, str], list[Check]] = {}
+    return read
+
+
+def _check(
+    warehouse: Warehouse, name: str, checks: Sequence[Check], window: DateWindow | None
+) -> list[Row]:
+    scopes: dict[str, list[Check]] = {}
     for check in checks:
-        is_windowed = bool(window) and warehouse.is_sliced(name) and not check.whole_table
-        groups.setdefault((is_windowed, check.name if check.own_job else ""), []).append(check)
+        is_windowed = window and warehouse.is_sliced(name) and not check.whole_table
+        scopes.setdefault(str(window) if is_windowed else ALL_ROWS, []).append(check)
 
-    def run(group: tuple[bool, str]) -> list[Row]:
-        tables, scope = (in_window, str(window)) if group[0] else (warehouse.read, ALL_ROWS)
-        return check_table(name, groups[group], tables).withColumn("scope", F.lit(scope)).collect()
+    def run(scope: str) -> list[Row]:
+        if scope == ALL_ROWS:
+            results = check_table(name, scopes[scope], warehouse.read, warehouse.known(name))
+        else:
+            results = check_table(name, scopes[scope], _within(warehouse, window))
+        return results.withColumn("scope", F.lit(scope)).collect()
 
-    return [row for rows in side_by_side(warehouse.spark, run, groups) for row in rows]
+    return [row for rows in side_by_side(warehouse.spark, run, scopes) for row in rows]
 
 
 def _skipped(model: Model, check: Check) -> Row:
@@ -219,21 +238,23 @@ def _record(warehouse: Warehouse, outcomes: list[Outcome]) -> None:
     side_by_side(warehouse.spark, store, reports)
 
 
-def inventory(warehouse: Warehouse) -> DataFrame:
-    """One row per model, with its row count and the units and revenue that it holds."""
+def holdings(rows: DataFrame) -> DataFrame:
+    """One row: a table's row count, and its total units and revenue if it has such columns."""
 
-    def summary(model: Model) -> DataFrame:
-        rows = warehouse.read(model.name)
+    def total(candidates: tuple[str, ...], kind: str) -> Column:
+        found = [F.sum(name) for name in candidates if name in rows.columns]
+        return (found[0] if found else F.lit(None)).cast(kind)
 
-        def total(candidates: tuple[str, ...], kind: str) -> Column:
-            found = [F.sum(name) for name in candidates if name in rows.columns]
-            return (found[0] if found else F.lit(None)).cast(kind)
+    return rows.agg(
+        F.count("*").alias("row_count"),
+        total(UNIT_COLUMNS, "bigint").alias("total_units"),
+        total(REVENUE_COLUMNS, MONEY).alias("total_revenue_usd"),
+    )
 
-        totals = rows.agg(
-            F.count("*").alias("row_count"),
-            total(UNIT_COLUMNS, "bigint").alias("total_units"),
-            total(REVENUE_COLUMNS, MONEY).alias("total_revenue_usd"),
-        )
-        return labelled(totals, model=model.name, layer=model.layer, kind=model.kind)
 
-    return stack(map(summary, warehouse.models.values()))
+def inventory(warehouse: Warehouse) -> DataFrame:
+    """One row per model, with its `holdings`."""
+    return stack(
+        labelled(holdings(warehouse.read(name)), model=name, layer=model.layer, kind=model.kind)
+        for name, model in warehouse.models.items()
+    )

@@ -2,20 +2,25 @@
 
 from collections.abc import Iterable
 from datetime import date, timedelta
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import in_range
 from shelfcast.operators.demand import last_sale_date
-from shelfcast.operators.staging import with_sale_date
+from shelfcast.operators.staging import SERIES, with_sale_date
 from shelfcast.operators.star import Star
 from shelfcast.plans.models import FACT, MODELS, Model
+from shelfcast.quality.checks import Known, tallies_of
+from shelfcast.quality.summaries import StoredSummary
 from shelfcast.sources.base import CODE_COLUMNS, SLICE_COLUMNS, DateWindow, Source
-from shelfcast.sources.partitioning import DEFAULT_PARTITION_DAYS, Partitioning
-from shelfcast.sources.tables import ParquetTable
+from shelfcast.sources.names import name_in, point_name
+from shelfcast.sources.partitioning import Partitioning, Volume
+from shelfcast.sources.tables import ROW_COUNT, ParquetTable
 
+# A bucket of up to this many rows is looked up in memory. Larger ones are sorted, which can spill.
+HASHED_BUCKET_ROWS = 2_000_000
 # The columns that can date a row; a table is dated by the first of them that it has.
 DATE_COLUMNS = (
     "sale_date",
@@ -48,11 +53,9 @@ class Catalog:
         """
         model = self.models[name]
         build = model.build_to_store if to_store and model.build_to_store else model.build
-        if window is None:
-            return build(*[self._input_of(model, table) for table in model.inputs])
-        if not model.sliced_by:
+        if window and not model.sliced_by:
             raise ValueError(f"{name} cannot be computed from a window of its inputs.")
-        return build(*[self.read_window(table, window) for table in model.inputs])
+        return build(*[self._input_of(model, table, window) for table in model.inputs])
 
     def read_between(self, name: str, start: date | None, end: date | None) -> DataFrame:
         """The rows of a dated model within an inclusive range."""
@@ -89,7 +92,9 @@ class Catalog:
         """The sales fact with its dimensions."""
         return Star(self.read, partial(self.read_between, FACT))
 
-    def _input_of(self, model: Model, name: str) -> DataFrame:
+    def _input_of(self, model: Model, name: str, window: DateWindow | None) -> DataFrame:
+        if window:
+            return self.read_window(name, window)
         if model.recent_days is not None and self.is_sliced(name):
             return self.read_recent(name, model.recent_days)
         return self.read(name)
@@ -101,7 +106,9 @@ class Warehouse(Catalog):
     A view, or a table that has never been published, is computed from its inputs when it is read.
     Reading a published table that is damaged raises; nothing is served in its place.
     Once the warehouse has trained a forecast of its own, that takes the place of the source's.
-    `partition_days` is how many dates share a partition: one suits a large chain.
+    `partition_days` is how many dates share a partition; by default it follows the volume of sales.
+    With a `name_prefix`, which may be empty, models are also named `<prefix><layer>.<model>` in the
+    session's catalog.
     """
 
     def __init__(
@@ -109,20 +116,53 @@ class Warehouse(Catalog):
         source: Source,
         root: str,
         models: Iterable[Model] = MODELS,
-        partition_days: int = DEFAULT_PARTITION_DAYS,
+        partition_days: int | None = None,
+        name_prefix: str | None = None,
     ):
         super().__init__(source, models)
         self.root = root.rstrip("/")
         self.forecast_folder = f"{self.root}/forecast"
         self.partition_days = partition_days
+        self.name_prefix = name_prefix
 
     def table(self, name: str) -> ParquetTable:
         """Where a model is stored."""
         model = self.models[name]
         column, path = model.sliced_by, f"{self.root}/{model.layer}/{name}"
-        by_time = column and Partitioning(column, self.partition_days)
+        by_time = column and Partitioning(column, self.partition_days, bucketed_by=SERIES)
         code_dates = partial(self.source.code_dates, column) if column in CODE_COLUMNS else None
-        return ParquetTable(self.spark, path, by_time, model.derived, code_dates)
+        return ParquetTable(
+            self.spark,
+            path,
+            by_time,
+            model.derived,
+            code_dates,
+            volume=cache(lambda: Volume.of(self.source.read("sales_train"), "d")),
+            tallied=tallies_of(model.checks),
+            name=self.name_of(name),
+        )
+
+    def name_of(self, model: str) -> str | None:
+        """What the session's catalog calls a model."""
+        return name_in(self.name_prefix, self.models[model].layer, model)
+
+    def summary(self, name: str) -> StoredSummary | None:
+        """The counts that are kept for each period of a model, if it has any and is stored."""
+        if not (self.is_stored(name) and (summary := self.models[name].summary)):
+            return None
+        return StoredSummary(self.table(name), summary, f"{self.root}/audit/{name}_summary")
+
+    def known(self, name: str) -> Known | None:
+        """What checks on all rows of a model can take from its last write and from its summary."""
+        if not self.is_stored(name):
+            return None
+        tallies, stored = self.table(name).tallies(), self.summary(name)
+        if not (stored and stored.is_stored()):
+            return Known(self.spark, tallies)
+        by_value = stored.read().groupBy("column_name", "value")
+        counts = by_value.agg(F.sum("row_count").alias("row_count"))
+        values = {key: counts.where(F.col("column_name") == key) for key in stored.summary.keys}
+        return Known(self.spark, tallies or stored.tallies(), values)
 
     def audit_table(self, name: str) -> ParquetTable:
         """Where test results, run reports and rows set aside are stored."""
@@ -139,6 +179,14 @@ class Warehouse(Catalog):
                 return own_forecast.read().drop("method")
         return self.table(name).read() if self.is_stored(name) else super().read(name)
 
+    def compute(
+        self, name: str, window: DateWindow | None = None, to_store: bool = False
+    ) -> DataFrame:
+        model = self.models[name]
+        if model.looks_up and all(map(self.is_stored, filter(self.is_sliced, model.inputs))):
+            return self._by_bucket(model, window)
+        return super().compute(name, window, to_store)
+
     def read_between(self, name: str, start: date | None, end: date | None) -> DataFrame:
         if self.is_stored(name) and self.models[name].sliced_by in DATE_COLUMNS:
             return self.table(name).read_between(start, end)
@@ -154,14 +202,41 @@ class Warehouse(Catalog):
             return self.table("stage_sales").last_date("sale_date")
         return super().last_sale_date()
 
-    def register_views(self) -> None:
-        """Make the published models available to `spark.sql` as `<layer>_<model>`.
+    def star(self) -> Star:
+        return Star(self.read, partial(self.read_between, FACT), self._item_periods)
+
+    def publish_name(self, name: str) -> None:
+        """Name a stored model, or a view whose inputs are stored, in the session's catalog.
 
-        A view shows the version that was current when it was registered. A filter on the fact's
-        `sale_date` opens only the partitions that it needs.
+        Builds do that themselves. Call it for a session with a new catalog, inputs first.
         """
-        for name, model in self.models.items():
-            if self.is_stored(name) and model.sliced_by in DATE_COLUMNS:
-                self.table(name).read_prunable().createOrReplaceTempView(f"{model.layer}_{name}")
-            elif model.kind == "view" or self.is_stored(name):
-                self.read(name).createOrReplaceTempView(f"{model.layer}_{name}")
+        model = self.models[name]
+        if self.is_stored(name):
+            self.table(name).publish_name()
+        elif model.kind == "view" and self.name_of(name) and all(map(self.is_stored, model.inputs)):
+            inputs = {table: self.name_of(table) for table in model.inputs}
+            for table, known_as in inputs.items():
+                if not self.spark.catalog.tableExists(known_as):
+                    self.publish_name(table)
+            point_name(self.spark, self.name_of(name), model.statement.format(**inputs))
+
+    def _by_bucket(self, model: Model, window: DateWindow | None) -> DataFrame:
+        def read(name: str) -> DataFrame:
+            if not self.is_sliced(name):
+                return self._input_of(model, name, window)
+            table, column = self.table(name).by_bucket(), self.models[name].sliced_by
+            return table.read_slices(window.values(column)) if window else table.read()
+
+        inputs, lookup = {name: read(name) for name in model.inputs}, self.table(model.looks_up)
+        rows = (not window and lookup.tallies().get(ROW_COUNT)) or inputs[model.looks_up].count()
+        fits = rows <= HASHED_BUCKET_ROWS * lookup.layout().buckets
+        return model.build_by_bucket(*inputs.values(), "shuffle_hash" if fits else "merge")
+
+    def _item_periods(self) -> DataFrame | None:
+        stored = self.summary(FACT)
+        if not (stored and stored.is_stored()):
+            return None
+        is_priced = (F.col("unpriced_rows") < F.col("row_count")).alias("is_priced")
+        of_items = stored.read().where(F.col("column_name") == "item_key")
+        item_key = F.col("value").alias("item_key")
+        return of_items.select(item_key, "first_date", "last_date", is_priced)

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
 from shelfcast.operators import demand, evaluation, forecast_marts, marts, staging, star
 from shelfcast.quality.checks import Check, Tables
-from shelfcast.quality.suite import GATE_CHECKS, MODEL_CHECKS
+from shelfcast.quality.suite import FACT_SUMMARY, GATE_CHECKS, MODEL_CHECKS
+from shelfcast.quality.summaries import Summary
 
 FACT = "fact_daily_sales"
 # Their rows for a date follow from that date's fact rows and the dimensions.
@@ -26,6 +26,11 @@ class Model:
     gives the input rows that the model cannot take, which are stored for inspection. A model with
     `recent_days` needs of its sliced inputs only the last sale date and so many days before it.
     `build_to_store` gives the rows of `build` by a plan that is faster when all columns are read.
+
+    Sliced models are stored in the same buckets of store and item. Once its sliced inputs are
+    stored, a model that `looks_up` one of them is made by `build_by_bucket`, which also gets a join
+    hint. A `summary` is kept for each stored period. A view's `statement` is its SQL for readers by
+    name, with its inputs in braces.
     """
 
     name: str
@@ -40,6 +45,10 @@ class Model:
     set_aside: Callable[[Tables], DataFrame] | None = None
     recent_days: int | None = None
     build_to_store: Callable[..., DataFrame] | None = None
+    looks_up: str | None = None
+    build_by_bucket: Callable[..., DataFrame] | None = None
+    summary: Summary | None = None
+    statement: str | None = None
 
 
 def _model(layer: str, build: Callable[..., DataFrame], *inputs: str, **options) -> Model:
@@ -57,7 +66,7 @@ MODELS = (
         "sales_train",
         "stage_calendar",
         sliced_by="d",
-        build_to_store=partial(staging.stage_sales, all_columns=True),
+        build_to_store=staging.stage_sales_to_store,
     ),
     _model(
         "intermediate",
@@ -67,8 +76,17 @@ MODELS = (
         "stage_calendar",
         kind="view",
         sliced_by="d",
+        looks_up="stage_prices",
+        build_by_bucket=staging.sales_with_prices_by_series,
+        statement=staging.SALES_WITH_PRICES_VIEW,
+    ),
+    _model(
+        "intermediate",
+        demand.forecast_input,
+        "stage_sales",
+        kind="view",
+        statement=demand.FORECAST_INPUT_VIEW,
     ),
-    _model("intermediate", demand.forecast_input, "stage_sales", kind="view"),
     _model("warehouse", star.dim_calendar, "stage_calendar"),
     # Members take their attributes from the latest load, whose time only the raw rows have.
     _model("warehouse", star.dim_item, "sales_train", gated_by=("stage_sales",)),
@@ -79,6 +97,7 @@ MODELS = (
         "sales_with_prices",
         sliced_by="sale_date",
         derived=star.fact_keys,
+        summary=FACT_SUMMARY,
         set_aside=lambda tables: staging.undated_sales(tables("stage_sales")),
     ),
     _model(
@@ -92,7 +111,7 @@ MODELS = (
     _model("marts", marts.agg_sales_daily, FACT),
     _model("marts", marts.agg_sales_daily_item_cat, FACT, "dim_item"),
     _model("marts", marts.sales_by_category, FACT, "dim_item", "dim_calendar"),
-    _model("marts", marts.sales_by_store, FACT, "dim_store", "dim_calendar"),
+    _model("marts", marts.sales_by_store, FACT, "dim_item", "dim_store", "dim_calendar"),
     _model("marts", forecast_marts.forecast_vs_actual, FACT, "fact_forecast_daily"),
     _model("marts", evaluation.forecast_evaluation, "forecast_input"),
     _model("marts", evaluation.evaluation_summary, "forecast_evaluation"),

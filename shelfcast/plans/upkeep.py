@@ -6,6 +6,7 @@ that stops half-way therefore leaves nothing that the next one could mistake for
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,5 +107,6 @@ def carry_corrections(warehouse: Warehouse) -> DataFrame:
         lambda: side_by_side(spark, update_members, MEMBERS),
         lambda: update_calendar(warehouse),
     )
-    side_by_side(spark, lambda name: update_mart(warehouse, name), SALES_MARTS)
+    marts = [partial(update_mart, warehouse, name) for name in SALES_MARTS]
+    together(spark, warehouse.summary(FACT).update, *marts)
     return changes

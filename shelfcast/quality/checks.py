@@ -1,27 +1,26 @@
 """Declared checks: each measures one number on a table and holds it against inclusive limits.
 
-All checks on a table run as a single aggregate, so the row-level ones share one scan. Those that
-need a shuffle or another table are scalar subqueries, which Spark runs beside that scan.
+Row-level checks are tallies. A stored table brings them from its own write, so they cost no scan;
+any other has them counted in a single one. All foreign keys share one count of their values.
+Checks that need a shuffle or another table are scalar subqueries, which Spark runs side by side.
 """
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ChecksFailedError
+from shelfcast.functions.filters import sql_list
 from shelfcast.functions.numbers import or_zero, percent
 from shelfcast.operators.frames import stack
-from shelfcast.quality.violations import (
-    duplicate_keys,
-    duplicate_keys_by_hash,
-    is_out_of_range,
-    is_unexpected,
-    orphans,
-)
-from shelfcast.session import checkpointed
+from shelfcast.quality.summaries import Summary
+from shelfcast.quality.violations import duplicate_keys, duplicate_keys_by_hash, unknown_values
+from shelfcast.session import checkpointed, side_by_side
+from shelfcast.sources.tables import ROW_COUNT
 
 Tables = Callable[[str], DataFrame]
 
@@ -32,29 +31,55 @@ RESULT_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Known:
+    """What a stored table tells without a scan: SQL aggregates, and the value counts of columns."""
+
+    spark: SparkSession
+    tallies: Mapping[str, int | None] = field(default_factory=dict)
+    values: Mapping[str, DataFrame] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """What one check is measured from. `values` has each `value` with its `row_count`."""
+
+    name: str
+    tables: Tables
+    row_count: Column
+    tally: Column | None
+    values: DataFrame | None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.tables(self.name)
+
+
 @dataclass(frozen=True)
 class Check:
-    """`measure` gives an aggregate over the checked rows; it may read the tables in `needs`.
+    """`measure` gives one value for the checked rows; it may read the tables in `needs`.
 
-    By default the measure counts violations, and any of them fails the check. A null measure
-    means there was nothing to measure, and passes. A `whole_table` check says nothing about a
-    few dates by themselves, so an incremental build runs it on all rows too. A measure that runs
-    its `own_job` is started side by side with the table's other checks.
+    Its evidence has the integer SQL aggregate `tally` of the rows, and the value counts of the
+    column `values_of`. By default the measure counts violations, and any of them fails the check.
+    A null measure means there was nothing to measure, and passes. An incremental build holds a
+    `whole_table` check against all rows. A measure that runs its `own_job` gets a thread.
     """
 
     name: str
-    measure: Callable[[DataFrame, Tables], Column]
+    measure: Callable[[Evidence], Column]
     low: int | None = None
     high: int | None = 0
     severity: str = FAIL
     needs: tuple[str, ...] = ()
     whole_table: bool = False
     own_job: bool = False
+    tally: str | None = None
+    values_of: str | None = None
 
 
 def rule(name: str, violation: str) -> Check:
     """No row may meet the SQL condition `violation`."""
-    return Check(name, lambda rows, tables: F.count_if(F.expr(violation)))
+    return Check(name, lambda evidence: evidence.tally, tally=f"count_if({violation})")
 
 
 def not_null(*columns: str, where: str = "true") -> list[Check]:
@@ -64,9 +89,9 @@ def not_null(*columns: str, where: str = "true") -> list[Check]:
 
 def within(column: str, low: float | None = None, high: float | None = None) -> Check:
     """Values lie within inclusive bounds."""
-    return Check(
-        f"within({column})", lambda rows, tables: F.count_if(is_out_of_range(column, low, high))
-    )
+    bounds = ((sign, bound) for sign, bound in (("<", low), (">", high)) if bound is not None)
+    outside = " OR ".join(f"`{column}` {sign} {bound}" for sign, bound in bounds)
+    return rule(f"within({column})", outside or "false")
 
 
 def not_negative(*columns: str) -> list[Check]:
@@ -77,19 +102,17 @@ def not_negative(*columns: str) -> list[Check]:
 def within_size_of(column: str, dimension: str) -> Check:
     """A count of members lies between 0 and the number of rows in their dimension."""
 
-    def measure(rows: DataFrame, tables: Tables) -> Column:
-        size = tables(dimension).agg(F.count("*")).scalar()
-        return F.count_if(~F.col(column).between(0, size))
+    def measure(evidence: Evidence) -> Column:
+        size = evidence.tables(dimension).agg(F.count("*")).scalar()
+        return evidence.rows.agg(F.count_if(~F.col(column).between(0, size))).scalar()
 
     return Check(f"within({column})", measure, needs=(dimension,))
 
 
 def accepted_values(column: str, allowed: Sequence, allow_null: bool = True) -> Check:
     """Values come from a fixed set."""
-    return Check(
-        f"accepted_values({column})",
-        lambda rows, tables: F.count_if(is_unexpected(column, allowed, allow_null)),
-    )
+    violation = f"coalesce(`{column}` NOT IN ({sql_list(allowed)}), {not allow_null})"
+    return rule(f"accepted_values({column})", violation)
 
 
 def _rows_in(groups: DataFrame) -> Column:
@@ -99,57 +122,102 @@ def _rows_in(groups: DataFrame) -> Column:
 def unique(*key: str, large: bool = False) -> Check:
     """No two rows share the key. Measures the rows that do; in a `large` table, by hash first."""
     find = duplicate_keys_by_hash if large else duplicate_keys
-    return Check(
-        f"unique({', '.join(key)})", lambda rows, tables: _rows_in(find(rows, key)), own_job=large
-    )
+    name = f"unique({', '.join(key)})"
+    return Check(name, lambda evidence: _rows_in(find(evidence.rows, key)), own_job=large)
 
 
 def grain(*key: str) -> Check:
     """The table has one row per key. Measures the keys that have more."""
-    return Check("grain", lambda rows, tables: duplicate_keys(rows, key).agg(F.count("*")).scalar())
+
+    def measure(evidence: Evidence) -> Column:
+        return duplicate_keys(evidence.rows, key).agg(F.count("*")).scalar()
+
+    return Check("grain", measure)
 
 
 def found_in(column: str, parent: str) -> Check:
     """Every non-null value occurs in the parent's column of the same name."""
-    return Check(
-        f"found_in({column}, {parent})",
-        lambda rows, tables: _rows_in(orphans(rows, column, tables(parent))),
-        needs=(parent,),
-    )
+
+    def measure(evidence: Evidence) -> Column:
+        known = evidence.tables(parent).select(F.col(column).cast("string"))
+        return _rows_in(unknown_values(evidence.values, known, column))
+
+    name = f"found_in({column}, {parent})"
+    return Check(name, measure, needs=(parent,), whole_table=True, values_of=column)
 
 
 def rate_band(name: str, condition: str, low: int, high: int, severity: str = FAIL) -> Check:
     """The percentage of rows that meet a SQL condition lies within a band."""
 
-    def measure(rows: DataFrame, tables: Tables) -> Column:
-        return percent(F.count_if(F.expr(condition)), F.count("*"))
+    def measure(evidence: Evidence) -> Column:
+        return percent(evidence.tally, evidence.row_count)
 
-    return Check(name, measure, low, high, severity, whole_table=True)
+    tally = f"count_if({condition})"
+    return Check(name, measure, low, high, severity, whole_table=True, tally=tally)
 
 
 def date_lag(column: str, calendar: str, max_days: int) -> Check:
     """The table's last date trails the calendar's by at most `max_days`."""
 
-    def measure(rows: DataFrame, tables: Tables) -> Column:
-        return F.datediff(tables(calendar).agg(F.max("calendar_date")).scalar(), F.max(column))
+    def measure(evidence: Evidence) -> Column:
+        last = evidence.tables(calendar).agg(F.max("calendar_date")).scalar()
+        return F.unix_date(last) - evidence.tally
 
-    return Check("date_lag_days", measure, high=max_days, needs=(calendar,))
+    tally = f"unix_date(max(`{column}`))"
+    return Check("date_lag_days", measure, high=max_days, needs=(calendar,), tally=tally)
 
 
 def row_coverage(upstream: str, min_percent: int) -> Check:
     """The table keeps at least `min_percent` of the rows of the one it is built from."""
 
-    def measure(rows: DataFrame, tables: Tables) -> Column:
-        return percent(F.count("*"), tables(upstream).agg(F.count("*")).scalar())
+    def measure(evidence: Evidence) -> Column:
+        return percent(evidence.row_count, evidence.tables(upstream).agg(F.count("*")).scalar())
 
     return Check("row_coverage_pct", measure, low=min_percent, high=None, needs=(upstream,))
 
 
-def check_table(name: str, checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """One result row per check on the named table, in the columns of `RESULT_SCHEMA`."""
-    rows = tables(name)
-    measures = [check.measure(rows, tables).cast("decimal(21,2)") for check in checks]
-    measured = rows.agg(F.count("*").alias("row_count"), F.array(*measures).alias("actual"))
+def tallies_of(checks: Iterable[Check]) -> list[str]:
+    """The distinct SQL aggregates that the checks need."""
+    return list(dict.fromkeys(check.tally for check in checks if check.tally))
+
+
+def _measured(name: str, checks: Sequence[Check], tables: Tables, known: Known) -> DataFrame:
+    """One row: the table's `row_count`, and an array with each check's `actual` value."""
+    tallied = {sql: f"tally_{place}" for place, sql in enumerate([ROW_COUNT, *tallies_of(checks)])}
+    if tallied.keys() <= known.tallies.keys():
+        numbers = [F.lit(known.tallies[sql]).cast("long") for sql in tallied]
+        tallies = known.spark.range(1, numPartitions=1).select(numbers)
+    else:
+        tallies = tables(name).agg(*map(F.expr, tallied))
+
+    values = dict(known.values)
+    if keys := sorted({check.values_of for check in checks} - {None, *values}):
+        counts = Summary(keys).of(tables(name))
+        counts = checkpointed(counts) if len(keys) > 1 else counts
+        values |= {key: counts.where(F.col("column_name") == key) for key in keys}
+
+    row_count = F.col(tallied[ROW_COUNT])
+
+    def measure(check: Check) -> Column:
+        tally = F.col(tallied[check.tally]) if check.tally else None
+        evidence = Evidence(name, tables, row_count, tally, values.get(check.values_of))
+        return check.measure(evidence).cast("decimal(21,2)")
+
+    slow = [check for check in checks if check.own_job]
+    done = dict(zip(slow, side_by_side(known.spark, measure, slow), strict=True))
+    actual = F.array(*[done[check] if check.own_job else measure(check) for check in checks])
+    return tallies.toDF(*tallied.values()).select(row_count, actual).toDF("row_count", "actual")
+
+
+def check_table(
+    name: str, checks: Sequence[Check], tables: Tables, known: Known | None = None
+) -> DataFrame:
+    """One result row per check on the named table, in the columns of `RESULT_SCHEMA`.
+
+    The table is read only for what is not `known` of it.
+    """
+    tables = cache(tables)
+    measured = _measured(name, checks, tables, known or Known(tables(name).sparkSession))
     fields = ("name", "low", "high", "severity")
     declared = F.from_json(
         F.lit(json.dumps([{key: getattr(check, key) for key in fields} for check in checks])),
@@ -171,10 +239,13 @@ def check_table(name: str, checks: Sequence[Check], tables: Tables) -> DataFrame
 
 
 def run_checks(
-    suite: Mapping[str, Sequence[Check]], tables: Tables, strict: bool = False
+    suite: Mapping[str, Sequence[Check]],
+    tables: Tables,
+    strict: bool = False,
+    known: Callable[[str], Known | None] = lambda name: None,
 ) -> DataFrame:
     """Run a suite of checks by table name. If `strict`, raise at the end should any fail."""
-    results = stack(check_table(name, checks, tables) for name, checks in suite.items())
+    results = stack(check_table(name, suite[name], tables, known(name)) for name in suite)
     if strict:
         results = checkpointed(results)
         raise_on_failures(results.collect())

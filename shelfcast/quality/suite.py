@@ -1,6 +1,6 @@
 """What each model of the warehouse is expected to satisfy."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.operators.evaluation import BASELINE_DAYS
@@ -9,7 +9,7 @@ from shelfcast.operators.marts import ACTIVITY
 from shelfcast.quality.checks import (
     WARN,
     Check,
-    Tables,
+    Evidence,
     accepted_values,
     date_lag,
     found_in,
@@ -23,6 +23,7 @@ from shelfcast.quality.checks import (
     within,
     within_size_of,
 )
+from shelfcast.quality.summaries import Summary
 from shelfcast.quality.violations import is_out_of_range
 from shelfcast.schemas import CATEGORIES, STATES
 
@@ -37,9 +38,10 @@ _FORECAST_VALUES = (
 )
 
 
-def _landed_days_without_code(rows: DataFrame, tables: Tables) -> Column:
-    last_landed = tables("stage_calendar").agg(F.max("calendar_date")).scalar()
-    return F.count_if(F.col("d").isNull() & (F.col("calendar_date") <= last_landed))
+def _landed_days_without_code(evidence: Evidence) -> Column:
+    last_landed = evidence.tables("stage_calendar").agg(F.max("calendar_date")).scalar()
+    lacks_code = F.col("d").isNull() & (F.col("calendar_date") <= last_landed)
+    return evidence.rows.agg(F.count_if(lacks_code)).scalar()
 
 
 def _sales_mart(*grain: str) -> list[Check]:
@@ -57,10 +59,14 @@ _ACTIVITY_CHECKS = [
     within_size_of("active_store_count", "dim_store"),
 ]
 
+_IS_UNPRICED = "sell_price IS NULL"
+# Kept for each period of the fact, so that its checks on all rows read only what has changed.
+FACT_SUMMARY = Summary(("item_key", "store_key", "date_key"), {"unpriced_rows": _IS_UNPRICED})
+
 # The fact is at most a day behind, is unpriced about as often as usual, and has lost few rows.
 _FACT_THRESHOLDS = [
     date_lag("sale_date", "stage_calendar", max_days=1),
-    rate_band("null_price_pct", "sell_price IS NULL", 25, 75),
+    rate_band("null_price_pct", _IS_UNPRICED, 25, 75),
     row_coverage("stage_sales", min_percent=95),
 ]
 

@@ -83,7 +83,12 @@ def orphans(
     Both sides are reduced to their distinct values first, so the join has no hot key.
     """
     values = child.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("row_count"))
-    known = parent.select(F.col(field or column).alias("value")).distinct()
+    return unknown_values(values, parent, field or column)
+
+
+def unknown_values(values: DataFrame, parent: DataFrame, field: str) -> DataFrame:
+    """As `orphans`, from each distinct `value` of the child with its `row_count`."""
+    known = parent.select(F.col(field).alias("value")).distinct()
     missing = values.where(F.col("value").isNotNull()).join(known, "value", "left_anti")
     return missing.select(F.col("value").cast("string").alias("orphan_value"), "row_count")
 

@@ -23,9 +23,10 @@ def star_of(spark: SparkSession, folder: str) -> Star:
     return catalog_of(spark, folder).star()
 
 
-def new_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+def new_warehouse(spark: SparkSession, folder: str, name_prefix: str | None = None) -> Warehouse:
     """An empty warehouse in shared scratch space."""
-    return Warehouse(FolderSource(spark, folder), scratch_folder(spark, "warehouse"))
+    root = scratch_folder(spark, "warehouse")
+    return Warehouse(FolderSource(spark, folder), root, name_prefix=name_prefix)
 
 
 def staged_catalog(spark: SparkSession, folder: str) -> Warehouse:

@@ -114,10 +114,9 @@ def backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_full_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and test all nineteen models, and list what each of them holds."""
-    warehouse = new_warehouse(spark, folder)
+    """Build, name and test all nineteen models, and list what each of them holds."""
+    warehouse = new_warehouse(spark, folder, name_prefix="")
     build(warehouse)
-    warehouse.register_views()
     return inventory(warehouse)
 
 

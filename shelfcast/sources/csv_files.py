@@ -11,6 +11,7 @@ from shelfcast.operators.frames import join_dimension, local_frame
 from shelfcast.schemas import CONTROL_COLUMNS
 from shelfcast.session import checkpointed, side_by_side, stored
 from shelfcast.sources.csv_layouts import CALENDAR, PRICES, SALES, Layout
+from shelfcast.sources.names import name_in
 from shelfcast.sources.tables import ParquetTable, require_count
 
 LAYOUTS = (CALENDAR, PRICES, SALES)
@@ -90,16 +91,21 @@ def accepted_rows(lines: DataFrame, layout: Layout) -> DataFrame:
 class CsvLoad:
     """Fully reloads the tables in the folder `output` from delivered lines.
 
-    A strict load still quarantines bad lines, but then fails before it replaces any table.
+    A strict load still quarantines bad lines, but then fails before it replaces any table. With a
+    `name_prefix`, the tables are also named `<prefix>source.<table>` in the session's catalog.
     """
 
-    def __init__(self, spark: SparkSession, output: str, strict: bool = False):
+    def __init__(
+        self, spark: SparkSession, output: str, strict: bool = False, name_prefix: str | None = None
+    ):
         self.spark = spark
         self.output = output.rstrip("/")
         self.strict = strict
+        self.name_prefix = name_prefix
 
     def table(self, layout: Layout) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.output}/{layout.table}.parquet")
+        name = name_in(self.name_prefix, "source", layout.table)
+        return ParquetTable(self.spark, f"{self.output}/{layout.table}.parquet", name=name)
 
     def rejects(self, layout: Layout) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.output}/rejected/{layout.table}")

@@ -25,6 +25,10 @@ class Location:
         """The absolute address, with its file system, as other libraries need it."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def absolute(self) -> str:
+        """The absolute path, with its file system, as Spark takes it."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -1,8 +1,10 @@
-"""How a stored table is cut into folders by time."""
+"""How a stored table is cut into folders by time, and each folder into files by key."""
 
-from collections.abc import Collection, Mapping
+import math
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +13,32 @@ from pyspark.sql.types import StructType
 from shelfcast.operators.frames import local_frame
 
 PERIOD = "period"
-DEFAULT_PARTITION_DAYS = 28
 EPOCH = date(1970, 1, 1)
 # The period of the rows that have no date, or a code that the calendar does not know.
 UNDATED = "1900-01-01"
+# The one period of a table that is not partitioned.
+WHOLE = ""
+
+SPANS = (28, 7, 1)
+# A late row rewrites its period, so a period of several days holds no more rows than this.
+PERIOD_ROWS = 2_000_000
+# A bucket is a file in each period, and one task when the table is written or joined.
+FILE_ROWS = 500_000
+LEAST_BUCKET_ROWS = 200_000
+MAX_BUCKETS = 1 << 16
+
+
+class Volume(NamedTuple):
+    """A table's number of rows, in all and on its busiest day."""
+
+    rows: int
+    daily_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Volume":
+        """Measure rows by their time column alone."""
+        days = rows.groupBy(column).count()
+        return cls(*(count or 0 for count in days.agg(F.sum("count"), F.max("count")).first()))
 
 
 @dataclass(frozen=True)
@@ -22,11 +46,30 @@ class Partitioning:
     """Keeps `span` consecutive dates in one partition, a period, named after its first date.
 
     `column` holds dates, or else opaque day or week codes that `code_dates` gives a date each.
+    Tables `bucketed_by` the same columns into equally many `buckets` join without a shuffle.
     """
 
     column: str
-    span: int = DEFAULT_PARTITION_DAYS
+    span: int | None = None
     code_dates: Mapping[str | int, date] | None = None
+    bucketed_by: Sequence[str] = ()
+    buckets: int | None = None
+
+    def fitted(self, measure: Callable[[], Volume], cores: int) -> "Partitioning":
+        """This partitioning, with a span and buckets that suit the volume where it has none."""
+        if self.span and (self.buckets or not self.bucketed_by):
+            return self
+        volume = measure()
+        span = self.span or next((n for n in SPANS if n * volume.daily_rows <= PERIOD_ROWS), 1)
+        for_cores = min(cores, volume.rows // LEAST_BUCKET_ROWS)
+        needed = max(math.ceil(span * volume.daily_rows / FILE_ROWS), for_cores, 1)
+        # A power of two stays the same while the volume drifts, so tables built apart still match.
+        buckets = self.buckets or min(1 << (needed - 1).bit_length(), MAX_BUCKETS)
+        return replace(self, span=span, buckets=buckets if self.bucketed_by else None)
+
+    def is_outgrown(self, period_rows: float) -> bool:
+        """Whether a period of so many rows is much larger than shorter periods would allow."""
+        return self.span > 1 and period_rows > 2 * PERIOD_ROWS
 
     def period_of(self, value: date | str | int | None) -> str:
         """The period of the rows with this value."""
@@ -58,13 +101,13 @@ class Partitioning:
     def to_json(self) -> dict:
         codes = self.code_dates
         pairs = None if codes is None else [(code, str(day)) for code, day in codes.items()]
-        return {"column": self.column, "span": self.span, "code_dates": pairs}
+        return vars(self) | {"code_dates": pairs}
 
     @classmethod
     def from_json(cls, content: dict) -> "Partitioning":
         pairs = content["code_dates"]
         codes = None if pairs is None else {code: date.fromisoformat(day) for code, day in pairs}
-        return cls(content["column"], content["span"], codes)
+        return cls(**content | {"code_dates": codes})
 
     def _first_of_span(self, day: Column) -> Column:
         first = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self.span)))

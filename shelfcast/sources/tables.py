@@ -4,19 +4,24 @@ Every write goes to a folder of its own. Only when it is complete is it publishe
 numbered file in `_versions` that names the folder of each partition. So rows are written once, a
 failed write changes nothing, and a reader sees one whole version. One writer at a time is assumed.
 
+Other tools read a table by its name in the catalog, which every write moves to the new version.
+The versions lie in folders that Spark skips, so a plain read of the table's own folder fails.
+
 Published folders are never deleted here; `superseded_folders` lists them for a retention job.
 """
 
+import copy
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructType
 
 from shelfcast.errors import CountMismatchError, TableStateError
 from shelfcast.functions.dates import in_range
@@ -24,16 +29,22 @@ from shelfcast.functions.filters import one_of
 from shelfcast.operators.frames import no_rows
 from shelfcast.schemas import require_schema
 from shelfcast.session import cached
+from shelfcast.sources import names
 from shelfcast.sources.files import Location
-from shelfcast.sources.partitioning import EPOCH, PERIOD, UNDATED, Partitioning
+from shelfcast.sources.partitioning import PERIOD, WHOLE, Partitioning, Volume
 
-# The one period of a table that is not partitioned.
-_WHOLE = ""
+ROW_COUNT = "count(*)"
+_DATA, _VERSIONS = "_data", "_versions"
+# The only file that a plain reader of the folder finds. It is not Parquet, so the read fails.
+_SIGNPOST = "READ_THIS_TABLE_BY_NAME.txt"
 
 
 @dataclass(frozen=True)
 class _Version:
-    """`parts` has each period's folder and number of files. `changed` is None for "anything"."""
+    """`parts` has each period's folder and number of files. `changed` is None for "anything".
+
+    `written` has the SQL aggregates that were observed on the rows of this version's own write.
+    """
 
     number: int
     schema: StructType
@@ -41,6 +52,9 @@ class _Version:
     parts: Mapping[str, tuple[str, int]] = field(default_factory=dict)
     notes: Mapping = field(default_factory=dict)
     changed: list[str] | None = None
+    name: str | None = None
+    written: Mapping[str, int | None] = field(default_factory=dict)
+    is_written_whole: bool = True
 
     def to_json(self) -> dict:
         partitioning = self.partitioning and self.partitioning.to_json()
@@ -60,6 +74,10 @@ class ParquetTable:
     code needs `code_dates`, which looks their dates up in the calendar. `derived` gives the columns
     that follow from the others, such as hashed keys. They are computed again after rows have been
     gathered by partition, which keeps them out of that shuffle.
+
+    What the partitioning leaves open is fitted to the `volume`, by default that of the rows. The
+    integer SQL aggregates in `tallied` are observed while rows are written. Once a table has been
+    written with a `name`, all its writers keep that name current.
     """
 
     def __init__(
@@ -69,12 +87,20 @@ class ParquetTable:
         partitioning: Partitioning | None = None,
         derived: Callable[[], dict[str, Column]] = dict,
         code_dates: Callable[[], Mapping] | None = None,
+        *,
+        volume: Callable[[], Volume] | None = None,
+        tallied: Collection[str] = (),
+        name: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partitioning = partitioning
         self._derived = derived
         self._code_dates = code_dates
+        self._volume = volume
+        self._tallied = tallied
+        self._name = name
+        self._reads_buckets = False
         self._folder = Location(spark, self.path)
 
     def exists(self) -> bool:
@@ -95,6 +121,15 @@ class ParquetTable:
         """What a writer published along with the rows; nothing if there is no table."""
         return self._current().notes if self.exists() else {}
 
+    def tallies(self) -> Mapping[str, int | None]:
+        """The aggregates of all rows, by their SQL; none unless the last write made all rows."""
+        current = self._current()
+        return current.written if current.is_written_whole else {}
+
+    def layout(self) -> Partitioning | None:
+        """The partitioning that the published rows have."""
+        return self._current().partitioning
+
     def changed_since(self, version: int) -> set[date] | None:
         """The dates whose rows may differ from those of an earlier version; None if any may."""
         changes = [self._load(n).changed for n in range(version + 1, self.version() + 1)]
@@ -104,15 +139,19 @@ class ParquetTable:
 
     def folders(self) -> list[str]:
         """The plain Parquet folders that now make up the table, for any other reader."""
-        return [f"{self.path}/{folder}" for folder, _ in self._current().parts.values()]
+        return [f"{self.path}/{folder}" for folder in self.period_folders().values()]
+
+    def period_folders(self) -> dict[str, str]:
+        """Each period's folder below the table's. It changes whenever the period is written."""
+        return {period: folder for period, (folder, _) in self._current().parts.items()}
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions or killed writes use.
 
         They may be deleted while no writer runs, once readers of those versions have finished.
         """
-        used = {folder for folder, _ in self._current().parts.values()}
-        writes = (f"data/{name}" for name in self._folder.child("data").entries())
+        used = set(self.period_folders().values())
+        writes = (f"{_DATA}/{name}" for name in self._folder.child(_DATA).entries())
         found = (folder for write in writes for folder, _ in self._parts_of(write).values())
         return sorted(f"{self.path}/{folder}" for folder in found if folder not in used)
 
@@ -121,6 +160,10 @@ class ParquetTable:
         current = self._current()
         return self._read(current, current.parts)
 
+    def read_periods(self, periods: Iterable[str]) -> DataFrame:
+        """The rows of these whole periods."""
+        return self._read(self._current(), periods)
+
     def read_slices(self, values: Collection) -> DataFrame:
         """The rows with these values in the time column, read from their partitions alone."""
         current = self._current()
@@ -135,23 +178,18 @@ class ParquetTable:
         return rows.where(in_range(F.col(by_time.column), start, end))
 
     def read_prunable(self) -> DataFrame:
-        """A table partitioned by date, such that any later filter on the date skips partitions.
+        """The rows as their name gives them: any later filter on their date skips partitions."""
+        return self.spark.sql(self._statement(self._current()))
 
-        Rows are joined to a list of all dates with their periods. A filter reaches that list too,
-        and Spark then opens only the periods that are left in it.
-        """
-        current = self._current()
-        if not current.parts or UNDATED in current.parts:
-            return self._read(current, current.parts)
-        by_time = current.partitioning
-        first, last = ((date.fromisoformat(f(current.parts)) - EPOCH).days for f in (min, max))
-        day = F.date_from_unix_date(F.col("id").cast("int")).alias(by_time.column)
-        days = by_time.with_period(self.spark.range(first, last + by_time.span, 1, 1).select(day))
-        on_disk = StructType([*current.schema, StructField(PERIOD, DateType())])
-        rows = self._read(
-            replace(current, schema=on_disk), current.parts, basePath=f"{self.path}/data"
-        )
-        return rows.join(F.broadcast(days), [PERIOD, by_time.column]).select(current.schema.names)
+    def by_bucket(self) -> "ParquetTable":
+        """This table, with reads that go through the catalog, where Spark knows its buckets."""
+        table = copy.copy(self)
+        table._reads_buckets = True
+        return table
+
+    def publish_name(self) -> None:
+        """Point the table's name, if it has one, at the current rows, as after every write."""
+        self._point_name(self._current())
 
     def last_date(self, column: str | None = None) -> date | None:
         """The latest date, by default in the time column, found without reading older rows."""
@@ -174,25 +212,27 @@ class ParquetTable:
         `changed` tells readers that only these dates are affected. `verify` is given the written
         rows before they are published, and can refuse them by raising.
         """
-        if not self.exists() and set(self._folder.entries()) - {"data", "_versions"}:
-            raise TableStateError(f"{self.path} holds files that are not a table's.")
-        by_time = self.partitioning
-        if by_time and self._code_dates:
-            by_time = replace(by_time, code_dates=self._code_dates())
+        if not self.exists():
+            if set(self._folder.entries()) - {_DATA, _VERSIONS, _SIGNPOST}:
+                raise TableStateError(f"{self.path} holds files that are not a table's.")
+            self._folder.child(_SIGNPOST).write_bytes(b"This folder holds several versions.\n")
         dates = None if changed is None else sorted(map(str, changed))
-        draft = _Version(self.version() + 1, rows.schema, by_time, {}, notes or {}, dates)
+        layout, name = self._fitted(rows), self._kept_name()
+        draft = _Version(self.version() + 1, rows.schema, layout, {}, notes or {}, dates, name)
         published = self._write(rows, draft, verify=verify)
         return self._read(published, published.parts)
 
-    def replace_slices(self, rows: DataFrame, values: Collection) -> None:
+    def replace_slices(
+        self, rows: DataFrame, values: Collection, notes: Mapping | None = None
+    ) -> None:
         """Delete the rows with these values in the time column, and insert `rows` in their place.
 
         `rows` must lie within `values`. A value without new rows is left empty.
         """
         if not self.exists():
-            self.overwrite(rows)
+            self.overwrite(rows, notes)
             return
-        current = self._open_for(rows)
+        current = self._open_for(rows, notes)
         before = after = current.partitioning
         if self._code_dates and not before.code_dates.keys() >= set(values):
             after = before.knowing(values, self._code_dates())
@@ -205,7 +245,7 @@ class ParquetTable:
         if not self.exists():
             self.overwrite(rows, notes)
             return
-        current = self._open_for(rows)
+        current = self._open_for(rows, notes)
         column = current.partitioning.column
         if column not in key:
             raise ValueError(f"The key of an upsert must include {column}.")
@@ -213,13 +253,15 @@ class ParquetTable:
             values = {row[0] for row in rows.select(column).distinct().collect()}
             periods = set(map(current.partitioning.period_of, values))
             kept = self._read(current, periods).join(rows, list(key), "left_anti")
-            noted = replace(current, notes=notes or current.notes)
-            self._rewrite(noted, kept.unionByName(rows), periods, values)
+            self._rewrite(current, kept.unionByName(rows), periods, values)
 
     def _rewrite(
         self, current: _Version, rows: DataFrame, periods: set[str], values: Collection
     ) -> None:
-        """Make `rows` the whole content of these periods."""
+        """Make `rows` the whole content of these periods.
+
+        A table that has outgrown a span which was fitted to it is then cut into shorter periods.
+        """
         if not periods:
             return
         are_dates = current.partitioning.code_dates is None and None not in values
@@ -228,8 +270,13 @@ class ParquetTable:
             number=current.number + 1,
             parts={period: part for period, part in current.parts.items() if period not in periods},
             changed=sorted(map(str, values)) if are_dates else None,
+            is_written_whole=False,
         )
-        self._write(rows.select(current.schema.names), draft, periods)
+        published = self._write(rows.select(current.schema.names), draft, periods)
+        is_fitted = self.partitioning and not self.partitioning.span
+        is_outgrown = draft.partitioning.is_outgrown(published.written[ROW_COUNT] / len(periods))
+        if is_fitted and is_outgrown and self._fitted(self.read()).span < draft.partitioning.span:
+            self.overwrite(self.read(), published.notes, changed=())
 
     def _write(
         self,
@@ -239,17 +286,13 @@ class ParquetTable:
         verify: Callable[[DataFrame], None] | None = None,
     ) -> _Version:
         """Write `rows` to a new folder, and publish them together with the parts of `draft`."""
-        folder = f"data/write={uuid.uuid4().hex}"
+        folder = f"{_DATA}/write={uuid.uuid4().hex}"
         try:
-            if draft.partitioning is None:
-                rows.write.parquet(f"{self.path}/{folder}")
-            else:
-                arranged = self._arranged(rows, draft.partitioning)
-                arranged.write.parquet(f"{self.path}/{folder}", partitionBy=PERIOD)
+            observed = self._write_files(rows, draft, f"{self.path}/{folder}")
             written = self._parts_of(folder)
             if periods is not None and (strays := written.keys() - periods):
                 raise ValueError(f"Rows lie outside their slices, in periods {sorted(strays)}.")
-            version = replace(draft, parts={**draft.parts, **written})
+            version = replace(draft, parts={**draft.parts, **written}, written=observed)
             if verify:
                 verify(self._read(version, written))
         except Exception:
@@ -257,30 +300,58 @@ class ParquetTable:
             raise
         if not self._description(version.number).publish_json(version.to_json()):
             raise TableStateError(f"Another writer has changed {self.path} meanwhile.")
+        self._point_name(version)
         return version
 
-    def _arranged(self, rows: DataFrame, partitioning: Partitioning) -> DataFrame:
-        """Gather rows by partition. A rebalance splits large partitions over several tasks."""
-        return (
-            partitioning.with_period(rows)
-            .hint("rebalance", PERIOD)
-            .sortWithinPartitions(PERIOD, partitioning.column)
-            .withColumns(self._derived())
-        )
+    def _write_files(self, rows: DataFrame, draft: _Version, folder: str) -> dict[str, int | None]:
+        """Write the rows and return their tallies.
+
+        They are observed after the last shuffle, where Spark counts a retried task only once.
+        """
+        layout, observation = draft.partitioning, Observation()
+        tallied = [ROW_COUNT, *(self._tallied if draft.is_written_whole else ())]
+        aggregates = [F.expr(sql).alias(str(place)) for place, sql in enumerate(tallied)]
+        rows = (self._arranged(rows, layout) if layout else rows).observe(observation, *aggregates)
+        if layout and layout.bucketed_by:
+            names.write_buckets(rows, folder, layout)
+        else:
+            rows.write.parquet(folder, partitionBy=layout and PERIOD)
+        observed = observation.get
+        return {sql: observed[str(place)] for place, sql in enumerate(tallied)}
+
+    def _fitted(self, rows: DataFrame) -> Partitioning | None:
+        if not (layout := self.partitioning):
+            return None
+        measure = self._volume or (lambda: Volume.of(rows, layout.column))
+        fitted = layout.fitted(measure, self.spark.sparkContext.defaultParallelism)
+        return replace(fitted, code_dates=self._code_dates()) if self._code_dates else fitted
+
+    def _arranged(self, rows: DataFrame, layout: Partitioning) -> DataFrame:
+        """Gather rows by bucket, unless they already are, or else by period.
+
+        A rebalance splits large periods over several tasks.
+        """
+        rows = layout.with_period(rows)
+        if layout.bucketed_by:
+            rows = rows.repartition(layout.buckets, *layout.bucketed_by)
+        else:
+            rows = rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, layout.column)
+        return rows.withColumns(self._derived())
 
     def _parts_of(self, write: str) -> dict[str, tuple[str, int]]:
-        folders = {_WHOLE: write}
+        folders = {WHOLE: write}
         for name in self._folder.child(write).matching(f"{PERIOD}=*"):
             folders[name.removeprefix(f"{PERIOD}=")] = f"{write}/{name}"
         counts = {p: self._folder.child(f).count("part-*") for p, f in folders.items()}
         return {period: (folders[period], files) for period, files in counts.items() if files}
 
-    def _read(self, version: _Version, periods: Iterable[str], **options: str) -> DataFrame:
+    def _read(self, version: _Version, periods: Iterable[str]) -> DataFrame:
         """Names the folders instead of filtering, so that the others are not even listed."""
-        parts = [version.parts[period] for period in sorted(version.parts.keys() & set(periods))]
+        periods = sorted(version.parts.keys() & set(periods))
+        parts = [version.parts[period] for period in periods]
         if not parts:
             return no_rows(self.spark, version.schema)
-        reader = self.spark.read.schema(version.schema).options(**options)
+        reader = self.spark.read.schema(version.schema)
         try:
             rows = reader.parquet(*[f"{self.path}/{folder}" for folder, _ in parts])
         except AnalysisException as error:
@@ -288,12 +359,35 @@ class ParquetTable:
         found, expected = len(rows._jdf.inputFiles()), sum(files for _, files in parts)
         if found != expected:
             raise TableStateError(f"{self.path} is damaged: {found} files instead of {expected}.")
+        if self._reads_buckets:
+            is_wanted = one_of(PERIOD, map(date.fromisoformat, periods))
+            return self.spark.table(self._registered(version)).where(is_wanted).drop(PERIOD)
         return rows
 
-    def _open_for(self, rows: DataFrame) -> _Version:
+    def _registered(self, version: _Version) -> str:
+        folders = {period: folder for period, (folder, _) in version.parts.items()}
+        return names.register_version(
+            self.spark, self.path, version.number, version.schema, version.partitioning, folders
+        )
+
+    def _statement(self, version: _Version) -> str:
+        layout, schema = version.partitioning, version.schema
+        by_date = layout if layout and schema[layout.column].dataType == DateType() else None
+        return names.statement_for(self._registered(version), schema.names, by_date, version.parts)
+
+    def _point_name(self, version: _Version) -> None:
+        if name := self._name or version.name:
+            names.point_name(self.spark, name, self._statement(version))
+
+    def _kept_name(self) -> str | None:
+        with suppress(TableStateError):
+            return self._name or self._current().name
+        return None
+
+    def _open_for(self, rows: DataFrame, notes: Mapping | None) -> _Version:
         current = self._current()
         require_schema(rows.schema, current.schema, self.path)
-        return current
+        return replace(current, notes=notes or current.notes, name=self._name or current.name)
 
     def _current(self) -> _Version:
         if not (number := self.version()):
@@ -307,7 +401,7 @@ class ParquetTable:
             raise TableStateError(f"{self.path} is damaged in version {number}.") from error
 
     def _description(self, number: int) -> Location:
-        return self._folder.child(f"_versions/{number:010}.json")
+        return self._folder.child(f"{_VERSIONS}/{number:010}.json")
 
 
 def require_count(table: str, written: int, expected: int) -> None:

@@ -1,6 +1,7 @@
 """Small landed tables for the tests. Every item, store and event here is made up."""
 
 import random
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -15,6 +16,7 @@ from shelfcast.plans.catalog import Catalog
 from shelfcast.schemas import LANDED
 from shelfcast.sources.base import FrameSource
 from shelfcast.sources.csv_layouts import CALENDAR, PRICES, SALES
+from shelfcast.sources.tables import ParquetTable
 
 FIRST_DAY = date(2024, 1, 6)
 LINE_SCHEMA = pa.schema(
@@ -131,6 +133,15 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def spoil_periods(table: ParquetTable, but: Iterable[date] = ()) -> None:
+    """Corrupt on purpose the files of all periods without these dates, so opening one fails."""
+    kept, span = list(but), table.layout().span
+    for period, folder in table.period_folders().items():
+        if not any(0 <= (when - date.fromisoformat(period)).days < span for when in kept):
+            for file in Path(table.path, folder).glob("part-*"):
+                file.write_text("spoilt")
+
+
 def _lines(file_name: str, *lines: str) -> list[dict]:
     return [
         {"file_name": file_name, "line_no": number, "line": line}

@@ -17,12 +17,13 @@ JVM_OPTIONS = (
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # Small frames need few tasks, and the same generated code comes up again and again.
         "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.ui.showConsoleProgress": "false",

@@ -63,11 +63,10 @@ def test_failed_test_stops_its_descendants_and_keeps_their_old_version(spark, tm
 
 
 def test_subset_is_published_for_sql(spark, tmp_path):
-    warehouse = Warehouse(steady_source(spark), str(tmp_path))
+    warehouse = Warehouse(steady_source(spark), str(tmp_path), name_prefix="")
     build(warehouse, ["dim_store"])
     assert [name for name in warehouse.models if warehouse.is_stored(name)] == ["dim_store"]
-    warehouse.register_views()
-    assert spark.sql("SELECT state_id FROM warehouse_dim_store").first()[0] == "CA"
+    assert spark.sql("SELECT state_id FROM warehouse.dim_store").first()[0] == "CA"
     with pytest.raises(ValueError, match="dim_weather"):
         build(warehouse, ["dim_weather"])
 

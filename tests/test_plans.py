@@ -35,8 +35,8 @@ def test_stored_sales_choose_their_version_once_and_keep_the_same_rows(spark, aw
     assert sorted(to_store.collect(), key=str) == sorted(on_demand.collect(), key=str)
 
 
-def test_stored_prices_are_joined_only_for_readers_of_prices(spark, awkward_folder):
-    priced = staged_catalog(spark, awkward_folder).read("sales_with_prices")
+def test_prices_known_to_be_unique_are_joined_only_for_their_readers(spark, awkward_folder):
+    priced = catalog_of(spark, awkward_folder).read("sales_with_prices")
     assert "sell_price" not in plan_of(priced.drop("sell_price", "revenue_amount_usd"))
     assert "sell_price" in plan_of(priced.select("revenue_amount_usd"))
 

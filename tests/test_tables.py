@@ -80,7 +80,7 @@ def test_failed_write_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(Exception, match="lost"):
         table.replace_slices(failing, [day(1)])
     assert units_in(table.read()) == {0: 1, 1: 2, 30: 3, 60: 4}
-    assert len(list(Path(table.path).glob("data/*"))) == 1
+    assert len(list(Path(table.path).glob("_data/*"))) == 1
 
 
 def test_failed_overwrite_keeps_the_previous_rows_and_a_retry_replaces_them(spark, table):
@@ -114,7 +114,7 @@ def test_touched_rows_are_written_once_and_their_dates_are_known(spark, table):
     assert table.changed_since(0) is None
 
 
-@pytest.mark.parametrize("lost", ["data/*/*/part-*", "_versions/*.json"])
+@pytest.mark.parametrize("lost", ["_data/*/*/part-*", "_versions/*.json"])
 def test_damaged_table_is_not_read(table, lost):
     path = next(Path(table.path).glob(lost))
     path.with_name(f".{path.name}.crc").unlink()
