@@ -4,7 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import dashboard, pricing, quantiles, rankings, segments, sketches, star
+from shelfcast.operators import (
+    availability,
+    dashboard,
+    pricing,
+    quantiles,
+    rankings,
+    seasonality,
+    segments,
+    sketches,
+    star,
+)
 from shelfcast.operators.star import Filters
 from shelfcast.queries.context import star_of, tables_of
 from shelfcast.session import scratch_folder
@@ -82,6 +92,16 @@ def calendar_effects(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.calendar_effects(star_of(spark, folder))
 
 
+def seasonal_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """The effects of trend, weekday, month, holidays and SNAP days, with confidence intervals."""
+    return seasonality.seasonal_significance(star_of(spark, folder))
+
+
+def shelf_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """The spells in which each item was on each store's shelf, and why it otherwise was not."""
+    return availability.shelf_availability(*tables_of(spark, folder, "fact_daily_sales"))
+
+
 def price_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Mean selling price against revenue, per category and department."""
     return pricing.price_revenue(star_of(spark, folder))
