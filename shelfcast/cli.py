@@ -12,8 +12,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import ChecksFailedError, DataError, RunInProgressError
-from shelfcast.forecasting.series import HORIZON
-from shelfcast.plans.audit import reconcile_marts
+from shelfcast.forecasting.calibration import calibrate_intervals
+from shelfcast.forecasting.forecaster import METHODS, TREES
+from shelfcast.forecasting.orders import ORDERS, select_orders
+from shelfcast.forecasting.series import CONFIDENCE, HORIZON
+from shelfcast.plans.audit import check_price_fanout, mart_fact_parity, reconcile_marts
 from shelfcast.plans.build import build, build_if_fresh
 from shelfcast.plans.catalog import Warehouse
 from shelfcast.plans.forecast import MODES, refresh_forecast
@@ -33,7 +36,6 @@ from shelfcast.sources.csv_files import CsvLoad
 from shelfcast.sources.csv_layouts import CALENDAR, DAY_COLUMNS, PRICES, SALES
 from shelfcast.sources.database import DatabaseSource
 from shelfcast.sources.landing import Landing
-from shelfcast.sources.partitioning import DEFAULT_PARTITION_DAYS
 from shelfcast.streaming.landing_gate import LandingGateStream
 from shelfcast.streaming.prices import PriceRestatementStream
 from shelfcast.streaming.sales import DailyTotalsStream, FactStream, ForecastMonitorStream
@@ -57,9 +59,13 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     return DatabaseSource(spark, args.source, options)
 
 
+def _storage(args: Namespace) -> dict:
+    return {"partition_days": args.partition_days, "name_prefix": args.name_prefix}
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     landed = FolderSource(spark, args.landed) if args.landed else Landing(spark, args.root)
-    return Warehouse(landed, args.root, partition_days=args.partition_days)
+    return Warehouse(landed, args.root, **_storage(args))
 
 
 def _show(report: DataFrame) -> None:
@@ -69,18 +75,19 @@ def _show(report: DataFrame) -> None:
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Validate delivered CSV files and replace the three source tables."""
     layouts = (CALENDAR, PRICES, replace(SALES, days=args.days))
-    _show(CsvLoad(spark, args.output, args.strict).load_folder(args.folder, layouts))
+    load = CsvLoad(spark, args.output, args.strict, args.name_prefix)
+    _show(load.load_folder(args.folder, layouts))
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Copy a date window from the source into the landing tables."""
     with exclusive_run(spark, args.root):
-        landing = Landing(spark, args.root, args.partition_days)
+        landing = Landing(spark, args.root, **_storage(args))
         landing.extract(_source(spark, args), args.start, args.end, args.tables)
 
 
 def _refresher(spark: SparkSession, args: Namespace) -> Refresh:
-    return Refresh(_source(spark, args), args.root, args.strict, partition_days=args.partition_days)
+    return Refresh(_source(spark, args), args.root, args.strict, **_storage(args))
 
 
 def _conclude(refresh: Refresh, report: RunReport) -> None:
@@ -136,7 +143,7 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard's tables to <root>/serving."""
     with exclusive_run(spark, args.root):
-        _show(publish_dashboard(_warehouse(spark, args), f"{args.root}/serving"))
+        _show(publish_dashboard(_warehouse(spark, args), f"{args.root}/serving", args.name_prefix))
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -147,7 +154,7 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     freshness = source_freshness(landed, now, args.warn_hours, args.error_hours)
     reports = [
         freshness.withColumnRenamed("table_name", "check_name"),
-        run_checks(HEALTH_CHECKS, warehouse.read),
+        run_checks(HEALTH_CHECKS, warehouse.read, known=warehouse.known),
     ]
     if args.sizes:
         sizes = ExpectedSizes(**json.loads(args.sizes.read_text()))
@@ -160,17 +167,59 @@ def _check(spark: SparkSession, args: Namespace) -> None:
         raise ChecksFailedError(f"Failed: {', '.join(failed)}")
 
 
+def _conclude_parity(totals: DataFrame, args: Namespace) -> None:
+    _show(totals)
+    failed = [row.mart for row in totals.collect() if row.status == FAIL]
+    if args.strict and failed:
+        raise ChecksFailedError(f"The totals differ from the fact's in {', '.join(failed)}.")
+
+
+def _parity(spark: SparkSession, args: Namespace) -> None:
+    """Hold each stored sales mart's totals against the fact's. Writes nothing to the warehouse."""
+    _conclude_parity(mart_fact_parity(_warehouse(spark, args)), args)
+
+
+def _fanout(spark: SparkSession, args: Namespace) -> None:
+    """List the sales that a table of prices would multiply."""
+    warehouse = _warehouse(spark, args)
+    is_own = args.prices in ("sell_prices", "stage_prices")
+    prices = warehouse.read(args.prices) if is_own else spark.table(args.prices)
+    with exclusive_run(spark, args.root):
+        found = check_price_fanout(warehouse, prices)
+    _show(warehouse.audit_table("price_parity").read())
+    if args.strict and not found.isEmpty():
+        raise ChecksFailedError(f"{found.count()} sales match more than one price.")
+
+
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """List the values in which the stored sales marts differ from the fact."""
     warehouse = _warehouse(spark, args)
     with exclusive_run(spark, args.root):
         found = warehouse.audit_table("mart_differences").overwrite(reconcile_marts(warehouse))
-    _show(warehouse.audit_table("mart_totals").read())
     _show(found)
+    _conclude_parity(warehouse.audit_table("mart_totals").read(), args)
     if args.strict and not found.isEmpty():
         raise ChecksFailedError(f"{found.count()} values of the marts differ from the fact.")
 
 
+def _orders(spark: SparkSession, args: Namespace) -> None:
+    """Score ARIMA orders for each item into <root>/forecast/orders, and count the winners."""
+    warehouse = _warehouse(spark, args)
+    with exclusive_run(spark, args.root):
+        scored = select_orders(warehouse.read("forecast_input"), args.order or ORDERS)
+        scores = scored.store(f"{warehouse.forecast_folder}/orders")
+    _show(scores.where("is_best").groupBy("arima_order").count())
+
+
+def _calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Set each item's margin from unseen days into <root>/forecast/calibration; show coverage."""
+    warehouse = _warehouse(spark, args)
+    with exclusive_run(spark, args.root):
+        calibrated = calibrate_intervals(warehouse.read("forecast_input"), args.method, args.level)
+        calibrated.store(f"{warehouse.forecast_folder}/calibration")
+    _show(calibrated.coverage)
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Publish forecasts at past origins into <root>/forecast/history, and report their accuracy."""
     warehouse = _warehouse(spark, args)
@@ -187,7 +236,7 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process the files that have arrived in a folder since the job last ran."""
-    job = STREAMS[args.job](_source(spark, args), args.root, args.partition_days)
+    job = STREAMS[args.job](_source(spark, args), args.root, **_storage(args))
     if args.follow:
         job.start(args.arrivals, args.files_per_batch).awaitTermination()
     else:
@@ -202,7 +251,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("source", help="a folder of Parquet tables, or a JDBC URL")
     source.add_argument("--jdbc-options", type=Path, help="a JSON file with user, password, ...")
     root.add_argument("root", help="the folder that holds the stored tables")
-    root.add_argument("--partition-days", type=int, default=DEFAULT_PARTITION_DAYS)
+    root.add_argument("--partition-days", type=int, help="by default, fitted to the volume")
+    naming = {"nargs": "?", "const": "", "help": "also name tables <prefix><layer>.<table>"}
+    root.add_argument("--name-prefix", **naming)
     landed.add_argument("--landed", help="read raw tables from this folder, not from <root>/raw")
     dates.add_argument("start", type=date.fromisoformat)
     dates.add_argument("end", type=date.fromisoformat, nargs="?")
@@ -225,6 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load-csv", _load_csv, strict)
     load.add_argument("folder")
     load.add_argument("output")
+    load.add_argument("--name-prefix", **naming)
     load.add_argument("--days", type=int, default=DAY_COLUMNS, help="day columns in a sales file")
     extract = command("extract", _extract, source, root, dates)
     extract.add_argument("--tables", nargs="+", choices=SLICE_COLUMNS, default=list(SLICE_COLUMNS))
@@ -243,6 +295,16 @@ def _parser() -> argparse.ArgumentParser:
         "--sizes", type=Path, help="a JSON file: items, categories, departments, stores_by_state"
     )
     command("reconcile", _reconcile, root, landed, strict)
+    command("parity", _parity, root, landed, strict)
+    command("fanout", _fanout, root, landed, strict).add_argument(
+        "--prices", default="stage_prices", help="also sell_prices, or any table in the catalog"
+    )
+    command("orders", _orders, root, landed).add_argument(
+        "--order", type=int, nargs=3, action="append", metavar=("P", "D", "Q")
+    )
+    calibrate = command("calibrate", _calibrate, root, landed)
+    calibrate.add_argument("--method", choices=METHODS, default=TREES)
+    calibrate.add_argument("--level", type=float, default=CONFIDENCE)
     replay = command("replay", _replay, root, landed)
     replay.add_argument("--origins", type=int, default=REPLAYED_ORIGINS)
     command("profile", _profile, root, landed)

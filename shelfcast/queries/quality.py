@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import star
 from shelfcast.operators.forecast_marts import is_placed
 from shelfcast.operators.frames import labelled, stack
+from shelfcast.plans import audit
 from shelfcast.plans.build import build
 from shelfcast.quality import reconciliation, timeliness, violations
 from shelfcast.quality.checks import run_checks
@@ -106,6 +107,12 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def check_price_fanout(spark: SparkSession, folder: str, prices: str = "sell_prices") -> DataFrame:
+    """The sales that the landed prices would multiply, with the units and revenue that adds."""
+    warehouse = new_warehouse(spark, folder)
+    return audit.check_price_fanout(warehouse, warehouse.read(prices))
+
+
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Categories, states, event types and flags outside their allowed sets."""
     read = catalog_of(spark, folder).read

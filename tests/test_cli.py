@@ -16,7 +16,11 @@ def test_commands_build_on_one_another(spark, tmp_path, monkeypatch):
         sales_train=[sale(number, 4) for number in range(70)],
         sell_prices=[price(week, "2") for week in range(11)],
     )
-    assert main(["backfill", source, root, str(day(0)), str(day(69))]) == 0
+    assert main(["backfill", source, root, str(day(0)), str(day(69)), "--name-prefix", "cli_"]) == 0
+    assert spark.table("cli_raw.sales_train").count() == 70
+    assert spark.table("cli_marts.agg_sales_daily").count() == 70
+    assert main(["orders", root, "--order", "0", "1", "0"]) == 0
+    assert main(["calibrate", root, "--method", "smoothing"]) == 0
     assert main(["forecast", root, "--mode", "fast", "--horizon", "7", "--strict"]) == 0
     assert main(["dashboard", root]) == 0
 
@@ -25,7 +29,8 @@ def test_commands_build_on_one_another(spark, tmp_path, monkeypatch):
         "Actual": 70 * 8,
         "Forecast": 7 * 8,
     }
-    assert main(["reconcile", root, "--strict"]) == 0
+    for audit in ("reconcile", "parity", "fanout"):
+        assert main([audit, root, "--strict"]) == 0
     assert main(["check", root]) == 0
     assert main(["check", root, "--strict"]) == 1
     assert main(["refresh", source, root, str(day(70))]) == 1

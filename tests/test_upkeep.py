@@ -3,7 +3,7 @@
 import pytest
 
 from shelfcast.plans import upkeep
-from shelfcast.plans.audit import reconcile_marts
+from shelfcast.plans.audit import check_price_fanout, reconcile_marts
 from shelfcast.plans.catalog import Catalog, Warehouse
 from shelfcast.plans.incremental import merge_by_load_time
 from shelfcast.plans.models import FACT, SALES_MARTS
@@ -35,7 +35,7 @@ def test_corrections_touch_their_dates_and_new_attributes_restate_all(spark, tmp
         (day(51), None, 1, "MISSING"),
     ]
     totals = current().audit_table("mart_totals").read().drop("mart")
-    assert sorted(rows_of(totals)) == [("fact", 13, 24, 4), ("stored", 6, 12, 3)]
+    assert sorted(rows_of(totals)) == [(6, 13, 12, 24, 3, 4, "FAIL")]
 
     upkeep.carry_corrections(current())
     for name in SALES_MARTS:
@@ -61,3 +61,31 @@ def test_a_withdrawn_row_gives_its_member_the_earlier_attributes_back(spark, tmp
 
     update(sale(1, 1, state_id="TX"), sale(1, 1, store="stray"))
     assert rows_of(update().read("dim_store").drop("store_key")) == [("north", "CA")]
+
+
+def test_rows_lost_in_a_marts_joins_show_against_the_fact(spark, tmp_path):
+    sales = [sale(0, 1), sale(1, 10, "pear"), sale(1, 100, store="south")]
+    warehouse = Warehouse(source_of(spark, 7, sales, PRICES), str(tmp_path))
+    warehouse.table(FACT).overwrite(warehouse.compute(FACT))
+    for name, kept in (("dim_item", "item_id = 'apple'"), ("dim_store", "store_id = 'north'")):
+        warehouse.table(name).overwrite(warehouse.compute(name).where(kept))
+    for name in SALES_MARTS:
+        upkeep.update_mart(warehouse, name)
+    assert reconcile_marts(warehouse).isEmpty()
+    totals = warehouse.audit_table("mart_totals").read()
+    assert sorted(rows_of(totals.select("mart", "mart_units", "fact_units", "status"))) == [
+        ("agg_sales_daily", 111, 111, "PASS"),
+        ("agg_sales_daily_item_cat", 101, 111, "FAIL"),
+        ("sales_by_category", 101, 111, "FAIL"),
+        ("sales_by_store", 1, 111, "FAIL"),
+    ]
+
+
+def test_repeated_prices_count_only_where_they_meet_a_sale(spark, tmp_path):
+    prices = [*[price(0, "2"), price(2, "1")] * 2, price(0, "3", loaded_at=loaded(5))]
+    warehouse = Warehouse(source_of(spark, 21, [sale(0, 4), sale(7, 1)], prices), str(tmp_path))
+    found = check_price_fanout(warehouse, warehouse.read("sell_prices"))
+    assert rows_of(found) == [("apple", "north", day(0), 3, 2, 8, 16)]
+    assert rows_of(warehouse.audit_table("price_parity").read()) == [(2, 4, "FAIL")]
+    assert check_price_fanout(warehouse, warehouse.read("stage_prices")).isEmpty()
+    assert rows_of(warehouse.audit_table("price_parity").read()) == [(2, 2, "PASS")]
