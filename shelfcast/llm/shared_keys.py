@@ -4,12 +4,18 @@ A corpus has hundreds of keys for each document, and most are unique. As Spark r
 weigh several times the text, so they travel packed: one row for each batch and bucket of keys.
 Only the occurrences of repeated keys make the way back to their documents.
 
+The number of buckets follows the corpus, but no batch or bucket sends more than `FAN_OUT` packets,
+so packets stay large. With more buckets than that, records get there in several hops, as in a
+butterfly network: each hop replaces one digit of the bucket's number by that of their destination.
+
 A key that is frequent within one batch is declared saturated there and then. Its bucket gets one
 record that says so; its other occurrences already know their answer, and are spread by document.
 Buckets also pass on occurrences as soon as their key saturates, so no key fills a task's memory.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.batches import binary_array, bounded_batches, mixed, release_memory, run_bounds
-from shelfcast.llm.corpus import parts_needed, ship_package, shuffle_partitions
+from shelfcast.llm.corpus import parts_needed, ship_package
 
 SATURATED = (1 << 16) - 1
+# A key saturates at this count, so one record that carries it saturates all others.
+SATURATING = SATURATED - 1
 SATURATED_IN_BATCH = 64
 DEAL_BYTES = 2 << 20
 BUCKET_RECORDS = 1 << 19
+FAN_OUT = 1024
 # The `count` of a record that is not an occurrence but a note to its document.
 NOTE = 0
 PACKETS = "bucket long, packet binary"
@@ -34,6 +43,30 @@ def record_type(*payload: tuple[str, str]) -> np.dtype:
     return np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("count", "<u2"), *payload])
 
 
+@dataclass(frozen=True)
+class Route:
+    """Buckets numbered by `hops` digits in base `radix`."""
+
+    radix: int
+    hops: int
+
+    @classmethod
+    def for_records(cls, expected: float) -> "Route":
+        """Enough buckets for so many records, reached in as few hops as the fan-out allows."""
+        buckets, hops = parts_needed(expected, BUCKET_RECORDS), 1
+        while FAN_OUT**hops < buckets:
+            hops += 1
+        return cls(math.ceil(buckets ** (1 / hops)), hops)
+
+    def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> 32) * self.radix**self.hops) >> 32
+
+    def next_stop(self, here: int, hashes: np.ndarray, hop: int) -> np.ndarray:
+        """Where records in the bucket `here` go on their hop number `hop`, counted from 1."""
+        unchanged = self.radix ** (self.hops - hop)
+        return self.bucket_of(hashes) // unchanged * unchanged + here % unchanged
+
+
 def shared_keys(
     texts: DataFrame,
     records_of: Callable[[pa.RecordBatch], np.ndarray],
@@ -51,25 +84,24 @@ def shared_keys(
     Python worker, where a following map would start a second one in every task.
     """
     ship_package(texts.sparkSession)
-    buckets = max(parts_needed(expected_records, BUCKET_RECORDS), 2 * shuffle_partitions(texts))
-
-    def key_bucket(keys: np.ndarray) -> np.ndarray:
-        return ((keys >> 32) * buckets) >> 32
-
-    def document_bucket(records: np.ndarray) -> np.ndarray:
-        return key_bucket(mixed(records["doc_id"].astype(np.uint64)))
+    route = Route.for_records(expected_records)
 
     def deal(batches):
         for batch in bounded_batches(batches, DEAL_BYTES):
             records = records_of(batch)
-            targets = key_bucket(records["key"])
-            settled = _saturate_frequent(records) | (records["count"] == NOTE)
-            targets[settled] = document_bucket(records.compress(settled))
-            yield _packets(records, targets)
+            _saturate_frequent(records)
+            here = route.bucket_of(mixed(batch["doc_id"][:1].to_numpy().astype(np.uint64))).item()
+            yield _packets(records, route.next_stop(here, _by_key(records), 1))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def relayed(packets: DataFrame, address: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        for hop in range(2, route.hops + 1):
+            relay = _relay(route, hop, address, record)
+            packets = packets.groupBy("bucket").applyInArrow(relay, PACKETS)
+        return packets
+
+    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _repeated(_unpacked(batches, record), record):
-            yield _packets(records, document_bucket(records))
+            yield _packets(records, route.next_stop(key[0].as_py(), _by_document(records), 1))
 
     def gather(packets: pa.Table) -> pa.Table:
         release_memory()
@@ -85,42 +117,59 @@ def shared_keys(
         )
 
     # Sorted input makes a retried task cut the same batches, and so deal the same packets.
-    return (
-        texts.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(deal, PACKETS)
-        .groupBy("bucket")
-        .applyInArrow(count, PACKETS)
-        .groupBy("bucket")
-        .applyInArrow(gather, from_arrow_schema(summary[1]) if summary else RECORDS)
-    )
-
-
-def _saturate_frequent(records: np.ndarray) -> np.ndarray:
-    """Saturate the batch's frequent keys, and mark all but one occurrence of each as settled."""
-    settled, counted = np.zeros(len(records), bool), records["count"] != NOTE
+    dealt = texts.sortWithinPartitions("doc_id", "text").mapInArrow(deal, PACKETS)
+    counted = relayed(dealt, _by_key).groupBy("bucket").applyInArrow(count, PACKETS)
+    schema = from_arrow_schema(summary[1]) if summary else RECORDS
+    return relayed(counted, _by_document).groupBy("bucket").applyInArrow(gather, schema)
+
+
+def _relay(route: Route, hop: int, address: Callable[[np.ndarray], np.ndarray], record: np.dtype):
+    def relay(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in _unpacked(batches, record):
+            yield _packets(records, route.next_stop(key[0].as_py(), address(records), hop))
+
+    return relay
+
+
+def _by_document(records: np.ndarray) -> np.ndarray:
+    return mixed(records["doc_id"].astype(np.uint64))
+
+
+def _by_key(records: np.ndarray) -> np.ndarray:
+    """Records go to their key's bucket, unless they have their answer already."""
+    hashes, settled = records["key"].copy(), _is_settled(records)
+    hashes[settled] = _by_document(records.compress(settled))
+    return hashes
+
+
+def _is_settled(records: np.ndarray) -> np.ndarray:
+    return (records["count"] == NOTE) | (records["count"] == SATURATED)
+
+
+def _saturate_frequent(records: np.ndarray) -> None:
+    """Settle the occurrences of the batch's frequent keys, but for one that tells the bucket."""
+    counted = records["count"] != NOTE
     keys, reach = np.sort(records["key"][counted]), SATURATED_IN_BATCH - 1
     frequent = np.unique(keys[reach:][keys[reach:] == keys[:-reach]])
     where = np.flatnonzero(counted & _among(records["key"], frequent))
     records["count"][where] = SATURATED
-    settled[where] = True
-    settled[where[np.unique(records["key"][where], return_index=True)[1]]] = False
-    return settled
+    records["count"][where[np.unique(records["key"][where], return_index=True)[1]]] = SATURATING
 
 
 def _repeated(parts: Iterable[np.ndarray], record: np.dtype) -> Iterator[np.ndarray]:
-    """One bucket's notes, and its occurrences of repeated keys with their counts."""
+    """One bucket's settled records, and its occurrences of repeated keys with their counts."""
     saturated, waiting = np.empty(0, np.uint64), np.empty(0, record)
     totals = np.empty(0, np.int64)
     for part in parts:
-        notes = part["count"] == NOTE
-        part["count"][~notes & _among(part["key"], saturated)] = SATURATED
-        waiting = _joined([waiting, part.compress(~notes)], record)
+        part["count"][(part["count"] != NOTE) & _among(part["key"], saturated)] = SATURATED
+        settled = _is_settled(part)
+        waiting = _joined([waiting, part.compress(~settled)], record)
         totals = _totals(waiting)
-        full = totals >= SATURATED
+        full = totals >= SATURATING
         done, waiting, totals = waiting.compress(full), waiting.compress(~full), totals[~full]
         done["count"] = SATURATED
         saturated = np.union1d(saturated, done["key"])
-        yield _joined([part.compress(notes), done], record)
+        yield _joined([part.compress(settled), done], record)
     waiting["count"] = totals
     yield waiting.compress(totals > 1)
 

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from shelfcast.llm import shared_keys as keys
 from shelfcast.llm.batches import mixed
@@ -11,7 +12,8 @@ from tests.llm.samples import documents
 RECORD = keys.record_type()
 
 
-def test_a_key_that_one_batch_saturates_is_saturated_for_all(spark):
+@pytest.mark.parametrize("buckets", [1, 4, 27])
+def test_a_key_that_one_batch_saturates_is_saturated_for_all(spark, monkeypatch, buckets):
     def numbers(doc_id: int) -> list[int]:
         return [10_000 + doc_id, 100 + doc_id % 100, *[0] * (doc_id < 100 or doc_id == 299)]
 
@@ -21,12 +23,25 @@ def test_a_key_that_one_batch_saturates_is_saturated_for_all(spark):
         records["key"] = mixed(records["key"])
         return records
 
+    monkeypatch.setattr(keys, "FAN_OUT", 4)
     texts = documents(spark, [(doc_id, "") for doc_id in range(300)]).select("doc_id", "text")
-    rows = keys.shared_keys(texts, records_of, RECORD, 1000).collect()
+    rows = keys.shared_keys(texts, records_of, RECORD, buckets * keys.BUCKET_RECORDS).collect()
     found = {row.doc_id: sorted(np.frombuffer(row.records, RECORD)["count"]) for row in rows}
     assert found == {n: [3, keys.SATURATED][: len(numbers(n)) - 1] for n in range(300)}
 
 
+@pytest.mark.parametrize("buckets", [1, 48, 422, 4000, 10**6, 3 * 10**7])
+def test_packets_grow_with_the_number_of_buckets_and_not_with_its_square(buckets):
+    route = keys.Route.for_records(buckets * keys.BUCKET_RECORDS)
+    assert buckets <= route.radix**route.hops < 1.1 * buckets and route.hops <= 3
+    hashes, here = mixed(np.arange(1, 2_000_000, dtype=np.uint64)), buckets // 2
+    for hop in range(1, route.hops + 1):
+        stops = route.next_stop(here, hashes, hop)
+        assert len(np.unique(stops)) <= keys.FAN_OUT
+        here, hashes = stops[0].item(), hashes[stops == stops[0]]
+    assert set(route.bucket_of(hashes)) == {here}
+
+
 def test_a_bucket_passes_a_hot_key_on_before_its_input_ends():
     def part(number: int) -> np.ndarray:
         records = np.ones(30_002, RECORD)
