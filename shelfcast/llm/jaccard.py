@@ -20,11 +20,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import mixed, offsets_of
+from shelfcast.llm.batches import hashes_of, mixed, offsets_of
 from shelfcast.llm.components import connected_components, with_component
 from shelfcast.llm.corpus import (
     identified_texts,
@@ -42,7 +41,10 @@ MAX_MATCHES = 8
 VERIFY_ENTRIES = 4
 SHINGLES_PER_ENTRY = 8
 PARITY_BITS = 256
-CROWDED_LIST = 16
+# A list or a group of more sets than this is crowded.
+CROWD = 16
+# A signature stands for this many of a set's least or greatest shared hashes.
+SIGNATURE_HASHES = (6, 48)
 LIST_ENTRIES_PER_SALT = 256
 BYTES_PER_WORD = 6
 
@@ -54,6 +56,7 @@ PROFILES = pa.schema(
         "digest": pa.binary(),
         "matches": pa.int32(),
         "parity": pa.list_(pa.int64()),
+        "signatures": pa.list_(pa.int64()),
         "prefix": pa.list_(pa.int64()),
         "shared": pa.list_(pa.int64()),
     }
@@ -106,6 +109,7 @@ class Similarity:
         Unique shingles come first in the order and match nothing, so only their number matters.
         Only a set without any can equal another; it gets a digest. Each shared shingle flips one
         bit of `parity`, so two sets differ in at least as many shingles as their parities in bits.
+        The nearer two sets are, the more likely they agree in one of their `signatures`.
         """
         notes = records["count"] == NOTE
         keys, first = np.unique(records["key"][~notes], return_index=True)
@@ -122,10 +126,12 @@ class Similarity:
         matches = cheapest_matches(frequencies[order], len(keys) - usual_overlap, size)
         digest = hashlib.sha256(keys).digest() if len(keys) == size else None
         cells = np.bincount(mixed(keys).view(np.int64) % PARITY_BITS, minlength=PARITY_BITS)
+        ends = [end for n in SIGNATURE_HASHES for end in (keys[:n], keys[-n:])]
         return profile | {
             "digest": digest,
             "matches": matches,
             "parity": np.packbits(cells % 2).view(np.int64),
+            "signatures": np.array([end.sum() for end in ends]).view(np.int64),
             "prefix": shared[: spare + matches],
             "shared": shared,
         }
@@ -147,16 +153,21 @@ def cheapest_matches(frequencies: np.ndarray, spare: int, size: int) -> int:
 def similar_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each `doc_id` with its `n_shingles` and the least id that links lead to, `component_id`.
 
-    Large groups of near copies are never expanded into pairs. The members of a crowded list are
-    first verified against its most central one; the join then skips pairs already connected.
+    Groups of near copies are not expanded into pairs. The members of crowded lists are first
+    verified against a few leaders, and the join skips the pairs that this connects. A set is then
+    compared with the members of another crowd only if it is near enough to all of them together.
     """
     members, sets = _distinct_sets(documents, similarity)
     entries = _index_entries(sets, similarity)
-    with_leaders = _verified(_pairs_with_leader(entries, similarity), sets, similarity)
-    early = connected_components(with_leaders)
-    entries = with_component(entries, early, "leader_group", spread_by="set_id")
-    entries = with_component(entries, early, "group")
-    links = _verified(_candidates(entries, similarity), sets, similarity)
+    with_leaders = _pairs_with_leaders(entries, sets, similarity)
+    early = connected_components(_verified(with_leaders, sets, similarity))
+    groups = _groups(early)
+    grouped = entries.drop("leader").join(groups, "set_id", "left")
+    entries = stored(grouped.withColumn("group", F.coalesce("group", "set_id")), "index")
+    visits = _promising(_visits(entries, similarity), groups, sets, similarity)
+    visiting = entries.drop("crowd").join(visits, "set_id")
+    searching = entries.where(F.col("crowd").isNull()).unionByName(visiting)
+    links = _verified(_candidates(searching, entries, similarity), sets, similarity)
     components = connected_components(links.union(early))
     members = with_component(members, components, "set_id", spread_by="doc_id")
     return members.toDF("doc_id", "n_shingles", "component_id")
@@ -171,7 +182,9 @@ def similar_pairs(
     a group of near copies; `similar_groups` is the one to use for deduplication.
     """
     members, sets = _distinct_sets(documents, similarity)
-    candidates = _candidates(_index_entries(sets, similarity), similarity)
+    alone = {"group": F.col("set_id"), "crowd": F.lit(None).cast("long")}
+    entries = _index_entries(sets, similarity).withColumns(alone)
+    candidates = _candidates(entries, entries, similarity)
     return _verified(candidates, sets, similarity), members.select("doc_id", "set_id")
 
 
@@ -218,7 +231,7 @@ def _index_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     set in which the shingle comes relatively earliest, so the one with the least of its own.
     """
     beyond_first = F.greatest(F.col("pos") + 1 - F.col("matches"), F.lit(0))
-    prefixes = sets.withColumn("n_shared", F.size("shared")).drop("digest", "shared")
+    prefixes = sets.withColumn("n_shared", F.size("shared")).drop("digest", "signatures", "shared")
     entries = (
         stored(prefixes, "prefixes")
         .select("*", F.posexplode("prefix").alias("pos", "shingle"))
@@ -235,44 +248,116 @@ def _index_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.min(F.struct(order, "set_id", "size", "reach")).alias("leader"),
         having="length > 1",
     ).where(F.col("reach") >= similarity.overlap(F.col("size"), F.col("least_size")))
-    groups = {"group": F.col("set_id"), "leader_group": F.col("leader.set_id")}
-    return stored(useful.drop("least_size"), "index").withColumns(groups)
+    return stored(useful.drop("least_size"), "index")
 
 
-def _pairs_with_leader(entries: DataFrame, similarity: Similarity) -> DataFrame:
+def _pairs_with_leaders(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair the sets in crowded lists with the list's leader, and with the first of each signature.
+
+    A list has one leader however many groups it holds; the signatures give the others theirs.
+    """
+    crowded = entries.where(F.col("length") > CROWD)
     needed = similarity.overlap(F.col("size"), F.col("leader.size"))
+    by_list = crowded.where(F.least("reach", "leader.reach") >= needed)
+    signed = sets.join(crowded.select("set_id").distinct(), "set_id")
+    signed = stored(signed.select("set_id", F.explode("signatures").alias("signature")), "signed")
+    first = F.min("set_id").alias("other_id")
+    by_signature = with_group_summary(signed, "signature", "set_id", first).drop("signature")
+    pairs = by_signature.union(by_list.select("set_id", "leader.set_id"))
+    return pairs.where("set_id != other_id").distinct()
+
+
+def _groups(components: DataFrame) -> DataFrame:
+    """Each linked `set_id` with its `group`, which is also its `crowd` if it is crowded."""
+    roots = components.select("component", "component").distinct()
+    members = components.union(roots).toDF("set_id", "group")
+    counted = with_group_summary(members, "group", "set_id", F.count("*").alias("members"))
+    crowd = F.when(F.col("members") > CROWD, F.col("group")).alias("crowd")
+    return stored(counted.select("set_id", "group", crowd), "groups")
+
+
+def _visits(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `set_id` with every other `crowd` that it meets in a list. Of two crowds, one visits."""
+    hosts = (
+        entries.where(F.col("crowd").isNotNull())
+        .groupBy("shingle", "length", F.col("crowd").alias("host"))
+        .agg(F.count("*").alias("own"), F.max("reach").alias("most"), F.min("size").alias("least"))
+        .where(F.col("own") < F.col("length"))
+    )
     return (
-        entries.where(F.col("length") > CROWDED_LIST)
-        .where(F.col("set_id") != F.col("leader.set_id"))
-        .where(F.least("reach", "leader.reach") >= needed)
-        .select("set_id", F.col("leader.set_id").alias("other_id"))
+        entries.withColumn("salt", _own_salt())
+        .join(hosts.withColumn("salt", _every_salt()), ["shingle", "salt"])
+        .where(F.col("crowd").isNull() | (F.col("crowd") > F.col("host")))
+        .where(F.least("reach", "most") >= similarity.overlap(F.col("size"), F.col("least")))
+        .select("set_id", F.col("host").alias("crowd"))
         .distinct()
     )
 
 
-def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different groups whose prefixes match as often as they demand.
+def _promising(
+    visits: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The visits that may find a link.
 
-    Entries in the group of their list's leader wait to be found and do not search, so a list that
-    is all one group costs nothing. Long lists are salted. Sets that just miss a large group
-    match most of its members; their parities stop those matches before they become rows.
+    A set shares no more with any member of a crowd than with the union of all of them, and must
+    share at least what the smallest demands. The union is kept as the first member's shingles, and
+    a row for each shingle that others add.
     """
-    salts = F.ceil(F.col("length") / LIST_ENTRIES_PER_SALT)
-    settled = (F.col("group") == F.col("leader_group")).alias("settled")
-    entry = F.struct("set_id", "size", "matches", "reach", "n_shared", "parity", "group", settled)
-    searching = entries.where(~settled).select(
-        "shingle", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), entry.alias("a")
+    visits = stored(visits, "visits")
+    if visits.isEmpty():
+        return visits
+    members = join_spread(groups, visits.select("crowd").distinct(), "crowd", spread_by="set_id")
+    involved = members.select(*visits.columns, F.lit(True).alias("is_member"))
+    involved = stored(involved.union(visits.withColumn("is_member", F.lit(False))), "visits")
+    firsts = sets.select(F.col("set_id").alias("crowd"), F.col("shared").alias("first"))
+    beyond = F.array_except("shared", "first").alias("beyond")
+    compared = stored(
+        join_spread(involved, firsts, "crowd", spread_by="set_id")
+        .join(sets, "set_id")
+        .select(*involved.columns, "size", F.size("shared").alias("n_shared"), beyond),
+        "compared",
     )
-    listed = entries.select(
-        "shingle", F.pmod(F.xxhash64("set_id"), salts).alias("salt"), entry.alias("b")
+    added = compared.withColumn("shingle", F.explode_outer("beyond")).drop("beyond")
+    added = added.withColumn("shingle", F.struct("crowd", "shingle"))
+    union = added.where("is_member").select("shingle", F.lit(True).alias("is_held")).distinct()
+    is_missed = F.col("shingle.shingle").isNotNull() & F.col("is_held").isNull()
+    overlaps = stored(
+        join_spread(added.where("NOT is_member"), union, "shingle", "set_id", "left")
+        .groupBy("set_id", "crowd", "size", "n_shared")
+        .agg((F.col("n_shared") - F.count_if(is_missed)).alias("most")),
+        "overlaps",
     )
+    smallest = compared.where("is_member").groupBy("crowd").agg(F.min("size").alias("least"))
+    bounded = join_spread(overlaps, smallest, "crowd", spread_by="set_id")
+    near = bounded.where(F.col("most") >= similarity.overlap(F.col("size"), F.col("least")))
+    return near.select("set_id", "crowd")
+
+
+def _own_salt() -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.ceil(F.col("length") / LIST_ENTRIES_PER_SALT))
+
+
+def _every_salt() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.ceil(F.col("length") / LIST_ENTRIES_PER_SALT) - 1))
+
+
+def _candidates(searching: DataFrame, listed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs from different groups whose prefixes match as often as they demand.
+
+    A searching entry looks only among the sets of its `crowd`, or among those in none. Long lists
+    are salted, and parities stop many matches before they become rows.
+    """
+    entry = F.struct("set_id", "size", "matches", "reach", "n_shared", "parity", "group", "crowd")
+    searching = searching.select("shingle", _every_salt().alias("salt"), entry.alias("a"))
+    listed = listed.select("shingle", _own_salt().alias("salt"), entry.alias("b"))
     a, b = F.col("a"), F.col("b")
     needed = similarity.overlap(a.size, b.size)
     words = range(PARITY_BITS // 64)
     flipped = sum(F.bit_count(a.parity[word].bitwiseXOR(b.parity[word])) for word in words)
     return (
         searching.join(listed, ["shingle", "salt"])
-        .where((a.group != b.group) & (b.settled | (a.set_id < b.set_id)))
+        .where(a.crowd.eqNullSafe(b.crowd))
+        .where((a.group != b.group) & (b.crowd.isNotNull() | (a.set_id < b.set_id)))
         .where(F.least(a.reach, b.reach) >= needed)
         .where(a.n_shared + b.n_shared - flipped >= 2 * needed)
         .groupBy(
@@ -305,7 +390,5 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of the texts, and each text's number of words."""
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    coded = lists.flatten().dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()], lists.value_lengths().fill_null(0).to_numpy()
+    hashes = hashes_of(lists.flatten().dictionary_encode())
+    return hashes, lists.value_lengths().fill_null(0).to_numpy()

@@ -60,6 +60,42 @@ def test_groups_equal_brute_force(spark, corpus):
     assert sorted(map(tuple, found)) == sorted((i, len(sets[i]), least[i]) for i in sets)
 
 
+def near_miss_groups(members: int) -> list[str]:
+    """Two groups of long near copies, 84% alike across the groups, whose endings all recur."""
+    words = [f"w{n}" for n in range(3000)]
+    bases = " ".join(words), " ".join(words[475:])
+    return [f"{base} {prose(n, 8)}" for base in bases for n in range(members)]
+
+
+def test_verified_pairs_grow_with_the_size_of_near_miss_groups_and_not_its_square(
+    spark, monkeypatch
+):
+    verify, verified = jaccard._verified, {}
+
+    def counting(pairs, *others):
+        verified[members] = verified.get(members, 0) + pairs.count()
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    for members in (100, 200):
+        rows = documents(spark, enumerate(near_miss_groups(members)))
+        found = sorted(jaccard.similar_groups(rows, Similarity(4, 85)).collect())
+        assert [row.component_id for row in found] == [0] * members + [members] * members
+    assert verified[200] <= 2.3 * verified[100] and verified[200] < 10 * 400
+
+
+def test_a_single_link_between_two_crowds_is_found(spark, monkeypatch):
+    texts, lead = near_miss_groups(30), jaccard._pairs_with_leaders
+    for last_of_group in (29, 59):
+        texts[last_of_group] += f" {prose(99, 320)}"
+    sets = {doc_id: shingle_set(text, 4) for doc_id, text in enumerate(texts)}
+    assert {(a, b) for a, b in all_links(sets, 85) if a < 30 <= b} == {(29, 59)}
+    within_groups = "set_id DIV 30 = other_id DIV 30"
+    monkeypatch.setattr(jaccard, "_pairs_with_leaders", lambda *a: lead(*a).where(within_groups))
+    found = jaccard.similar_groups(documents(spark, enumerate(texts)), Similarity(4, 85))
+    assert {row.component_id for row in found.collect()} == {0}
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 55)])
 def test_no_link_between_different_sets_is_lost(spark, corpus, similarity):
     sets = {doc_id: shingle_set(text, similarity.shingle_words) for doc_id, text in sorted(corpus)}
