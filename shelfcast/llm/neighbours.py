@@ -4,13 +4,15 @@ A table's key is floor((a . v + b) / width) for several Gaussian directions a. A
 own bucket and then neighbouring ones, those behind its closest bucket walls first (Lv et al.,
 "Multi-probe LSH", 2007). The candidates of all tables are merged and ranked by exact distance.
 
-Rows are dealt over shards by id, and every shard has all the tables for its own rows. So a vector
-is moved once for each block of queries, not once for each table, and a bucket that holds a third of
-all rows is split over all shards. No bucket or candidate list is capped.
+Every vector is hashed once, into a stored index. Probes are joined to its buckets by key, without
+their vectors, and a query is sent only to the cells that hold a bucket which it probes. A cell is a
+task's worth of buckets, and a large bucket is split over many. So a row moves at most once for each
+table and a query once for each bucket part, however many there are of the other. No bucket or
+candidate list is capped.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import islice, repeat
 
@@ -19,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import expand_ranges, run_bounds
-from shelfcast.llm.corpus import parts_needed, ship_package, stored
+from shelfcast.llm.batches import expand_ranges, list_array, offsets_of
+from shelfcast.llm.corpus import join_spread, parts_needed, ship_package, stored
 
-SHARD_VALUES = 1 << 20
-PROBE_QUERIES = 128
+# The vector components in one cell, and the share of them that one part of a bucket may take.
+CELL_VALUES = 1 << 20
+PARTS_PER_CELL = 8
+HASHED_AT_ONCE = 512
 WIDENING = 1.05
 
 
@@ -85,9 +89,9 @@ class HashFamily:
         cls,
         dimension: int,
         width: float = 1.0,
-        tables: int = 32,
+        tables: int = 8,
         hashes: int = 14,
-        probes: int = 64,
+        probes: int = 256,
         seed: int = 0,
     ) -> "HashFamily":
         """`tables` tables of `hashes` functions each, probed in `probes` buckets each."""
@@ -169,6 +173,48 @@ def fit_family(
         family = replace(family, width=family.width * WIDENING)
 
 
+@dataclass(frozen=True)
+class Index:
+    """The buckets of all `vectors`, stored so that any number of searches can use them.
+
+    `directory` has each bucket's `key` and its number of `parts`. `entries` has, for each `vec_id`
+    and `cell`, the `keys` under which the vector lies there.
+    """
+
+    vectors: Vectors
+    family: HashFamily
+    cells: int
+    directory: DataFrame
+    entries: DataFrame
+
+    @classmethod
+    def build(cls, vectors: Vectors, family: HashFamily) -> "Index":
+        """Hash every vector into every table."""
+        part_rows = max(CELL_VALUES // PARTS_PER_CELL // max(vectors.dimension, 1), 1)
+        cells = parts_needed(len(family.shifts) * vectors.count * vectors.dimension, CELL_VALUES)
+        keys = _hashed(vectors, family.keys)
+        sizes = keys.groupBy("key").agg(F.count("*").alias("rows"))
+        directory = stored(sizes.withColumn("parts", F.ceil(F.col("rows") / part_rows)), "buckets")
+        split = join_spread(keys, directory.where("parts > 1"), "key", "vec_id", "left")
+        part = F.pmod(F.xxhash64("vec_id"), F.coalesce("parts", F.lit(1)))
+        return cls(vectors, family, cells, directory, stored(_by_cell(split, part, cells), "index"))
+
+    def probed_share(self, queries: Vectors) -> float:
+        """The distances that a search computes, as a share of those of comparing all rows."""
+        probed = self._probed(queries).agg(F.sum("rows")).first()[0] or 0
+        return probed / max(queries.count * self.vectors.count, 1)
+
+    def search(self, queries: Vectors, k: int) -> DataFrame:
+        """Each query's `k` nearest among the rows in the buckets that it probes."""
+        _require_equal_lengths(self.vectors, queries)
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        asked = _by_cell(self._probed(queries), every_part, self.cells).join(queries.rows, "vec_id")
+        return _nearest_by_cell(self.entries.join(self.vectors.rows, "vec_id"), asked, k)
+
+    def _probed(self, queries: Vectors) -> DataFrame:
+        return join_spread(_hashed(queries, self.family.probes), self.directory, "key", "vec_id")
+
+
 def nearest_neighbours(
     vectors: Vectors, queries: Vectors, family: HashFamily, k: int = 10
 ) -> DataFrame:
@@ -177,7 +223,7 @@ def nearest_neighbours(
     A query never finds the row with its own id, and ties go to the smaller id. A query whose probes
     find fewer than `k` rows is compared with all rows instead. No queries or rows give no result.
     """
-    found = stored(_search(vectors, queries, k, family), "neighbours")
+    found = stored(Index.build(vectors, family).search(queries, k), "neighbours")
     answered = found.where(F.col("rank") == k).select("query_id")
     rest = queries.rows.join(answered.toDF("vec_id"), "vec_id", "left_anti")
     unanswered = Vectors(rest, rest.count(), queries.dimension)
@@ -188,7 +234,22 @@ def nearest_neighbours(
 
 def exact_neighbours(vectors: Vectors, queries: Vectors, k: int = 10) -> DataFrame:
     """The true nearest rows, from comparing each block of queries with each shard."""
-    return _search(vectors, queries, k, None)
+    _require_equal_lengths(vectors, queries)
+    shards, blocks = (parts_needed(v.count * v.dimension, CELL_VALUES) for v in (vectors, queries))
+
+    def own(parts: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+
+    def every(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
+
+    rows = vectors.rows.withColumn("block", every(blocks))
+    asked = queries.rows.withColumn("shard", every(shards))
+    return _nearest_by_cell(
+        rows.withColumn("cell", own(shards) * blocks + F.col("block")),
+        asked.withColumn("cell", F.col("shard") * blocks + own(blocks)),
+        k,
+    )
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
@@ -199,45 +260,62 @@ def recall(found: DataFrame, truth: DataFrame) -> float:
     return hits / total if total else 1.0
 
 
-def _search(vectors: Vectors, queries: Vectors, k: int, family: HashFamily | None) -> DataFrame:
-    """Give every shard every block of queries, and merge the shards' best rows."""
+def _require_equal_lengths(vectors: Vectors, queries: Vectors) -> None:
     if vectors.count and queries.count and vectors.dimension != queries.dimension:
         raise ValueError("The queries and the rows differ in length.")
+
+
+def _hashed(vectors: Vectors, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """A row for each `vec_id` and `key`. Tables share one directory, so a key holds its table."""
     ship_package(vectors.rows.sparkSession)
-    shards, blocks = (parts_needed(v.count * v.dimension, SHARD_VALUES) for v in (vectors, queries))
 
-    def own(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    def hash_vectors(batches):
+        for batch in batches:
+            for start in range(0, len(batch), HASHED_AT_ONCE):
+                some = pa.table(batch.slice(start, HASHED_AT_ONCE))
+                keys = np.atleast_3d(keys_of(_matrix(some["vector"])))
+                keys = keys + np.arange(keys.shape[1])[:, None]
+                lists = list_array(keys.ravel(), np.arange(len(some) + 1) * keys[0].size)
+                yield from pa.table({"vec_id": some["vec_id"], "keys": lists}).to_batches()
 
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    hashed = stored(vectors.rows.mapInArrow(hash_vectors, "vec_id long, keys array<long>"), "keys")
+    return hashed.select("vec_id", F.explode("keys").alias("key"))
 
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _best_in_shard(shard.sort_by("vec_id"), block, k, family)
 
-    rows = vectors.rows.select("*", own(shards).alias("shard"), every(blocks).alias("block"))
-    asked = queries.rows.select(
-        F.col("vec_id").alias("query_id"),
-        F.col("vector").alias("query"),
-        every(shards).alias("shard"),
-        own(blocks).alias("block"),
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+def _by_cell(keys: DataFrame, part: Column, cells: int) -> DataFrame:
+    cell = F.pmod(F.xxhash64("key", F.col("part").cast("long")), F.lit(cells)).alias("cell")
+    placed = keys.withColumn("part", part).groupBy("vec_id", cell)
+    return placed.agg(F.collect_set("key").alias("keys"))
+
+
+def _nearest_by_cell(rows: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """Search each `cell` for the queries sent to it, and merge the cells' best rows."""
+    ship_package(rows.sparkSession)
+
+    def search_cell(held: pa.Table, queries: pa.Table) -> pa.Table:
+        return _best_in_cell(held.sort_by("vec_id"), queries, k)
+
+    asked = asked.toDF(*[f"query_{name}" for name in asked.columns])
+    # A row that several tables found has one rank, and its copies go once the best are known.
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (
-        rows.groupBy("shard", "block")
-        .cogroup(asked.groupBy("shard", "block"))
-        .applyInArrow(search_shard, "query_id long, vec_id long, score double")
+        rows.groupBy("cell")
+        .cogroup(asked.groupBy("query_cell"))
+        .applyInArrow(search_cell, "query_id long, vec_id long, score double")
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
+        .distinct()
     )
 
 
-def _best_in_shard(shard: pa.Table, block: pa.Table, k: int, family: HashFamily | None) -> pa.Table:
+def _best_in_cell(held: pa.Table, asked: pa.Table, k: int) -> pa.Table:
     best = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(block):
-        ids, query_ids = shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
-        vectors, queries = _matrix(shard["vector"]), _matrix(block["query"])
-        candidates = _probed(family, vectors, queries) if family else repeat(np.arange(len(ids)))
+    if len(held) and len(asked):
+        ids, query_ids = held["vec_id"].to_numpy(), asked["query_vec_id"].to_numpy()
+        vectors, queries = _matrix(held["vector"]), _matrix(asked["query_vector"])
+        candidates = repeat(np.arange(len(ids)))
+        if "keys" in held.column_names:
+            candidates = _under_keys(held["keys"], asked["query_keys"])
         for query_id, query, rows in zip(query_ids, queries, candidates, strict=False):
             rows = rows[ids[rows] != query_id]
             gaps = vectors[rows]
@@ -249,23 +327,16 @@ def _best_in_shard(shard: pa.Table, block: pa.Table, k: int, family: HashFamily
     return pa.table(list(columns), ["query_id", "vec_id", "score"])
 
 
-def _probed(family: HashFamily, vectors: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
-    """For each query, the rows in any bucket that it probes, ascending."""
-    parts = np.array_split(vectors, parts_needed(len(vectors), 8 * PROBE_QUERIES))
-    keys = np.concatenate([family.keys(part) for part in parts])
-    # The tables share one sorted directory; a table's number is part of its keys.
-    table_numbers = np.arange(keys.shape[1])
-    keys = (keys + table_numbers).ravel()
-    order = np.argsort(keys)
-    bounds = run_bounds(keys[order])
-    buckets, sizes, members = keys[order[bounds[:-1]]], np.diff(bounds), order // len(table_numbers)
-    for some in np.array_split(queries, parts_needed(len(queries), PROBE_QUERIES)):
-        for probes in family.probes(some) + table_numbers[:, None]:
-            at = np.searchsorted(buckets, probes.ravel()).clip(max=len(buckets) - 1)
-            at = at[buckets[at] == probes.ravel()]
-            seen = np.zeros(len(vectors), bool)
-            seen[members[expand_ranges(bounds[at], sizes[at])]] = True
-            yield np.flatnonzero(seen)
+def _under_keys(held: pa.ChunkedArray, asked: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """For each list of asked keys, the rows that hold any of them, ascending."""
+    held, asked = held.combine_chunks(), asked.combine_chunks()
+    order = np.argsort(held.flatten().to_numpy())
+    keys, rows = held.flatten().to_numpy()[order], held.value_parent_indices().to_numpy()[order]
+    ends = offsets_of(asked.value_lengths().to_numpy())[1:-1]
+    for wanted in np.split(asked.flatten().to_numpy(), ends):
+        starts = np.searchsorted(keys, wanted)
+        sizes = np.searchsorted(keys, wanted, "right") - starts
+        yield np.flatnonzero(np.bincount(rows[expand_ranges(starts, sizes)]))
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

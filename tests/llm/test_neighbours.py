@@ -42,8 +42,8 @@ def test_recall_and_exact_scores_on_the_sample_vectors(spark, small_folder):
         assert row.score == pytest.approx(np.linalg.norm(points[row.query_id] - points[row.vec_id]))
 
 
-def test_shards_and_blocks_with_a_third_of_the_rows_equal(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_VALUES", 800)
+def test_many_cells_with_a_third_of_the_rows_equal(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_VALUES", 800)
     random = np.random.default_rng(1)
     points = {i: np.ones(8) if i % 3 == 0 else random.standard_normal(8) for i in range(450)}
     vectors = usable_vectors(documents(spark, [(i, list(v)) for i, v in points.items()], SCHEMA))
@@ -55,6 +55,26 @@ def test_shards_and_blocks_with_a_third_of_the_rows_equal(spark, monkeypatch):
     assert 0.9 <= neighbours.recall(found, exact) < 1
 
 
+def test_the_index_splits_a_hot_bucket_and_finds_just_what_is_probed(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_VALUES", 800)
+    random = np.random.default_rng(2)
+    points = 9 * random.standard_normal((30, 8)).repeat(20, axis=0) + random.random((600, 8))
+    points[::3] = 1
+    vectors = usable_vectors(documents(spark, enumerate(points.tolist()), SCHEMA))
+    family = HashFamily.random(8, width=6, tables=3, hashes=5, probes=6)
+    index, asked = neighbours.Index.build(vectors, family), vectors.where(F.col("vec_id") < 100)
+    assert index.entries.groupBy("cell").count().agg(F.max("count")).first()[0] < 250
+    assert index.directory.where("rows = 200 AND parts > 10").count() == 3
+    assert index.probed_share(asked.where(F.col("vec_id") % 3 > 0)) < 0.1
+
+    keys, wanted = family.keys(points), []
+    for query, probes in enumerate(family.probes(points[:100])):
+        probed = np.flatnonzero((keys[:, :, None] == probes).any(axis=(1, 2)))
+        wanted += [(query, i) for i in true_nearest({i: points[i] for i in probed}, query)]
+    found = sorted(index.search(asked, 10).collect())
+    assert [(row.query_id, row.vec_id) for row in found] == wanted
+
+
 def test_unusable_rows_ties_and_queries_whose_probes_find_too_few(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [4.0, 4.0]), (2, [4.0, -4.0])]
