@@ -5,16 +5,16 @@ end of its piece of text. Only these longest windows are counted. A shorter phra
 each window that starts with it, so one ROLLUP over the window's columns gives the counts of all
 lengths, and the number of words besides.
 
-Most windows occur once. To combine them before the shuffle, a window is also padded from its first
-pair of neighbours that a table of hashed counts proves too rare: no frequent phrase holds such a
-pair. The table can only overestimate, so it decides how much is shuffled and never a count.
+Most windows occur once. To combine them before the shuffle, a window is also padded from where a
+table of hashed counts proves its last one to three words too rare for any frequent phrase. The
+table can only overestimate, so it decides how much is shuffled and never a count.
 
 For all functions here: texts are read whole, A-Z are lower-cased, pieces end at `.,;:!?` and line
 breaks, and words at spaces and tabs. Everything is per `lang`, which is `und` where it is null or
 absent. A null text has no words, repeated rows count again, and an empty table gives no rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +23,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import bounded_batches, bytes_and_offsets, hashes_of, mixed, offsets_of
+from shelfcast.llm.batches import (
+    binary_array,
+    bounded_batches,
+    bytes_and_offsets,
+    hashes_of,
+    mixed,
+    offsets_of,
+    run_bounds,
+)
 from shelfcast.llm.corpus import (
     join_spread,
+    parts_needed,
     ship_package,
     shuffle_partitions,
     stored,
@@ -37,8 +46,12 @@ UNKNOWN_LANGUAGE = "und"
 WORD_ENDS = b" \t"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 SCORE_SCALE = 1000
-# The table of pairs is broadcast as one bit for each cell, so it never exceeds 64 MB.
-MAX_PAIR_CELLS = 1 << 29
+HASHED_WORDS = 3
+# Cells are counted in blocks, and broadcast as one bit each, so the table never exceeds 64 MB.
+BLOCK_CELLS = 1 << 16
+MAX_BLOCKS = 1 << 13
+# With this many times too few cells, all of them would be full, and the table is not made.
+MAX_CROWDING = 4
 
 _IN_WORD, _WORD_END, _PIECE_END = range(3)
 _BYTE_KINDS = np.full(256, _IN_WORD, np.uint8)
@@ -68,19 +81,28 @@ class _Words:
         langs = batch["lang"].dictionary_encode().take(rows)
         return cls(words.dictionary_encode(), langs, after_word[1:])
 
-    def pair_cells(self, cells: int) -> np.ndarray:
-        """The cell of each word that goes on, hashed with its language and the next word."""
-        words, firsts = hashes_of(self.words), np.flatnonzero(self.goes_on)
-        keys = mixed(mixed(words[firsts] + hashes_of(self.langs)[firsts]) + words[firsts + 1])
-        return (((keys >> 32) * cells) >> 32).astype(np.int32)
-
-    def window_counts(self, width: int, goes_on: np.ndarray) -> pa.Table:
-        """The distinct windows, padded after the first word that does not go on, with counts."""
-        codes, reached = self.words.indices.to_numpy(), np.ones(len(goes_on), bool)
+    def runs(self) -> list[np.ndarray]:
+        """For one word, two words and so on: where so many start within a piece."""
+        runs = [np.ones(len(self.goes_on), bool)]
+        for lead in range(HASHED_WORDS - 1):
+            runs.append(runs[-1] & np.roll(self.goes_on, -lead))
+        return runs
+
+    def run_cells(self, cells: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each of the `runs`, with the cell that its language and words hash to at every start."""
+        words, keys = hashes_of(self.words), hashes_of(self.langs)
+        for lead, starts in enumerate(self.runs()):
+            keys = mixed(keys + np.roll(words, -lead))
+            yield starts, (((keys >> 32) * cells) >> 32).astype(np.int32)
+
+    def window_counts(self, width: int, runs: list[np.ndarray]) -> pa.Table:
+        """The distinct windows with counts. Padding starts at a word that ends none of `runs`."""
+        codes, reached = self.words.indices.to_numpy(), np.ones(len(self.goes_on), bool)
         leads = {"lang": self.langs.indices}
         for lead, name in enumerate(_word_columns(width)):
+            before = min(lead, len(runs) - 1)
+            reached = reached & np.roll(runs[before], before - lead)
             leads[name] = pa.array(np.roll(codes, -lead), mask=~reached)
-            reached = reached & np.roll(goes_on, -lead)
         counted = pa.table(leads).group_by(list(leads), use_threads=False)
         counted = counted.aggregate([([], "count_all")])
         words = {name: self.words.dictionary.take(counted[name]) for name in _word_columns(width)}
@@ -102,11 +124,11 @@ def phrase_counts(documents: DataFrame, max_words: int = 5, min_count: int = 100
     texts = documents.select(
         F.coalesce(lang, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), text_or_empty().alias("text")
     )
-    may_go_on, columns = _pair_filter(texts, min_count), _word_columns(max_words)
+    may_be_frequent, columns = _frequency_filter(texts, min_count), _word_columns(max_words)
 
     def count_windows(batches):
         for words in map(_Words.of, bounded_batches(batches)):
-            yield from words.window_counts(max_words, may_go_on(words)).to_batches()
+            yield from words.window_counts(max_words, may_be_frequent(words)).to_batches()
 
     schema = ", ".join(["lang string", *(f"{name} string" for name in columns), "count long"])
     # A prefix that ends in padding repeats a shorter one. This filter runs below the aggregate.
@@ -179,34 +201,42 @@ def strongest(scored: DataFrame, count: int = 2000) -> DataFrame:
     return ranked.select("lang", F.col("rank").cast("long"), *scored.drop("lang").columns)
 
 
-def _pair_filter(texts: DataFrame, min_count: int) -> Callable[[_Words], np.ndarray]:
-    """A function for tasks that tells which words may form a frequent pair with the next."""
-    # A word takes several bytes, so rare pairs fill a cell to a small part of `min_count`.
-    cells = min(text_bytes(texts) // min_count + 1, MAX_PAIR_CELLS)
+def _frequency_filter(texts: DataFrame, min_count: int) -> Callable[[_Words], list[np.ndarray]]:
+    """A function for tasks that gives those of a batch's `runs` which may occur often enough."""
+    # A word takes several bytes, so rare runs fill a cell to a small part of `min_count`.
+    blocks = parts_needed(text_bytes(texts) / min_count, BLOCK_CELLS)
+    if blocks > MAX_CROWDING * MAX_BLOCKS:
+        return _Words.runs
+    cells = min(blocks, MAX_BLOCKS) * BLOCK_CELLS
 
-    def count_cells(batches):
+    def deal_cells(batches):
         for words in map(_Words.of, bounded_batches(batches)):
-            found = np.unique(words.pair_cells(cells), return_counts=True)
-            yield pa.record_batch(list(found), ["cell", "count"])
-
-    masks = (
-        texts.mapInArrow(count_cells, "cell int, count long")
-        .groupBy("cell")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= min_count)
-        .groupBy(F.shiftright("cell", 6).alias("place"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cell)")).alias("mask"))
-    )
-    masks, table = stored(masks, "pairs").toArrow(), np.zeros(cells // 64 + 1, np.int64)
-    table[masks["place"].to_numpy()] = masks["mask"].to_numpy()
-    frequent = texts.sparkSession.sparkContext.broadcast(table)
-
-    def may_go_on(words: _Words) -> np.ndarray:
-        cell, goes_on = words.pair_cells(cells), words.goes_on.copy()
-        goes_on[words.goes_on] = (frequent.value[cell >> 6] >> (cell & 63)) & 1
-        return goes_on
-
-    return may_go_on
+            hit = np.sort(np.concatenate([cell[starts] for starts, cell in words.run_cells(cells)]))
+            block, place = np.divmod(hit, BLOCK_CELLS)
+            bounds = run_bounds(block)
+            places = binary_array(place.astype("<u2"), bounds)
+            yield pa.record_batch({"block": block[bounds[:-1]], "places": places})
+
+    def mark_full(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = (bytes_and_offsets(batch["places"])[0].view("<u2") for batch in batches)
+        counts = sum(np.bincount(some, minlength=BLOCK_CELLS) for some in places)
+        bits = np.packbits(counts >= min_count, bitorder="little")
+        yield pa.record_batch({"block": [key[0]], "bits": [bits.tobytes()]})
+
+    by_block = texts.mapInArrow(deal_cells, "block int, places binary").groupBy("block")
+    marked = stored(by_block.applyInArrow(mark_full, "block int, bits binary"), "cells")
+    table = np.zeros((cells // BLOCK_CELLS, BLOCK_CELLS // 8), np.uint8)
+    for block, bits in marked.collect():
+        table[block] = np.frombuffer(bits, np.uint8)
+    full = texts.sparkSession.sparkContext.broadcast(table.ravel())
+
+    def may_be_frequent(words: _Words) -> list[np.ndarray]:
+        return [
+            starts & ((full.value[cell >> 3] >> (cell & 7)) & 1 == 1)
+            for starts, cell in words.run_cells(cells)
+        ]
+
+    return may_be_frequent
 
 
 def _unabsorbed(counts: DataFrame, percent: int) -> DataFrame:

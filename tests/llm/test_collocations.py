@@ -67,8 +67,8 @@ def test_counts_of_all_lengths_are_exact(spark, corpus, max_words, min_count):
     assert sorted(map(tuple, found)) == sorted((*key, n) for key, n in expected.items())
 
 
-def test_a_table_of_pairs_that_is_far_too_small_changes_no_count(spark, corpus, monkeypatch):
-    monkeypatch.setattr(mining, "MAX_PAIR_CELLS", 3)
+def test_a_corpus_too_large_for_the_table_of_hashes_has_the_same_counts(spark, corpus, monkeypatch):
+    monkeypatch.setattr(mining, "MAX_CROWDING", 0)
     counts = mining.phrase_counts(documents(spark, corpus, SCHEMA), min_count=7)
     assert {row[:2]: row[2] for row in counts.collect()} == count_phrases(corpus, 5, 7)
     assert "Expand" in plan_of(counts) and "Generate" not in plan_of(counts)
