@@ -7,7 +7,7 @@ so its size does not depend on the number of items, stores or sales.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.keys import last_loaded, last_loaded_row
+from shelfcast.functions.keys import last_loaded, last_loaded_row, surrogate_key
 from shelfcast.operators.repeated_keys import split_repeated
 from shelfcast.schemas import EVENT_COLUMNS, SNAP_FLAGS
 
@@ -119,22 +119,45 @@ def sales_with_prices(sales: DataFrame, prices: DataFrame, calendar: DataFrame)
     return _as_priced(with_prices(sales, prices, calendar))
 
 
-def sales_with_prices_by_series(
-    sales: DataFrame, prices: DataFrame, calendar: DataFrame, strategy: str = "merge"
+def with_prices_by_series(
+    sales: DataFrame, prices: DataFrame, calendar: DataFrame, strategy: str
 ) -> DataFrame:
-    """The rows of `sales_with_prices`, without a shuffle if both sides are bucketed by series.
+    """As `with_prices`, without a shuffle if both sides are bucketed by series.
 
-    Spark uses buckets only for a join on exactly their columns. So each series' weeks, of which
-    there are no more than the calendar has, are first gathered in a map. `strategy` is a join hint.
+    Spark uses buckets only for a join on exactly their columns. So each series' prices, whose weeks
+    the calendar bounds, are first gathered in one row. `strategy` is the hint for that join.
+
+    Surrogate keys come along, hashed once for each date and series; null where that has no row.
     """
-    known = prices.join(F.broadcast(calendar.select("wm_yr_wk")), "wm_yr_wk", "left_semi")
-    weeks = known.groupBy(*SERIES, "wm_yr_wk").agg(F.collect_list("sell_price").alias("prices"))
-    by_week = F.map_from_entries(F.collect_list(F.struct("wm_yr_wk", "prices"))).alias("by_week")
-    joined = with_fiscal_week(sales, calendar).join(
-        weeks.groupBy(*SERIES).agg(by_week).hint(strategy), list(SERIES), "left"
+    day = F.col("calendar_date").alias("sale_date")
+    days = calendar.select(day, "wm_yr_wk", surrogate_key("calendar_date").alias("date_key"))
+    by_series = (
+        prices.join(F.broadcast(days), "wm_yr_wk", "left_semi")
+        .groupBy(*SERIES)
+        .agg(F.sort_array(F.collect_list(F.struct("wm_yr_wk", "sell_price"))).alias("by_week"))
+        .select(
+            *SERIES,
+            F.col("by_week.sell_price").alias("prices"),
+            F.col("by_week.wm_yr_wk").alias("weeks"),
+            F.reverse("by_week.wm_yr_wk").alias("weeks_backward"),
+            surrogate_key("item_id").alias("item_key"),
+            surrogate_key("store_id").alias("store_key"),
+        )
+    )
+    first, last = (F.array_position(way, F.col("wm_yr_wk")) for way in ("weeks", "weeks_backward"))
+    count = F.size("weeks") + 2 - F.col("first") - last
+    own_prices = F.when(F.col("first") > 0, F.slice("prices", F.col("first"), count))
+    return _with_revenue(
+        sales.join(F.broadcast(days), "sale_date", "left")
+        .join(by_series.hint(strategy), list(SERIES), "left")
+        .withColumn("first", first)
+        .withColumn("sell_price", F.explode_outer(own_prices))
     )
-    price = F.explode_outer(F.col("by_week")[F.col("wm_yr_wk")])
-    return _as_priced(_with_revenue(joined.withColumn("sell_price", price)))
+
+
+def sales_with_prices_by_series(*staged: DataFrame, strategy: str) -> DataFrame:
+    """The rows of `sales_with_prices`, by way of `with_prices_by_series`."""
+    return _as_priced(with_prices_by_series(*staged, strategy))
 
 
 def _as_priced(rows: DataFrame) -> DataFrame:

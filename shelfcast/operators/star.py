@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import in_range
 from shelfcast.functions.keys import last_loaded_row, surrogate_key
 from shelfcast.operators.frames import first_rows, join_dimension
+from shelfcast.operators.staging import with_prices_by_series
 from shelfcast.schemas import EVENT_COLUMNS, SNAP_FLAGS
 
 FUTURE_DAYS = 60
 FACT_KEY = ["sale_date", "store_id", "item_id"]
+FOREIGN_KEYS = {"item_key": "item_id", "store_key": "store_id", "date_key": "sale_date"}
 FACT_MEASURES = ("units_sold", "sell_price", "revenue_amount_usd")
 MEMBER_ATTRIBUTES = {"item_id": ("dept_id", "cat_id"), "store_id": ("state_id",)}
 
@@ -111,23 +113,29 @@ def dim_store(sales: DataFrame) -> DataFrame:
     return _dimension(sales, "store_key", "store_id")
 
 
-def fact_keys() -> dict[str, Column]:
-    """The fact's own key and its three foreign keys."""
-    return {
-        "sale_key": surrogate_key("item_id", "store_id", "sale_date"),
-        "item_key": surrogate_key("item_id"),
-        "store_key": surrogate_key("store_id"),
-        "date_key": surrogate_key("sale_date"),
-    }
+def sale_key() -> dict[str, Column]:
+    """The fact's own key. It differs in every row, so it is best computed after all shuffles."""
+    return {"sale_key": surrogate_key("item_id", "store_id", "sale_date")}
 
 
 def fact_daily_sales(priced: DataFrame, *carried: str) -> DataFrame:
-    """Dated, priced sales with their surrogate keys, and any `carried` columns."""
-    keys = [key.alias(name) for name, key in fact_keys().items()]
-    dated = priced.where(F.col("sale_date").isNotNull())
+    """Dated, priced sales with their surrogate keys, and any `carried` columns.
+
+    A foreign key is hashed only for the rows that do not bring it along.
+    """
+    keys = sale_key()
+    for name, column in FOREIGN_KEYS.items():
+        hashed = surrogate_key(column)
+        keys[name] = F.coalesce(name, hashed) if name in priced.columns else hashed
+    dated = priced.where(F.col("sale_date").isNotNull()).withColumns(keys)
     return dated.select(*keys, "item_id", "store_id", "sale_date", *FACT_MEASURES, *carried)
 
 
+def fact_by_series(*staged: DataFrame, strategy: str) -> DataFrame:
+    """The fact from staged sales, prices and calendar, by way of `with_prices_by_series`."""
+    return fact_daily_sales(with_prices_by_series(*staged, strategy))
+
+
 @dataclass(frozen=True)
 class Filters:
     """The dashboard's filters. Dates are inclusive, and None means no filter."""

@@ -11,7 +11,7 @@ from shelfcast.functions.dates import in_range
 from shelfcast.operators.demand import last_sale_date
 from shelfcast.operators.staging import SERIES, with_sale_date
 from shelfcast.operators.star import Star
-from shelfcast.plans.models import FACT, MODELS, Model
+from shelfcast.plans.models import FACT, MODELS, STAGED, Model
 from shelfcast.quality.checks import Known, tallies_of
 from shelfcast.quality.summaries import StoredSummary
 from shelfcast.sources.base import CODE_COLUMNS, SLICE_COLUMNS, DateWindow, Source
@@ -19,7 +19,7 @@ from shelfcast.sources.names import name_in, point_name
 from shelfcast.sources.partitioning import Partitioning, Volume
 from shelfcast.sources.tables import ROW_COUNT, ParquetTable
 
-# A bucket of up to this many rows is looked up in memory. Larger ones are sorted, which can spill.
+# A bucket of up to this many prices is held in memory. Larger ones are sorted, which can spill.
 HASHED_BUCKET_ROWS = 2_000_000
 # The columns that can date a row; a table is dated by the first of them that it has.
 DATE_COLUMNS = (
@@ -183,8 +183,10 @@ class Warehouse(Catalog):
         self, name: str, window: DateWindow | None = None, to_store: bool = False
     ) -> DataFrame:
         model = self.models[name]
-        if model.looks_up and all(map(self.is_stored, filter(self.is_sliced, model.inputs))):
-            return self._by_bucket(model, window)
+        if model.build_by_bucket and all(map(self.is_stored, filter(self.is_sliced, STAGED))):
+            # A step between staging and this model that is stored itself must not be skipped.
+            if not any(map(self.is_stored, set(model.inputs) - set(STAGED))):
+                return self._by_bucket(model, window)
         return super().compute(name, window, to_store)
 
     def read_between(self, name: str, start: date | None, end: date | None) -> DataFrame:
@@ -227,10 +229,11 @@ class Warehouse(Catalog):
             table, column = self.table(name).by_bucket(), self.models[name].sliced_by
             return table.read_slices(window.values(column)) if window else table.read()
 
-        inputs, lookup = {name: read(name) for name in model.inputs}, self.table(model.looks_up)
-        rows = (not window and lookup.tallies().get(ROW_COUNT)) or inputs[model.looks_up].count()
-        fits = rows <= HASHED_BUCKET_ROWS * lookup.layout().buckets
-        return model.build_by_bucket(*inputs.values(), "shuffle_hash" if fits else "merge")
+        (sales, prices, calendar), stored = map(read, STAGED), self.table("stage_prices")
+        count = (not window and stored.tallies().get(ROW_COUNT)) or prices.count()
+        fits = count <= HASHED_BUCKET_ROWS * stored.layout().buckets
+        strategy = "shuffle_hash" if fits else "merge"
+        return model.build_by_bucket(sales, prices, calendar, strategy=strategy)
 
     def _item_periods(self) -> DataFrame | None:
         stored = self.summary(FACT)

@@ -11,6 +11,7 @@ from shelfcast.quality.suite import FACT_SUMMARY, GATE_CHECKS, MODEL_CHECKS
 from shelfcast.quality.summaries import Summary
 
 FACT = "fact_daily_sales"
+STAGED = ("stage_sales", "stage_prices", "stage_calendar")
 # Their rows for a date follow from that date's fact rows and the dimensions.
 SALES_MARTS = ("agg_sales_daily", "agg_sales_daily_item_cat", "sales_by_category", "sales_by_store")
 
@@ -27,10 +28,10 @@ class Model:
     `recent_days` needs of its sliced inputs only the last sale date and so many days before it.
     `build_to_store` gives the rows of `build` by a plan that is faster when all columns are read.
 
-    Sliced models are stored in the same buckets of store and item. Once its sliced inputs are
-    stored, a model that `looks_up` one of them is made by `build_by_bucket`, which also gets a join
-    hint. A `summary` is kept for each stored period. A view's `statement` is its SQL for readers by
-    name, with its inputs in braces.
+    Sliced models are stored in the same buckets of store and item. Once staged sales and prices
+    are, `build_by_bucket` gives the rows of `build` from the three `STAGED` models without a
+    shuffle. A `summary` is kept for each stored period. A view's `statement` is its SQL for readers
+    by name, with its inputs in braces.
     """
 
     name: str
@@ -45,7 +46,6 @@ class Model:
     set_aside: Callable[[Tables], DataFrame] | None = None
     recent_days: int | None = None
     build_to_store: Callable[..., DataFrame] | None = None
-    looks_up: str | None = None
     build_by_bucket: Callable[..., DataFrame] | None = None
     summary: Summary | None = None
     statement: str | None = None
@@ -76,7 +76,6 @@ MODELS = (
         "stage_calendar",
         kind="view",
         sliced_by="d",
-        looks_up="stage_prices",
         build_by_bucket=staging.sales_with_prices_by_series,
         statement=staging.SALES_WITH_PRICES_VIEW,
     ),
@@ -96,7 +95,8 @@ MODELS = (
         star.fact_daily_sales,
         "sales_with_prices",
         sliced_by="sale_date",
-        derived=star.fact_keys,
+        derived=star.sale_key,
+        build_by_bucket=star.fact_by_series,
         summary=FACT_SUMMARY,
         set_aside=lambda tables: staging.undated_sales(tables("stage_sales")),
     ),

@@ -92,13 +92,13 @@ def statement_for(
     )
 
 
-def write_buckets(rows: DataFrame, folder: str, layout: Partitioning) -> None:
+def write_buckets(rows: DataFrame, folder: str, layout: Partitioning, options: dict) -> None:
     """Write a file for each period and bucket. Spark does that only for a catalog table."""
     spark, name = rows.sparkSession, f"{VERSIONS_NAMESPACE}.write_{uuid.uuid4().hex}"
     with _CHANGING:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {VERSIONS_NAMESPACE}")
     writer = rows.write.partitionBy(PERIOD).bucketBy(layout.buckets, *layout.bucketed_by)
-    writer.saveAsTable(name, format="parquet", path=Location(spark, folder).absolute())
+    writer.saveAsTable(name, format="parquet", path=Location(spark, folder).absolute(), **options)
     spark.sql(f"DROP TABLE {name}")
 
 

@@ -37,6 +37,8 @@ ROW_COUNT = "count(*)"
 _DATA, _VERSIONS = "_data", "_versions"
 # The only file that a plain reader of the folder finds. It is not Parquet, so the read fails.
 _SIGNPOST = "READ_THIS_TABLE_BY_NAME.txt"
+# Parquet features that only cost time on a column of unique hashes.
+_NOT_FOR_HASHES = ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
 
 
 @dataclass(frozen=True)
@@ -72,8 +74,8 @@ class ParquetTable:
 
     Slices, date ranges and upserts need a partitioned table. One that is partitioned by day or week
     code needs `code_dates`, which looks their dates up in the calendar. `derived` gives the columns
-    that follow from the others, such as hashed keys. They are computed again after rows have been
-    gathered by partition, which keeps them out of that shuffle.
+    that are a hash of each row's key. They are computed again after rows have been gathered by
+    partition, which keeps them out of that shuffle.
 
     What the partitioning leaves open is fitted to the `volume`, by default that of the rows. The
     integer SQL aggregates in `tallied` are observed while rows are written. Once a table has been
@@ -312,10 +314,11 @@ class ParquetTable:
         tallied = [ROW_COUNT, *(self._tallied if draft.is_written_whole else ())]
         aggregates = [F.expr(sql).alias(str(place)) for place, sql in enumerate(tallied)]
         rows = (self._arranged(rows, layout) if layout else rows).observe(observation, *aggregates)
+        options = {f"{use}#{key}": "false" for use in _NOT_FOR_HASHES for key in self._derived()}
         if layout and layout.bucketed_by:
-            names.write_buckets(rows, folder, layout)
+            names.write_buckets(rows, folder, layout, options)
         else:
-            rows.write.parquet(folder, partitionBy=layout and PERIOD)
+            rows.write.options(**options).parquet(folder, partitionBy=layout and PERIOD)
         observed = observation.get
         return {sql: observed[str(place)] for place, sql in enumerate(tallied)}
 
