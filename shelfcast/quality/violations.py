@@ -5,10 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.filters import one_of
 from shelfcast.session import checkpointed
 
 # A 64-bit mask has a bit for each of 2 ** 6 consecutive days.
 DAY_MASK_BITS = 6
+LISTED_SUSPECTS = 10_000
 BROADCAST_SUSPECTS = 1_000_000
 
 
@@ -68,8 +70,10 @@ def duplicate_keys_by_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     days = F.bit_count(F.bit_or(bit)) if dated_by else F.lit(1)
     blocks = hashed.groupBy("_hash").agg((F.count("*") > days).alias("is_suspect"))
     suspects = checkpointed(blocks.where("is_suspect").select("_hash"))
-    if not (count := suspects.count()):
-        return duplicate_keys(rows.limit(0), key)
+    if (count := suspects.count()) <= LISTED_SUSPECTS:
+        # Unlike a join, a list sinks below whatever joins `rows` come from.
+        listed = one_of("_hash", [row[0] for row in suspects.collect()] if count else [])
+        return duplicate_keys(hashed.where(listed), key)
     if count <= BROADCAST_SUSPECTS:
         suspects = F.broadcast(suspects)
     return duplicate_keys(hashed.join(suspects, "_hash", "left_semi"), key)

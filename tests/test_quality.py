@@ -48,8 +48,9 @@ def test_checks_count_their_violations(flawed):
     ]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_duplicates_by_hash_equal_plain_grouping(spark, monkeypatch, broadcast_limit):
+@pytest.mark.parametrize("list_limit, broadcast_limit", [(0, 0), (0, 100), (100, 100)])
+def test_duplicates_by_hash_equal_plain_grouping(spark, monkeypatch, list_limit, broadcast_limit):
+    monkeypatch.setattr(violations, "LISTED_SUSPECTS", list_limit)
     monkeypatch.setattr(violations, "BROADCAST_SUSPECTS", broadcast_limit)
     dates = [None, *(date(1970, 1, 1) + timedelta(n) for n in range(-70, 70))]
     clean = [(item, when) for item in ("a", "b", None) for when in dates]

@@ -28,7 +28,7 @@ def test_corrections_touch_their_dates_and_new_attributes_restate_all(spark, tmp
     upkeep.carry_corrections(current())
     sales += [sale(0, 7, loaded_at=loaded(51)), sale(51, 1, "pear")]
     merge_by_load_time(current().table(FACT), current().source)
-    stale = reconcile_marts(current(), ["sales_by_store"]).where("measure = 'total_units_sold'")
+    stale = reconcile_marts(current(), ["agg_sales_daily"]).where("measure = 'total_units_sold'")
     stale = stale.select("sale_date", "stored_value", "current_value", "status")
     assert sorted(rows_of(stale)) == [
         (day(0), 1, 7, "STALE"),
