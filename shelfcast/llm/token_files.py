@@ -38,6 +38,9 @@ SHARD_COLUMNS = (
     "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long,"
     " index_bytes long"
 )
+# Hadoop's schemes for the file systems that PyArrow can reach, and what PyArrow calls them.
+ARROW_SCHEMES = {scheme: scheme for scheme in ("abfs", "abfss", "file", "gs", "hdfs", "viewfs")}
+ARROW_SCHEMES |= dict.fromkeys(("s3", "s3a", "s3n"), "s3")
 
 
 class TokenShard:
@@ -78,6 +81,14 @@ class TokenShard:
         return np.frombuffer(data, self._id_type)
 
 
+def arrow_address(uri: str) -> str:
+    """A Hadoop address as PyArrow takes it. Raises for a file system that it cannot reach."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"Token shards cannot be kept on {scheme}; use {sorted(ARROW_SCHEMES)}.")
+    return f"{ARROW_SCHEMES[scheme]}:{rest}"
+
+
 def write_token_files(
     documents: DataFrame,
     folder: str,
@@ -93,7 +104,8 @@ def write_token_files(
     An empty table gives an empty manifest.
     """
     spark = documents.sparkSession
-    load_encoder, folder = shared_encoder(spark, tokenizer_path), Location(spark, folder).uri()
+    address = arrow_address(Location(spark, folder).uri())
+    load_encoder = shared_encoder(spark, tokenizer_path)
 
     def write_shards(batches):
         encoder = load_encoder()
@@ -106,7 +118,7 @@ def write_token_files(
 
         for number, shard in enumerate(_gathered(encoded(), shard_tokens)):
             name = f"{TaskContext.get().partitionId():07}-{number:05}-{uuid.uuid4().hex}.tokens"
-            yield pa.RecordBatch.from_pylist([_write_shard(folder, name, *shard)])
+            yield pa.RecordBatch.from_pylist([_write_shard(address, name, *shard)])
 
     shards = (
         identified_texts(documents)
@@ -125,10 +137,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     `ids` is binary, four little-endian bytes for each id, whatever their width in the files.
     """
     ship_package(spark)
-    folder = Location(spark, folder).uri()
+    address = arrow_address(Location(spark, folder).uri())
 
     def read_shards(batches):
-        files, path = FileSystem.from_uri(folder)
+        files, path = FileSystem.from_uri(address)
         for shard in (row for batch in batches for row in batch.to_pylist()):
             with files.open_input_file(f"{path}/{shard['file']}") as file:
                 for doc_ids, bounds, ids in TokenShard(file).scan():

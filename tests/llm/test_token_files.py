@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from shelfcast.llm import queries
 from shelfcast.llm.elias_fano import EliasFano
-from shelfcast.llm.token_files import TokenShard, read_token_files, write_token_files
+from shelfcast.llm.token_files import TokenShard, arrow_address, read_token_files, write_token_files
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 
@@ -55,6 +55,12 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, tokenizer
         TokenShard(pa.BufferReader(content[:-1]))
 
 
+def test_hadoop_addresses_are_translated_or_refused():
+    assert arrow_address("s3a://made-up-bucket/tokens") == "s3://made-up-bucket/tokens"
+    with pytest.raises(ValueError, match="cannot be kept on wasbs"):
+        arrow_address("wasbs://made-up-container/tokens")
+
+
 def test_no_documents(spark, tmp_path, tokenizer_path):
     assert write_token_files(documents(spark, []), str(tmp_path), tokenizer_path).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0
