@@ -36,6 +36,7 @@ from shelfcast.sources.csv_files import CsvLoad
 from shelfcast.sources.csv_layouts import CALENDAR, DAY_COLUMNS, PRICES, SALES
 from shelfcast.sources.database import DatabaseSource
 from shelfcast.sources.landing import Landing
+from shelfcast.sources.tables import tables_below
 from shelfcast.streaming.landing_gate import LandingGateStream
 from shelfcast.streaming.prices import PriceRestatementStream
 from shelfcast.streaming.sales import DailyTotalsStream, FactStream, ForecastMonitorStream
@@ -234,6 +235,27 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
     _show(write_profile(_warehouse(spark, args), f"{args.root}/audit"))
 
 
+def _names(spark: SparkSession, args: Namespace) -> None:
+    """Name what is already stored in the catalog, as after a move to a new one."""
+    prefix = args.name_prefix or ""
+    landing = Landing(spark, args.root, name_prefix=prefix)
+    warehouse = Warehouse(landing, args.root, name_prefix=prefix)
+    with exclusive_run(spark, args.root):
+        for table in map(landing.table, SLICE_COLUMNS):
+            if table.exists():
+                table.publish_name()
+        for model in warehouse.models:
+            warehouse.publish_name(model)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that no current table uses, one to a line, for a retention job."""
+    with exclusive_run(spark, args.root):
+        for table in tables_below(spark, args.root):
+            for folder in table.superseded_folders():
+                print(folder)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process the files that have arrived in a folder since the job last ran."""
     job = STREAMS[args.job](_source(spark, args), args.root, **_storage(args))
@@ -308,6 +330,8 @@ def _parser() -> argparse.ArgumentParser:
     replay = command("replay", _replay, root, landed)
     replay.add_argument("--origins", type=int, default=REPLAYED_ORIGINS)
     command("profile", _profile, root, landed)
+    command("names", _names, root)
+    command("superseded", _superseded, root)
     stream = command("stream", _stream, source, root)
     stream.add_argument("arrivals", help="the folder that Parquet files arrive in")
     stream.add_argument("--job", choices=STREAMS, default="fact")

@@ -1,6 +1,7 @@
 """Session settings, shared scratch space and side-by-side Spark jobs."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -81,6 +82,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def observed(observation: Observation, seconds: float = 60) -> dict:
+    """The metrics of a finished action, or none if they never come: a busy driver drops events."""
+    metrics: dict = {}
+    waiting = threading.Thread(target=lambda: metrics.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(seconds)
+    return dict(metrics)
+
+
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session with the SQL settings of `spark`, except for these. `spark` is left unchanged."""
     sibling = spark.newSession()

@@ -22,6 +22,8 @@ VERSIONS_NAMESPACE = "shelfcast_versions"
 # Readers may still be planning on the versions just before the current one.
 KEPT_VERSIONS = 4
 _CHANGING = threading.Lock()
+# The version of each table that this process last registered whole.
+_registered: dict[str, str] = {}
 
 
 def name_in(prefix: str | None, layer: str, table: str) -> str | None:
@@ -56,6 +58,8 @@ def register_version(
     own_place = places.pop(WHOLE, _text(f"{path}/_no_rows"))
     partitions = [f"PARTITION ({PERIOD} = '{p}') LOCATION {place}" for p, place in places.items()]
     with _CHANGING:
+        if _registered.get(family) == name and spark.catalog.tableExists(name):
+            return name
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {VERSIONS_NAMESPACE}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) "
@@ -67,6 +71,7 @@ def register_version(
             for old in spark.sql(f"SHOW TABLES IN {VERSIONS_NAMESPACE} '{family}_*'").collect():
                 if int(old.tableName.rpartition("_")[2]) <= number - KEPT_VERSIONS:
                     spark.sql(f"DROP TABLE IF EXISTS {VERSIONS_NAMESPACE}.{old.tableName}")
+        _registered[family] = name
     return name
 
 

@@ -29,16 +29,17 @@ MAX_BUCKETS = 1 << 16
 
 
 class Volume(NamedTuple):
-    """A table's number of rows, in all and on its busiest day."""
+    """A table's number of rows, in all and on a usual day."""
 
     rows: int
     daily_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Volume":
-        """Measure rows by their time column alone."""
-        days = rows.groupBy(column).count()
-        return cls(*(count or 0 for count in days.agg(F.sum("count"), F.max("count")).first()))
+        """Measure by the time column alone. The median row's day is not a hot or a stray one."""
+        usual = F.percentile("count", 0.5, F.col("count"))
+        measured = rows.groupBy(column).count().agg(F.sum("count"), usual).first()
+        return cls(*(int(count or 0) for count in measured))
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,7 @@ from shelfcast.functions.dates import in_range
 from shelfcast.functions.filters import one_of
 from shelfcast.operators.frames import no_rows
 from shelfcast.schemas import require_schema
-from shelfcast.session import cached
+from shelfcast.session import cached, observed
 from shelfcast.sources import names
 from shelfcast.sources.files import Location
 from shelfcast.sources.partitioning import PERIOD, WHOLE, Partitioning, Volume
@@ -191,7 +191,11 @@ class ParquetTable:
 
     def publish_name(self) -> None:
         """Point the table's name, if it has one, at the current rows, as after every write."""
-        self._point_name(self._current())
+        current = self._current()
+        if self._name in (None, current.name):
+            self._point_name(current)
+        else:
+            self._publish(replace(current, number=current.number + 1, name=self._name, changed=[]))
 
     def last_date(self, column: str | None = None) -> date | None:
         """The latest date, by default in the time column, found without reading older rows."""
@@ -275,9 +279,9 @@ class ParquetTable:
             is_written_whole=False,
         )
         published = self._write(rows.select(current.schema.names), draft, periods)
-        is_fitted = self.partitioning and not self.partitioning.span
-        is_outgrown = draft.partitioning.is_outgrown(published.written[ROW_COUNT] / len(periods))
-        if is_fitted and is_outgrown and self._fitted(self.read()).span < draft.partitioning.span:
+        layout, is_fitted = draft.partitioning, self.partitioning and not self.partitioning.span
+        is_outgrown = layout.is_outgrown(published.written.get(ROW_COUNT, 0) / len(periods))
+        if is_fitted and is_outgrown and self._fitted(self.read()).span < layout.span:
             self.overwrite(self.read(), published.notes, changed=())
 
     def _write(
@@ -290,37 +294,42 @@ class ParquetTable:
         """Write `rows` to a new folder, and publish them together with the parts of `draft`."""
         folder = f"{_DATA}/write={uuid.uuid4().hex}"
         try:
-            observed = self._write_files(rows, draft, f"{self.path}/{folder}")
+            tallies = self._write_files(rows, draft, f"{self.path}/{folder}")
             written = self._parts_of(folder)
             if periods is not None and (strays := written.keys() - periods):
                 raise ValueError(f"Rows lie outside their slices, in periods {sorted(strays)}.")
-            version = replace(draft, parts={**draft.parts, **written}, written=observed)
+            version = replace(draft, parts={**draft.parts, **written}, written=tallies)
             if verify:
                 verify(self._read(version, written))
         except Exception:
             self._folder.child(folder).remove()
             raise
+        self._publish(version)
+        return version
+
+    def _publish(self, version: _Version) -> None:
         if not self._description(version.number).publish_json(version.to_json()):
             raise TableStateError(f"Another writer has changed {self.path} meanwhile.")
         self._point_name(version)
-        return version
 
     def _write_files(self, rows: DataFrame, draft: _Version, folder: str) -> dict[str, int | None]:
         """Write the rows and return their tallies.
 
         They are observed after the last shuffle, where Spark counts a retried task only once.
         """
-        layout, observation = draft.partitioning, Observation()
+        if not (layout := draft.partitioning) and not self._tallied:
+            rows.write.parquet(folder)
+            return {}
         tallied = [ROW_COUNT, *(self._tallied if draft.is_written_whole else ())]
-        aggregates = [F.expr(sql).alias(str(place)) for place, sql in enumerate(tallied)]
+        aggregates = [F.expr(sql).alias(sql) for sql in tallied]
+        observation = Observation()
         rows = (self._arranged(rows, layout) if layout else rows).observe(observation, *aggregates)
         options = {f"{use}#{key}": "false" for use in _NOT_FOR_HASHES for key in self._derived()}
         if layout and layout.bucketed_by:
             names.write_buckets(rows, folder, layout, options)
         else:
             rows.write.options(**options).parquet(folder, partitionBy=layout and PERIOD)
-        observed = observation.get
-        return {sql: observed[str(place)] for place, sql in enumerate(tallied)}
+        return observed(observation)
 
     def _fitted(self, rows: DataFrame) -> Partitioning | None:
         if not (layout := self.partitioning):
@@ -379,8 +388,8 @@ class ParquetTable:
         return names.statement_for(self._registered(version), schema.names, by_date, version.parts)
 
     def _point_name(self, version: _Version) -> None:
-        if name := self._name or version.name:
-            names.point_name(self.spark, name, self._statement(version))
+        if version.name:
+            names.point_name(self.spark, version.name, self._statement(version))
 
     def _kept_name(self) -> str | None:
         with suppress(TableStateError):
@@ -411,3 +420,13 @@ def require_count(table: str, written: int, expected: int) -> None:
     """Raise unless a load wrote as many rows as it should have."""
     if written != expected:
         raise CountMismatchError(f"{table} holds {written} rows where {expected} were expected.")
+
+
+def tables_below(spark: SparkSession, root: str, depth: int = 3) -> list[ParquetTable]:
+    """The tables in a folder and its subfolders, down to `depth` levels."""
+    table, folder = ParquetTable(spark, root), Location(spark, root)
+    if table.exists():
+        return [table]
+    entries = sorted(folder.entries()) if depth and folder.is_folder() else []
+    below = (f"{table.path}/{name}" for name in entries if not name.startswith("_"))
+    return [found for path in below for found in tables_below(spark, path, depth - 1)]

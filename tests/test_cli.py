@@ -7,7 +7,7 @@ from shelfcast.sources.tables import ParquetTable
 from tests.builders import calendar_of, day, loaded, price, sale, write_tables
 
 
-def test_commands_build_on_one_another(spark, tmp_path, monkeypatch):
+def test_commands_build_on_one_another(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr("shelfcast.cli.build_session", lambda: spark)
     root = str(tmp_path / "warehouse")
     source = write_tables(
@@ -35,6 +35,15 @@ def test_commands_build_on_one_another(spark, tmp_path, monkeypatch):
     assert main(["check", root, "--strict"]) == 1
     assert main(["refresh", source, root, str(day(70))]) == 1
 
+    assert main(["names", root, "--name-prefix", "moved_"]) == 0
+    assert spark.table("moved_intermediate.sales_with_prices").count() == 70
+    prices = ParquetTable(spark, f"{root}/staging/stage_prices")
+    prices.replace_slices(prices.read().limit(0), [100])
+    assert spark.table("moved_staging.stage_prices").count() == 9
+    capsys.readouterr()
+    assert main(["superseded", root]) == 0
+    assert set(capsys.readouterr().out.splitlines()) > set(prices.superseded_folders()) != set()
+
 
 def test_a_stale_source_fails_a_strict_check(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("shelfcast.cli.build_session", lambda: spark)

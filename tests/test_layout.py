@@ -71,7 +71,7 @@ def test_only_repeated_sales_are_sorted_and_they_are_combined_before_the_shuffle
 @pytest.fixture(scope="module")
 def staged(spark, awkward_folder):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(partitioning, "FILE_ROWS", 500)
+        patch.setattr(partitioning, "FILE_ROWS", 100)
         return staged_catalog(spark, awkward_folder)
 
 
@@ -89,7 +89,7 @@ def test_the_price_join_needs_no_shuffle_whole_or_for_a_window(
 
 def test_the_fact_goes_from_staging_to_its_files_without_a_shuffle(staged, monkeypatch):
     write, plans = names.write_buckets, []
-    monkeypatch.setattr(partitioning, "FILE_ROWS", 500)
+    monkeypatch.setattr(partitioning, "FILE_ROWS", 100)
     monkeypatch.setattr(names, "write_buckets", lambda *a: (plans.append(plan_of(a[0])), write(*a)))
     stored = staged.table(FACT).overwrite(staged.compute(FACT))
     assert "md5" in plans[0] and not SHUFFLE.search(plans[0])
@@ -140,6 +140,11 @@ def test_periods_and_buckets_follow_the_volume(volume, span, buckets):
     assert Partitioning("day", 5).fitted(None, cores=8) == Partitioning("day", 5)
 
 
+def test_neither_a_hot_day_nor_stray_codes_decide_the_volume(spark):
+    days = [*range(10)] * 20 + [0] * 100 + list(range(100, 150))
+    assert Volume.of(local_frame(spark, zip(days), "d int"), "d") == Volume(350, 20)
+
+
 def test_in_a_large_chain_a_late_row_rewrites_one_day_without_any_setting(
     spark, tmp_path, monkeypatch
 ):
