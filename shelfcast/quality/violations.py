@@ -1,11 +1,13 @@
 """Checks that work on any table and return what is wrong with it. No rows means a pass."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.filters import one_of
+from shelfcast.operators.frames import stack
 from shelfcast.session import checkpointed
 
 # A 64-bit mask has a bit for each of 2 ** 6 consecutive days.
@@ -14,6 +16,13 @@ LISTED_SUSPECTS = 10_000
 BROADCAST_SUSPECTS = 1_000_000
 
 
+class Relationship(NamedTuple):
+    child: str
+    child_column: str
+    parent: str
+    parent_column: str
+
+
 def is_out_of_range(
     column: str, low: float | None = None, high: float | None = None, inclusive: bool = True
 ) -> Column:
@@ -97,6 +106,32 @@ def unknown_values(values: DataFrame, parent: DataFrame, field: str) -> DataFram
     return missing.select(F.col("value").cast("string").alias("orphan_value"), "row_count")
 
 
+def all_orphans(
+    tables: Callable[[str], DataFrame], relationships: Mapping[str, Relationship]
+) -> DataFrame:
+    """The `orphans` of every named `relationship`, from one scan of each table and no join.
+
+    A child's and its parent's column must have the same type, as they are compared as text.
+    """
+    ends = [end for link in relationships.values() for end in (link[:2], link[2:])]
+
+    def values_in(table: str) -> DataFrame:
+        own = {str(place): column for place, (name, column) in enumerate(ends) if name == table}
+        texts = [F.col(column).cast("string").alias(place) for place, column in own.items()]
+        return tables(table).select(texts).unpivot([], list(own), "end", "value")
+
+    end = F.col("end").cast("int")
+    name = F.get(F.lit(list(relationships)), "place").alias("relationship")
+    return (
+        stack(map(values_in, dict(ends)))
+        .where(F.col("value").isNotNull())
+        .groupBy(F.shiftright(end, 1).alias("place"), "value")
+        .agg(F.count("*").alias("row_count"), F.max(end % 2 == 1).alias("is_in_parent"))
+        .where(~F.col("is_in_parent"))
+        .select(name, F.col("value").alias("orphan_value"), "row_count")
+    )
+
+
 def unexpected_values(
     rows: DataFrame, allowed: Mapping[str, Sequence], allow_null: bool = True
 ) -> DataFrame:

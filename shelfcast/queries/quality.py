@@ -15,18 +15,18 @@ from shelfcast.quality import reconciliation, timeliness, violations
 from shelfcast.quality.checks import run_checks
 from shelfcast.quality.profiling import profile_anomalies
 from shelfcast.quality.suite import HEALTH_CHECKS, fact_rules
+from shelfcast.quality.violations import Relationship
 from shelfcast.queries.context import catalog_of, new_warehouse, staged_catalog, star_of, tables_of
 from shelfcast.schemas import CATEGORIES, EVENT_TYPES, SNAP_FLAGS, STATES
 from shelfcast.sources.base import SLICE_COLUMNS, DateWindow
 from shelfcast.sources.csv_files import LAYOUTS
 
-# Child table and column, then parent table and column.
 LANDED_RELATIONSHIPS = {
-    "sales_day": ("sales_train", "d", "calendar", "d"),
-    "price_week": ("sell_prices", "wm_yr_wk", "calendar", "wm_yr_wk"),
-    "price_item": ("sell_prices", "item_id", "sales_train", "item_id"),
-    "price_store": ("sell_prices", "store_id", "sales_train", "store_id"),
-    "forecast_item": ("forecast_raw_output", "series", "sales_train", "item_id"),
+    "sales_day": Relationship("sales_train", "d", "calendar", "d"),
+    "price_week": Relationship("sell_prices", "wm_yr_wk", "calendar", "wm_yr_wk"),
+    "price_item": Relationship("sell_prices", "item_id", "sales_train", "item_id"),
+    "price_store": Relationship("sell_prices", "store_id", "sales_train", "store_id"),
+    "forecast_item": Relationship("forecast_raw_output", "series", "sales_train", "item_id"),
 }
 ALLOWED_VALUES = {
     "sales_train": {"cat_id": CATEGORIES, "state_id": STATES},
@@ -100,11 +100,7 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Day codes, weeks, items and stores that one landed table names and another lacks."""
-    read = catalog_of(spark, folder).read
-    return stack(
-        labelled(violations.orphans(read(child), column, read(parent), field), relationship=name)
-        for name, (child, column, parent, field) in LANDED_RELATIONSHIPS.items()
-    )
+    return violations.all_orphans(catalog_of(spark, folder).read, LANDED_RELATIONSHIPS)
 
 
 def check_price_fanout(spark: SparkSession, folder: str, prices: str = "sell_prices") -> DataFrame:

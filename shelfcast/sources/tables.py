@@ -54,7 +54,7 @@ class _Version:
     parts: Mapping[str, tuple[str, int]] = field(default_factory=dict)
     notes: Mapping = field(default_factory=dict)
     changed: list[str] | None = None
-    name: str | None = None
+    names: Sequence[str] = ()
     written: Mapping[str, int | None] = field(default_factory=dict)
     is_written_whole: bool = True
 
@@ -101,7 +101,7 @@ class ParquetTable:
         self._code_dates = code_dates
         self._volume = volume
         self._tallied = tallied
-        self._name = name
+        self._names = {name} - {None}
         self._reads_buckets = False
         self._folder = Location(spark, self.path)
 
@@ -190,12 +190,13 @@ class ParquetTable:
         return table
 
     def publish_name(self) -> None:
-        """Point the table's name, if it has one, at the current rows, as after every write."""
+        """Point the table's names at the current rows, as after every write."""
         current = self._current()
-        if self._name in (None, current.name):
-            self._point_name(current)
+        if self._names.issubset(current.names):
+            self._point_names(current)
         else:
-            self._publish(replace(current, number=current.number + 1, name=self._name, changed=[]))
+            named = replace(current, names=self._all_names(), changed=[])
+            self._publish(replace(named, number=current.number + 1))
 
     def last_date(self, column: str | None = None) -> date | None:
         """The latest date, by default in the time column, found without reading older rows."""
@@ -223,8 +224,8 @@ class ParquetTable:
                 raise TableStateError(f"{self.path} holds files that are not a table's.")
             self._folder.child(_SIGNPOST).write_bytes(b"This folder holds several versions.\n")
         dates = None if changed is None else sorted(map(str, changed))
-        layout, name = self._fitted(rows), self._kept_name()
-        draft = _Version(self.version() + 1, rows.schema, layout, {}, notes or {}, dates, name)
+        layout, known_as = self._fitted(rows), self._all_names()
+        draft = _Version(self.version() + 1, rows.schema, layout, {}, notes or {}, dates, known_as)
         published = self._write(rows, draft, verify=verify)
         return self._read(published, published.parts)
 
@@ -310,7 +311,7 @@ class ParquetTable:
     def _publish(self, version: _Version) -> None:
         if not self._description(version.number).publish_json(version.to_json()):
             raise TableStateError(f"Another writer has changed {self.path} meanwhile.")
-        self._point_name(version)
+        self._point_names(version)
 
     def _write_files(self, rows: DataFrame, draft: _Version, folder: str) -> dict[str, int | None]:
         """Write the rows and return their tallies.
@@ -387,19 +388,20 @@ class ParquetTable:
         by_date = layout if layout and schema[layout.column].dataType == DateType() else None
         return names.statement_for(self._registered(version), schema.names, by_date, version.parts)
 
-    def _point_name(self, version: _Version) -> None:
-        if version.name:
-            names.point_name(self.spark, version.name, self._statement(version))
+    def _point_names(self, version: _Version) -> None:
+        for name in version.names:
+            names.point_name(self.spark, name, self._statement(version))
 
-    def _kept_name(self) -> str | None:
+    def _all_names(self) -> list[str]:
         with suppress(TableStateError):
-            return self._name or self._current().name
-        return None
+            return sorted(self._names.union(self._current().names))
+        return sorted(self._names)
 
     def _open_for(self, rows: DataFrame, notes: Mapping | None) -> _Version:
         current = self._current()
         require_schema(rows.schema, current.schema, self.path)
-        return replace(current, notes=notes or current.notes, name=self._name or current.name)
+        known_as = sorted(self._names.union(current.names))
+        return replace(current, notes=notes or current.notes, names=known_as)
 
     def _current(self) -> _Version:
         if not (number := self.version()):

@@ -39,7 +39,7 @@ def test_commands_build_on_one_another(spark, tmp_path, monkeypatch, capsys):
     assert spark.table("moved_intermediate.sales_with_prices").count() == 70
     prices = ParquetTable(spark, f"{root}/staging/stage_prices")
     prices.replace_slices(prices.read().limit(0), [100])
-    assert spark.table("moved_staging.stage_prices").count() == 9
+    assert [spark.table(f"{p}_staging.stage_prices").count() for p in ("cli", "moved")] == [9, 9]
     capsys.readouterr()
     assert main(["superseded", root]) == 0
     assert set(capsys.readouterr().out.splitlines()) > set(prices.superseded_folders()) != set()
