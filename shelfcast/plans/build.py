@@ -103,6 +103,8 @@ def build(
     def test(model: Model) -> Outcome:
         if not published[model.name].result():
             return Outcome(model.name, SKIPPED, [_skipped(model, check) for check in model.checks])
+        if summary := warehouse.summary(model.name):
+            summary.update()
         checks = [check for check in model.checks if all(map(was_published, check.needs))]
         results = _check(warehouse, model.name, checks, window)
         results += [_skipped(model, check) for check in model.checks if check not in checks]
@@ -175,8 +177,6 @@ def _store(warehouse: Warehouse, model: Model, window: DateWindow | None) -> Non
             table.overwrite(model.set_aside(warehouse.read))
 
     together(warehouse.spark, store_rows, store_set_aside)
-    if summary := warehouse.summary(model.name):
-        summary.update()
     log.info("Published %s", model.name)
 
 

@@ -11,6 +11,7 @@ JVM_OPTIONS = (
     # The tables are too small for the optimising compiler to pay off.
     "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
     # Keeps the embedded database's log out of the working directory.
     "-Dderby.stream.error.field=java.lang.System.err",
 )
