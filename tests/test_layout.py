@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import repeated_keys
+from shelfcast.operators.availability import shelf_availability
 from shelfcast.operators.frames import local_frame
 from shelfcast.operators.repeated_keys import split_repeated
 from shelfcast.plans import catalog
@@ -94,6 +95,7 @@ def test_the_fact_goes_from_staging_to_its_files_without_a_shuffle(staged, monke
     stored = staged.table(FACT).overwrite(staged.compute(FACT))
     assert "md5" in plans[0] and not SHUFFLE.search(plans[0])
     assert_same_rows(rows_of(stored), rows_of(Catalog(staged.source).read(FACT)))
+    assert not SHUFFLE.search(plan_of(shelf_availability(staged.table(FACT).by_bucket().read())))
 
 
 def test_buckets_still_match_after_an_upsert_and_unequal_ones_join_too(spark, tmp_path):
