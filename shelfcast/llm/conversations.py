@@ -6,8 +6,9 @@ SHA-256) and truncated (it does not end in `.`, `!` or `?`). Blank and duplicate
 others are kept, given another role or deleted, and empty turns are inserted, at the least cost that
 leaves an optional system turn and whole exchanges. Roles are told by their first letter.
 
-Texts are gathered in segments of 256 turn numbers, never by conversation. All that a conversation
-brings into one task is a letter for each turn, which is the size of its audit.
+Texts are gathered in segments of at most 1,024 rows, never by conversation. A segment is a stretch
+of 256 turn numbers, or a piece of one if many rows share those numbers or have none. All that a
+conversation brings into one task is a letter for each turn, which is the size of its audit.
 
 Turns are ordered by number, nulls first, and on a tie by role and text. A null role or text is one
 space, a repeated row is a duplicate, rows without a `conv_id` are left out, texts are read whole,
@@ -15,6 +16,7 @@ and an empty table gives no rows.
 """
 
 from itertools import islice
+from operator import add
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,8 +26,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfcast.llm.block_tables import DELETE, INSERT, KEEP, MUST_GO, block_tables
 from shelfcast.llm.corpus import ship_package, stored
+from shelfcast.operators.frames import running_total
 
 SEGMENT_BITS = 8
+MAX_SEGMENT_ROWS = 1024
+# Crowded stretches are broadcast as at most so many hashes. Others that share one are cut as well.
+CROWD_SLOTS = 1 << 20
 SEGMENT = ["conv_id", "segment"]
 FAULTS = BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
 
@@ -54,15 +60,13 @@ def repair(conversations: DataFrame) -> Repair:
     """Audit and repair every conversation."""
     ship_package(conversations.sparkSession)
     segments = stored(_described(_with_faults(_segments(conversations))), "segments")
-    in_order = F.sort_array(F.collect_list(F.struct("segment", "symbols", "initials")))
-    span = F.max("last_turn").cast("decimal(20,0)") - F.min("first_turn") + 1
+    outline = F.struct("segment", "symbols", "initials", "first_turn", "last_turn", "turn_numbers")
     plan = F.arrow_udf(_plans, from_arrow_type(_PLAN))
     planned = (
         segments.groupBy("conv_id")
         .agg(
-            F.coalesce(span - F.sum("turn_numbers"), F.lit(0)).try_cast("long").alias("gaps"),
             *[F.sum(fault).alias(fault) for fault in FAULTS],
-            in_order.alias("segments"),
+            F.sort_array(F.collect_list(outline)).alias("segments"),
         )
         .withColumn("plan", plan("segments.symbols"))
     )
@@ -70,7 +74,7 @@ def repair(conversations: DataFrame) -> Repair:
     initials = F.array_join("segments.initials", "")
     report = planned.select(
         "conv_id",
-        "gaps",
+        _gaps(F.col("segments")).alias("gaps"),
         *FAULTS,
         F.regexp_count(initials, F.lit("(?!su|ua|au).(?=.)")).cast("long").alias("illegal"),
         "plan.cost",
@@ -82,15 +86,45 @@ def repair(conversations: DataFrame) -> Repair:
 
 
 def _segments(conversations: DataFrame) -> DataFrame:
-    turn = F.col("turn").cast("long")
+    number = F.col("turn").cast("long")
     filled = [F.coalesce(F.col(c).cast("string"), F.lit(" ")).alias(c) for c in ("role", "text")]
-    segment = F.coalesce(F.shiftright(turn, SEGMENT_BITS), F.lit(-(1 << 62)))
+    turns = conversations.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        F.coalesce(F.shiftright(number, SEGMENT_BITS), F.lit(-(1 << 62))).alias("stretch"),
+        F.struct(number.alias("turn"), *filled).alias("turn"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "copies")))
+    repeated = F.transform(in_order, lambda row: F.array_repeat(row["turn"], row["copies"]))
     return (
-        conversations.where(F.col("conv_id").isNotNull())
-        .select("conv_id", segment.alias("segment"), F.struct(turn.alias("turn"), *filled))
-        .toDF(*SEGMENT, "turn")
-        .groupBy(SEGMENT)
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        _in_pieces(turns)
+        .groupBy("conv_id", F.struct("stretch", "piece").alias("segment"))
+        .agg(F.flatten(repeated).alias("turns"))
+    )
+
+
+def _in_pieces(turns: DataFrame) -> DataFrame:
+    """Add each turn's `piece` of its stretch, and how many `copies` the row stands for there."""
+    slot = F.pmod(F.xxhash64("conv_id", "stretch"), F.lit(CROWD_SLOTS))
+    crowds = turns.groupBy("conv_id", "stretch").count().where(F.col("count") > MAX_SEGMENT_ROWS)
+    slots = stored(crowds.select(slot.alias("slot")).distinct(), "crowds")
+    uncut = {"piece": F.lit(0).cast("long"), "copies": F.lit(1)}
+    if slots.isEmpty():
+        return turns.withColumns(uncut)
+    calm, crowded = (
+        turns.join(F.broadcast(slots), slot == F.col("slot"), how) for how in ("anti", "semi")
+    )
+    return calm.withColumns(uncut).unionByName(_cut_by_rank(crowded))
+
+
+def _cut_by_rank(turns: DataFrame) -> DataFrame:
+    """Rank turns on many tasks and cut every 256. Copies are ranked as one row, then dealt out."""
+    ranked = running_total(turns.groupBy(turns.columns).count(), turns.columns, "count", "n", "end")
+    start, end = F.col("end") - F.col("count"), F.col("end")
+    pieces = F.sequence(F.shiftright(start, SEGMENT_BITS), F.shiftright(end - 1, SEGMENT_BITS))
+    piece_start, piece_end = (F.shiftleft(F.col("piece") + n, SEGMENT_BITS) for n in (0, 1))
+    copies = F.least(end, piece_end) - F.greatest(start, piece_start)
+    return ranked.withColumn("piece", F.explode(pieces)).select(
+        *turns.columns, "piece", copies.cast("int").alias("copies")
     )
 
 
@@ -142,6 +176,18 @@ def _described(segments: DataFrame) -> DataFrame:
     )
 
 
+def _gaps(segments: Column) -> Column:
+    """The unused turn numbers of ordered segments. A number may run on from one to the next."""
+
+    def new_numbers(segment: Column, place: Column) -> Column:
+        runs_on = F.get(segments, place - 1)["last_turn"] == segment["first_turn"]
+        return segment["turn_numbers"] - F.when(runs_on, 1).otherwise(0)
+
+    used = F.aggregate(F.transform(segments, new_numbers), F.lit(0).cast("long"), add)
+    first, last = F.array_min(segments["first_turn"]), F.array_max(segments["last_turn"])
+    return F.coalesce(last.cast("decimal(20,0)") - first + 1 - used, F.lit(0)).try_cast("long")
+
+
 def _plans(conversations: pa.Array) -> pa.Array:
     return pa.array(list(map(_plan, conversations.to_pylist())), _PLAN)
 

@@ -19,6 +19,14 @@ def searched(symbols):
     return cheapest_edits(symbols.lower(), faults)[:2]
 
 
+def assert_equals_the_search(found, talks):
+    expected = {conv_id: repair_plainly(own) for conv_id, own in talks.items()}
+    reports = [(conv_id, *report) for conv_id, (report, _) in expected.items()]
+    assert sorted(map(tuple, found.report.collect())) == sorted(reports)
+    turns = [(i, n, *turn) for i, (_, made) in expected.items() for n, turn in enumerate(made)]
+    assert sorted(row[:4] for row in found.turns.collect()) == sorted(turns)
+
+
 def looked_up(symbols, tables):
     cost, scripts = tables.repair(symbols)
     assert len(scripts) == len(symbols)
@@ -74,12 +82,34 @@ def test_the_job_equals_the_search_on_odd_rows_and_a_hot_conversation(spark):
     rows = [(conv_id, *row) for conv_id, own in talks.items() for row in own]
     choose.shuffle(rows)
     found = conversations.repair(documents(spark, [*rows, (None, 0, "user", "Who?")], SCHEMA))
-
-    expected = {conv_id: repair_plainly(own) for conv_id, own in talks.items()}
-    reports = [(conv_id, *report) for conv_id, (report, _) in expected.items()]
-    assert sorted(map(tuple, found.report.collect())) == sorted(reports)
-    turns = [(i, n, *turn) for i, (_, made) in expected.items() for n, turn in enumerate(made)]
-    assert sorted(row[:4] for row in found.turns.collect()) == sorted(turns)
+    assert_equals_the_search(found, talks)
+
+
+@pytest.mark.parametrize("slots", [1, conversations.CROWD_SLOTS])
+def test_segments_stay_small_however_many_rows_share_a_turn_number(spark, monkeypatch, slots):
+    monkeypatch.setattr(conversations, "SEGMENT_BITS", 2)
+    monkeypatch.setattr(conversations, "MAX_SEGMENT_ROWS", 6)
+    monkeypatch.setattr(conversations, "CROWD_SLOTS", slots)
+    store, kept, choose = conversations.stored, {}, random.Random(1)
+    monkeypatch.setattr(
+        conversations, "stored", lambda rows, label: kept.setdefault(label, store(rows, label))
+    )
+
+    def turns(numbers):
+        roles = ["user", "assistant", "system", None]
+        texts = [f"{n}{end}" for n in range(40) for end in ("", ".")] + [None, "é!"]
+        return [(number, choose.choice(roles), choose.choice(texts)) for number in numbers]
+
+    talks = {
+        1: turns([None] * 70),
+        2: turns([*range(12), *[5] * 50, *[6] * 9, None]),
+        3: [*turns(range(3)), *[(1, "user", "Again.")] * 90, (1, "user", "Bye.")],
+        4: turns([0, 0, 1, 1, 2, 3, 4, 5]),
+    }
+    rows = [(conv_id, *row) for conv_id, own in talks.items() for row in own]
+    choose.shuffle(rows)
+    assert_equals_the_search(conversations.repair(documents(spark, rows, SCHEMA)), talks)
+    assert max(len(segment.turns) for segment in kept["segments"].collect()) <= 6
 
 
 def test_repaired_turns_tell_where_they_came_from(spark):
