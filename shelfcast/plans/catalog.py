@@ -129,7 +129,9 @@ class Warehouse(Catalog):
         """Where a model is stored."""
         model = self.models[name]
         column, path = model.sliced_by, f"{self.root}/{model.layer}/{name}"
-        by_time = column and Partitioning(column, self.partition_days, bucketed_by=SERIES)
+        by_time = column and Partitioning(
+            column, self.partition_days, bucketed_by=SERIES, row_days=model.row_days
+        )
         code_dates = partial(self.source.code_dates, column) if column in CODE_COLUMNS else None
         return ParquetTable(
             self.spark,

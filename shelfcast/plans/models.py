@@ -31,7 +31,7 @@ class Model:
     Sliced models are stored in the same buckets of store and item. Once staged sales and prices
     are, `build_by_bucket` gives the rows of `build` from the three `STAGED` models without a
     shuffle. A `summary` is kept for each stored period. A view's `statement` is its SQL for readers
-    by name, with its inputs in braces.
+    by name, with its inputs in braces. `row_days` is how many days one row stands for.
     """
 
     name: str
@@ -49,6 +49,7 @@ class Model:
     build_by_bucket: Callable[..., DataFrame] | None = None
     summary: Summary | None = None
     statement: str | None = None
+    row_days: int = 1
 
 
 def _model(layer: str, build: Callable[..., DataFrame], *inputs: str, **options) -> Model:
@@ -59,7 +60,7 @@ def _model(layer: str, build: Callable[..., DataFrame], *inputs: str, **options)
 # Every model comes after all that it is built from or checked against.
 MODELS = (
     _model("staging", staging.stage_calendar, "calendar"),
-    _model("staging", staging.stage_prices, "sell_prices", sliced_by="wm_yr_wk"),
+    _model("staging", staging.stage_prices, "sell_prices", sliced_by="wm_yr_wk", row_days=7),
     _model(
         "staging",
         staging.stage_sales,

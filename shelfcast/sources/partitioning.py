@@ -48,6 +48,8 @@ class Partitioning:
 
     `column` holds dates, or else opaque day or week codes that `code_dates` gives a date each.
     Tables `bucketed_by` the same columns into equally many `buckets` join without a shuffle.
+    Where a row stands for `row_days` days, a fitted span is that many times as long. Periods and
+    files then hold as many rows as those of the daily table whose volume they are fitted to.
     """
 
     column: str
@@ -55,6 +57,7 @@ class Partitioning:
     code_dates: Mapping[str | int, date] | None = None
     bucketed_by: Sequence[str] = ()
     buckets: int | None = None
+    row_days: int = 1
 
     def fitted(self, measure: Callable[[], Volume], cores: int) -> "Partitioning":
         """This partitioning, with a span and buckets that suit the volume where it has none."""
@@ -66,11 +69,12 @@ class Partitioning:
         needed = max(math.ceil(span * volume.daily_rows / FILE_ROWS), for_cores, 1)
         # A power of two stays the same while the volume drifts, so tables built apart still match.
         buckets = self.buckets or min(1 << (needed - 1).bit_length(), MAX_BUCKETS)
+        span = self.span or span * self.row_days
         return replace(self, span=span, buckets=buckets if self.bucketed_by else None)
 
     def is_outgrown(self, period_rows: float) -> bool:
         """Whether a period of so many rows is much larger than shorter periods would allow."""
-        return self.span > 1 and period_rows > 2 * PERIOD_ROWS
+        return self.span > self.row_days and period_rows > 2 * PERIOD_ROWS
 
     def period_of(self, value: date | str | int | None) -> str:
         """The period of the rows with this value."""

@@ -140,6 +140,13 @@ def test_periods_and_buckets_follow_the_volume(volume, span, buckets):
     fitted = Partitioning("day", bucketed_by=["item"]).fitted(lambda: volume, cores=8)
     assert (fitted.span, fitted.buckets) == (span, buckets)
     assert Partitioning("day", 5).fitted(None, cores=8) == Partitioning("day", 5)
+    weekly = Partitioning("week", bucketed_by=["item"], row_days=7).fitted(lambda: volume, cores=8)
+    assert (weekly.span, weekly.buckets) == (7 * span, buckets)
+
+
+def test_weekly_prices_share_the_buckets_of_sales_in_fewer_periods(staged):
+    sales, prices = staged.table("stage_sales").layout(), staged.table("stage_prices").layout()
+    assert (prices.span, prices.buckets) == (7 * sales.span, sales.buckets)
 
 
 def test_neither_a_hot_day_nor_stray_codes_decide_the_volume(spark):
