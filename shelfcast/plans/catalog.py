@@ -142,6 +142,7 @@ class Warehouse(Catalog):
             volume=cache(lambda: Volume.of(self.source.read("sales_train"), "d")),
             tallied=tallies_of(model.checks),
             name=self.name_of(name),
+            comes_in_buckets=partial(self._is_built_by_bucket, model),
         )
 
     def name_of(self, model: str) -> str | None:
@@ -184,11 +185,8 @@ class Warehouse(Catalog):
     def compute(
         self, name: str, window: DateWindow | None = None, to_store: bool = False
     ) -> DataFrame:
-        model = self.models[name]
-        if model.build_by_bucket and all(map(self.is_stored, filter(self.is_sliced, STAGED))):
-            # A step between staging and this model that is stored itself must not be skipped.
-            if not any(map(self.is_stored, set(model.inputs) - set(STAGED))):
-                return self._by_bucket(model, window)
+        if self._is_built_by_bucket(model := self.models[name]):
+            return self._by_bucket(model, window)
         return super().compute(name, window, to_store)
 
     def read_between(self, name: str, start: date | None, end: date | None) -> DataFrame:
@@ -224,6 +222,14 @@ class Warehouse(Catalog):
                     self.publish_name(table)
             point_name(self.spark, self.name_of(name), model.statement.format(**inputs))
 
+    def _is_built_by_bucket(self, model: Model) -> bool:
+        return (
+            model.build_by_bucket is not None
+            and all(map(self.is_stored, filter(self.is_sliced, STAGED)))
+            # A step between staging and this model that is stored itself must not be skipped.
+            and not any(map(self.is_stored, set(model.inputs) - set(STAGED)))
+        )
+
     def _by_bucket(self, model: Model, window: DateWindow | None) -> DataFrame:
         def read(name: str) -> DataFrame:
             if not self.is_sliced(name):

@@ -22,7 +22,7 @@ WHOLE = ""
 SPANS = (28, 7, 1)
 # A late row rewrites its period, so a period of several days holds no more rows than this.
 PERIOD_ROWS = 2_000_000
-# A bucket is a file in each period, and one task when the table is written or joined.
+# A bucket is a file in each period, and one task when the table is joined.
 FILE_ROWS = 500_000
 LEAST_BUCKET_ROWS = 200_000
 MAX_BUCKETS = 1 << 16

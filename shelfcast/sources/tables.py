@@ -35,6 +35,7 @@ from shelfcast.sources.partitioning import PERIOD, WHOLE, Partitioning, Volume
 
 ROW_COUNT = "count(*)"
 _DATA, _VERSIONS = "_data", "_versions"
+_BUCKET = "_bucket"
 # The only file that a plain reader of the folder finds. It is not Parquet, so the read fails.
 _SIGNPOST = "READ_THIS_TABLE_BY_NAME.txt"
 # Parquet features that only cost time on a column of unique hashes.
@@ -79,7 +80,8 @@ class ParquetTable:
 
     What the partitioning leaves open is fitted to the `volume`, by default that of the rows. The
     integer SQL aggregates in `tallied` are observed while rows are written. Once a table has been
-    written with a `name`, all its writers keep that name current.
+    written with a `name`, all its writers keep that name current. `comes_in_buckets` tells whether
+    the rows of a whole write are already gathered by bucket, so that they need no shuffle.
     """
 
     def __init__(
@@ -93,6 +95,7 @@ class ParquetTable:
         volume: Callable[[], Volume] | None = None,
         tallied: Collection[str] = (),
         name: str | None = None,
+        comes_in_buckets: Callable[[], bool] = lambda: False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -102,6 +105,7 @@ class ParquetTable:
         self._volume = volume
         self._tallied = tallied
         self._names = {name} - {None}
+        self._comes_in_buckets = comes_in_buckets
         self._reads_buckets = False
         self._folder = Location(spark, self.path)
 
@@ -324,7 +328,7 @@ class ParquetTable:
         tallied = [ROW_COUNT, *(self._tallied if draft.is_written_whole else ())]
         aggregates = [F.expr(sql).alias(sql) for sql in tallied]
         observation = Observation()
-        rows = (self._arranged(rows, layout) if layout else rows).observe(observation, *aggregates)
+        rows = (self._arranged(rows, draft) if layout else rows).observe(observation, *aggregates)
         options = {f"{use}#{key}": "false" for use in _NOT_FOR_HASHES for key in self._derived()}
         if layout and layout.bucketed_by:
             names.write_buckets(rows, folder, layout, options)
@@ -339,16 +343,22 @@ class ParquetTable:
         fitted = layout.fitted(measure, self.spark.sparkContext.defaultParallelism)
         return replace(fitted, code_dates=self._code_dates()) if self._code_dates else fitted
 
-    def _arranged(self, rows: DataFrame, layout: Partitioning) -> DataFrame:
-        """Gather rows by bucket, unless they already are, or else by period.
+    def _arranged(self, rows: DataFrame, draft: _Version) -> DataFrame:
+        """Gather the rows of each file: those of a period, or of one bucket in a period.
 
-        A rebalance splits large periods over several tasks.
+        So a longer history makes more tasks, not larger ones, and more tasks make no more files.
+        A rebalance also splits a file that is too large for one task.
         """
+        layout = draft.partitioning
         rows = layout.with_period(rows)
-        if layout.bucketed_by:
+        if not layout.bucketed_by:
+            rows = rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, layout.column)
+        elif draft.is_written_whole and self._comes_in_buckets():
+            # Spark leaves this shuffle out, unless the rows come in another number of buckets.
             rows = rows.repartition(layout.buckets, *layout.bucketed_by)
         else:
-            rows = rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, layout.column)
+            bucket = F.pmod(F.hash(*layout.bucketed_by), F.lit(layout.buckets))
+            rows = rows.withColumn(_BUCKET, bucket).hint("rebalance", PERIOD, _BUCKET).drop(_BUCKET)
         return rows.withColumns(self._derived())
 
     def _parts_of(self, write: str) -> dict[str, tuple[str, int]]:

@@ -17,6 +17,7 @@ from shelfcast.plans.catalog import Catalog, Warehouse
 from shelfcast.plans.incremental import merge_by_load_time
 from shelfcast.plans.models import FACT
 from shelfcast.queries.context import catalog_of, staged_catalog
+from shelfcast.session import sibling_session
 from shelfcast.sources import names, partitioning
 from shelfcast.sources.base import DateWindow
 from shelfcast.sources.landing import Landing
@@ -118,6 +119,22 @@ def test_buckets_still_match_after_an_upsert_and_unequal_ones_join_too(spark, tm
         assert bool(SHUFFLE.search(plan_of(joined))) == (buckets != 4)
 
 
+def test_a_long_history_is_written_by_more_tasks_than_buckets_in_no_more_files(spark, tmp_path):
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    session = sibling_session(spark, many_tasks)
+    values = [(day(number), "north", f"item {item}") for number in range(10) for item in range(40)]
+    layout = Partitioning("day", 1, bucketed_by=["store", "item"], buckets=3)
+    stored = ParquetTable(session, str(tmp_path), layout).overwrite(
+        local_frame(session, values, "day date, store string, item string")
+    )
+    tasks = [re.search(r"/part-(\d+)", file)[1] for file in stored.inputFiles()]
+    assert len(tasks) == 10 * 3 and len(set(tasks)) > 10
+    assert_same_rows(rows_of(stored), values)
+
+
 def test_a_repeated_stored_price_fails_the_priced_view(spark, tmp_path):
     source = source_of(spark, 14, [sale(0, 1), sale(1, 1), sale(8, 1)], [price(0, "2")])
     warehouse = Warehouse(source, str(tmp_path))
