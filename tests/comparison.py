@@ -66,6 +66,12 @@ def plan_of(frame: DataFrame) -> str:
     return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def assert_query_matches_sql(
     spark: SparkSession,
     query: Callable[[SparkSession, str], DataFrame],

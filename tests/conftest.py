@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from shelfcast.operators import gathering
 from shelfcast.session import build_session
 from tests.builders import awkward_tables, write_tables
 
@@ -36,6 +37,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Gives a few rows the plans of a large chain."""
+    monkeypatch.setattr(gathering, "SMALL_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
