@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import in_range
-from shelfcast.operators.staging import stage_calendar, stage_prices, stage_sales, with_prices
+from shelfcast.operators.frames import join_changes
+from shelfcast.operators.staging import (
+    stage_calendar,
+    stage_prices,
+    stage_sales,
+    staged_together,
+    with_prices,
+)
 from shelfcast.operators.star import FACT_KEY, FACT_MEASURES, fact_daily_sales
-from shelfcast.session import checkpointed, side_by_side
+from shelfcast.session import side_by_side, stored
 from shelfcast.sources.base import SLICE_COLUMNS, Source
 from shelfcast.sources.tables import ParquetTable
 
@@ -63,27 +70,31 @@ def merge_by_load_time(target: ParquetTable, source: Source) -> DataFrame:
     reached = reached_marks(source, SLICE_COLUMNS)
     calendar = stage_calendar(source.read("calendar"))
     if target.exists():
-        changes = checkpointed(_changes(target, source, calendar))
+        changes = _changes(target, source, calendar)
         target.upsert(changes.drop("change_type"), FACT_KEY, reached)
     else:
-        sales = stage_sales(source.read("sales_train"), calendar)
-        priced = with_prices(sales, stage_prices(source.read("sell_prices")), calendar)
-        stored = target.overwrite(fact_daily_sales(priced), reached)
-        changes = stored.withColumn("change_type", F.lit("inserted"))
+        staged = staged_together(source.read("sales_train"), source.read("sell_prices"), calendar)
+        written = target.overwrite(fact_daily_sales(with_prices(*staged, calendar)), reached)
+        changes = written.withColumn("change_type", F.lit("inserted"))
     return changes
 
 
 def with_change_type(fact: DataFrame, changes: DataFrame) -> DataFrame:
     """Every row of a merged fact, marked as 'inserted', 'updated' or 'unchanged'."""
+    kinds = changes.select(*FACT_KEY, "change_type")
+    counts = dict(kinds.groupBy("sale_date").count().collect())
     return (
-        fact.join(changes.select(*FACT_KEY, "change_type"), FACT_KEY, "left")
+        join_changes(fact, kinds, FACT_KEY, "left", "sale_date", counts)
         .fillna("unchanged", "change_type")
         .select("sale_key", "item_id", "store_id", "sale_date", *FACT_MEASURES, "change_type")
     )
 
 
 def _changes(target: ParquetTable, source: Source, calendar: DataFrame) -> DataFrame:
-    """The fact rows that differ from the stored ones, reading only the dates touched."""
+    """The fact rows that differ from the stored ones, reading only the dates touched.
+
+    They are found once and kept without their surrogate keys, which would be most of their bytes.
+    """
     arrived = partial(arrivals, source, reached=target.notes())
 
     def known_values(rows: DataFrame, column: str) -> set:
@@ -97,8 +108,8 @@ def _changes(target: ParquetTable, source: Source, calendar: DataFrame) -> DataF
     touched = [day for day in calendar.collect() if day.d in codes or day.wm_yr_wk in weeks]
 
     units, price = F.col("units_sold"), F.col("sell_price")
-    stored = target.read_slices({day.calendar_date for day in touched})
-    before = stored.select(*FACT_KEY, units.alias("old_units"), price.alias("old_price"))
+    held = target.read_slices({day.calendar_date for day in touched})
+    before = held.select(*FACT_KEY, units.alias("old_units"), price.alias("old_price"))
     current = (
         stage_sales(sales, calendar)
         .join(before, FACT_KEY, "full")
@@ -108,4 +119,6 @@ def _changes(target: ParquetTable, source: Source, calendar: DataFrame) -> DataF
     is_same = (units == F.col("old_units")) & price.eqNullSafe(F.col("old_price"))
     change_type = F.when(F.col("old_units").isNull(), "inserted").when(~is_same, "updated")
     compared = with_prices(current, prices, calendar).withColumn("change_type", change_type)
-    return fact_daily_sales(compared.where(change_type.isNotNull()), "change_type")
+    changed = compared.where(change_type.isNotNull())
+    kept = stored(changed.select(*FACT_KEY, *FACT_MEASURES, "change_type"), "changes")
+    return fact_daily_sales(kept, "change_type")
