@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import MONEY, or_zero
 from shelfcast.operators.staging import stage_sales
 from shelfcast.operators.star import join_calendar, with_week_start
+from shelfcast.session import stored
 from shelfcast.sources.tables import ParquetTable
 from shelfcast.streaming.base import StreamJob, distinct_dates, latest_versions
 
@@ -42,7 +43,7 @@ class PriceRestatementStream(StreamJob):
         arrivals = batch.join(F.broadcast(week_starts), "wm_yr_wk")
         weeks = distinct_dates(arrivals, "week_start")
         latest = latest_versions(prices, arrivals, weeks, WEEK_KEY, "sell_price")
-        prices.replace_slices(latest, weeks)
+        prices.sized_like(arrivals).replace_slices(latest, weeks)
 
         # The first result also has to hold the weeks that no price has come for yet.
         restated = units.read_slices(weeks) if self.output.exists() else units.read()
@@ -57,5 +58,6 @@ class PriceRestatementStream(StreamJob):
         if not table.exists():
             sales = stage_sales(self.source.read("sales_train"), calendar)
             weekly = join_calendar(sales, calendar, "week_start").groupBy(WEEK_KEY)
-            table.overwrite(weekly.agg(F.sum("units_sold").alias("units_sold")))
+            # A new table reads its rows twice: to fit its periods to them, and to write them.
+            table.overwrite(stored(weekly.agg(F.sum("units_sold").alias("units_sold")), "weekly"))
         return table
