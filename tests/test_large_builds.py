@@ -11,6 +11,7 @@ from shelfcast.plans.build import build
 from shelfcast.plans.catalog import Catalog, Warehouse
 from shelfcast.plans.models import FACT, MODELS
 from shelfcast.queries.statements import sql_statements
+from shelfcast.session import sibling_session
 from shelfcast.sources import names, partitioning
 from shelfcast.sources.base import FolderSource
 from tests.builders import loaded, price, sale, source_of
@@ -68,3 +69,12 @@ def test_prices_reach_every_block_of_an_irregular_week(spark, awkward_folder, tm
         patch.setattr(gathering, "TASK_ROWS", 150)
         fact = warehouse.compute_for(table, FACT).drop(gathering.TASK)
     assert_matches_sql(fact, STATEMENTS[FACT], awkward_folder)
+
+
+def test_a_long_staged_history_becomes_the_fact_in_many_tasks_unmoved(source, tmp_path, shuffles):
+    session = sibling_session(source.spark, {"spark.sql.maxConcurrentOutputFileWriters": "0"})
+    warehouse = Warehouse(source_of(session, 70, SALES, PRICES), str(tmp_path), UNTESTED_MODELS)
+    build(warehouse, ["stage_sales", "stage_prices", FACT])
+    tasks = {re.search(r"/part-(\d+)", file)[1] for file in warehouse.read(FACT).inputFiles()}
+    assert not shuffles[FACT] and len(tasks) > warehouse.table(FACT).layout().buckets
+    assert_stored_whole(warehouse, FACT)
