@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from shelfcast.operators import gathering
+from shelfcast.plans import incremental
 from shelfcast.plans.build import build
 from shelfcast.plans.catalog import Catalog, Warehouse
 from shelfcast.plans.models import FACT, MODELS
@@ -78,3 +79,21 @@ def test_a_long_staged_history_becomes_the_fact_in_many_tasks_unmoved(source, tm
     tasks = {re.search(r"/part-(\d+)", file)[1] for file in warehouse.read(FACT).inputFiles()}
     assert not shuffles[FACT] and len(tasks) > warehouse.table(FACT).layout().buckets
     assert_stored_whole(warehouse, FACT)
+
+
+LATER_SALES = [sale(3, 5, "b", loaded_at=loaded(200)), sale(40, 2, "e", loaded_at=loaded(200))]
+LATER_PRICES = [price(2, "9", "c", loaded_at=loaded(200))]
+
+
+def test_a_merge_by_load_time_moves_rows_only_into_counted_tasks(
+    source, tmp_path, shuffles, monkeypatch
+):
+    incremental.merge_by_load_time(Warehouse(source, str(tmp_path)).table(FACT), source)
+    assert len(shuffles[FACT]) == 2
+    keep, kept = incremental.stored, []
+    monkeypatch.setattr(incremental, "stored", lambda *a: kept.append(a[0]) or keep(*a))
+    later = source_of(source.spark, 70, SALES + LATER_SALES, PRICES + LATER_PRICES)
+    warehouse = Warehouse(later, str(tmp_path))
+    incremental.merge_by_load_time(warehouse.table(FACT), later)
+    assert [gathering.TASK in moved for moved in shuffled_columns(kept[0])] == [True] * 4
+    assert_stored_whole(warehouse, FACT)
