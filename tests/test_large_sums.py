@@ -4,9 +4,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import gathering
+from shelfcast.operators.frames import daily_groups, local_frame
 from shelfcast.plans.catalog import Catalog
+from shelfcast.queries.context import catalog_of
+from shelfcast.queries.statements import sql_statements
 from shelfcast.session import sibling_session
-from tests.builders import calendar_row, sale, source_of
+from tests.builders import calendar_row, day, sale, source_of
+from tests.comparison import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    shuffled_columns,
+)
+
+STATEMENTS = sql_statements()
 
 
 @pytest.fixture
@@ -29,3 +41,30 @@ def test_a_date_is_staged_in_few_tasks_and_all_tasks_get_their_share(chain):
     tasks = [task for _, task in placed]
     assert len(placed) == 16 * 40 and len(set(placed)) <= 2 * 16
     assert max(map(tasks.count, tasks)) <= 50
+
+
+def test_members_counted_by_masks_equal_plain_distinct_counts(spark):
+    dates = [None, *map(day, (-19_730, -19_729, -19_728, *range(45, 50), 110, 111, 112))]
+    members = [None, "", "a", "a", "A", "b"]
+    values = [
+        (when, group, member, members[n % 3], n or None)
+        for n, when in enumerate(dates)
+        for group in (None, "x")
+        for member in members[: 1 + n % 6]
+    ]
+    rows = local_frame(spark, values, "day date, kind string, item string, store string, units int")
+    measures = [F.sum("units").alias("units"), F.count("*").alias("rows")]
+    found = daily_groups(rows, "day", ["kind"], measures, items=rows.item, stores=rows.store)
+    wanted = rows.groupBy("day", "kind").agg(*measures, *map(F.count_distinct, ["item", "store"]))
+    assert_same_rows(rows_of(found), rows_of(wanted))
+
+
+def assert_counted_by_masks(session, folder: str, name: str) -> None:
+    mart = catalog_of(session, folder).read(name)
+    assert any({"_first", "_member"} <= moved for moved in shuffled_columns(mart))
+    assert "count(distinct" not in plan_of(mart) and "Expand" not in plan_of(mart)
+    assert_matches_sql(mart, STATEMENTS[name], folder)
+
+
+def test_daily_activity_shuffles_no_row_for_each_item_and_day(session, awkward_folder):
+    assert_counted_by_masks(session, awkward_folder, "agg_sales_daily_item_cat")
