@@ -97,3 +97,10 @@ def test_a_merge_by_load_time_moves_rows_only_into_counted_tasks(
     incremental.merge_by_load_time(warehouse.table(FACT), later)
     assert [gathering.TASK in moved for moved in shuffled_columns(kept[0])] == [True] * 4
     assert_stored_whole(warehouse, FACT)
+
+
+def test_sales_are_staged_in_the_shuffle_that_their_files_need(source, tmp_path, shuffles):
+    warehouse = Warehouse(source, str(tmp_path), UNTESTED_MODELS)
+    build(warehouse, ["stage_sales"])
+    assert len(shuffles["stage_sales"]) == 1
+    assert_stored_whole(warehouse, "stage_sales")
