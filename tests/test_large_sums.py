@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import gathering
 from shelfcast.operators.frames import daily_groups, local_frame
+from shelfcast.plans import profile
 from shelfcast.plans.catalog import Catalog
+from shelfcast.plans.models import FACT
 from shelfcast.queries.context import catalog_of
 from shelfcast.queries.statements import sql_statements
 from shelfcast.session import sibling_session
-from tests.builders import calendar_row, day, sale, source_of
+from tests.builders import calendar_row, day, price, sale, source_of
 from tests.comparison import (
     assert_matches_sql,
     assert_same_rows,
@@ -68,3 +70,14 @@ def assert_counted_by_masks(session, folder: str, name: str) -> None:
 
 def test_daily_activity_shuffles_no_row_for_each_item_and_day(session, awkward_folder):
     assert_counted_by_masks(session, awkward_folder, "agg_sales_daily_item_cat")
+
+
+def test_a_profile_sums_its_mart_from_the_copy_of_the_fact(spark, tmp_path, monkeypatch):
+    keep, kept = profile.stored, {}
+    monkeypatch.setattr(profile, "stored", lambda rows, n: keep(kept.setdefault(n, rows), n))
+    catalog = Catalog(source_of(spark, 7, [sale(0, 1), sale(1, 0)], [price(0, "2")]))
+    tables = ["forecast_vs_actual", FACT, "fact_forecast_daily"]
+    report = profile.write_profile(catalog, str(tmp_path), tables, full=False)
+    assert "Join" not in plan_of(kept["forecast_vs_actual"])
+    revenue = report.where("column_name = 'revenue_usd'").select("row_count", "zero_count")
+    assert rows_of(revenue) == [(2, 1)]
