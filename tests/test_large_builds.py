@@ -104,3 +104,15 @@ def test_sales_are_staged_in_the_shuffle_that_their_files_need(source, tmp_path,
     build(warehouse, ["stage_sales"])
     assert len(shuffles["stage_sales"]) == 1
     assert_stored_whole(warehouse, "stage_sales")
+
+
+def test_a_build_sums_demand_once_and_leaves_the_view_current(source, tmp_path):
+    [view], sums = [model for model in MODELS if model.name == "forecast_input"], []
+    counted = replace(view, build=lambda sales: sums.append(sales) or view.build(sales))
+    models = [counted if model.name == view.name else model for model in UNTESTED_MODELS]
+    warehouse = Warehouse(source, str(tmp_path), models)
+    build(warehouse, [view.name, "forecast_evaluation"])
+    assert len(sums) == 1
+    wanted = rows_of(Catalog(source).read("forecast_evaluation"))
+    assert_same_rows(rows_of(warehouse.read("forecast_evaluation")), wanted)
+    assert not warehouse.read(view.name).inputFiles()
