@@ -15,7 +15,8 @@ from shelfcast.queries.statements import sql_statements
 from shelfcast.session import sibling_session
 from shelfcast.sources import names, partitioning
 from shelfcast.sources.base import FolderSource
-from tests.builders import loaded, price, sale, source_of
+from shelfcast.sources.landing import Landing
+from tests.builders import day, loaded, price, sale, source_of
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, shuffled_columns
 
 STATEMENTS = sql_statements()
@@ -116,3 +117,15 @@ def test_a_build_sums_demand_once_and_leaves_the_view_current(source, tmp_path):
     wanted = rows_of(Catalog(source).read("forecast_evaluation"))
     assert_same_rows(rows_of(warehouse.read("forecast_evaluation")), wanted)
     assert not warehouse.read(view.name).inputFiles()
+
+
+def test_landed_sales_are_staged_where_they_lie(source, tmp_path, shuffles):
+    landing = Landing(source.spark, str(tmp_path))
+    for start, end in ((0, 40), (41, 69)):
+        landing.extract(source, day(start), day(end), ["calendar", "sales_train"])
+    warehouse = Warehouse(landing, str(tmp_path), UNTESTED_MODELS)
+    build(warehouse, ["stage_sales"])
+    assert not shuffles["stage_sales"]
+    assert_stored_whole(warehouse, "stage_sales")
+    fewer = landing.replacing(sales_train=landing.read("sales_train").where("d = 'd_9'"))
+    assert Warehouse(fewer, str(tmp_path)).store("stage_sales").count() == 4
