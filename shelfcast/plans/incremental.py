@@ -19,6 +19,7 @@ from shelfcast.operators.staging import (
     with_sale_date,
 )
 from shelfcast.operators.star import FACT_KEY, FACT_MEASURES, fact_daily_sales
+from shelfcast.quality.reconciliation import fact_drift
 from shelfcast.session import side_by_side, stored
 from shelfcast.sources.base import SLICE_COLUMNS, Source
 from shelfcast.sources.tables import ParquetTable
@@ -50,6 +51,18 @@ def merge_recent(
         target.upsert(fact.where(is_recent), FACT_KEY)
 
 
+def drift_from_source(fact: DataFrame, source: Source) -> DataFrame:
+    """The `fact_drift` of a stored fact from all that a source now holds.
+
+    Its rows are brought to where the current ones are built, so each side is shuffled once.
+    """
+    calendar = stage_calendar(source.read("calendar"))
+    dated = with_sale_date(source.read("sales_train"), calendar, "left")
+    prices, gather = prices_beside(source.read("sell_prices"), calendar, dated, fact)
+    current = fact_daily_sales(with_prices(current_sales(gather(dated)), prices, calendar))
+    return fact_drift(gather(fact), current)
+
+
 def reached_marks(source: Source, tables: Iterable[str]) -> dict[str, str]:
     """For each table that has rows, the time from which the next run finds what is new."""
     marks = zip(tables, side_by_side(source.spark, source.arrival_mark, tables), strict=True)

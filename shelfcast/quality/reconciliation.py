@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import MONEY, or_zero, percent
 from shelfcast.operators.forecast_marts import SERIES_TYPES
 from shelfcast.operators.frames import labelled, local_frame, stack
+from shelfcast.operators.gathering import join_gathered, task_of
 from shelfcast.operators.marts import ACTIVITY, agg_sales_daily
 from shelfcast.operators.staging import with_sale_date
 from shelfcast.operators.star import FACT_KEY, attribute_versions
@@ -150,6 +151,7 @@ def fact_drift(stored: DataFrame, current: DataFrame) -> DataFrame:
     def side(fact: DataFrame, name: str) -> DataFrame:
         return fact.select(
             *FACT_KEY,
+            *task_of(stored, current),
             F.col("units_sold").alias(f"{name}_units"),
             F.col("sell_price").alias(f"{name}_price"),
         )
@@ -162,7 +164,7 @@ def fact_drift(stored: DataFrame, current: DataFrame) -> DataFrame:
         .when(F.col("stored_units") != F.col("current_units"), "units")
         .when(~F.col("stored_price").eqNullSafe(F.col("current_price")), "price")
     )
-    both = side(current, "current").join(side(stored, "stored"), FACT_KEY, "left")
+    both = join_gathered(side(current, "current"), side(stored, "stored"), FACT_KEY, "left")
     return both.where(drift.isNotNull()).select(
         "item_id",
         "store_id",

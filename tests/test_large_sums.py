@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import gathering
 from shelfcast.operators.frames import daily_groups, local_frame
-from shelfcast.plans import profile
+from shelfcast.plans import incremental, profile
 from shelfcast.plans.catalog import Catalog
 from shelfcast.plans.models import FACT
+from shelfcast.quality.reconciliation import fact_drift
 from shelfcast.queries.context import catalog_of
 from shelfcast.queries.statements import sql_statements
 from shelfcast.session import sibling_session
-from tests.builders import calendar_row, day, price, sale, source_of
+from tests.builders import calendar_row, day, loaded, price, sale, source_of
 from tests.comparison import (
     assert_matches_sql,
     assert_same_rows,
@@ -81,3 +82,14 @@ def test_a_profile_sums_its_mart_from_the_copy_of_the_fact(spark, tmp_path, monk
     assert "Join" not in plan_of(kept["forecast_vs_actual"])
     revenue = report.where("column_name = 'revenue_usd'").select("row_count", "zero_count")
     assert rows_of(revenue) == [(2, 1)]
+
+
+def test_drift_is_found_where_the_current_fact_is_built(session):
+    sales, prices = [sale(0, 1), sale(1, 2), sale(30, 3), sale(40, 4)], [price(4, "2")]
+    old = Catalog(source_of(session, 45, sales, prices)).read(FACT).localCheckpoint()
+    sales += [sale(0, 5, loaded_at=loaded(9)), sale(2, 6)]
+    source = source_of(session, 45, sales, [*prices, price(4, "3", loaded_at=loaded(44))])
+    drift = incremental.drift_from_source(old, source)
+    assert [gathering.TASK in moved for moved in shuffled_columns(drift)] == [True] * 3
+    assert_same_rows(found := rows_of(drift), rows_of(fact_drift(old, Catalog(source).read(FACT))))
+    assert sorted(row[3] for row in found) == ["missing", "price", "units"]
