@@ -93,3 +93,9 @@ def test_drift_is_found_where_the_current_fact_is_built(session):
     assert [gathering.TASK in moved for moved in shuffled_columns(drift)] == [True] * 3
     assert_same_rows(found := rows_of(drift), rows_of(fact_drift(old, Catalog(source).read(FACT))))
     assert sorted(row[3] for row in found) == ["missing", "price", "units"]
+
+
+def test_daily_totals_are_priced_and_summed_without_a_sort(session, awkward_folder):
+    totals = catalog_of(session, awkward_folder).read("agg_sales_daily")
+    assert "ShuffledHashJoin" in plan_of(totals) and "Sort" not in plan_of(totals)
+    assert_matches_sql(totals, STATEMENTS["agg_sales_daily"], awkward_folder)
