@@ -10,7 +10,7 @@ from shelfcast.operators import gathering
 from shelfcast.plans import incremental
 from shelfcast.plans.build import build
 from shelfcast.plans.catalog import Catalog, Warehouse
-from shelfcast.plans.models import FACT, MODELS
+from shelfcast.plans.models import FACT, GATED_MODELS, MODELS
 from shelfcast.queries.statements import sql_statements
 from shelfcast.session import sibling_session
 from shelfcast.sources import names, partitioning
@@ -129,3 +129,11 @@ def test_landed_sales_are_staged_where_they_lie(source, tmp_path, shuffles):
     assert_stored_whole(warehouse, "stage_sales")
     fewer = landing.replacing(sales_train=landing.read("sales_train").where("d = 'd_9'"))
     assert Warehouse(fewer, str(tmp_path)).store("stage_sales").count() == 4
+
+
+def test_stored_priced_sales_become_the_fact_where_they_lie(source, tmp_path, shuffles):
+    models = [replace(model, checks=(), summary=None) for model in GATED_MODELS]
+    warehouse = Warehouse(source, str(tmp_path), models)
+    build(warehouse, ["sales_with_prices", FACT])
+    assert not shuffles[FACT]
+    assert_stored_whole(warehouse, FACT)
