@@ -103,7 +103,7 @@ def forecast_train_publish(
 def forecast_refresh(spark: SparkSession, folder: str, mode: str = "best") -> DataFrame:
     """Train, price and verify a forecast, and sum each item's actual and forecast days."""
     warehouse = new_warehouse(spark, folder)
-    build(warehouse, ["stage_sales"])
+    build(warehouse, ["stage_prices", "stage_sales"])
     refresh_forecast(warehouse, mode=mode)
     mart, fact = warehouse.read("forecast_vs_actual"), warehouse.read("fact_daily_sales")
     return forecast_marts.item_outlook(mart, fact)

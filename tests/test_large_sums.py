@@ -9,6 +9,7 @@ from shelfcast.plans import incremental, profile
 from shelfcast.plans.catalog import Catalog
 from shelfcast.plans.models import FACT
 from shelfcast.quality.reconciliation import fact_drift
+from shelfcast.queries import forecasts
 from shelfcast.queries.context import catalog_of
 from shelfcast.queries.statements import sql_statements
 from shelfcast.session import sibling_session
@@ -99,3 +100,9 @@ def test_daily_totals_are_priced_and_summed_without_a_sort(session, awkward_fold
     totals = catalog_of(session, awkward_folder).read("agg_sales_daily")
     assert "ShuffledHashJoin" in plan_of(totals) and "Sort" not in plan_of(totals)
     assert_matches_sql(totals, STATEMENTS["agg_sales_daily"], awkward_folder)
+
+
+def test_a_forecast_refresh_prices_its_staged_sales_unmoved(session, awkward_folder, monkeypatch):
+    monkeypatch.setattr(forecasts, "refresh_forecast", lambda warehouse, mode: None)
+    outlook = forecasts.forecast_refresh(session, awkward_folder)
+    assert not any("store_id" in moved for moved in shuffled_columns(outlook))
