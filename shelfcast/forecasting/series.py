@@ -49,9 +49,11 @@ def training_series(
 
 
 def series_through(demand: DataFrame, end: str, *labels: str) -> DataFrame:
-    """Training series for each value of the date column `end`, which no `sale_date` may pass."""
-    by_series = demand.repartition(fitting_tasks(demand.sparkSession), "series_id", end)
-    packed = checkpointed(pack_series(by_series, F.col(end), by=[end, *labels]))
+    """Training series for each value of the date column `end`, which no `sale_date` may pass.
+
+    Demand that is partitioned by `series_id` is not shuffled again, and is fitted in those tasks.
+    """
+    packed = checkpointed(pack_series(demand, F.col(end), by=[end, *labels]))
     through = F.col(end).alias("trained_through")
     return packed.select("series_id", end, *labels, through, *_history(F.col("units")))
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.forecaster import Forecaster
-from shelfcast.forecasting.series import HORIZON, has_enough_history, series_through
+from shelfcast.forecasting.series import HORIZON, fitting_tasks, has_enough_history, series_through
 from shelfcast.functions.accuracy import accuracy_metrics
 from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.demand import demand_as_loaded
 from shelfcast.operators.frames import local_frame
+from shelfcast.operators.gathering import tasks_for
 from shelfcast.plans.catalog import Catalog
 from shelfcast.plans.forecast import DEFAULT_METHOD
 from shelfcast.session import checkpointed, together
@@ -58,8 +59,11 @@ class ForecastHistory:
             "cutoff int, origin date, published_at timestamp_ntz",
         )
         versions = F.posexplode("known").alias("cutoff", "units_sold")
+        # A day of demand becomes a row for each origin only once it is with its series.
+        tasks = max(fitting_tasks(spark), tasks_for(demand, len(origins)) or 0)
         known = (
-            demand.select("series_id", "sale_date", versions)
+            demand.repartition(tasks, "series_id")
+            .select("series_id", "sale_date", versions)
             .join(F.broadcast(publications), "cutoff")
             .where(F.col("units_sold").isNotNull() & (F.col("sale_date") <= F.col("origin")))
         )

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.forecasting import series
 from shelfcast.operators import gathering
 from shelfcast.operators.frames import daily_groups, local_frame
-from shelfcast.plans import incremental, profile
+from shelfcast.plans import incremental, profile, replay
 from shelfcast.plans.catalog import Catalog
 from shelfcast.plans.models import FACT
 from shelfcast.quality.reconciliation import fact_drift
@@ -106,3 +107,14 @@ def test_a_forecast_refresh_prices_its_staged_sales_unmoved(session, awkward_fol
     monkeypatch.setattr(forecasts, "refresh_forecast", lambda warehouse, mode: None)
     outlook = forecasts.forecast_refresh(session, awkward_folder)
     assert not any("store_id" in moved for moved in shuffled_columns(outlook))
+
+
+def test_demand_is_not_shuffled_once_for_each_origin(session, tmp_path, monkeypatch):
+    keep, kept = series.checkpointed, []
+    for module in (replay, series):
+        monkeypatch.setattr(module, "checkpointed", lambda r: kept.append(r.select("*")) or keep(r))
+    catalog = Catalog(source_of(session, 70, [sale(number, 2) for number in range(70)]))
+    scored = replay.ForecastHistory(catalog, str(tmp_path), 2).publish([day(60), day(65)])
+    assert rows_of(scored.select("actual_units")) == [(2,)] * 4
+    [_], [moved] = map(shuffled_columns, kept)
+    assert moved == {"series_id", "sale_date", "known"}
