@@ -118,3 +118,10 @@ def test_demand_is_not_shuffled_once_for_each_origin(session, tmp_path, monkeypa
     assert rows_of(scored.select("actual_units")) == [(2,)] * 4
     [_], [moved] = map(shuffled_columns, kept)
     assert moved == {"series_id", "sale_date", "known"}
+
+
+def test_priced_sales_cross_their_shuffle_without_their_week(session, awkward_folder):
+    priced = catalog_of(session, awkward_folder).read("sales_with_prices")
+    of_sales, of_prices = shuffled_columns(priced)
+    assert "wm_yr_wk" not in of_sales and "sale_date" not in of_prices
+    assert "SortMergeJoin" not in plan_of(priced)
