@@ -125,3 +125,9 @@ def test_priced_sales_cross_their_shuffle_without_their_week(session, awkward_fo
     of_sales, of_prices = shuffled_columns(priced)
     assert "wm_yr_wk" not in of_sales and "sale_date" not in of_prices
     assert "SortMergeJoin" not in plan_of(priced)
+
+
+def test_actuals_are_summed_over_stores_where_they_were_priced(session, awkward_folder):
+    mart = catalog_of(session, awkward_folder).read("forecast_vs_actual")
+    assert len(shuffled_columns(mart.where("series_type = 'actual'"))) == 2
+    assert_matches_sql(mart, STATEMENTS["forecast_vs_actual"], awkward_folder)
