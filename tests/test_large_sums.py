@@ -131,3 +131,7 @@ def test_actuals_are_summed_over_stores_where_they_were_priced(session, awkward_
     mart = catalog_of(session, awkward_folder).read("forecast_vs_actual")
     assert len(shuffled_columns(mart.where("series_type = 'actual'"))) == 2
     assert_matches_sql(mart, STATEMENTS["forecast_vs_actual"], awkward_folder)
+
+
+def test_categories_shuffle_no_row_for_each_item_and_day(session, awkward_folder):
+    assert_counted_by_masks(session, awkward_folder, "sales_by_category")
