@@ -9,7 +9,7 @@ from shelfcast.operators.frames import daily_groups, local_frame
 from shelfcast.plans import incremental, profile, replay
 from shelfcast.plans.catalog import Catalog
 from shelfcast.plans.models import FACT
-from shelfcast.quality.reconciliation import fact_drift
+from shelfcast.quality.reconciliation import fact_drift, verify_forecast
 from shelfcast.queries import forecasts
 from shelfcast.queries.context import catalog_of
 from shelfcast.queries.statements import sql_statements
@@ -135,3 +135,12 @@ def test_actuals_are_summed_over_stores_where_they_were_priced(session, awkward_
 
 def test_categories_shuffle_no_row_for_each_item_and_day(session, awkward_folder):
     assert_counted_by_masks(session, awkward_folder, "sales_by_category")
+
+
+def test_the_forecast_gates_sum_demand_once(spark):
+    catalog = Catalog(source_of(spark, 7, [sale(0, -1), sale(1, 2)]))
+    reads = spark.sparkContext.accumulator(0)
+    demand = catalog.read("forecast_input")
+    counted = demand.rdd.map(lambda row: reads.add(1) or row).toDF(demand.schema)
+    gates = verify_forecast(lambda n: counted if n == "forecast_input" else catalog.read(n))
+    assert ("input_clean", 1, "FAIL") in rows_of(gates) and reads.value == 2
