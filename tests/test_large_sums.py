@@ -144,3 +144,9 @@ def test_the_forecast_gates_sum_demand_once(spark):
     counted = demand.rdd.map(lambda row: reads.add(1) or row).toDF(demand.schema)
     gates = verify_forecast(lambda n: counted if n == "forecast_input" else catalog.read(n))
     assert ("input_clean", 1, "FAIL") in rows_of(gates) and reads.value == 2
+
+
+def test_a_stores_day_is_priced_in_few_tasks_so_that_its_sums_combine(chain):
+    placed = chain.read(FACT).select("sale_date", "store_id", F.spark_partition_id())
+    assert len(set(rows_of(placed))) <= 2 * 16
+    assert rows_of(chain.read("sales_by_store").select("active_item_count")) == [(40,)] * 16
